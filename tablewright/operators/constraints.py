@@ -115,7 +115,9 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> Check:
     reason = first_failure({"null_key": any_null(key), "repeated_key": F.col("row_count") > 1})
     counted = key_counts(rows, key).select(*key, reason.alias("reason"), "row_count")
     violations = counted.where(F.col("reason").isNotNull())
-    return Check(lacking_keys(rows, violations, key), having_keys(rows, violations, key), violations)
+    return Check(
+        lacking_keys(rows, violations, key), having_keys(rows, violations, key), violations
+    )
 
 
 def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:

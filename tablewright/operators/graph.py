@@ -10,12 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.comembership import Peers, count_peers, find_peers
-from tablewright.operators.joins import having_keys, lacking_keys, lookup, union_all
+from tablewright.operators.comembership import count_peers, find_peers
+from tablewright.operators.joins import (
+    having_keys,
+    lacking_keys,
+    lookup,
+    union_all,
+    with_group_totals,
+)
+from tablewright.operators.ranking import heaviest
 from tablewright.sources.scratch import materialize, materialize_measured
 
 ITERATIONS_PER_WRITE = 5
 
+# About this many of a member's peers are listed in one row, so a hub takes many rows.
+PEERS_PER_ROW = 1024
+
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = edges.where("node != other").select(
@@ -31,25 +41,29 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _leaders(edges: DataFrame) -> DataFrame:
+    """For each node, the end of two steps, each to the lowest-hashing node within reach."""
+    lowest = F.min_by("other", F.xxhash64("other"))
+    leader = F.when(F.xxhash64(lowest) < F.xxhash64("node"), lowest).otherwise(F.col("node"))
+    neighbours = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    step = neighbours.groupBy("node").agg(leader.alias("leader"))
+    return _renamed(step, "leader", step)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``member`` with its ``component``, which is named after one of its members.
 
     Every group becomes a star around one member, and the graph is then contracted: each node is
-    replaced by whichever of itself and its neighbours hashes lowest. That shrinks the graph by a
-    constant factor on average, so even a long chain takes a logarithmic number of steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    merged into a nearby one that hashes lower, until no edge is left. The hash puts the nodes in a
+    random order, in which even a long chain shrinks by a constant factor per step (compare
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    hubs = links.groupBy("group").agg(F.min("member").alias("other"))
-    stars = lookup(links, hubs, ["group"]).select(F.col("member").alias("node"), "other")
+    hubs = links.groupBy("group").agg(F.min("member").alias("other"), F.count("*").alias("size"))
+    stars = lookup(links, hubs.where("size > 1"), ["group"]).withColumnRenamed("member", "node")
     edges, remaining = _distinct_edges(stars)
     steps = []
     while remaining:
-        ends = F.array("node", "other")
-        neighbours = edges.select(F.explode(ends).alias("end"), ends.alias("ends")).select(
-            F.col("end").alias("node"), F.explode("ends").alias("other")
-        )
-        lowest = F.min_by("other", F.xxhash64(F.lit(len(steps)), "other"))
-        steps.append(materialize(neighbours.groupBy("node").agg(lowest.alias("leader"))))
+        steps.append(materialize(_leaders(edges)))
         contracted = _renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1])
         edges, remaining = _distinct_edges(contracted)
 
@@ -85,15 +99,19 @@ def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(levels)
 
 
-def _received_through_cohorts(peers: Peers, shares: DataFrame) -> DataFrame:
+def _adjacency(direct: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``member``, ``degree`` and a list of ``peers``, which is far cheaper to join than edges."""
+    row = F.pmod(F.xxhash64("peer"), F.ceil(F.col("degree") / PEERS_PER_ROW)).alias("row")
+    listed = lookup(direct, degrees, ["member"]).groupBy("member", "degree", row)
+    return listed.agg(F.collect_list("peer").alias("peers")).drop("row")
+
+
+def _received_through_cohorts(shares: DataFrame, meetings: DataFrame) -> DataFrame:
     """What members get through large groups: all shares of the cohorts met, less their own."""
-    members = lookup(shares, peers.cohorts, ["member"])
-    given = members.groupBy(F.col("cohort").alias("peer_cohort")).agg(F.sum("share").alias("given"))
-    pooled = lookup(peers.meetings, given, ["peer_cohort"]).groupBy("cohort")
-    pooled = pooled.agg(F.sum("given").alias("pooled"))
-    return lookup(members, pooled, ["cohort"]).select(
-        "member", "degree", (F.col("pooled") - F.col("share")).alias("share")
-    )
+    given = shares.groupBy(F.col("cohort").alias("peer_cohort")).agg(F.sum("share").alias("given"))
+    met = lookup(meetings, given, ["peer_cohort"])
+    pooled = met.groupBy("cohort").agg(F.sum("given").alias("pooled"))
+    return lookup(shares, pooled, ["cohort"]).selectExpr("member", "pooled - share AS share")
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -102,61 +120,62 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Members without peers spread their score over everybody. They all hold the same score, so that
     single number is carried along and they stay out of the joins.
     """
-    peers = find_peers(links)
-    peers = peers._replace(direct=materialize(peers.direct.select("member", "peer")))
+    peers = find_peers(links).materialized()
     members = links.select("member").distinct()
+    is_loner = F.col("degree").isNull()
     degrees, counts = materialize_measured(
         members.join(count_peers(peers).toDF("member", "degree"), "member", "left"),
         members=F.count("*"),
-        loners=F.count_if(F.col("degree").isNull()),
+        loners=F.count_if(is_loner),
     )
-    linked = degrees.where(F.col("degree").isNotNull())
-    # An edge carries its receiver's degree, which spares every iteration a join.
-    edges = materialize(lookup(peers.direct, linked, ["member"]))
+    adjacency = materialize(_adjacency(peers.direct, degrees))
+    if peers.cohorts is not None:
+        cohorts = materialize(peers.cohorts.join(degrees, "member"))
 
     population = max(counts["members"], 1)
     loner_score = 1 / population
-    scores = linked.withColumn("score", F.lit(loner_score))
+    scores = degrees.where(~is_loner).select("member", F.lit(loner_score).alias("score"))
+    share = (F.col("score") / F.col("degree")).alias("share")
     for iteration in range(1, iterations + 1):
         loner_score = (1 - damping + damping * counts["loners"] * loner_score) / population
-        shares = scores.select("member", "degree", (F.col("score") / F.col("degree")).alias("share"))
-        sent = shares.select(F.col("member").alias("peer"), "share").hint("shuffle_hash")
-        received = [lookup(edges, sent, ["peer"]).drop("peer")]
+        senders = lookup(adjacency, scores, ["member"])
+        received = senders.select(F.explode("peers").alias("member"), share)
         if peers.cohorts is not None:
-            received.append(_received_through_cohorts(peers, shares))
-        score = loner_score + damping * F.sum("share")
-        scores = union_all(received).groupBy("member", "degree").agg(score.alias("score"))
-        # A plan that reads the scores more than once would double in size with each iteration.
-        if len(received) > 1 or iteration % ITERATIONS_PER_WRITE == 0:
+            shares = cohorts.join(scores, "member").select("member", "cohort", share)
+            received = received.unionByName(_received_through_cohorts(shares, peers.meetings))
+        score = (loner_score + damping * F.sum("share")).alias("score")
+        scores = received.groupBy("member").agg(score)
+        # A plan that reads the scores more than once would multiply in size with each iteration.
+        if peers.cohorts is not None or iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
 
-    loners = degrees.where(F.col("degree").isNull()).withColumn("score", F.lit(loner_score))
-    return scores.unionByName(loners).drop("degree")
+    loners = degrees.where(is_loner).select("member", F.lit(loner_score).alias("score"))
+    return scores.unionByName(loners)
 
 
 def _most_voted(votes: DataFrame, voter: str) -> DataFrame:
     """For each value of ``voter``, the ``label`` with the most ``weight``, and its ``support``."""
     tally = votes.groupBy(voter, "label").agg(F.sum("weight").alias("weight"))
     return tally.groupBy(voter).agg(
-        F.max(F.struct("weight", "label"))["label"].alias("label"),
+        heaviest("label", "weight").alias("label"),
         (F.max("weight") / F.sum("weight")).alias("support"),
     )
 
 
-def label_communities(links: DataFrame, iterations: int = 6) -> DataFrame:
+def label_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
     """Each ``member`` with its ``community``, found by label propagation through the groups.
 
-    Members start with a label of their own. In turn, each group takes the commonest label of its
-    members, and each member takes the label that its groups support most. A group's vote counts by
-    the share of its members who agree, so a large mixed group has next to no say. Ties go to the
-    label of the member with the most groups, which makes the result deterministic.
+    Each group starts with its most active member as its label. In turn, each member then takes the
+    label that its groups support most, and each group the commonest label of its members. A group's
+    vote counts by the share of its members who agree, so a large mixed group has next to no say.
     """
-    labels = links.groupBy("member").agg(F.count("*").alias("groups"))
-    labels = labels.select("member", F.struct("groups", "member").alias("label"))
+    activity = with_group_totals(links, ["member"], weight=F.count("*"))
+    ballots = activity.withColumn("label", F.col("member"))
     for _ in range(iterations):
-        voted = _most_voted(lookup(links, labels, ["member"]).withColumn("weight", F.lit(1)), "group")
         # Whole-number weights add up to the same total in any order.
-        weighted = voted.select("group", "label", F.ceil(F.col("support") * 1e6).alias("weight"))
-        labels = _most_voted(lookup(links, weighted, ["group"]), "member")
-        labels = materialize(labels.select("member", "label"))
-    return labels.select("member", F.col("label.member").alias("community"))
+        weight = F.ceil(F.col("support") * 1000).alias("weight")
+        groups = _most_voted(ballots, "group").select("group", "label", weight)
+        chosen = _most_voted(lookup(links, groups, ["group"]), "member")
+        labels = materialize(chosen.drop("support"))
+        ballots = lookup(links, labels, ["member"]).withColumn("weight", F.lit(1))
+    return labels.withColumnRenamed("label", "community")

@@ -4,8 +4,9 @@ The order column is cut into ranges of about equal size. A window runs inside ea
 summary of the earlier ranges supplies what came before. The cuts are constants of the plan, so a
 task that is run again sees the same rows and gives the same numbers.
 
-Every function here reads its input three times, twice only for a few columns. Materialize an
-input that is costly to compute.
+Every function here reads its input three times, twice only for a few columns, so materialize an
+input that is costly to compute. Steps over the same order can share their ``cuts``, which saves
+one of those passes. Any cuts give the right result; good ones make the tasks equal.
 """
 
 from __future__ import annotations
@@ -15,45 +16,49 @@ from itertools import accumulate
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import number_array
 from tablewright.session import shuffle_partitions
 
+Cuts = Sequence[float] | None
+
 RANGE = "_range"
 
 # Ranges are hashed to partitions, and several per partition even out the collisions.
 RANGES_PER_PARTITION = 4
 
 
-def range_cuts(rows: DataFrame, order: Column, ranges: int) -> list[float]:
+def range_cuts(rows: DataFrame, order: Column, ranges: int | None = None) -> list[float]:
     """Rising values that cut a numeric order into at most ``ranges`` parts of similar size."""
+    ranges = ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shares = number_array((at / ranges for at in range(1, ranges)), "double")
-    quantiles = F.percentile_approx(order.cast("double"), shares, max(1000, 10 * ranges))
+    quantiles = F.percentile_approx(order.cast("double"), shares, max(1000, 2 * ranges))
     return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
 
 
-def _with_range(rows: DataFrame, order: str) -> tuple[DataFrame, int]:
-    wanted = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = range_cuts(rows, F.col(order), wanted)
-    ranged = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol=RANGE).transform(rows)
-    return ranged.withColumn(RANGE, F.col(RANGE).cast("int")), len(cuts) + 1
+def _with_range(rows: DataFrame, order: str, cuts: Cuts) -> DataFrame:
+    splits = [-inf, *(cuts or range_cuts(rows, F.col(order))), inf]
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol=RANGE).transform(rows)
+    return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
 
 
-def with_running_totals(rows: DataFrame, order: str, weights: Mapping[str, Column]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, order: str, weights: Mapping[str, Column], cuts: Cuts = None
+) -> DataFrame:
     """Add, for each named whole-number weight, its sum over this row and all earlier ones.
 
     ``order`` is a numeric column without nulls or repeats. One row of totals per range is
     collected; their number follows the session's shuffle partitions and not the data.
     """
-    ranged, ranges = _with_range(rows, order)
+    ranged = _with_range(rows, order, cuts)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     totals = {row[RANGE]: row for row in ranged.groupBy(RANGE).agg(*sums).collect()}
     so_far = Window.partitionBy(RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
     def before_range(name: str) -> Column:
-        sizes = (totals[at][name] if at in totals else 0 for at in range(ranges))
+        sizes = (totals[at][name] if at in totals else 0 for at in range(max(totals, default=0)))
         return F.get(number_array(accumulate(sizes, initial=0), "long"), RANGE)
 
     return ranged.withColumns(
@@ -67,39 +72,38 @@ def with_ordinal(rows: DataFrame, order: str, name: str, after: int = 0) -> Data
     return numbered.withColumn(name, F.col(name) + after)
 
 
-def with_earlier(rows: DataFrame, key: str, order: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Add what the earlier rows of the same key held.
+def with_earlier(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    sums: Mapping[str, Column],
+    lasts: Mapping[str, Column],
+    cuts: Cuts = None,
+) -> DataFrame:
+    """Add what the strictly earlier rows of the same key held.
 
-    ``earlier_rows`` counts them, and ``earlier_<column>`` is their last non-null value of each
-    column in ``carry``. The key and the order have no nulls, and the order is unique. A key that
-    holds a large share of the rows is spread over as large a share of the ranges.
+    Each name in ``sums`` gets the sum of its expression over those rows, and each name in ``lasts``
+    the last non-null value. A key that holds a large share of the rows is spread over as large a
+    share of the ranges.
     """
-    ranged, _ = _with_range(rows, order)
+
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
+        return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in lasts}
+
+    def last_given(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
+
+    ranged = _with_range(rows, order, cuts).withColumns({**sums, **lasts})
     summaries = ranged.groupBy(key, RANGE).agg(
-        F.count("*").alias("_rows"),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in carry),
+        *(F.sum(name).alias(name) for name in sums), *map(last_given, lasts)
     )
-    earlier_ranges = Window.partitionBy(key).orderBy(RANGE)
-    earlier_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, -1)
     # Each range is opened by one extra row that stands for all earlier ranges of its key.
-    openers = summaries.select(
-        key,
-        RANGE,
-        F.sum("_rows").over(earlier_ranges).alias("_rows"),
-        *(F.last(name, ignorenulls=True).over(earlier_ranges).alias(name) for name in carry),
-    ).where(F.col("_rows").isNotNull())
-
-    earlier = Window.partitionBy(key, RANGE).orderBy(F.asc_nulls_first(order))
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    openers = summaries.withColumns(over_earlier(Window.partitionBy(key).orderBy(RANGE)))
     return (
-        ranged.withColumn("_rows", F.lit(1))
-        .unionByName(openers, allowMissingColumns=True)
-        .withColumns(
-            {
-                "earlier_rows": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
-                **{f"earlier_{name}": F.last(name, True).over(earlier) for name in carry},
-            }
-        )
+        ranged.unionByName(openers, allowMissingColumns=True)
+        .withColumns(over_earlier(Window.partitionBy(key, RANGE).orderBy(F.asc_nulls_first(order))))
         .where(F.col(order).isNotNull())
-        .drop(RANGE, "_rows")
+        .drop(RANGE)
     )

@@ -32,6 +32,15 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
+def heaviest(value: str, weight: str) -> Column:
+    """The aggregate that picks the value with the greatest whole-number weight.
+
+    Ties are broken by a hash of the value, which is added as a fraction. The choice is thus
+    repeatable, and unlike the maximum of a struct it needs no sort.
+    """
+    return F.max_by(value, F.col(weight) + F.xxhash64(value) / 2.0**65)
+
+
 def with_greatest(rows: DataFrame, measure: str) -> DataFrame:
     """Every row whose measure equals the greatest one."""
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())

@@ -17,7 +17,7 @@ def author_image(author: Column) -> Column:
 
 
 def audit_entries(changes: DataFrame, order: str, after: int = 0) -> DataFrame:
-    """Log rows for changes with structs ``old`` and ``new``, numbered on from ``after``."""
+    """Log rows, numbered on from ``after``, for changes that have structs ``old`` and ``new``."""
     images = {f"{side}_row_data": author_image(F.col(side)) for side in ("old", "new")}
-    entries = AUDIT_LOG.own_columns(changes.withColumns(images))
-    return with_ordinal(entries, order, "audit_id", after)
+    entries = changes.withColumns(images).withColumnRenamed("changed_at", "dml_timestamp")
+    return with_ordinal(AUDIT_LOG.own_columns(entries), order, "audit_id", after)

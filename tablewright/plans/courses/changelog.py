@@ -2,8 +2,8 @@
 
 Running the statements one by one would be serial, but their outcome does not need it. Whether an
 insert is valid depends on its own row, so the new ids are a running count. An id is never used
-again, so every author lives from one insert to the first delete after it, and a statement finds
-its target exactly if it falls within that span. A value at any point is the last one given before.
+again, so a statement finds its target exactly if that id has been given out by then and no delete
+has named it since. And a value at any point is the last one that was given before.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import is_email
 from tablewright.operators.constraints import any_null, first_failure
-from tablewright.operators.joins import lookup, touched_by
-from tablewright.operators.ordering import with_earlier, with_ordinal, with_running_totals
+from tablewright.operators.joins import touched_by
+from tablewright.operators.ordering import range_cuts, with_earlier, with_running_totals
 from tablewright.operators.ranking import keep_first
 from tablewright.plans.courses.schema import (
     AFFILIATION_NAMES,
     AUTHOR_VALUES,
     DELETE,
+    FAILED_CHANGES,
     INSERT,
     UPDATE,
 )
@@ -44,68 +45,60 @@ def value_fault() -> Column:
     )
 
 
-def decide(changes: DataFrame, authors: DataFrame, last_aid: int) -> DataFrame:
-    """Each statement once, with the ``reason`` why it fails or the ``target`` id that it affects.
-
-    Valid inserts get the ids after ``last_aid``, the greatest one ever given.
-    """
-    statements = materialize(changes.dropDuplicates(["seq"]).withColumn("reason", value_fault()))
-    creates = _is(INSERT) & F.col("reason").isNull()
-    addresses = _is(UPDATE, DELETE)
-    inserts = with_ordinal(statements.where(creates), "seq", "target", last_aid)
-    addressed = statements.where(addresses)
-
-    births = inserts.select(F.col("target").alias("aid"), F.col("seq").alias("born")).unionByName(
-        touched_by(authors, addressed, ["aid"]).select("aid"), allowMissingColumns=True
-    )
-    after_birth = F.col("known") & F.coalesce(F.col("seq") > F.col("born"), F.lit(True))
-    born = lookup(addressed, births.withColumn("known", F.lit(True)), ["aid"], "left")
-    deaths = born.where(_is(DELETE) & after_birth).groupBy("aid").agg(F.min("seq").alias("died"))
-    alive = after_birth & F.coalesce(F.col("seq") <= F.col("died"), F.lit(True))
-    reason = F.when(alive, F.col("reason")).otherwise("no_match")
-    matched = (
-        lookup(born, deaths, ["aid"], "left")
-        .withColumns({"reason": reason, "target": F.when(reason.isNull(), F.col("aid"))})
-        .drop("known", "born", "died")
-    )
-    refused = statements.where(~creates & ~addresses)
-    return inserts.unionByName(matched).unionByName(refused, allowMissingColumns=True)
-
-
 def _values(choose: Callable[[str], Column]) -> Column:
     return F.struct(*(choose(name).alias(name) for name in AUTHOR_VALUES))
 
 
-def applied_changes(decided: DataFrame, authors: DataFrame) -> DataFrame:
-    """The applied statements, each with the author's values before (``old``) and after (``new``).
+def trace(changes: DataFrame, authors: DataFrame, last_aid: int) -> DataFrame:
+    """Each statement once, with the ``reason`` why it fails or, if that is null, its effect.
 
-    ``version`` counts the author's versions before the statement, and ``earlier_seq`` names the
-    statement that started the last of them.
+    The effect is the ``target`` id and the author's values before (``old``) and after (``new``).
+    ``version`` counts the author's versions so far, the last of which began at ``earlier_seq``.
+    Valid inserts get the ids after ``last_aid``, the greatest one ever given.
     """
-    applied = decided.where("reason IS NULL").select(
-        "seq",
-        F.col("target").alias("aid"),
-        F.col("changed_at").alias("dml_timestamp"),
-        "dml_type",
-        F.col("seq").alias("start"),
-        *AUTHOR_VALUES,
+    statements = materialize(changes.dropDuplicates(["seq"]).withColumn("reason", value_fault()))
+    cuts = range_cuts(statements, F.col("seq"))
+    faultless = F.col("reason").isNull()
+    creates, addresses = _is(INSERT) & faultless, _is(UPDATE, DELETE)
+
+    counted = with_running_totals(statements, "seq", {"inserted": creates.cast("long")}, cuts)
+    aid, newest_aid = F.col("aid"), last_aid + F.col("inserted")
+    target = F.when(creates, newest_aid).when(addresses & (aid <= newest_aid), aid)
+    looked_back = with_earlier(
+        counted.withColumn("target", target),
+        key="target",
+        order="seq",
+        sums={"version": faultless.cast("long"), "deletes": _is(DELETE).cast("long")},
+        lasts={f"earlier_{c}": F.when(faultless, F.col(c)) for c in ("seq", *AUTHOR_VALUES)},
+        cuts=cuts,
     )
-    stored = touched_by(authors, applied, ["aid"]).select("aid", _values(F.col).alias("stored"))
-    traced = with_earlier(applied, "aid", "seq", ["start", *AUTHOR_VALUES])
+
+    stored = touched_by(authors, statements, ["aid"]).select("aid", _values(F.col))
+    was_stored = F.col("stored").isNotNull()
+    exists = (was_stored | (F.col("target") > last_aid)) & (F.col("deletes") == 0)
     old = _values(lambda name: F.coalesce(f"earlier_{name}", f"stored.{name}"))
     new = _values(lambda name: F.coalesce(name, f"earlier_{name}", f"stored.{name}"))
-    return traced.join(stored, "aid", "left").select(
-        "seq",
-        "aid",
-        "dml_timestamp",
-        "dml_type",
+    return looked_back.join(stored.toDF("target", "stored"), "target", "left").select(
+        *changes.columns,
+        F.when(exists | ~addresses, F.col("reason")).otherwise("no_match").alias("reason"),
+        "target",
         F.when(~_is(INSERT), old).alias("old"),
         F.when(~_is(DELETE), new).alias("new"),
-        (F.col("earlier_rows") + F.col("stored").isNotNull().cast("long")).alias("version"),
-        F.col("earlier_start").alias("earlier_seq"),
+        (F.col("version") + was_stored.cast("long")).alias("version"),
+        "earlier_seq",
     )
 
 
+def failed_changes(traced: DataFrame) -> DataFrame:
+    """The statements that fail, as they were given, with their ``reason``."""
+    return FAILED_CHANGES.own_columns(traced.where("reason IS NOT NULL"))
+
+
+def applied_changes(traced: DataFrame) -> DataFrame:
+    """The statements that apply, with the affected author as ``aid``."""
+    return traced.where("reason IS NULL").withColumn("aid", F.col("target"))
+
+
 def last_changes(applied: DataFrame) -> DataFrame:
     """The last applied statement on each author; its ``new`` is null if the author is gone."""
     return keep_first(applied, ["aid"], [F.desc("seq")])
@@ -150,5 +143,5 @@ def number_batches(inserts: DataFrame, batches: DataFrame, last_aid: int) -> Dat
     through = with_running_totals(valid, "first_seq", {"through": F.col("num_rows")})
     offsets = through.select("batch_id", (F.col("through") - F.col("num_rows")).alias("before"))
     aid = last_aid + F.col("before") + F.col("earlier_rows") + 1
-    placed = with_earlier(inserts, "batch_id", "seq").join(offsets, "batch_id")
-    return placed.withColumn("aid", aid).drop("before", "earlier_rows")
+    placed = with_earlier(inserts, "batch_id", "seq", sums={"earlier_rows": F.lit(1)}, lasts={})
+    return placed.join(offsets, "batch_id").withColumn("aid", aid).drop("before", "earlier_rows")

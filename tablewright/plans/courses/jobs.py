@@ -101,24 +101,30 @@ def _unhandled(transaction: Transaction, changes: DataFrame) -> DataFrame:
     return not_yet_stored(changes, handled, ["seq"]).dropDuplicates(["seq"])
 
 
-def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
-    """Apply the statements that come after the last one handled.
+def _in_turn(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    """The statements that come after the last one handled.
 
     Earlier ones are redeliveries and are skipped. One that was never seen can no longer take its
     turn, and is quarantined as 'out_of_order'.
     """
+    if LAST_SEQ not in transaction.marks:
+        return changes
+    is_next = F.col("seq") > transaction.marks[LAST_SEQ]
+    if not changes.where(~is_next).isEmpty():
+        missed = _unhandled(transaction, changes.where(~is_next))
+        transaction.append(FAILED_CHANGES, missed.withColumn("reason", F.lit("out_of_order")))
+    return changes.where(is_next)
+
+
+def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
+    """Apply, audit or quarantine the statements that are new to the database."""
     authors = transaction.read(AUDITED_AUTHORS)
-    last_seq = transaction.marks.get(LAST_SEQ)
-    in_turn = F.lit(True) if last_seq is None else F.col("seq") > last_seq
-    too_late = _unhandled(transaction, changes.where(~in_turn))
-    decided, found = materialize_measured(
-        changelog.decide(changes.where(in_turn), authors, transaction.marks[LAST_AID]),
+    traced, found = materialize_measured(
+        changelog.trace(_in_turn(transaction, changes), authors, transaction.marks[LAST_AID]),
         last_seq=F.max("seq"),
         inserted=F.count_if(F.col("reason").isNull() & (F.col("dml_type") == schema.INSERT)),
     )
-    failed = decided.where("reason IS NOT NULL").drop("target")
-    failed = failed.unionByName(too_late.withColumn("reason", F.lit("out_of_order")))
-    applied = materialize(changelog.applied_changes(decided, authors))
+    applied = changelog.applied_changes(traced)
 
     def change_authors() -> None:
         surviving = changelog.last_changes(applied).where("new IS NOT NULL")
@@ -128,7 +134,7 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
     logged, _, _ = side_by_side(
         transaction.spark,
         lambda: _log(transaction, applied, "seq"),
-        lambda: transaction.append(FAILED_CHANGES, failed),
+        lambda: transaction.append(FAILED_CHANGES, changelog.failed_changes(traced)),
         change_authors,
     )
     transaction.marks[LAST_AID] += found["inserted"]
@@ -162,9 +168,7 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
             "reason", F.coalesce(changelog.value_fault(), F.lit("batch_aborted"))
         )
         new = F.struct(*AUTHOR_VALUES)
-        logged = added.withColumns(
-            {"old": F.when(F.lit(False), new), "new": new, "dml_timestamp": F.col("changed_at")}
-        )
+        logged = added.withColumns({"old": F.when(F.lit(False), new), "new": new})
         inserted, *_ = side_by_side(
             database.spark,
             lambda: transaction.append(AUDITED_AUTHORS, added.select("aid", *AUTHOR_VALUES)),
@@ -180,7 +184,7 @@ def _write_audited(
     transaction: Transaction, mutation: mutations.Mutation, dml_type: str, run_time: datetime | None
 ) -> int:
     changes = mutation.changes.withColumns(
-        {"aid": F.col("old.aid"), "dml_type": F.lit(dml_type), "dml_timestamp": utc_time(run_time)}
+        {"aid": F.col("old.aid"), "dml_type": F.lit(dml_type), "changed_at": utc_time(run_time)}
     )
     logged, _ = side_by_side(
         transaction.spark,

@@ -40,10 +40,10 @@ def audited_database(spark: SparkSession, data_dir: str) -> Database:
     return database
 
 
-def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
+def _traced(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = course_authors(spark, data_dir)
     last_aid = authors.agg(F.max("aid")).first()[0] or 0
-    return materialize(changelog.decide(author_changes(spark, data_dir), authors, last_aid))
+    return materialize(changelog.trace(author_changes(spark, data_dir), authors, last_aid))
 
 
 def build_author_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,14 @@ def build_author_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each statement whether it applies, and to whom, or why it fails."""
-    decided = _decided(spark, data_dir)
-    failed = decided.where("reason IS NOT NULL").drop("target")
-    Database.temporary(spark, "audited-authors").store(schema.FAILED_CHANGES, failed)
-    outcome = F.coalesce("reason", F.lit("applied"))
-    return decided.select("seq", outcome.alias("outcome"), F.col("target").alias("aid"))
+    traced = _traced(spark, data_dir)
+    quarantine = Database.temporary(spark, "audited-authors")
+    quarantine.store(schema.FAILED_CHANGES, changelog.failed_changes(traced))
+    return traced.select(
+        "seq",
+        F.coalesce("reason", F.lit("applied")).alias("outcome"),
+        F.when(F.col("reason").isNull(), F.col("target")).alias("aid"),
+    )
 
 
 def apply_author_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +82,9 @@ def author_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version that the change log gives an author."""
-    authors = course_authors(spark, data_dir)
-    applied = materialize(changelog.applied_changes(_decided(spark, data_dir), authors))
-    database = Database.temporary(spark, "audited-authors")
-    return database.store(schema.AUTHOR_HISTORY, changelog.history(applied, authors))
+    applied = changelog.applied_changes(_traced(spark, data_dir))
+    versions = changelog.history(applied, course_authors(spark, data_dir))
+    return Database.temporary(spark, "audited-authors").store(schema.AUTHOR_HISTORY, versions)
 
 
 def insert_authors_atomic(spark: SparkSession, data_dir: str) -> DataFrame:

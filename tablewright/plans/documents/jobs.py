@@ -64,10 +64,8 @@ def describe_reports(store: Database) -> DataFrame:
 
 def fetch_quarter(store: Database, year: str, quarter: str) -> DataFrame:
     """``customer``, ``file_name`` and ``content`` of one quarter, read from its partition only."""
-    wanted = {"report_year": F.lit(year), "report_quarter": F.lit(quarter)}
-    reports = store.read(REPORTS)
-    for column, value in (wanted | naming.partition(F.lit(year), F.lit(quarter))).items():
-        reports = reports.where(F.col(column) == value)
+    partition = store.snapshot().read(REPORTS, **naming.partition(F.lit(year), F.lit(quarter)))
+    reports = partition.where((F.col("report_year") == year) & (F.col("report_quarter") == quarter))
     return reports.select("customer", naming.file_name().alias("file_name"), "content")
 
 

@@ -1 +1 @@
-"""Wildlife strikes on aircraft: a CSV export is cleaned into a fact table, extended and analysed."""
+"""Wildlife strikes on aircraft: a CSV export is cleaned into a fact table and analysed."""

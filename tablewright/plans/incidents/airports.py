@@ -43,7 +43,7 @@ def with_airport_id(rows: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def name_variants(airports: DataFrame) -> DataFrame:
-    """Pairs of airports in one state whose names are one or two edits apart: likely misspellings."""
+    """Likely misspellings: airports in one state whose names are one or two edits apart."""
     pairs = near_duplicates(airport_keys(airports).toDF("id", "text", "block"))
     names = airports.select("airport_id", "airport_name")
     return (

@@ -99,8 +99,9 @@ def load_unpurged(database: Database, records: DataFrame) -> int:
 def sort_requests(database: Database, requests: DataFrame) -> None:
     """Store the accepted and the rejected requests apart, without acting on them."""
     checked = materialize(validate_requests(requests))
+    accepted = checked.where("reason IS NULL").drop("reason")
     with database.transaction() as transaction:
-        transaction.replace(schema.ACCEPTED_REQUESTS, checked.where("reason IS NULL").drop("reason"))
+        transaction.replace(schema.ACCEPTED_REQUESTS, accepted)
         transaction.replace(REQUEST_REJECTS, checked.where("reason IS NOT NULL"))
 
 
@@ -149,7 +150,7 @@ def run_incident_database(
     strike_files: str,
     requests: str | None,
     output: str,
-    numbered: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
     """Load the CSV export, write the reports, then add the requests in a Parquet table, if any.
 

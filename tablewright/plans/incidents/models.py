@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import parse_measurement
 from tablewright.functions.text import blank_if_null, recode, yes_no
-from tablewright.plans.incidents.schema import UNKNOWN_PHASE
 from tablewright.sources.scratch import materialize, materialize_measured
 
 # The phases that can be predicted, the usually commonest first.
@@ -48,12 +47,13 @@ def predict_phase(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
     A decision tree learns from the incidents with a known phase dated before ``train_before``.
     """
     inputs = {"feet": "altitude", "knots": "speed_kt"}
+    label = recode(F.col("flight_phase"), {phase: at for at, phase in enumerate(PHASES)})
     rows = materialize(
         incidents.select(
             "rid",
             "flight_phase",
-            recode(F.col("flight_phase"), {p: at for at, p in enumerate(PHASES)}).alias("label"),
-            (_dated_before(train_before) & (F.col("flight_phase") != UNKNOWN_PHASE)).alias("trained"),
+            label.alias("label"),
+            (_dated_before(train_before) & label.isNotNull()).alias("trained"),
             *(
                 F.coalesce(parse_measurement(F.col(cell)), F.lit(UNREADABLE)).alias(name)
                 for name, cell in inputs.items()
@@ -146,9 +146,9 @@ def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
     past = counts.where(F.col("year") < year)
     total = F.sum("actual")
     mean_year = F.sum(F.col("actual") * F.col("year")) / total
-    shares = [F.sum(F.when(F.col("month") == m, F.col("actual")).otherwise(0)) for m in range(1, 13)]
+    by_month = [F.expr(f"sum(if(month = {month}, actual, 0))") for month in range(1, 13)]
     first_year, common_mean_year, season = past.agg(
-        F.min("year"), mean_year, F.array(*(share / total for share in shares))
+        F.min("year"), mean_year, F.array(*(count / total for count in by_month))
     ).first()
 
     # Over n years, empty ones included, the least-squares line reaches the next year at

@@ -59,12 +59,13 @@ def incident_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
         strike_files=_export_csv(spark, data_dir),
         requests=f"{data_dir}/incident_requests.parquet",
         output=scratch_folder(spark, "incidents"),
+        numbered=True,
     )
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records as CSV and read them back, blank cells as '' and missing ones as null."""
-    records = strikes.read_strike_files(spark, _export_csv(spark, data_dir))
+    records = strikes.read_strike_files(spark, _export_csv(spark, data_dir), numbered=True)
     cells = (*schema.LOADED_CELLS, "remarks")
     return records.select("line_no", *(cell_text(F.col(cell)).alias(cell) for cell in cells))
 
@@ -72,7 +73,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export from CSV files, and return the stored incident table."""
     database = Database.temporary(spark, "incidents")
-    jobs.load_strikes(database, strikes.read_strike_files(spark, _export_csv(spark, data_dir)))
+    records = strikes.read_strike_files(spark, _export_csv(spark, data_dir), numbered=True)
+    jobs.load_strikes(database, records)
     return database.read(INCIDENTS).drop("request_seq")
 
 

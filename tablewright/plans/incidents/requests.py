@@ -53,7 +53,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def requested_incidents(accepted: DataFrame) -> DataFrame:
     """Type and recode accepted requests. Unlike in the export, the case of a code is free."""
-    phase = recode(F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE, ignore_case=True)
+    phase = recode(
+        F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE, ignore_case=True
+    )
     condition = recode(F.col("sky_conditions"), schema.SKY_CONDITIONS, ignore_case=True)
     return accepted.select(
         F.col("seq").alias("request_seq"),

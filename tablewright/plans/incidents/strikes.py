@@ -16,7 +16,7 @@ from tablewright.plans.incidents import schema
 from tablewright.sources.csv_files import MISSING_TOKEN, read_csv, read_unnumbered_csv
 
 
-def read_strike_files(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_strike_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read the export from CSV files.
 
     Numbered files have exactly the export's columns, with ``line_no`` first. Other files need only
@@ -52,16 +52,16 @@ def is_military() -> Column:
 
 def clean_strikes(records: DataFrame) -> DataFrame:
     """The first valid row of each incident id, typed and recoded. Military flights are still in."""
-    valid = records.where(rejection_reason().isNull()).withColumn("rid", parse_integer(F.col("rid")))
+    rid = parse_integer(F.col("rid"))
+    valid = records.where(rejection_reason().isNull()).withColumn("rid", rid)
+    phase = recode(F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE)
     as_text = ("airport", "origin", "airline", "aircraft")
     return keep_first(valid, ["rid"], ["line_no"]).select(
         "line_no",
         "rid",
         parse_month_first_date(F.col("flight_date")).alias("incident_date"),
         *(blank_if_null(cell).alias(cell) for cell in as_text),
-        recode(F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE).alias(
-            "flight_phase"
-        ),
+        phase.alias("flight_phase"),
         blank_if_null("altitude_ft").alias("altitude"),
         "sky_conditions",
         recode(F.col("sky_conditions"), schema.SKY_CONDITIONS).alias("condition_id"),
@@ -79,4 +79,5 @@ def civil_incidents(records: DataFrame) -> DataFrame:
 
 def rejected_strikes(records: DataFrame, kept: DataFrame) -> DataFrame:
     """The whole, unchanged rows that are not among the ``kept`` ones, each with its ``reason``."""
-    return set_aside(records.withColumn("reason", rejection_reason()), kept, "line_no", "repeated_rid")
+    screened = records.withColumn("reason", rejection_reason())
+    return set_aside(screened, kept, "line_no", "repeated_rid")

@@ -67,7 +67,7 @@ def author_yearly_facts(bridge: DataFrame) -> DataFrame:
     ``bridge`` also has each article's ``year``; those that are not four digits are left out.
     """
     dated = bridge.withColumn("year", parse_year(F.col("year"))).dropna(subset=["year"])
-    peers = find_peers(as_links(dated), ["year"])
+    peers = find_peers(as_links(dated), ["year"]).materialized()
     key = ["author_id", "year"]
     to_date = F.sum("num_articles").over(Window.partitionBy("author_id").orderBy("year"))
     return (

@@ -1,14 +1,16 @@
 """Decide which author mentions are one person.
 
 Spelling alone is a poor guide: one person appears as "Müller, Anna K" and "MULLER, A K", while
-many people are "Muller, A K". So mentions are joined by what surrounds them, in three steps.
+many people are "Muller, A K". So mentions are joined by what surrounds them.
 
 1. Names are folded: case, accents, punctuation and spacing are dropped.
-2. Mentions with the same folded name are one cluster if a chain of shared clues connects them.
-   A clue is a co-author, or the same journal at about the same time. A written-out forename is
-   distinctive enough for nearness in time to be a clue by itself.
-3. A cluster under a shortened name joins the one cluster under a fuller, compatible name with
-   which it shares the most clues. As it joins only one, "A K" never merges "Anna K" with "Axel K".
+2. Mentions with the same surname and initials form a cluster if a chain of shared clues connects
+   them. A clue is a co-author, or the same journal at about the same time.
+3. A cluster is split where its written-out forenames differ, so "A K" never merges "Anna K" with
+   "Axel K". Mentions with only initials go with the commonest forename.
+4. Most people also write now and then outside their usual circle. Such a stray mention joins the
+   established person whose name it fits, but only if there is no second one. Established
+   namesakes who share no clue stay apart.
 
 Mentions meet only through the clues that they share, and are never compared pair by pair.
 """
@@ -22,6 +24,7 @@ from tablewright.functions.numbers import parse_year
 from tablewright.functions.text import plain_words
 from tablewright.operators.graph import connected_components
 from tablewright.operators.joins import lookup, with_group_totals
+from tablewright.operators.ranking import heaviest
 from tablewright.plans.publications.normalize import author_mentions
 from tablewright.plans.publications.schema import AUTHOR_KEY
 from tablewright.sources.scratch import materialize
@@ -32,9 +35,12 @@ TEAM_SIZE = 30
 SIGNATURE_LENGTH = 4
 
 # Mentions at most half this many years apart always fall into a common period.
-PERIOD_YEARS = 12
+PERIOD_YEARS = 20
 
-NAME_AND_CLUE = ("surname", "letters", "given", "clue")
+# A cluster with at least this many mentions is taken to be a person of its own.
+ESTABLISHED = 3
+
+FOLDED_NAME = ("surname", "letters", "given")
 
 
 def _folded_names(mentions: DataFrame) -> DataFrame:
@@ -57,23 +63,22 @@ def _folded_names(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _periods(*context: Column) -> Column:
-    """Two clues for a year, from two sets of periods that are offset by half their length."""
-    year = parse_year(F.col("year"))
-    known = F.concat(year, *context).isNotNull()
-
-    def clue(shift: int) -> Column:
-        return F.xxhash64(*context, F.lit(shift), F.floor((year + shift) / PERIOD_YEARS))
+def _venue_clues() -> Column:
+    """The journal and period, for two sets of periods that are offset by half their length."""
+    journal, year = F.coalesce("issn", F.lower("journal_title")), parse_year(F.col("year"))
+    clues = [
+        F.xxhash64(journal, F.lit(shift), F.floor((year + shift) / PERIOD_YEARS))
+        for shift in (0, PERIOD_YEARS // 2)
+    ]
+    return F.when(journal.isNotNull() & year.isNotNull(), F.array(*clues)).otherwise(F.array())
 
-    return F.when(known, F.array(clue(0), clue(PERIOD_YEARS // 2))).otherwise(F.array())
 
-
-def _clues(mentions: DataFrame, articles: DataFrame) -> DataFrame:
-    """One row per named mention and ``clue``."""
-    named = mentions.where("surname != ''").withColumn(
-        "short_name", F.xxhash64("surname", F.substring("letters", 1, 1))
+def _clue_links(mentions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Link each named mention, as ``member``, to one ``group`` for its name and each clue."""
+    named = mentions.where("surname != ''").select(
+        "mention_no", "pmid", F.xxhash64("surname", "letters").alias("name")
     )
-    hashes = [F.min(F.xxhash64(F.lit(seed), "short_name")) for seed in range(SIGNATURE_LENGTH)]
+    hashes = [F.min(F.xxhash64(F.lit(seed), "name")) for seed in range(SIGNATURE_LENGTH)]
     long_lists = (
         named.groupBy("pmid")
         .agg(F.array(*hashes).alias("company"), F.count("*").alias("size"))
@@ -81,60 +86,59 @@ def _clues(mentions: DataFrame, articles: DataFrame) -> DataFrame:
         .drop("size")
     )
     teams = lookup(named, long_lists, ["pmid"], "left_anti").groupBy("pmid")
-    company = teams.agg(F.collect_set("short_name").alias("company")).unionByName(long_lists)
-    settings = articles.select(
-        "pmid",
-        _periods(F.coalesce("issn", F.lower("journal_title"))).alias("venue"),
-        _periods().alias("time"),
-    ).join(company, "pmid")
-    clues = F.concat(
-        F.array_remove("company", F.col("short_name")),
-        "venue",
-        F.when(F.col("given") != "", F.col("time")).otherwise(F.array()),
+    company = teams.agg(F.collect_set("name").alias("company")).unionByName(long_lists)
+    settings = articles.select("pmid", _venue_clues().alias("venue")).join(company, "pmid")
+    clue = F.explode(F.concat(F.array_remove("company", F.col("name")), "venue"))
+    with_clues = lookup(named, settings, ["pmid"]).withColumn("clue", clue)
+    return with_clues.select(F.xxhash64("name", "clue"), "mention_no").toDF("group", "member")
+
+
+def _with_profile(mentions: DataFrame) -> DataFrame:
+    """Add the ``profile``, which tells apart the forenames within each ``component``."""
+    uses = mentions.where("given != ''").groupBy("component", "given").count().dropna()
+    usual = uses.groupBy("component").agg(heaviest("given", "count").alias("usual"))
+    given = F.coalesce(F.nullif("given", F.lit("")), "usual", F.lit(""))
+    profile = F.struct(F.coalesce("component", "mention_no").alias("cluster"), given.alias("given"))
+    completed = lookup(mentions, usual, ["component"], "left")
+    return completed.withColumns({"given": given, "profile": profile}).drop("component", "usual")
+
+
+def _people(mentions: DataFrame) -> DataFrame:
+    """Each ``profile`` with its ``person_id`` and ``person_mentions``, after strays have joined."""
+    profiles = materialize(
+        mentions.groupBy("profile", *FOLDED_NAME).agg(
+            F.min("mention_no").alias("first"), F.count("*").alias("size")
+        )
     )
-    with_clues = lookup(named, settings, ["pmid"]).withColumn("clue", F.explode(clues))
-    return with_clues.select("mention_no", *NAME_AND_CLUE)
-
-
-def _fuller_clusters(evidence: DataFrame) -> DataFrame:
-    """For each ``component`` under a shortened name, the ``host`` cluster that it joins, if any."""
-    # A full name hosts the same initials, and any name with initials hosts the bare surname.
-    hosted = F.array(F.lit(""), F.when(F.col("given") != "", F.col("letters")))
-    hosts = evidence.where("letters != ''").withColumn("letters", F.explode(hosted)).dropna()
-    key = ["surname", "letters", "clue"]
-    strongest = F.max(F.struct("mentions", "component"))["component"].alias("host")
-    return (
-        lookup(evidence.where("given = ''"), hosts.groupBy(*key).agg(strongest), key)
-        .groupBy("component", "host")
-        .agg(F.sum("mentions").alias("shared"))
-        .groupBy("component")
-        .agg(F.max(F.struct("shared", "host"))["host"].alias("host"))
+    blank = F.lit("")
+    own_name = F.xxhash64(*FOLDED_NAME)
+    shortened = [F.xxhash64("surname", "letters", blank), F.xxhash64("surname", blank, blank)]
+    is_established = F.col("size") >= ESTABLISHED
+    bearers = (
+        profiles.withColumn("name", F.explode(F.array_distinct(F.array(own_name, *shortened))))
+        .groupBy("name")
+        .agg(heaviest("first", "size").alias("main"), F.count_if(is_established).alias("rivals"))
     )
+    # Where nobody is established, only a written-out name is distinctive enough to join strays.
+    unambiguous = (F.col("rivals") == 1) | ((F.col("rivals") == 0) & (F.col("given") != ""))
+    joins = ~is_established & unambiguous & (F.col("surname") != "")
+    people = lookup(profiles.withColumn("name", own_name), bearers, ["name"]).withColumn(
+        "person", F.when(joins, F.col("main")).otherwise(F.col("first"))
+    )
+    return with_group_totals(
+        people, ["person"], person_id=F.min("first"), person_mentions=F.sum("size")
+    ).select("profile", "person_id", "person_mentions")
 
 
 def resolve_identities(numbered: DataFrame) -> DataFrame:
     """Every author mention with its ``person_id`` and that person's ``person_mentions``.
 
-    A person is named after their first mention. A mention without a name or clue stays alone.
+    A person is named after their first mention. A mention without a name stays alone.
     """
     mentions = materialize(_folded_names(author_mentions(numbered)))
-    clues = materialize(_clues(mentions, numbered))
-    links = clues.select(F.xxhash64(*NAME_AND_CLUE), "mention_no").toDF("group", "member")
-    clusters = connected_components(links).toDF("mention_no", "component")
-
-    evidence = clues.join(clusters, "mention_no").groupBy("component", *NAME_AND_CLUE)
-    hosts = materialize(_fuller_clusters(evidence.agg(F.count("*").alias("mentions"))))
-    # A bare surname may join initials that join a full name, so there are two steps to follow.
-    final = lookup(hosts, hosts.toDF("host", "hosts_host"), ["host"], "left")
-    people = materialize(
-        lookup(mentions.join(clusters, "mention_no", "left"), final, ["component"], "left").select(
-            "mention_no",
-            "pmid",
-            "list_position",
-            *AUTHOR_KEY,
-            F.coalesce("hosts_host", "host", "component", "mention_no").alias("person"),
-        )
+    clusters = connected_components(materialize(_clue_links(mentions, numbered)))
+    clustered = mentions.join(clusters.toDF("mention_no", "component"), "mention_no", "left")
+    profiled = materialize(_with_profile(clustered))
+    return lookup(profiled, _people(profiled), ["profile"]).select(
+        "mention_no", "pmid", "list_position", *AUTHOR_KEY, "person_id", "person_mentions"
     )
-    return with_group_totals(
-        people, ["person"], person_id=F.min("mention_no"), person_mentions=F.count("*")
-    ).drop("person")

@@ -95,8 +95,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def publication_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job from XML files, and count the rows of each table that it leaves."""
-    output = scratch_folder(spark, "publication-run")
-    return jobs.run_publication_warehouse(spark, _export_xml(spark, data_dir), output)
+    files, output = _export_xml(spark, data_dir), scratch_folder(spark, "publication-run")
+    return jobs.run_publication_warehouse(spark, files, output, numbered=True)
 
 
 def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ see unfinished work. There is one writer at a time, and nothing is ever deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -41,7 +41,8 @@ class Table:
 
     ``columns`` is a DDL column list, in which ``not null`` is enforced; without it the table takes
     the columns of the rows that replace it. ``foreign_keys`` pairs a column with the table whose
-    key it holds. Upserts and deletes match rows on ``match_on``, by default the key.
+    key it holds. Upserts and deletes match rows on ``match_on``, by default the key. The values of
+    the ``partition_by`` columns must follow from the key.
     """
 
     name: str
@@ -89,16 +90,16 @@ class Snapshot:
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
+    def read(self, table: Table, **partition: Column) -> DataFrame:
+        """The table's current rows; given values of its partition columns, only that partition."""
         stored = self._stored(table)
         schema = StructType.fromJson(stored.schema)
         if not stored.folders:
             return empty_table(self.spark, schema)
-        rows = self._scan(table, schema, stored.folders)
+        rows = self._scan(table, schema, stored.folders, partition)
         if stored.patches:
             key = table.match_on or table.key
-            patches = self._scan(table, schema, stored.patches)
+            patches = self._scan(table, schema, stored.patches, partition)
             latest = patches.groupBy(*key).agg(F.max("_write").alias("_latest"))
             rows = lookup(rows, latest, key, "left").where("_latest IS NULL OR _write >= _latest")
         return rows.select(*(f"`{name}`" for name in schema.names))
@@ -139,11 +140,16 @@ class Snapshot:
             raise LookupError(f"there is no table {table.name} in {self._root}")
         return self._tables[table.name]
 
-    def _scan(self, table: Table, schema: StructType, folders: dict[str, int]) -> DataFrame:
+    def _scan(
+        self, table: Table, schema: StructType, folders: Iterable[str], partition: dict[str, Column]
+    ) -> DataFrame:
         base = f"{self._root}/{table.name}"
         columns = StructType(list(schema)).add("_write", "long").add("_attempt", "string")
         reader = self.spark.read.schema(columns).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        for name, value in partition.items():
+            rows = rows.where(F.col(name) == value)
+        return rows
 
 
 class Transaction(Snapshot):

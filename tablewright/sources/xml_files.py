@@ -33,13 +33,17 @@ def write_numbered_xml(records: DataFrame, folder: str, root_tag: str) -> None:
 
 
 def read_numbered_xml(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``record_no`` and the unchanged ``record_xml`` from files of ``write_numbered_xml``."""
+    """Read ``record_no`` and the unchanged ``record_xml`` from files of ``write_numbered_xml``.
+
+    Other files make the cast of the number fail, so they are not mistaken for empty ones.
+    """
     pieces = spark.read.schema("value string").text(path, lineSep=f"\n{NUMBER_MARK}")
+    is_envelope = F.col("value").rlike(r"\A(<\?xml [^>]*>\n|end\?>)<[^>]*>\s*\z")
     number = F.substring_index("value", "?>", 1)
-    return pieces.select(
-        number.try_cast("long").alias("record_no"),
+    return pieces.where(~is_envelope).select(
+        number.cast("long").alias("record_no"),
         F.substr("value", F.length(number) + len("?>") + 1).alias("record_xml"),
-    ).where(F.col("record_no").isNotNull())
+    )
 
 
 def read_xml(spark: SparkSession, path: str, record_tag: str, after: int = 0) -> DataFrame:

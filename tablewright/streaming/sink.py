@@ -11,8 +11,13 @@ from tablewright.sources.csv_files import READ_OPTIONS
 from tablewright.sources.database import Database, Table, Transaction
 from tablewright.sources.scratch import materialize
 
-# A backlog is worked off in micro-batches of about this size.
-BYTES_PER_BATCH = 256 * 1024**3
+WATCH_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A backlog is worked off in micro-batches of about this size.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default, a file is ignored if it was written a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +29,7 @@ def watch_folder(
     """The stream of rows in the files that appear under a folder, typed by the DDL ``columns``."""
     options = READ_OPTIONS if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(columns).options(**options)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).load(folder)
+    return reader.options(**WATCH_OPTIONS).load(folder)
 
 
 def start(

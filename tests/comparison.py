@@ -9,7 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "blob": "binary",
+}
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -48,7 +53,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for ``sql``."""
     with connect(data_dir) as connection:
-        described = connection.sql(f"DESCRIBE {sql}").fetchall()
-        types = [(name, SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+        columns = connection.sql(f"DESCRIBE {sql}").fetchall()
+        types = [(name, SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
         assert frame.dtypes == types, f"got {frame.dtypes}, expected {types}"
         assert_rows(frame, connection.sql(sql).fetchall())
+
+
+def contents(database, *tables) -> list[Counter]:
+    """The rows of several stored tables, for comparing two states of a database."""
+    return [rows_of(database.read(table)) for table in tables]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as adapted at run time if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
