@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The LIKE pattern of an email address: something, "@", something, ".", something.
-EMAIL_PATTERN = "%_@_%._%"
+# The shape of an email address: something, "@", something, ".", something. It accepts the same
+# texts as LIKE '%_@_%._%', which takes quadratic time on long ones.
+EMAIL_PATTERN = r"(?s)\A.[^@]*@.[^.]*\.."
 
 # Names that do not address a folder of their own.
 RESERVED_FOLDER_NAMES = ("", ".", "..")
@@ -51,7 +52,7 @@ def plain_words(text: Column | str) -> Column:
 
 def is_email(text: Column) -> Column:
     """Whether the text has the shape of an email address; null for null."""
-    return text.like(EMAIL_PATTERN)
+    return text.rlike(EMAIL_PATTERN)
 
 
 def is_folder_name(text: Column) -> Column:

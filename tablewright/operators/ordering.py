@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import number_array
-from tablewright.session import shuffle_partitions
+from tablewright.session import estimated_bytes, shuffle_partitions
 
 Cuts = Sequence[float] | None
 
@@ -28,14 +28,25 @@ RANGE = "_range"
 
 # Ranges are hashed to partitions, and several per partition even out the collisions.
 RANGES_PER_PARTITION = 4
+MOST_RANGES = 100_000
+
+# One task merges the quantile summaries of all others. Beyond this input size they are therefore
+# taken over a sample, as Spark's own range partitioning does. That moves cuts and drops no row.
+LARGEST_UNSAMPLED_BYTES = 1024**3
+SAMPLES_PER_RANGE = 50
 
 
 def range_cuts(rows: DataFrame, order: Column, ranges: int | None = None) -> list[float]:
     """Rising values that cut a numeric order into at most ``ranges`` parts of similar size."""
-    ranges = ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    if ranges is None:
+        ranges = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_RANGES)
+    positions = rows.select(order.cast("double").alias("position"))
+    if estimated_bytes(rows) > LARGEST_UNSAMPLED_BYTES:
+        wanted = SAMPLES_PER_RANGE * ranges
+        positions = positions.sample(wanted / max(positions.count(), wanted), seed=1)
     shares = number_array((at / ranges for at in range(1, ranges)), "double")
-    quantiles = F.percentile_approx(order.cast("double"), shares, max(1000, 2 * ranges))
-    return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
+    quantiles = F.percentile_approx("position", shares, max(1000, 2 * ranges))
+    return sorted(set(positions.agg(quantiles).first()[0] or [0.0]))
 
 
 def _with_range(rows: DataFrame, order: str, cuts: Cuts) -> DataFrame:

@@ -157,6 +157,6 @@ def transferred_bonus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         jdbc.configured_connection(spark, "target") as target,
     ):
         jdbc.bulk_load(bonuses(spark, data_dir).toDF("WORKER_ID", "AMOUNT"), source, "bonuses")
-        totals = jdbc.extract(spark, source, query, split_by="WORKER_ID")
+        totals = materialize(jdbc.extract(spark, source, query, split_by="WORKER_ID"))
         jdbc.bulk_load(totals.toDF("worker_id", "bonus_total"), target, "bonus_totals")
         return materialize(jdbc.read_jdbc(spark, target, "bonus_totals"))

@@ -219,10 +219,12 @@ class Transaction(Snapshot):
         folder = f"_write={stored.writes}/_attempt={uuid4().hex}"
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.key)
+        # Measured in the writing stage, where a task that is run again is not counted twice.
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows"), *measures).write
-        writer.partitionBy(*table.partition_by).parquet(f"{self._root}/{table.name}/{folder}")
+        rows = rows.observe(observation, F.count("*").alias("rows"), *measures)
+        if table.partition_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.key)
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self._root}/{table.name}/{folder}")
         measured = observation.get
         return ({folder: measured["rows"]} if measured["rows"] else {}), measured
 
@@ -276,6 +278,12 @@ class Database:
             transaction.replace(table, rows)
         return transaction.read(table)
 
+    def compact(self, *tables: Table) -> None:
+        """Write tables anew that many small appends have scattered over many folders."""
+        with self.transaction() as transaction:
+            for table in tables:
+                transaction.replace(table, transaction.read(table))
+
     def row_counts(self, *tables: Table) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, counted from its files."""
         snapshot = self.snapshot()

@@ -50,10 +50,15 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new, random name, which is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/tablewright-{uuid4().hex}"
-    filesystem, path = _locate(spark, location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A folder with a new, random name, which lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/tablewright-{uuid4().hex}"
+        self._filesystem, self._path = _locate(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

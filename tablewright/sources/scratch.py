@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tablewright.session import is_local
-from tablewright.sources.filesystem import make_temporary_folder
+from tablewright.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder] = ContextVar("block_folder")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,12 +28,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts until the application ends."""
+    """An unused location that lasts until the application, or a ``short_lived`` block, ends."""
     root = shared_root(spark)
     owner = (spark.conf.get("spark.app.id"), root)
     if owner not in _application_folders:
-        _application_folders[owner] = make_temporary_folder(spark, root)
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+        _application_folders[owner] = TemporaryFolder(spark, root)
+    return f"{_block_folder.get(_application_folders[owner]).location}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a ``with`` block at its end, as a long stream must."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

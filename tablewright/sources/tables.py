@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.operators.mutations import conform
+from tablewright.session import estimated_bytes
+
+BYTES_PER_SCAN_TASK = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,12 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Share a table that lies in few files among all cores, ahead of costly work on every row.
+    """Share a small table among all cores, ahead of costly work on every row.
 
-    A table with at least one file per core is left as it is.
+    A table that is large enough or has enough files to be read by all cores is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_column) if len(scan.inputFiles()) < cores else scan
+    if estimated_bytes(scan) < cores * BYTES_PER_SCAN_TASK and len(scan.inputFiles()) < cores:
+        return scan.repartition(cores, unique_column)
+    return scan
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

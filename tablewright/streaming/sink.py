@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.session import is_local
 from tablewright.sources.csv_files import READ_OPTIONS
 from tablewright.sources.database import Database, Table, Transaction
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, short_lived
 
 WATCH_OPTIONS = {
     "recursiveFileLookup": True,
@@ -52,9 +54,9 @@ def start(
     mark = f"last_batch_of_{name}"
 
     def handle(batch: DataFrame, number: int) -> None:
-        # A replayed batch is computed too, because that is what moves a stream's state forward.
-        rows = materialize(batch, database.spark)
-        with database.transaction() as transaction:
+        with short_lived(database.spark), database.transaction() as transaction:
+            # A replayed batch is computed too, as that is what moves a stream's state forward.
+            rows = materialize(batch, database.spark)
             if number > transaction.marks.get(mark, -1):
                 apply(transaction, rows)
                 transaction.marks[mark] = number
@@ -69,25 +71,37 @@ def start(
     )
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the state store for as long as a stream takes to start and copy the settings.
+
+    State grows with the number of groups, so unless the session names a store it is kept in RocksDB
+    and not on the heap. State partitions are never coalesced, so a local run has one per core.
+    """
+    wanted = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_upserts(
     aggregate: DataFrame, database: Database, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, writing only the groups that a batch changes.
-
-    The state grows with the number of groups. Unless the session names another state store, it is
-    kept in RocksDB and not on the executors' heap.
-    """
+    """Keep a table equal to a streaming aggregate, writing only the groups that a batch changes."""
 
     def upsert(transaction: Transaction, changed: DataFrame) -> None:
         transaction.create(table)
         transaction.upsert(table, changed)
 
-    # A stream takes a copy of the settings when it starts, so the session's own can be put back.
-    settings = database.spark.conf
-    chosen = settings.get(STATE_STORE_SETTING, None)
-    settings.set(STATE_STORE_SETTING, chosen or ROCKSDB)
-    try:
+    with _state_settings(database.spark):
         return start(aggregate, database, table.name, upsert, every, output_mode="update")
-    finally:
-        if not chosen:
-            settings.unset(STATE_STORE_SETTING)

@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,11 @@ def test_is_email(check):
     check(text.is_email, "string", accepted | refused | {None: None})
 
 
+def test_is_email_equals_its_like_pattern_on_all_short_texts(table):
+    texts = table([("".join(t),) for n in range(8) for t in product("a@.", repeat=n)], "t string")
+    assert texts.where(text.is_email(F.col("t")) != F.col("t").like("%_@_%._%")).isEmpty()
+
+
 def test_is_folder_name(check):
     refused = dict.fromkeys(["", ".", "..", "a/b", None], False)
     check(text.is_folder_name, "string", dict.fromkeys(["...", " ", "1%:é"], True) | refused)

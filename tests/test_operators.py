@@ -23,6 +23,16 @@ def test_ordinals_of_no_rows(table):
     assert_rows(ordering.with_ordinal(table([], "key long"), "key", "n"), [])
 
 
+def test_cuts_from_a_sample_are_even_and_number_every_row(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "LARGEST_UNSAMPLED_BYTES", 0)
+    rows = spark.range(1, 100_001).selectExpr("id", "id * id * id AS key")
+    cuts = ordering.range_cuts(rows, F.col("key"), 10)
+    assert [cut ** (1 / 3) for cut in cuts] == pytest.approx(
+        range(10_000, 100_000, 10_000), abs=8000
+    )
+    assert ordering.with_ordinal(rows, "key", "n").where("n = id").count() == 100_000
+
+
 def test_running_totals(table):
     weights = [at % 4 for at in range(200)]
     rows = table(enumerate(weights), "key long, weight long")

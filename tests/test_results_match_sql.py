@@ -8,6 +8,7 @@ import pytest
 
 import tablewright
 from tests.comparison import assert_matches_sql, plan_of
+from tests.odd_tables import write_odd_tables
 
 
 def _modules(*names: str):
@@ -30,9 +31,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_data(small_data, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd-tables")
+    write_odd_tables(small_data, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS, ids=".".join)
-def test_result_matches_sql(spark, small_data, name):
-    result = ENTRY_POINTS[name](spark, small_data)
-    assert_matches_sql(result, STATEMENTS[name], small_data)
+def test_result_matches_sql(spark, odd_data, name):
+    result = ENTRY_POINTS[name](spark, odd_data)
+    assert_matches_sql(result, STATEMENTS[name], odd_data)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan_of(result)
+
+
+def test_average_price_matches_sql_where_no_amount_is_missing(spark, small_data):
+    name = ("tablewright.plans.invoices", "invoice_average_price")
+    assert_matches_sql(ENTRY_POINTS[name](spark, small_data), STATEMENTS[name], small_data)

@@ -4,10 +4,12 @@ from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import IntegrityError
-from tablewright.sources import binary_files, csv_files, jdbc, scratch, xml_files
+from tablewright.session import side_by_side
+from tablewright.sources import binary_files, csv_files, filesystem, jdbc, scratch, xml_files
 from tablewright.sources.database import PATCHES_BEFORE_REWRITE, Database, Table
 from tests.comparison import assert_rows
 from tests.samples import stopped_at_commit
@@ -97,6 +99,23 @@ def test_jdbc_keeps_text_and_a_reload_doubles_nothing(spark, table):
         assert_rows(jdbc.extract(spark, connection, "SELECT COUNT(ID) AS N FROM notes"), [(3,)])
 
 
+def test_a_jdbc_load_with_doubled_rows_is_done_again(spark, table):
+    rows, save = table([(1,), (2,)], "ID long"), DataFrameWriter.save
+    with jdbc.embedded_database(spark) as connection:
+        repeat = rows.write.format("jdbc").mode("append").options(url=connection.url, dbtable="ids")
+        repeats = [repeat]
+
+        def save_and_repeat_once(writer):
+            save(writer)
+            if repeats:
+                save(repeats.pop())
+
+        with mock.patch.object(DataFrameWriter, "save", save_and_repeat_once):
+            jdbc.bulk_load(rows, connection, "ids")
+        assert not repeats
+        assert_rows(jdbc.read_jdbc(spark, connection, "ids"), [(1,), (2,)])
+
+
 def test_a_connection_does_not_print_its_settings():
     # Made-up credentials.
     assert "secret" not in repr(jdbc.Connection("jdbc:x:secret", {"password": "secret"}))
@@ -108,6 +127,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in location for location in stored.inputFiles())
 
 
+def test_a_short_lived_block_removes_only_its_own_results(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        (passing,) = side_by_side(spark, lambda: scratch.materialize(lasting))
+        assert passing.count() == 3
+    assert not any(filesystem.exists(spark, part) for part in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder_and_databases():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None
