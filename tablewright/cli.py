@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -126,4 +127,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -110,8 +110,13 @@ def with_earlier(
     summaries = ranged.groupBy(key, RANGE).agg(
         *(F.sum(name).alias(name) for name in sums), *map(last_given, lasts)
     )
-    # Each range is opened by one extra row that stands for all earlier ranges of its key.
-    openers = summaries.withColumns(over_earlier(Window.partitionBy(key).orderBy(RANGE)))
+    # Each later range of a key is opened by one extra row that stands for all its earlier ranges.
+    by_range = Window.partitionBy(key).orderBy(RANGE)
+    openers = (
+        summaries.withColumns({**over_earlier(by_range), "_place": F.row_number().over(by_range)})
+        .where("_place > 1")
+        .drop("_place")
+    )
     return (
         ranged.unionByName(openers, allowMissingColumns=True)
         .withColumns(over_earlier(Window.partitionBy(key, RANGE).orderBy(F.asc_nulls_first(order))))

@@ -167,8 +167,8 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
         refused = inserts.join(aborted, "batch_id", "left_semi").withColumn(
             "reason", F.coalesce(changelog.value_fault(), F.lit("batch_aborted"))
         )
-        new = F.struct(*AUTHOR_VALUES)
-        logged = added.withColumns({"old": F.when(F.lit(False), new), "new": new})
+        nobody = F.lit(None).cast(AUDITED_AUTHORS.schema)
+        logged = added.withColumns({"old": nobody, "new": F.struct(*AUTHOR_VALUES)})
         inserted, *_ = side_by_side(
             database.spark,
             lambda: transaction.append(AUDITED_AUTHORS, added.select("aid", *AUTHOR_VALUES)),

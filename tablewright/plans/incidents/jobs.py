@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tablewright.sources.database import Database, Transaction
 from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 
 def sky_conditions(spark: SparkSession) -> DataFrame:
     """The rows of the conditions lookup."""
@@ -71,11 +75,22 @@ def load_strikes(database: Database, records: DataFrame) -> int:
     with database.transaction() as transaction:
         transaction.drop(*schema.DATA_TABLES)
         create_tables(transaction)
-        loaded = append_strikes(transaction, records, materialize(clean_strikes(records)))
+        kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
+        loaded = append_strikes(transaction, records, kept)
         transaction.check_keys(AIRPORTS, INCIDENTS)
     return loaded
 
 
+def load_working_copy(database: Database, records: DataFrame, purge: bool = True) -> int:
+    """``load_strikes`` without the quarantine and key checks, and if asked without the purge."""
+    with database.transaction() as transaction:
+        transaction.drop(*schema.DATA_TABLES)
+        create_tables(transaction)
+        kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
+        append_airports(transaction, kept, "line_no")
+        return _append_incidents(transaction, kept.where(~is_military()) if purge else kept)
+
+
 def purge_military(database: Database) -> int:
     """Delete the military flights from the stored incidents, and return how many there were."""
     with database.transaction() as transaction:
@@ -83,19 +98,10 @@ def purge_military(database: Database) -> int:
         deleted = purge.changes.count()
         if deleted:
             transaction.replace(INCIDENTS, purge.table)
+    log.info("purged %d military flights", deleted)
     return deleted
 
 
-def load_unpurged(database: Database, records: DataFrame) -> int:
-    """Replace airports and incidents, military flights included, for a purge to follow later."""
-    with database.transaction() as transaction:
-        transaction.drop(AIRPORTS, INCIDENTS)
-        create_tables(transaction)
-        kept = materialize(clean_strikes(records))
-        append_airports(transaction, kept, "line_no")
-        return _append_incidents(transaction, kept)
-
-
 def sort_requests(database: Database, requests: DataFrame) -> None:
     """Store the accepted and the rejected requests apart, without acting on them."""
     checked = materialize(validate_requests(requests))

@@ -33,7 +33,7 @@ def civil_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_database(spark: SparkSession, data_dir: str) -> Database:
     """A temporary incident database that holds the loaded export."""
     database = Database.temporary(spark, "incidents")
-    jobs.load_strikes(database, strike_records(spark, data_dir))
+    jobs.load_working_copy(database, strike_records(spark, data_dir))
     return database
 
 
@@ -132,7 +132,7 @@ def upsert_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the military from a stored table, and count each airline's rows before and after."""
     database = Database.temporary(spark, "incidents")
-    jobs.load_unpurged(database, strike_records(spark, data_dir))
+    jobs.load_working_copy(database, strike_records(spark, data_dir), purge=False)
     before = database.read(INCIDENTS).groupBy("airline").agg(F.count("*").alias("rows_before"))
     jobs.purge_military(database)
     after = database.read(INCIDENTS).groupBy("airline").agg(F.count("*").alias("rows_after"))

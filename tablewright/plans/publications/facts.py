@@ -30,21 +30,17 @@ def _count_articles(rows: DataFrame, *groups) -> DataFrame:
     return rows.groupBy(*groups).agg(F.count("*").alias("num_articles"))
 
 
-def author_articles(
-    authors: DataFrame, bridge: DataFrame, double_apostrophes: bool = True
-) -> DataFrame:
-    """``author_id``, ``author_name`` and ``num_articles`` of every author who has an article."""
-    names = authors.select("author_id", display_name(double_apostrophes).alias("author_name"))
-    return names.join(_count_articles(bridge, "author_id"), "author_id")
-
-
 def author_facts(
     authors: DataFrame, bridge: DataFrame, double_apostrophes: bool = True
 ) -> DataFrame:
-    """``author_articles`` with the exact number of distinct co-authors."""
+    """Name, articles and exact number of distinct co-authors of each author who has an article."""
     coauthors = count_peers(find_peers(as_links(bridge))).toDF("author_id", "num_coauthors")
-    counted = author_articles(authors, bridge, double_apostrophes)
-    return counted.join(coauthors, "author_id", "left").fillna(0, ["num_coauthors"])
+    return (
+        authors.select("author_id", display_name(double_apostrophes).alias("author_name"))
+        .join(_count_articles(bridge, "author_id"), "author_id")
+        .join(coauthors, "author_id", "left")
+        .fillna(0, ["num_coauthors"])
+    )
 
 
 def approximate_coauthors(bridge: DataFrame) -> DataFrame:

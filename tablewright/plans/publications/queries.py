@@ -228,11 +228,12 @@ def refresh_author_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten authors with the most articles."""
-    articles = parsed_once(spark, data_dir, "authors")
-    authors = _authors(articles)
-    bridge = normalize.authorships(articles, authors)
-    return facts.top_authors(facts.author_articles(authors, bridge))
+    """The ten authors with the most articles, counted without building the other facts."""
+    authors = extract_authors(spark, data_dir).groupBy(*AUTHOR_KEY)
+    counted = authors.agg(
+        F.min("mention_no").alias("author_id"), F.count_distinct("pmid").alias("num_articles")
+    )
+    return facts.top_authors(counted.withColumn("author_name", facts.display_name()))
 
 
 def top_journal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a streaming aggregate grows with its groups and does not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and streams run the same plans many times and should not compile them again.

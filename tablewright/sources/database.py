@@ -9,6 +9,7 @@ see unfinished work. There is one writer at a time, and nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -31,6 +32,8 @@ from tablewright.sources import filesystem
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # A table is written anew once it has this many upserts and they make up half of its rows.
 PATCHES_BEFORE_REWRITE = 16
 
@@ -226,6 +229,7 @@ class Transaction(Snapshot):
             rows = rows.sortWithinPartitions(*table.partition_by, *table.key)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._root}/{table.name}/{folder}")
         measured = observation.get
+        log.info("wrote %d rows for %s/%s", measured["rows"], self._root, table.name)
         return ({folder: measured["rows"]} if measured["rows"] else {}), measured
 
 
@@ -268,6 +272,7 @@ class Database:
         after = transaction.to_json()
         if after != before:
             filesystem.publish_text(self.spark, self.commit_file(version + 1), after)
+            log.info("published version %d of %s", version + 1, self.root)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)

@@ -6,12 +6,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.mutations import conform
 from tablewright.session import estimated_bytes
 
-BYTES_PER_SCAN_TASK = 128 * 1024**2
+# The bounds, in bytes, within which Spark sizes the tasks of a file scan by default.
+SMALLEST_SCAN_TASK = 4 * 1024**2
+LARGEST_SCAN_TASK = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,14 +23,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Share a small table among all cores, ahead of costly work on every row.
+    """Share a table among all cores, ahead of costly work on every row, if its scan does not.
 
-    A table that is large enough or has enough files to be read by all cores is left as it is.
+    A tiny table is read by few tasks and a large one by many. In between, that depends on the row
+    groups of its files, so the tasks that get any rows are counted.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) < cores * BYTES_PER_SCAN_TASK and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores, unique_column)
-    return scan
+    share = estimated_bytes(scan) / cores
+    if SMALLEST_SCAN_TASK <= share < LARGEST_SCAN_TASK:
+        leaves_cores_idle = 2 * scan.select(F.spark_partition_id()).distinct().count() <= cores
+    else:
+        leaves_cores_idle = share < SMALLEST_SCAN_TASK
+    return scan.repartition(cores, unique_column) if leaves_cores_idle else scan
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -51,7 +51,8 @@ def read_xml(spark: SparkSession, path: str, record_tag: str, after: int = 0) ->
 
     Records are numbered from ``after + 1`` in file order and are received when their file was last
     changed. A record runs from its start tag to its end tag or, if it is cut short, to the next
-    start tag. These tags must not occur inside records, comments or CDATA sections.
+    start tag. These tags must not occur inside records, comments or CDATA sections, and a record
+    cannot use namespace prefixes or entities that are declared outside it.
     """
     tag, end_tag = re.escape(record_tag), f"</{record_tag}>"
     start_tag = rf"<{tag}[\s/>]"

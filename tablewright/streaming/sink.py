@@ -21,8 +21,7 @@ WATCH_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def watch_folder(
@@ -72,26 +71,18 @@ def start(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Set up the state store for as long as a stream takes to start and copy the settings.
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a local stream one state partition per core, as adaptive execution cannot merge them.
 
-    State grows with the number of groups, so unless the session names a store it is kept in RocksDB
-    and not on the heap. State partitions are never coalesced, so a local run has one per core.
+    A stream copies the settings when it starts, so the session gets its own back at once.
     """
-    wanted = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
     if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def start_upserts(
@@ -103,5 +94,5 @@ def start_upserts(
         transaction.create(table)
         transaction.upsert(table, changed)
 
-    with _state_settings(database.spark):
+    with _state_partitions(database.spark):
         return start(aggregate, database, table.name, upsert, every, output_mode="update")

@@ -112,7 +112,7 @@ def test_requests_continue_the_ids_and_a_retry_adds_nothing(loaded, table):
 def test_purge_takes_only_the_military_and_survives_a_stop(database, table):
     airlines = ["MILITARY", "military", "MILITARY ", "MILITARY CHARTER", ""]
     rows = [strike(at, airline=airline) for at, airline in enumerate(airlines)]
-    jobs.load_unpurged(database, table(rows, EXPORT_COLUMNS))
+    jobs.load_working_copy(database, table(rows, EXPORT_COLUMNS), purge=False)
     with stopped_at_commit():
         jobs.purge_military(database)
     assert [jobs.purge_military(database), jobs.purge_military(database)] == [2, 0]

@@ -116,8 +116,8 @@ def test_the_whole_job_from_one_xml_document_also_after_a_stop(spark, tmp_path):
         [("11", "Alpha", 3, 2, 1, 0, 0), (None, "Beta", 1, 1, 1, 0, 0)],
     )
     assert_rows(warehouse.read(schema.TOP_JOURNAL), [(None, "Beta", 1)])
-    plain = facts.author_articles(stored.read(AUTHORS), stored.read(ARTICLE_AUTHOR), False)
-    assert (1, "O'Hara, A B AB", 2) in rows_of(plain)
+    plain = facts.author_facts(stored.read(AUTHORS), stored.read(ARTICLE_AUTHOR), False)
+    assert (1, "O'Hara, A B AB", 2, 1) in rows_of(plain)
 
 
 def test_append_keeps_ids_and_refresh_equals_a_rebuild(spark, database, delivery, tmp_path):

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,18 +33,26 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def odd_data(small_data, tmp_path_factory) -> str:
+def comparisons(request, spark, small_data, tmp_path_factory):
+    """The outcomes of the selected comparisons, which run four at a time to save waiting."""
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(small_data, folder)
-    return str(folder)
+
+    def compare(name) -> None:
+        result = ENTRY_POINTS[name](spark, str(folder))
+        assert_matches_sql(result, STATEMENTS[name], str(folder))
+        for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert unwanted not in plan_of(result)
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS, ids=".".join)
-def test_result_matches_sql(spark, odd_data, name):
-    result = ENTRY_POINTS[name](spark, odd_data)
-    assert_matches_sql(result, STATEMENTS[name], odd_data)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+def test_result_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_average_price_matches_sql_where_no_amount_is_missing(spark, small_data):

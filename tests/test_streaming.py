@@ -81,7 +81,8 @@ def test_streamed_requests_equal_the_batch_job_up_to_their_ids(spark, small_data
     assert_matches_sql(airport_ids, f"SELECT DISTINCT airport_id FROM {expected}", small_data)
 
 
-def test_outcomes_count_each_request_once_however_late(spark, run, database):
+def test_outcomes_count_each_request_once_however_late(spark, run, database, settings):
+    settings({sink.SHUFFLE_PARTITIONS: "3"})
     late = request(0, requested_at=NOON - timedelta(days=366, hours=11))
     first, second = [request(1), request(2, airline=None)], [request(1), request(3), late]
     run(incidents.count_request_outcomes, incident_schema.REQUEST_COLUMNS, first, second)
@@ -93,7 +94,7 @@ def test_outcomes_count_each_request_once_however_late(spark, run, database):
             (date(2023, 3, 1), "Accepted", 1),
         ],
     )
-    assert spark.conf.get(sink.STATE_STORE_SETTING, None) is None
+    assert spark.conf.get(sink.SHUFFLE_PARTITIONS) == "3"
 
 
 def test_journal_facts_count_years_and_articles_across_batches(run, database):
