@@ -113,7 +113,6 @@ def sort_requests(database: Database, requests: DataFrame) -> None:
 
 def append_requests(transaction: Transaction, requests: DataFrame) -> int:
     """Handle the requests that have been neither added nor rejected before."""
-    create_tables(transaction)
     added = transaction.read(INCIDENTS).select(F.col("request_seq").alias("seq"))
     handled = added.where("seq IS NOT NULL").union(transaction.read(REQUEST_REJECTS).select("seq"))
     checked = materialize(validate_requests(not_yet_stored(requests, handled, ["seq"])))
@@ -132,7 +131,7 @@ def add_requested_incidents(database: Database, requests: DataFrame) -> int:
     """Add an incident for each valid request, under the next ids, and return how many.
 
     Unknown airports are created and invalid requests are quarantined. A request is recognized by
-    its ``seq``, so a retry adds nothing twice.
+    its ``seq``, so a retry adds nothing twice. The tables must have been loaded or created.
     """
     with database.transaction() as transaction:
         return append_requests(transaction, requests)

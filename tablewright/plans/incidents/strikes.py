@@ -24,7 +24,7 @@ def read_strike_files(spark: SparkSession, path: str, numbered: bool = False) ->
     """
     if numbered:
         return read_csv(spark, path, schema.EXPORT_COLUMNS)
-    rows = read_unnumbered_csv(spark, path, "line_no")
+    rows = read_unnumbered_csv(spark, path, "line_no", required=schema.LOADED_CELLS)
     present = [cell for cell in schema.OTHER_CELLS if cell in rows.columns]
     known = rows.select("line_no", *schema.LOADED_CELLS, *present)
     return conform(known, StructType.fromDDL(schema.EXPORT_COLUMNS))

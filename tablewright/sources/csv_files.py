@@ -5,6 +5,8 @@ Cells may hold line breaks, so a file is never split: reading scales with the nu
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,15 @@ def read_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).options(**READ_OPTIONS).csv(path)
 
 
-def read_unnumbered_csv(spark: SparkSession, path: str, number_as: str) -> DataFrame:
+def read_unnumbered_csv(
+    spark: SparkSession, path: str, number_as: str, required: Iterable[str] = ()
+) -> DataFrame:
     """Read the columns that the header names, all as text, and number the rows in file order."""
     scan = spark.read.options(**READ_OPTIONS).csv(path)
-    return number_in_file_order(scan.select("*", file_split()), number_as)
+    absent = [name for name in required if name not in scan.columns]
+    if absent:
+        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
+    return number_in_file_order(scan.select("*", file_split()).drop(number_as), number_as)
 
 
 def cell_text(cell: Column) -> Column:

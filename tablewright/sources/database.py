@@ -218,8 +218,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, measures: list) -> tuple[dict[str, int], dict]:
         stored = self._stored(table)
-        stored.writes += 1
-        folder = f"_write={stored.writes}/_attempt={uuid4().hex}"
+        folder = f"_write={stored.writes + 1}/_attempt={uuid4().hex}"
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         # Measured in the writing stage, where a task that is run again is not counted twice.
@@ -230,7 +229,10 @@ class Transaction(Snapshot):
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._root}/{table.name}/{folder}")
         measured = observation.get
         log.info("wrote %d rows for %s/%s", measured["rows"], self._root, table.name)
-        return ({folder: measured["rows"]} if measured["rows"] else {}), measured
+        if not measured["rows"]:
+            return {}, measured
+        stored.writes += 1
+        return {folder: measured["rows"]}, measured
 
 
 class Database:

@@ -64,4 +64,7 @@ def read_xml(spark: SparkSession, path: str, record_tag: str, after: int = 0) ->
         F.convert_timezone(None, F.lit("UTC"), changed).alias("received_at"),
         F.explode(parts).alias("record_xml"),
     ).where(F.col("record_xml").rlike(rf"\A{start_tag}"))
-    return number_in_file_order(records, "record_no", after)
+    numbered = number_in_file_order(records, "record_no", after)
+    if numbered.isEmpty():
+        raise ValueError(f"there is no {record_tag} element in {path}")
+    return numbered

@@ -33,6 +33,18 @@ def test_a_query_is_shown_or_written(spark, small_data, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 6
 
 
+def test_wrong_paths_are_refused_and_nothing_is_published(small_data, tmp_path):
+    wrong, output = tmp_path / "wrong.csv", tmp_path / "output"
+    wrong.write_text("rid,name\n1,x\n")
+    with pytest.raises(ValueError, match="lacks aircraft, airport"):
+        main(["load-incidents", str(wrong), str(output)])
+    with pytest.raises(ValueError, match="no Article element"):
+        main(["load-publications", str(wrong), str(output)])
+    with pytest.raises(LookupError, match="no table incidents"):
+        main(["add-incidents", f"{small_data}/incident_requests.parquet", str(output)])
+    assert not output.exists()
+
+
 def test_an_unknown_query_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["query", "plans.media.nothing", "anywhere"])

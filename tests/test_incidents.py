@@ -104,9 +104,10 @@ def test_requests_continue_the_ids_and_a_retry_adds_nothing(loaded, table):
         [(10, 5, 2, "unknown", True), (20, 6, 4, "landing", True), (30, 7, 4, "takeoff", False)],
     )
     assert_rows(loaded.read(AIRPORTS).where("airport_id > 3"), [(4, "New", "Ohio", None)])
-    before = contents(loaded, *schema.DATA_TABLES)
+    before, version = contents(loaded, *schema.DATA_TABLES), loaded.version()
     assert jobs.add_requested_incidents(loaded, table(rows, REQUEST_COLUMNS)) == 0
     assert contents(loaded, *schema.DATA_TABLES) == before
+    assert loaded.version() == version
 
 
 def test_purge_takes_only_the_military_and_survives_a_stop(database, table):

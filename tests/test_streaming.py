@@ -10,6 +10,7 @@ from tablewright.plans.courses.schema import CHANGE_COLUMNS
 from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS, UPLOAD_LOG
 from tablewright.plans.incidents import schema as incident_schema
 from tablewright.plans.incidents import sql as incident_sql
+from tablewright.plans.incidents.jobs import create_tables
 from tablewright.plans.publications.schema import JOURNAL_FACTS, RECORD_COLUMNS, REJECTED_RECORDS
 from tablewright.sources.csv_files import write_csv
 from tablewright.streaming import (
@@ -60,6 +61,8 @@ def test_ids_of_earlier_files_stay_taken_even_if_purged(run, database):
 
 
 def test_late_and_redelivered_requests_are_added_once(run, database):
+    with database.transaction() as transaction:
+        create_tables(transaction)
     first = [request(8), request(9, flight_day=0)]
     second = [*first, request(2, airport="north field"), request(1, airport="South")]
     run(incidents.add_requested_incidents, incident_schema.REQUEST_COLUMNS, first, second, False)
