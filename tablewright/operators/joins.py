@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "in
     null-safe join hashes other expressions and shuffles the small, aggregated side again.
     """
     aliases = {name: f"_other_{at}" for at, name in enumerate(key)}
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(aliases[name])) for name in key))
+    same_key = F.expr(" AND ".join(f"`{name}` <=> {alias}" for name, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 class Mutation(NamedTuple):
@@ -19,15 +19,18 @@ class Mutation(NamedTuple):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Prepare rows for an insert: match columns by name, convert types, leave omitted ones null."""
-    given = set(rows.columns)
-    unknown = given - set(schema.names)
+    given = {column.name: column.dataType for column in rows.schema}
+    unknown = given.keys() - set(schema.names)
     if unknown:
         raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
 
-    def source(name: str) -> Column:
-        return F.col(f"`{name}`") if name in given else F.lit(None)
+    def converted(column: StructField) -> Column | str:
+        if given.get(column.name) == column.dataType:
+            return f"`{column.name}`"
+        source = F.col(f"`{column.name}`") if column.name in given else F.lit(None)
+        return source.cast(column.dataType).alias(column.name)
 
-    return rows.select(*(source(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    return rows.select(*map(converted, schema))
 
 
 def add_column(table: DataFrame, name: str, data_type: str) -> DataFrame:

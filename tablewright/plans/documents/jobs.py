@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import having_keys, not_yet_stored, touched_by
+from tablewright.operators.joins import not_yet_stored, touched_by
 from tablewright.operators.ranking import keep_first
 from tablewright.plans.documents import naming
 from tablewright.plans.documents.schema import REPORT_KEY, REPORTS, UPLOAD_LOG, UPLOAD_REJECTS
@@ -15,23 +15,28 @@ from tablewright.sources.database import Database, Transaction
 from tablewright.sources.scratch import materialize
 
 
+def _once_each(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
+    return uploads.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+
+
 def merge_uploads(transaction: Transaction, uploads: DataFrame) -> int:
     """Decide on the uploads' details alone, so that only the winners' bytes are moved."""
     transaction.create(REPORTS, UPLOAD_LOG, UPLOAD_REJECTS)
     log = transaction.read(UPLOAD_LOG)
     handled = log.select("upload_id").union(transaction.read(UPLOAD_REJECTS).select("upload_id"))
     screened = uploads.withColumn("reason", naming.rejection_reason())
-    details = materialize(not_yet_stored(screened.drop("content"), handled, ["upload_id"]))
+    unseen = not_yet_stored(screened.drop("content"), handled, ["upload_id"])
+    details = materialize(unseen.distinct())
     storable = details.where("reason IS NULL").drop("reason")
 
     contenders = storable.withColumn("is_new", F.lit(True)).unionByName(
         touched_by(log, storable, REPORT_KEY), allowMissingColumns=True
     )
     latest = keep_first(contenders, REPORT_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
-    winners = having_keys(uploads, latest.where("is_new"), ["upload_id"]).withColumns(
+    winners = _once_each(uploads, latest.where("is_new")).withColumns(
         naming.partition(F.col("report_year"), F.col("report_quarter"))
     )
-    rejects = having_keys(screened.where("reason IS NOT NULL"), details, ["upload_id"])
+    rejects = _once_each(screened.where("reason IS NOT NULL"), details.where("reason IS NOT NULL"))
     stored, _, _ = side_by_side(
         transaction.spark,
         lambda: transaction.upsert(REPORTS, winners),

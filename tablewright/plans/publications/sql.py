@@ -242,6 +242,26 @@ reached(author_id, distance) USING KEY (author_id) AS (
 )
 SELECT author_id, distance FROM authors LEFT JOIN reached USING (author_id)"""
 
+_PAGERANK_STEPS = ", ".join(
+    f"""scores_{step + 1} AS MATERIALIZED (
+    SELECT author_id, degree, 0.15 / n + 0.85 * (coalesce(received, 0)
+        + (SELECT coalesce(sum(score), 0) FROM scores_{step} WHERE degree = 0) / n) AS score
+    FROM scores_0 LEFT JOIN (
+        SELECT peer_id AS author_id, sum(score / degree) AS received
+        FROM scores_{step} JOIN edges USING (author_id) GROUP BY peer_id
+    ) USING (author_id)
+)"""
+    for step in range(20)
+)
+
+COAUTHOR_PAGERANK = f"""WITH {_RECORDS},
+edges AS MATERIALIZED (SELECT DISTINCT author_id, peer_id FROM pairs WHERE author_id <> peer_id),
+scores_0 AS MATERIALIZED (
+    SELECT author_id, count(peer_id) AS degree, count(*) OVER () AS n, 1 / n AS score
+    FROM authors LEFT JOIN edges USING (author_id) GROUP BY author_id
+), {_PAGERANK_STEPS}
+SELECT author_id, score FROM scores_20"""
+
 JOURNAL_LINEAGES = f"""WITH RECURSIVE {_RECORDS},
 titles AS MATERIALIZED (
     SELECT issn, journal_title, min(pmid) AS id, count(*) AS n FROM articles GROUP BY ALL

@@ -32,7 +32,8 @@ def write_binary_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its relative ``path`` and return the number of files.
 
     Spark has no such sink, so the tasks write the files. Each one is renamed into place when it is
-    whole, which makes a task safe to run again.
+    whole, which makes a task safe to run again. The folder must be on a file system that PyArrow
+    can open.
     """
     uri = filesystem.qualified(files.sparkSession, folder)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -26,7 +26,7 @@ from tablewright.operators.constraints import (
     key_counts,
     missing_parents,
 )
-from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.joins import lookup, touched_by, union_all
 from tablewright.operators.mutations import conform
 from tablewright.sources import filesystem
 from tablewright.sources.scratch import scratch_folder
@@ -70,7 +70,7 @@ class Table:
 
 @dataclass
 class _Stored:
-    """Where a table lies. The keys in ``patches`` hide the rows of all earlier writes."""
+    """A table's folders with their row counts. Keys in ``patches`` hide rows of earlier writes."""
 
     schema: dict
     folders: dict[str, int] = field(default_factory=dict)
@@ -78,6 +78,10 @@ class _Stored:
     writes: int = 0
     greatest_key: int | None = None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Snapshot:
     """The tables as of one commit, and the ``marks`` in which jobs note how far they have come."""
@@ -96,36 +100,18 @@ class Snapshot:
     def read(self, table: Table, **partition: Column) -> DataFrame:
         """The table's current rows; given values of its partition columns, only that partition."""
         stored = self._stored(table)
-        schema = StructType.fromJson(stored.schema)
-        if not stored.folders:
-            return empty_table(self.spark, schema)
-        rows = self._scan(table, schema, stored.folders, partition)
+        rows = self._scan(table, stored.folders, **partition)
         if stored.patches:
             key = table.match_on or table.key
-            patches = self._scan(table, schema, stored.patches, partition)
+            patches = self._scan(table, stored.patches, **partition)
             latest = patches.groupBy(*key).agg(F.max("_write").alias("_latest"))
             rows = lookup(rows, latest, key, "left").where("_latest IS NULL OR _write >= _latest")
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        return rows.select(*(f"`{name}`" for name in stored.columns.names))
 
     def greatest_key(self, table: Table) -> int:
         """The greatest integer key written since the table was last replaced; 0 if none."""
         return self._stored(table).greatest_key or 0
 
-    def check_keys(self, *tables: Table) -> None:
-        """Raise ``IntegrityError`` if a key repeats or a foreign key has no parent."""
-        findings = {}
-        for table in tables:
-            rows = self.read(table)
-            repeated = key_counts(rows, table.key).where("row_count > 1")
-            findings[f"repeated keys in {table.name}"] = repeated
-            for column, parent in table.foreign_keys:
-                missing = missing_parents(rows, column, self.read(parent).select(*parent.key))
-                findings[f"values of {table.name}.{column} missing from {parent.name}"] = missing
-        labelled = [found.select(F.lit(rule).alias("rule")) for rule, found in findings.items()]
-        broken = union_all(labelled).groupBy("rule").count().collect()
-        if broken:
-            raise IntegrityError("; ".join(f"{count} {rule}" for rule, count in sorted(broken)))
-
     def folders_in_use(self) -> list[str]:
         """The data folders that this commit needs, for a retention job to spare."""
         return sorted(
@@ -143,11 +129,11 @@ class Snapshot:
             raise LookupError(f"there is no table {table.name} in {self._root}")
         return self._tables[table.name]
 
-    def _scan(
-        self, table: Table, schema: StructType, folders: Iterable[str], partition: dict[str, Column]
-    ) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str], **partition: Column) -> DataFrame:
+        columns = self._stored(table).columns.add("_write", "long").add("_attempt", "string")
+        if not folders:
+            return empty_table(self.spark, columns)
         base = f"{self._root}/{table.name}"
-        columns = StructType(list(schema)).add("_write", "long").add("_attempt", "string")
         reader = self.spark.read.schema(columns).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
         for name, value in partition.items():
@@ -158,6 +144,10 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes writes and reads them back. Each write returns its number of rows."""
 
+    def __init__(self, database: Database, version: int):
+        super().__init__(database, version)
+        self._written: set[str] = set()
+
     def create(self, *tables: Table) -> None:
         """Create the tables that do not exist yet."""
         for table in tables:
@@ -195,14 +185,35 @@ class Transaction(Snapshot):
     def delete(self, table: Table, keys: DataFrame) -> int:
         """Remove the stored rows that match ``keys``, writing only the keys."""
         stored = self._stored(table)
-        padded = conform(keys, StructType.fromJson(stored.schema))
-        written, _ = self._write(table, padded, [])
+        written, _ = self._write(table, conform(keys, stored.columns), [])
         stored.patches |= written
         return sum(written.values())
 
+    def check_keys(self, *tables: Table) -> None:
+        """Raise ``IntegrityError`` if a row written here repeats a key or lacks its parent."""
+        findings = {}
+        for table in tables:
+            rows = self._rows_with_written_keys(table)
+            repeated = key_counts(rows, table.key).where("row_count > 1")
+            findings[f"repeated keys in {table.name}"] = repeated
+            for column, parent in table.foreign_keys:
+                missing = missing_parents(rows, column, self.read(parent).select(*parent.key))
+                findings[f"values of {table.name}.{column} missing from {parent.name}"] = missing
+        labelled = [found.select(F.lit(rule).alias("rule")) for rule, found in findings.items()]
+        broken = union_all(labelled).groupBy("rule").count().collect()
+        if broken:
+            raise IntegrityError("; ".join(f"{count} {rule}" for rule, count in sorted(broken)))
+
+    def _rows_with_written_keys(self, table: Table) -> DataFrame:
+        folders = self._stored(table).folders
+        written = folders.keys() & self._written
+        if len(written) == len(folders):
+            return self.read(table)
+        return touched_by(self.read(table), self._scan(table, written), table.key)
+
     def _write_rows(self, table: Table, rows: DataFrame) -> dict[str, int]:
         stored = self._stored(table)
-        schema = StructType.fromJson(stored.schema)
+        schema = stored.columns
         required = [column.name for column in schema if not column.nullable]
         measures = [F.count_if(any_null(required)).alias("incomplete")] if required else []
         if [schema[name].dataType for name in table.key] == [LongType()]:
@@ -232,6 +243,7 @@ class Transaction(Snapshot):
         if not measured["rows"]:
             return {}, measured
         stored.writes += 1
+        self._written.add(folder)
         return {folder: measured["rows"]}, measured
 
 

@@ -215,6 +215,24 @@ def test_broken_rules_abort_the_transaction(database, table, rows, message):
     assert not database.snapshot().exists(PEOPLE)
 
 
+def test_appended_keys_are_checked_against_stored_ones(database, table):
+    database.store(TEAMS, table([(1, "a"), (2, "b")], TEAM_COLUMNS))
+    with pytest.raises(IntegrityError, match="1 repeated"), database.transaction() as transaction:
+        transaction.append(TEAMS, table([], TEAM_COLUMNS))
+        transaction.check_keys(TEAMS)
+        transaction.append(TEAMS, table([(2, "again"), (3, "c")], TEAM_COLUMNS))
+        transaction.check_keys(TEAMS)
+
+
+def test_compaction_keeps_the_rows(database, table):
+    with database.transaction() as transaction:
+        transaction.replace(TEAMS, table([(1, "a")], TEAM_COLUMNS))
+        transaction.append(TEAMS, table([(2, "b")], TEAM_COLUMNS))
+    database.compact(TEAMS)
+    assert_rows(database.read(TEAMS), [(1, "a"), (2, "b")])
+    assert len(database.snapshot().folders_in_use()) == 1
+
+
 def test_tables_can_be_queried_in_sql(spark, database, table):
     database.store(TEAMS, table([(1, "a")], TEAM_COLUMNS))
     database.create_views(TEAMS)

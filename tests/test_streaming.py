@@ -113,7 +113,7 @@ def test_journal_facts_count_years_and_articles_across_batches(run, database):
 
 def test_a_late_older_upload_replaces_nothing(run, database):
     first, second = [upload(1, 9), upload(2, 9, "Zed")], [upload(3, 8), upload(4, 10, "Zed")]
-    run(documents.file_uploads, UPLOAD_COLUMNS, first, second + first)
+    run(documents.file_uploads, UPLOAD_COLUMNS, first, second + first + second)
     assert_rows(database.read(REPORTS).select("customer", "upload_id"), [("Acme", 1), ("Zed", 4)])
     assert database.read(UPLOAD_LOG).count() == 4
 
