@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tablewright.entry_points import entry_points
 from tablewright.plans.courses import jobs as course_jobs
 from tablewright.plans.courses.schema import AUDITED_AUTHORS
 from tablewright.plans.documents import jobs as document_jobs
@@ -47,6 +47,12 @@ def load_publications(spark: SparkSession, args: argparse.Namespace) -> None:
     counts.show(truncate=False)
 
 
+def add_publications(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a numbered, later delivery of XML files into the publications and their warehouse."""
+    arguments = args.xml, args.output, args.delivery, args.revise
+    publication_jobs.run_delivery(spark, *arguments).show(truncate=False)
+
+
 def change_authors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply and audit a Parquet change log; a new database starts from the given authors."""
     database = Database(spark, args.database)
@@ -74,7 +80,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run an entry point, such as plans.hr.queries.managers, on a folder of Parquet tables."""
+    """Run an entry point, such as hr.managers, on a folder of Parquet tables."""
     result = args.name(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -83,11 +89,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _entry_point(name: str):
-    module, _, function = name.rpartition(".")
-    try:
-        return getattr(importlib.import_module(f"tablewright.{module}"), function)
-    except (ImportError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no entry point {name}") from error
+    if name not in entry_points():
+        raise argparse.ArgumentTypeError(f"there is no entry point {name}; --help lists them")
+    return entry_points()[name]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,6 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--numbered", **numbered)
     command(add_incidents, "requests", "database")
     command(load_publications, "xml", "output").add_argument("--numbered", **numbered)
+    later = command(add_publications, "xml", "output")
+    later.add_argument("delivery", type=int)
+    later.add_argument("--revise", action="store_true", help="let records replace stored articles")
     command(change_authors, "authors", "changes", "database")
     command(file_reports, "folder", "store")
     command(export_reports, "store", "folder")
@@ -119,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     asking = command(query)
+    asking.formatter_class = argparse.RawDescriptionHelpFormatter
+    asking.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in entry_points().items())
     asking.add_argument("name", type=_entry_point)
     asking.add_argument("data_dir")
     asking.add_argument("--output", help="write all rows to this new Parquet folder")

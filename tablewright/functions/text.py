@@ -45,8 +45,10 @@ def contains_ignoring_case(text: Column | str, word: str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """The text in lower case and without accents, as words with one space between them."""
-    lowered = F.regexp_replace(F.lower(blank_if_null(text)), r"\p{M}", "")
-    plain = F.translate(lowered, "".join(UNACCENTED), "".join(UNACCENTED.values()))
+    lowered = F.lower(blank_if_null(text))
+    unmarked = F.regexp_replace(lowered, r"\p{M}", "")
+    unaccented = F.translate(unmarked, "".join(UNACCENTED), "".join(UNACCENTED.values()))
+    plain = F.when(F.octet_length(text) > F.length(text), unaccented).otherwise(lowered)
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 
 

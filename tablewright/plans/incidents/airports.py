@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lacking_keys
-from tablewright.operators.ordering import with_ordinal
-from tablewright.operators.ranking import keep_first
+from tablewright.operators.dimensions import new_members
 from tablewright.operators.similarity import near_duplicates
-from tablewright.sources.scratch import materialize
 
 KEY = ["airport_key", "state_key"]
 
@@ -29,11 +26,9 @@ def unseen_airports(rows: DataFrame, order: str, airports: DataFrame, after: int
     Each is spelled as at its first sighting, and they take the ids after ``after`` in that order.
     """
     spellings = rows.groupBy("airport", "origin").agg(F.min(order).alias("first_seen"))
-    firsts = keep_first(_keyed(spellings, "airport", "origin"), KEY, ["first_seen"])
-    unseen = lacking_keys(firsts, airport_keys(airports), KEY).select(
-        F.col("airport").alias("airport_name"), F.col("origin").alias("state"), "first_seen"
-    )
-    return with_ordinal(materialize(unseen), "first_seen", "airport_id", after).drop("first_seen")
+    sightings = _keyed(spellings, "airport", "origin")
+    unseen = new_members(sightings, airport_keys(airports), KEY, "first_seen", "airport_id", after)
+    return unseen.selectExpr("airport_id", "airport AS airport_name", "origin AS state")
 
 
 def with_airport_id(rows: DataFrame, airports: DataFrame) -> DataFrame:

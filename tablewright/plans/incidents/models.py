@@ -127,12 +127,13 @@ def predict_damage(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
     )
 
 
-def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
+def forecast_months(incidents: DataFrame, year: int = 2022, memory: int = 25) -> DataFrame:
     """The ``forecast`` and the ``actual`` incidents of every state in each month of ``year``.
 
-    Only earlier years are learned from. A state's yearly total is extended along a least-squares
-    line. A small state's own slope is mostly noise, so its growth leans on that of all states
-    together. The total is then divided by the months' shares over all states.
+    Only the ``memory`` years before it are learned from, so one mistyped century cannot flatten
+    the trend. A state's yearly total is extended along a least-squares line. A small state's own
+    slope is mostly noise, so its growth leans on that of all states together. The total is then
+    divided by the months' shares over all states.
     """
     counts = materialize(
         incidents.where(F.col("incident_date") <= date(year, 12, 31))
@@ -143,7 +144,7 @@ def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
         )
         .agg(F.count("*").alias("actual"))
     )
-    past = counts.where(F.col("year") < year)
+    past = counts.where(F.col("year").between(year - memory, year - 1))
     total = F.sum("actual")
     mean_year = F.sum(F.col("actual") * F.col("year")) / total
     by_month = [F.expr(f"sum(if(month = {month}, actual, 0))") for month in range(1, 13)]
@@ -158,9 +159,9 @@ def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
     trust = total / (total + TREND_CREDIBILITY)
     lateness = trust * mean_year + (1 - trust) * F.lit(common_mean_year) - middle_year
     expected = total / years * F.greatest(1 + 6 * lateness / max(years - 1, 1), F.lit(0.0))
+    states = counts.where(F.col("year") < year).select("state").distinct()
     forecasts = (
-        past.groupBy("state")
-        .agg(expected.alias("expected"))
+        states.join(past.groupBy("state").agg(expected.alias("expected")), "state", "left")
         .select("*", F.posexplode(F.lit(season).cast("array<double>")).alias("at", "share"))
         .select(
             "state",
@@ -169,4 +170,4 @@ def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
         )
     )
     actuals = counts.where(F.col("year") == year).drop("year")
-    return forecasts.join(actuals, ["state", "month"], "left").fillna(0, ["actual"])
+    return forecasts.join(actuals, ["state", "month"], "left").fillna(0, ["forecast", "actual"])

@@ -2,7 +2,10 @@ import pytest
 
 from tablewright.cli import main
 from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS
-from tests.samples import upload
+from tablewright.plans.publications.schema import AUTHOR_FACTS
+from tablewright.sources.database import Database
+from tests.comparison import assert_rows
+from tests.samples import article, upload
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,6 +22,19 @@ def test_reports_go_from_named_files_to_a_folder_tree(tmp_path, capsys):
     assert written.read_bytes() == b"\0pdf"
 
 
+def test_later_deliveries_add_or_revise_articles(spark, tmp_path):
+    texts = {"first": article(1, "A"), "second": article(1, "B") + article(2, "A")}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(f"<Publications>{text}</Publications>")
+    output = str(tmp_path / "output")
+    warehouse = Database(spark, f"{output}/warehouse")
+    main(["load-publications", str(tmp_path / "first"), output])
+    main(["add-publications", str(tmp_path / "second"), output, "1"])
+    assert_rows(warehouse.read(AUTHOR_FACTS), [(1, "A,    ", 2, 0)])
+    main(["add-publications", str(tmp_path / "second"), output, "2", "--revise"])
+    assert_rows(warehouse.read(AUTHOR_FACTS), [(1, "A,    ", 1, 0), (2, "B,    ", 1, 0)])
+
+
 def test_a_stream_ends_when_its_inbox_is_worked_off(table, database, tmp_path):
     table([upload(1, 1)], UPLOAD_COLUMNS).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "report-uploads", str(tmp_path / "inbox"), database.root])
@@ -26,10 +42,10 @@ def test_a_stream_ends_when_its_inbox_is_worked_off(table, database, tmp_path):
 
 
 def test_a_query_is_shown_or_written(spark, small_data, tmp_path, capsys):
-    main(["query", "plans.media.queries.tracks_per_type", small_data])
+    main(["query", "media.tracks_per_type", small_data])
     assert "Tape transfer" in capsys.readouterr().out
     output = str(tmp_path / "result")
-    main(["query", "plans.media.queries.tracks_per_type", small_data, "--output", output])
+    main(["query", "media.tracks_per_type", small_data, "--output", output])
     assert spark.read.parquet(output).count() == 6
 
 
@@ -47,5 +63,5 @@ def test_wrong_paths_are_refused_and_nothing_is_published(small_data, tmp_path):
 
 def test_an_unknown_query_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
-        main(["query", "plans.media.nothing", "anywhere"])
+        main(["query", "media.nothing", "anywhere"])
     assert "there is no entry point" in capsys.readouterr().err

@@ -82,8 +82,10 @@ def test_forecast_beats_repeating_the_last_year(incidents):
 def test_forecast_extends_a_straight_trend_and_ignores_the_year_it_forecasts(table):
     rows = [("Ohio", date(2018 + at, 6, 1)) for at in range(1, 4) for _ in range(at)]
     rows += [("OHIO", date(2022, 1, 1)), ("Newcomer", date(2022, 1, 1)), ("Undated", None)]
+    rows += [("Ohio", date(1021, 1, 1)), ("Bygone", date(1900, 1, 1))]
     forecast = models.forecast_months(table(rows, "origin string, incident_date date"))
-    assert_rows(forecast, [("ohio", m, 4.0 * (m == 6), int(m == 1)) for m in range(1, 13)])
+    ohio = [("ohio", month, 4.0 * (month == 6), int(month == 1)) for month in range(1, 13)]
+    assert_rows(forecast, ohio + [("bygone", month, 0.0, 0) for month in range(1, 13)])
 
 
 def test_altitude_quantiles_are_within_their_rank_error(incidents):

@@ -1,33 +1,20 @@
 """Every entry point that has a statement in its package's ``sql`` module gives that result."""
 
 import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tablewright
+from tablewright.entry_points import entry_points
 from tests.comparison import assert_matches_sql, plan_of
 from tests.odd_tables import write_odd_tables
 
-
-def _modules(*names: str):
-    for module in pkgutil.walk_packages(tablewright.__path__, "tablewright."):
-        if module.name.rpartition(".")[2] in names:
-            yield importlib.import_module(module.name)
-
-
-ENTRY_POINTS = {
-    (module.__package__, name): function
-    for module in _modules("queries", "inspection")
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+ENTRY_POINTS = entry_points()
+PACKAGES = sorted({function.__module__.rpartition(".")[0] for function in ENTRY_POINTS.values()})
 STATEMENTS = {
-    (module.__package__, name.lower()): statement
-    for module in _modules("sql")
-    for name, statement in vars(module).items()
+    f"{package.rpartition('.')[2]}.{name.lower()}": statement
+    for package in PACKAGES
+    for name, statement in vars(importlib.import_module(f"{package}.sql")).items()
     if name.isupper() and not name.startswith("_")
 }
 
@@ -50,11 +37,11 @@ def comparisons(request, spark, small_data, tmp_path_factory):
         return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("name", STATEMENTS, ids=".".join)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_result_matches_sql(comparisons, name):
     comparisons[name].result()
 
 
 def test_average_price_matches_sql_where_no_amount_is_missing(spark, small_data):
-    name = ("tablewright.plans.invoices", "invoice_average_price")
+    name = "invoices.invoice_average_price"
     assert_matches_sql(ENTRY_POINTS[name](spark, small_data), STATEMENTS[name], small_data)
