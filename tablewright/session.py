@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The row counts of writes come through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and streams run the same plans many times and should not compile them again.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.joins import not_yet_stored
+from tablewright.functions.numbers import parse_integer
+from tablewright.operators.joins import lacking_keys, touched_by
 from tablewright.plans.incidents import jobs, reports, schema
 from tablewright.plans.incidents.requests import rejection_reason
 from tablewright.plans.incidents.strikes import clean_strikes, is_military
@@ -33,8 +34,10 @@ def _load_batch(transaction: Transaction, records: DataFrame) -> None:
     jobs.create_tables(transaction)
     transaction.create(PURGED_IDS)
     incidents = transaction.read(schema.INCIDENTS)
-    taken = incidents.select("rid").union(transaction.read(PURGED_IDS))
-    kept = materialize(not_yet_stored(clean_strikes(records), taken, ["rid"]))
+    ids = incidents.select("rid").union(transaction.read(PURGED_IDS))
+    taken = touched_by(ids, records.select(parse_integer(F.col("rid")).alias("rid")), ["rid"])
+    cleaned = clean_strikes(records).drop(*schema.OTHER_CELLS)
+    kept = materialize(lacking_keys(cleaned, taken, ["rid"]))
 
     if transaction.exists(MONTHLY_COUNTS):
         so_far = transaction.read(MONTHLY_COUNTS)
