@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.joins import touched_by
 from tablewright.plans.invoices.pricing import discounted_totals, priced_lines
-from tablewright.sources.database import Database, Table
+from tablewright.sources.database import Database, Table, Transaction
 from tablewright.streaming import sink
 
 LINE_COLUMNS = "l_orderkey bigint, l_partkey bigint, l_quantity double"
@@ -18,9 +21,22 @@ INVOICE_PRICES = Table(
 )
 
 
+def _price_batch(part: DataFrame, transaction: Transaction, lineitem: DataFrame) -> None:
+    transaction.create(INVOICE_PRICES)
+    named = lineitem.selectExpr("l_orderkey AS invoice_id", "l_partkey AS p_partkey")
+    lines = priced_lines(lineitem, touched_by(part, named, ["p_partkey"])).drop("product_id")
+    stored = touched_by(transaction.read(INVOICE_PRICES), named, ["invoice_id"])
+    so_far = stored.selectExpr("invoice_id", "number_of_items AS quantity", "total AS amount")
+    transaction.upsert(INVOICE_PRICES, discounted_totals(lines.unionByName(so_far)))
+
+
 def price_invoices(
     database: Database, inbox: str, part: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each invoice's total and discounted price current while its lines arrive."""
-    lines = priced_lines(sink.watch_folder(database.spark, inbox, LINE_COLUMNS), part)
-    return sink.start_upserts(discounted_totals(lines), database, INVOICE_PRICES, every)
+    """Keep each invoice's total and discounted price current while its lines arrive.
+
+    An invoice's stored total counts as one more line of the batch. A streaming aggregate would turn
+    off adaptive execution, and leave the price join of a best-selling product to a single task.
+    """
+    lineitem = sink.watch_folder(database.spark, inbox, LINE_COLUMNS)
+    return sink.start(lineitem, database, "invoice_lines", partial(_price_batch, part), every)

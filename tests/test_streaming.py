@@ -84,11 +84,12 @@ def test_streamed_requests_equal_the_batch_job_up_to_their_ids(spark, small_data
     assert_matches_sql(airport_ids, f"SELECT DISTINCT airport_id FROM {expected}", small_data)
 
 
-def test_outcomes_count_each_request_once_however_late(spark, run, database, settings):
+@pytest.mark.parametrize("published", [False, True])
+def test_outcomes_count_each_request_once_however_late(spark, run, database, settings, published):
     settings({sink.SHUFFLE_PARTITIONS: "3"})
     late = request(0, requested_at=NOON - timedelta(days=366, hours=11))
     first, second = [request(1), request(2, airline=None)], [request(1), request(3), late]
-    run(incidents.count_request_outcomes, incident_schema.REQUEST_COLUMNS, first, second)
+    run(incidents.count_request_outcomes, incident_schema.REQUEST_COLUMNS, first, second, published)
     assert_rows(
         database.read(incidents.REQUEST_OUTCOMES),
         [
