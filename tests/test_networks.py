@@ -97,6 +97,16 @@ def test_a_huge_group_is_counted_without_listing_its_pairs(spark):
     assert_rows(counts, [(100_000, 100_000), (1, 100_000)])
 
 
+def test_many_nearly_equal_large_groups_are_counted_exactly(table):
+    chance = random.Random(9)
+    groups = [chance.sample(range(10 * at, 10 * at + 300), 220) for at in range(16)]
+    rows = [(at, member) for at, members in enumerate(groups) for member in members]
+    peers = comembership.find_peers(materialize(table(rows, "group long, member long")))
+    assert peers.cohorts.select("cohort").distinct().count() > 4 * 64
+    expected = [(member, len(others)) for member, others in _neighbours(groups).items()]
+    assert_rows(comembership.count_peers(peers), expected)
+
+
 def test_connected_components(network):
     groups, links = network
     neighbours = _neighbours(groups)
