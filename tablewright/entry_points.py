@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tablewright
+from tablewright import plans, streaming
 
 
 def _is_entry_point(function: Callable) -> bool:
@@ -20,9 +20,14 @@ def _is_entry_point(function: Callable) -> bool:
 
 
 def entry_points() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of all ``queries`` and ``inspection`` modules, as ``<subject>.<name>``."""
+    """The functions of the jobs' ``queries`` and ``inspection`` modules as ``<subject>.<name>``."""
     found = {}
-    for module in pkgutil.walk_packages(tablewright.__path__, "tablewright."):
+    modules = (
+        module
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    for module in modules:
         *_, subject, kind = module.name.split(".")
         if kind in ("queries", "inspection"):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)

@@ -50,30 +50,36 @@ def _leaders(edges: DataFrame) -> DataFrame:
     return _renamed(step, "leader", step)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``member`` with its ``component``, which is named after one of its members.
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that ``(node, other)`` edges tie to another, with its component's ``leader``.
 
-    Every group becomes a star around one member, and the graph is then contracted: each node is
-    merged into a nearby one that hashes lower, until no edge is left. The hash puts the nodes in a
-    random order, in which even a long chain shrinks by a constant factor per step (compare
-    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The graph is contracted: each node is merged into a nearby one that hashes lower, until no edge
+    is left. The hash puts the nodes in a random order, in which even a long chain shrinks by a
+    constant factor per step (compare Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
-    hubs = links.groupBy("group").agg(F.min("member").alias("other"), F.count("*").alias("size"))
-    stars = lookup(links, hubs.where("size > 1"), ["group"]).withColumnRenamed("member", "node")
-    edges, remaining = _distinct_edges(stars)
+    edges, remaining = _distinct_edges(edges)
     steps = []
     while remaining:
         steps.append(materialize(_leaders(edges)))
         contracted = _renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1])
         edges, remaining = _distinct_edges(contracted)
 
-    members = links.select("member", F.col("member").alias("component")).distinct()
-    if not steps:
-        return members
-    leaders = steps.pop()
+    leaders = steps.pop() if steps else edges.toDF("node", "leader")
     while steps:
         leaders = _renamed(steps.pop(), "leader", leaders)
-    return materialize(_renamed(members, "component", leaders))
+    return leaders
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``component``, which is named after one of its members.
+
+    Every group becomes a star around one member, so there are fewer edges than links.
+    """
+    hubs = links.groupBy("group").agg(F.min("member").alias("other"), F.count("*").alias("size"))
+    stars = lookup(links, hubs.where("size > 1"), ["group"]).withColumnRenamed("member", "node")
+    members = links.select("member", F.col("member").alias("component")).distinct()
+    return materialize(_renamed(members, "component", components_of_edges(stars)))
 
 
 def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:

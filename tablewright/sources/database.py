@@ -285,7 +285,7 @@ class Database:
         yield transaction
         after = transaction.to_json()
         if after != before:
-            filesystem.publish_text(self.spark, self.commit_file(version + 1), after)
+            filesystem.publish(self.spark, self.commit_file(version + 1), after.encode())
             log.info("published version %d of %s", version + 1, self.root)
 
     def read(self, table: Table) -> DataFrame:

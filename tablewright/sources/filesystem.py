@@ -37,13 +37,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
+def publish(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a new small file appear whole or not at all; an existing file is an error."""
     filesystem, path = _locate(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = filesystem.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):

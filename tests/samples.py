@@ -73,7 +73,7 @@ def records(*texts: str, first: int = 1, received_at: datetime = NOON) -> list[t
 @contextmanager
 def stopped_at_commit(number: int = 1, published: bool = False):
     """Expect the block to die at its ``number``-th commit, just before or just after it."""
-    publish, commits = filesystem.publish_text, []
+    publish, commits = filesystem.publish, []
 
     def publish_or_stop(*arguments) -> None:
         commits.append(arguments)
@@ -83,7 +83,7 @@ def stopped_at_commit(number: int = 1, published: bool = False):
             raise RuntimeError("the job was stopped")
 
     with (
-        mock.patch.object(filesystem, "publish_text", publish_or_stop),
+        mock.patch.object(filesystem, "publish", publish_or_stop),
         pytest.raises(Exception, match="the job was stopped"),
     ):
         yield
