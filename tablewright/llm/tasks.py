@@ -1,0 +1,89 @@
+"""Run Python and NumPy inside Spark's tasks, on Arrow batches of bounded size."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import tablewright
+from tablewright.sources import filesystem
+from tablewright.sources.scratch import shared_root
+
+Batches = Iterator[pa.RecordBatch]
+Columns = Sequence[Sequence]
+
+# The bytes and array elements that are turned into Python objects at a time.
+SLICE_SIZE = 2**21
+
+_supplied_applications: set[str] = set()
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that it need not be installed on them."""
+    package, context = Path(tablewright.__file__).parent, spark.sparkContext
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = filesystem.TemporaryFolder(spark, shared_root(spark)).location
+    location = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    filesystem.publish(spark, location, content.getvalue())
+    context.addPyFile(filesystem.qualified(spark, location))
+    _supplied_applications.add(context.applicationId)
+
+
+def slices(batches: Batches) -> Batches:
+    """The same rows in batches that exceed ``SLICE_SIZE`` by one row at most."""
+    for batch in batches:
+        sizes = np.full(len(batch), 64)
+        for column in batch.columns:
+            if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+            elif pa.types.is_list(column.type):
+                sizes += pc.list_value_length(column).fill_null(0).to_numpy()
+        starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_SIZE, return_index=True)[1]
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch as tuples of Python values."""
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], columns: str
+) -> DataFrame:
+    """Give each partition to a function that yields the DDL ``columns`` as lists or arrays."""
+    supply_library(rows.sparkSession)
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Batches) -> Batches:
+        for values in filter(None, function(batches)):
+            arrays = [pa.array(*column) for column in zip(values, arrow_schema.types, strict=True)]
+            yield pa.record_batch(arrays, schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_rows(rows: DataFrame, function: Callable[..., tuple], columns: str) -> DataFrame:
+    """Turn the values of each row into those of the DDL ``columns``."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches):
+            yield list(zip(*(function(*row) for row in rows_of(batch))))
+
+    return map_partitions(rows, run, columns)
