@@ -17,11 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The state of a streaming aggregate grows with its groups and does not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The row counts of writes come through this queue, which drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a Python call site for every column expression slows down plan building.
@@ -73,6 +68,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is so small that Spark sends it to the other side of a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that none leaves the cluster half idle."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]

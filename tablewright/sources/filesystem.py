@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, path = _locate(spark, location)
+    filesystem.mkdirs(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     filesystem, path = _locate(spark, location)
@@ -37,17 +43,23 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def reveal(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name; one that is already taken is an error."""
+    filesystem, path = _locate(spark, location)
+    if filesystem.exists(path) or not filesystem.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(f"{location} was written by another job")
+
+
 def publish(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a new small file appear whole or not at all; an existing file is an error."""
-    filesystem, path = _locate(spark, location)
-    draft = path.suffix(f".{uuid4().hex}.draft")
-    stream = filesystem.create(draft)
+    draft = f"{location}.{uuid4().hex}.draft"
+    filesystem, path = _locate(spark, draft)
+    stream = filesystem.create(path)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(f"{location} was written by another job")
+    reveal(spark, draft, location)
 
 
 class TemporaryFolder:

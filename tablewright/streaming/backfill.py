@@ -12,11 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.ordering import range_cuts
 from tablewright.sources.scratch import scratch_folder
-
-
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Deliver rows as a new folder of Parquet files."""
-    rows.write.parquet(folder)
+from tablewright.streaming.sink import deliver, write_parquet
 
 
 def backfill(
@@ -28,12 +24,13 @@ def backfill(
 ) -> None:
     """Deliver all rows to a new inbox in rising ranges of the numeric ``order``, nulls first.
 
-    After each delivery, ``start_job(inbox)`` resumes from its checkpoint and runs to its end. The
-    files of one delivery are thus all handled before any of the next.
+    After each delivery, ``start_job(inbox)`` resumes from its checkpoint and runs to its end. Each
+    delivery, however large, is thus one micro-batch.
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
     cuts = range_cuts(rows, order, deliveries)
     position = F.coalesce(order.cast("double"), F.lit(cuts[0]))
     for number, (low, high) in enumerate(pairwise([-inf, *cuts, inf])):
-        write(rows.where((position > low) & (position <= high)), f"{inbox}/delivery-{number:04d}")
+        part = rows.where((position > low) & (position <= high))
+        deliver(part, inbox, f"delivery-{number:04d}", write)
         start_job(inbox).awaitTermination()

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.documents.jobs import merge_uploads
-from tablewright.plans.documents.schema import UPLOAD_COLUMNS
-from tablewright.sources.database import Database
+from tablewright.plans.documents.schema import STORE_TABLES, UPLOAD_COLUMNS
+from tablewright.sources.database import Database, Transaction
+from tablewright.sources.scratch import materialize
 from tablewright.streaming import sink
 
 
+def _file_batch(transaction: Transaction, uploads: DataFrame) -> None:
+    merge_uploads(transaction, materialize(uploads, transaction.spark))
+
+
 def file_uploads(store: Database, inbox: str, every: str | None = None) -> StreamingQuery:
     """File reports as they are uploaded. A late, older upload never replaces a newer one."""
     uploads = sink.watch_folder(store.spark, inbox, UPLOAD_COLUMNS)
-    return sink.start(uploads, store, "uploads", merge_uploads, every)
+    return sink.start(uploads, store, "uploads", _file_batch, STORE_TABLES, every)

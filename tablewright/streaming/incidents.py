@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.numbers import parse_integer
-from tablewright.operators.joins import lacking_keys, touched_by
+from tablewright.operators.joins import lacking_keys, not_yet_stored, touched_by
 from tablewright.plans.incidents import jobs, reports, schema
 from tablewright.plans.incidents.requests import rejection_reason
 from tablewright.plans.incidents.strikes import clean_strikes, is_military
@@ -23,6 +23,7 @@ MONTHLY_COUNTS = Table(
     "year bigint, month bigint, flight_phase string, num_incidents bigint",
     key=("year", "month", "flight_phase"),
 )
+COUNTED_REQUESTS = Table("counted_requests", "seq bigint not null", key=("seq",))
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
     "request_day date, outcome string, num_requests bigint",
@@ -33,6 +34,7 @@ REQUEST_OUTCOMES = Table(
 def _load_batch(transaction: Transaction, records: DataFrame) -> None:
     jobs.create_tables(transaction)
     transaction.create(PURGED_IDS)
+    records = materialize(records, transaction.spark)
     incidents = transaction.read(schema.INCIDENTS)
     ids = incidents.select("rid").union(transaction.read(PURGED_IDS))
     taken = touched_by(ids, records.select(parse_integer(F.col("rid")).alias("rid")), ["rid"])
@@ -62,7 +64,8 @@ def load_strike_files(database: Database, inbox: str, every: str | None = None)
     A row whose id came in an earlier file is rejected, like a repeat within one file.
     """
     records = sink.watch_folder(database.spark, inbox, schema.EXPORT_COLUMNS, "csv")
-    return sink.start(records, database, "strike_files", _load_batch, every)
+    growing = schema.AIRPORTS, schema.INCIDENTS, schema.STRIKE_REJECTS, PURGED_IDS
+    return sink.start(records, database, "strike_files", _load_batch, growing, every)
 
 
 def add_requested_incidents(
@@ -70,7 +73,28 @@ def add_requested_incidents(
 ) -> StreamingQuery:
     """Add an incident for each valid request, once, however late or often it arrives."""
     requests = sink.watch_folder(database.spark, inbox, schema.REQUEST_COLUMNS)
-    return sink.start(requests, database, "requests", jobs.append_requests, every)
+    growing = schema.AIRPORTS, schema.INCIDENTS, schema.REQUEST_REJECTS, schema.HANDLED_REQUESTS
+    return sink.start(requests, database, "requests", jobs.append_requests, growing, every)
+
+
+def _count_batch(transaction: Transaction, requests: DataFrame) -> None:
+    transaction.create(COUNTED_REQUESTS, REQUEST_OUTCOMES)
+    outcomes = requests.select(
+        "seq",
+        F.to_date("requested_at").alias("request_day"),
+        F.coalesce(rejection_reason(), F.lit("Accepted")).alias("outcome"),
+    )
+    outcomes = materialize(outcomes.distinct(), transaction.spark)
+    fresh = materialize(not_yet_stored(outcomes, transaction.read(COUNTED_REQUESTS), ["seq"]))
+    added = fresh.select(*REQUEST_OUTCOMES.key, F.lit(1).alias("num_requests"))
+    so_far = touched_by(transaction.read(REQUEST_OUTCOMES), added, REQUEST_OUTCOMES.key)
+    counts = so_far.unionByName(added).groupBy(*REQUEST_OUTCOMES.key)
+    total = F.sum("num_requests").alias("num_requests")
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.upsert(REQUEST_OUTCOMES, counts.agg(total)),
+        lambda: transaction.append(COUNTED_REQUESTS, fresh.select("seq")),
+    )
 
 
 def count_request_outcomes(
@@ -78,17 +102,9 @@ def count_request_outcomes(
 ) -> StreamingQuery:
     """Keep the number of requests per day and outcome current.
 
-    There is no watermark, as no request is too late to count: the state holds every ``seq``.
+    No request is too late to count, so every counted ``seq`` is stored. The copies within a batch
+    are merged before its shuffle, and a request that is sent very often burdens no single task.
     """
-    counts = (
-        sink.watch_folder(database.spark, inbox, schema.REQUEST_COLUMNS)
-        .select(
-            "seq",
-            F.to_date("requested_at").alias("request_day"),
-            F.coalesce(rejection_reason(), F.lit("Accepted")).alias("outcome"),
-        )
-        .dropDuplicates(["seq"])
-        .groupBy(*REQUEST_OUTCOMES.key)
-        .agg(F.count("*").alias("num_requests"))
-    )
-    return sink.start_upserts(counts, database, REQUEST_OUTCOMES, every)
+    requests = sink.watch_folder(database.spark, inbox, schema.REQUEST_COLUMNS)
+    growing = COUNTED_REQUESTS, REQUEST_OUTCOMES
+    return sink.start(requests, database, "request_outcomes", _count_batch, growing, every)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.joins import touched_by
 from tablewright.plans.invoices.pricing import discounted_totals, priced_lines
 from tablewright.sources.database import Database, Table, Transaction
+from tablewright.sources.scratch import materialize
 from tablewright.streaming import sink
 
 LINE_COLUMNS = "l_orderkey bigint, l_partkey bigint, l_quantity double"
@@ -23,6 +24,7 @@ INVOICE_PRICES = Table(
 
 def _price_batch(part: DataFrame, transaction: Transaction, lineitem: DataFrame) -> None:
     transaction.create(INVOICE_PRICES)
+    lineitem = materialize(lineitem, transaction.spark)
     named = lineitem.selectExpr("l_orderkey AS invoice_id", "l_partkey AS p_partkey")
     lines = priced_lines(lineitem, touched_by(part, named, ["p_partkey"])).drop("product_id")
     stored = touched_by(transaction.read(INVOICE_PRICES), named, ["invoice_id"])
@@ -39,4 +41,5 @@ def price_invoices(
     off adaptive execution, and leave the price join of a best-selling product to a single task.
     """
     lineitem = sink.watch_folder(database.spark, inbox, LINE_COLUMNS)
-    return sink.start(lineitem, database, "invoice_lines", partial(_price_batch, part), every)
+    price = partial(_price_batch, part)
+    return sink.start(lineitem, database, "invoice_lines", price, [INVOICE_PRICES], every)

@@ -26,12 +26,14 @@ JOURNAL_YEARS = Table(
     "issn string, journal_title string, year string, num_articles bigint",
     key=(*JOURNAL_KEY, "year"),
 )
+TABLES = (COUNTED_ARTICLES, JOURNAL_YEARS, JOURNAL_FACTS, REJECTED_RECORDS)
 
 
 def _count_batch(transaction: Transaction, records: DataFrame) -> None:
-    transaction.create(COUNTED_ARTICLES, JOURNAL_YEARS, JOURNAL_FACTS, REJECTED_RECORDS)
-    parsed = parse_records(records).select("record_no", "reason", "pmid", *JOURNAL_YEARS.key)
-    parsed = materialize(parsed)
+    transaction.create(*TABLES)
+    parsed = parse_records(records, with_authors=False)
+    parsed = parsed.select("record_no", "reason", "pmid", *JOURNAL_YEARS.key)
+    parsed = materialize(parsed, transaction.spark)
     counted = touched_by(transaction.read(COUNTED_ARTICLES), parsed, ["pmid"])
     articles = materialize(lacking_keys(first_records(parsed), counted, ["pmid"]))
 
@@ -56,4 +58,4 @@ def update_journal_facts(
     that it mentions and never reads an earlier article again.
     """
     records = sink.watch_folder(warehouse.spark, inbox, RECORD_COLUMNS)
-    return sink.start(records, warehouse, "xml_records", _count_batch, every)
+    return sink.start(records, warehouse, "xml_records", _count_batch, TABLES, every)

@@ -1,33 +1,50 @@
-"""Write the micro-batches of a stream to a database, each exactly once."""
+"""Take deliveries of files from an inbox into a database, each whole and exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.session import is_local
+from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS
 from tablewright.sources.database import Database, Table, Transaction
-from tablewright.sources.scratch import materialize, short_lived
+from tablewright.sources.scratch import short_lived
 
+# There must be no limit on the files or bytes of a micro-batch. Spark would meet it by splitting a
+# delivery by file time, whereas the rules of the jobs follow the order of the rows.
 WATCH_OPTIONS = {
     "recursiveFileLookup": True,
-    # A backlog is worked off in micro-batches of about this size.
-    "maxBytesPerTrigger": 256 * 1024**3,
     # By default, a file is ignored if it was written a week before the newest one.
     "maxFileAge": "36500d",
 }
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BATCHES_BETWEEN_COMPACTIONS = 256
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows as a new folder of Parquet files."""
+    rows.write.parquet(folder)
+
+
+def deliver(
+    rows: DataFrame, inbox: str, name: str, write: Callable[[DataFrame, str], None] = write_parquet
+) -> None:
+    """Put rows into an inbox as one folder, which streams see only once it is complete."""
+    hidden = f"{inbox}/_{name}-{uuid4().hex}"
+    write(rows, hidden)
+    filesystem.reveal(rows.sparkSession, hidden, f"{inbox}/{name}")
 
 
 def watch_folder(
     spark: SparkSession, folder: str, columns: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The stream of rows in the files that appear under a folder, typed by the DDL ``columns``."""
+    """The stream of rows in the files that appear under a folder, typed by the DDL ``columns``.
+
+    A micro-batch holds all the deliveries that have appeared since the one before.
+    """
     options = READ_OPTIONS if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(columns).options(**options)
     return reader.options(**WATCH_OPTIONS).load(folder)
@@ -38,14 +55,15 @@ def start(
     database: Database,
     name: str,
     apply: Callable[[Transaction, DataFrame], object],
+    growing: Sequence[Table],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` on each micro-batch, within one transaction on the database.
 
     The batch's number is committed with its writes. If the job stops before Spark has noted that
     the batch is done, the replay finds the number and writes nothing. The checkpoint lies inside
-    the database's folder so that the two cannot be separated.
+    the database's folder so that the two cannot be separated. The ``growing`` tables, which gain a
+    folder with each batch, are compacted now and then.
 
     With ``every``, such as '1 minute', the stream keeps running. Without it, it handles the files
     that have arrived and ends.
@@ -54,45 +72,16 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         with short_lived(database.spark), database.transaction() as transaction:
-            # A replayed batch is computed too, as that is what moves a stream's state forward.
-            rows = materialize(batch, database.spark)
             if number > transaction.marks.get(mark, -1):
-                apply(transaction, rows)
+                apply(transaction, batch)
                 transaction.marks[mark] = number
+        if (number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
+            database.compact(*growing)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{database.root}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give a local stream one state partition per core, as adaptive execution cannot merge them.
-
-    A stream copies the settings when it starts, so the session gets its own back at once.
-    """
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    if is_local(spark):
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
-
-
-def start_upserts(
-    aggregate: DataFrame, database: Database, table: Table, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, writing only the groups that a batch changes."""
-
-    def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.create(table)
-        transaction.upsert(table, changed)
-
-    with _state_partitions(database.spark):
-        return start(aggregate, database, table.name, upsert, every, output_mode="update")

@@ -1,4 +1,7 @@
-"""Each stream is stopped in its second batch, before or after the commit, and started again."""
+"""Each stream is stopped in its second batch, before or after the commit, and started again.
+
+The rows of every delivery are interleaved over several files.
+"""
 
 from datetime import date, timedelta
 from functools import partial
@@ -22,7 +25,6 @@ from tablewright.streaming import (
     queries,
     sink,
 )
-from tablewright.streaming.backfill import write_parquet
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import NOON, article, records, request, stopped_at_commit, strike, upload
 from tests.test_courses import AUTHOR_COLUMNS, SEED, assert_as_serial_run, random_statements
@@ -30,11 +32,11 @@ from tests.test_courses import AUTHOR_COLUMNS, SEED, assert_as_serial_run, rando
 
 @pytest.fixture
 def run(table, database, tmp_path):
-    def deliver(job, columns: str, first, second, published=True, write=write_parquet):
+    def deliver(job, columns: str, first, second, published=True, write=sink.write_parquet):
         inbox = str(tmp_path / "inbox")
-        write(table(first, columns), f"{inbox}/1")
+        sink.deliver(table(first, columns).repartition(7), inbox, "1", write)
         job(database, inbox).awaitTermination()
-        write(table(second, columns), f"{inbox}/2")
+        sink.deliver(table(second, columns).repartition(7), inbox, "2", write)
         with stopped_at_commit(published=published):
             job(database, inbox).awaitTermination()
         job(database, inbox).awaitTermination()
@@ -49,6 +51,21 @@ def test_audit_equals_a_serial_run(run, database, table):
     assert_as_serial_run(database, statements)
 
 
+def test_a_delivery_is_not_seen_until_all_its_files_are_there(database, table, tmp_path):
+    start_auditing(database, table(SEED, AUTHOR_COLUMNS))
+    statements, inbox = random_statements(5), str(tmp_path / "inbox")
+
+    def write_while_the_stream_runs(rows, folder: str) -> None:
+        for remainder in (1, 0):
+            rows.where(f"pmod(seq, 2) = {remainder}").write.mode("append").parquet(folder)
+            courses.audit_changes(database, inbox).awaitTermination()
+
+    sink.deliver(table(statements, CHANGE_COLUMNS), inbox, "1", write_while_the_stream_runs)
+    courses.audit_changes(database, inbox).awaitTermination()
+    assert_as_serial_run(database, statements)
+    assert not any("PerTrigger" in option for option in sink.WATCH_OPTIONS)
+
+
 def test_ids_of_earlier_files_stay_taken_even_if_purged(run, database):
     first = [strike(1), strike(2, airline="Military"), strike(3, sky_conditions="Fog")]
     second = [strike(4, rid="1"), strike(5, rid="2"), strike(6, rid="3"), strike(7, flight_date="")]
@@ -85,10 +102,10 @@ def test_streamed_requests_equal_the_batch_job_up_to_their_ids(spark, small_data
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_outcomes_count_each_request_once_however_late(spark, run, database, settings, published):
-    settings({sink.SHUFFLE_PARTITIONS: "3"})
+def test_outcomes_count_each_request_once_however_late(run, database, published):
     late = request(0, requested_at=NOON - timedelta(days=366, hours=11))
-    first, second = [request(1), request(2, airline=None)], [request(1), request(3), late]
+    hot = [request(1)] * 5000
+    first, second = [*hot, request(2, airline=None)], [*hot, request(3), late]
     run(incidents.count_request_outcomes, incident_schema.REQUEST_COLUMNS, first, second, published)
     assert_rows(
         database.read(incidents.REQUEST_OUTCOMES),
@@ -98,7 +115,14 @@ def test_outcomes_count_each_request_once_however_late(spark, run, database, set
             (date(2023, 3, 1), "Accepted", 1),
         ],
     )
-    assert spark.conf.get(sink.SHUFFLE_PARTITIONS) == "3"
+
+
+def test_a_long_stream_compacts_what_it_appends(run, database, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    first, second = [request(1)], [request(2)]
+    run(incidents.count_request_outcomes, incident_schema.REQUEST_COLUMNS, first, second)
+    assert len(database.snapshot().folders_in_use()) == 2
+    assert_rows(database.read(incidents.REQUEST_OUTCOMES), [(NOON.date(), "Accepted", 2)])
 
 
 def test_journal_facts_count_years_and_articles_across_batches(run, database):
