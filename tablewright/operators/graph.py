@@ -168,20 +168,34 @@ def _most_voted(votes: DataFrame, voter: str) -> DataFrame:
     )
 
 
-def label_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
+def next_labels(links: DataFrame, ballots: DataFrame) -> DataFrame:
+    """Each ``member``'s ``label`` after one round, from weighted votes in each ``group``."""
+    # Whole-number weights add up to the same total in any order.
+    weight = F.ceil(F.col("support") * 1000).alias("weight")
+    groups = _most_voted(ballots, "group").select("group", "label", weight)
+    return _most_voted(lookup(links, groups, ["group"]), "member").drop("support")
+
+
+def label_communities(links: DataFrame) -> DataFrame:
     """Each ``member`` with its ``community``, found by label propagation through the groups.
 
     Each group starts with its most active member as its label. In turn, each member then takes the
     label that its groups support most, and each group the commonest label of its members. A group's
     vote counts by the share of its members who agree, so a large mixed group has next to no say.
+
+    This goes on until a labelling comes a second time, which is nearly always because no label has
+    moved. Should labels go round in a cycle, each member gets the lowest one that it has there.
     """
     activity = with_group_totals(links, ["member"], weight=F.count("*"))
     ballots = activity.withColumn("label", F.col("member"))
-    for _ in range(iterations):
-        # Whole-number weights add up to the same total in any order.
-        weight = F.ceil(F.col("support") * 1000).alias("weight")
-        groups = _most_voted(ballots, "group").select("group", "label", weight)
-        chosen = _most_voted(lookup(links, groups, ["group"]), "member")
-        labels = materialize(chosen.drop("support"))
+    checksums, labellings = [], []
+    while True:
+        labels, measured = materialize_measured(
+            next_labels(links, ballots), checksum=F.bit_xor(F.xxhash64("member", "label"))
+        )
+        if measured["checksum"] in checksums:
+            cycle = union_all(labellings[checksums.index(measured["checksum"]) :])
+            return materialize(cycle.groupBy("member").agg(F.min("label").alias("community")))
+        checksums.append(measured["checksum"])
+        labellings.append(labels)
         ballots = lookup(links, labels, ["member"]).withColumn("weight", F.lit(1))
-    return labels.withColumnRenamed("label", "community")

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import parse_measurement
+from tablewright.functions.numbers import number_array, parse_measurement
 from tablewright.functions.text import blank_if_null, recode, yes_no
 from tablewright.sources.scratch import materialize, materialize_measured
 
@@ -23,9 +25,13 @@ PHASES = ("landing", "takeoff", "inflight")
 # Stands for an unreadable measurement. It is below all real ones, so a tree can split it off.
 UNREADABLE = -1
 
-# The commonest words get a weight of their own in the damage model; rarer ones share the baseline.
-WEIGHTED_WORDS = 32
-FASTEST_PLAUSIBLE_KNOTS = 1000
+# Every value of every input of the damage model is hashed to one of this many weights.
+HASHED_WEIGHTS = 2**16
+# Speeds are squeezed into a bounded scale with this one in the middle, so a typo has little pull.
+MIDDLE_KNOTS = 200
+
+# In the trend, each year counts this much as the one after it.
+YEARLY_FADING = 0.97
 
 # A state needs this many incidents for its own trend to count as much as the common one.
 TREND_CREDIBILITY = 5000
@@ -36,9 +42,11 @@ def _dated_before(year: int) -> Column:
 
 
 def _weighted_examples(rows: DataFrame, inputs: list[str]) -> tuple[DataFrame, dict]:
-    """The distinct training rows with a ``weight``, and their ``lowest`` and ``highest`` label."""
+    """The distinct training rows with a ``weight``; its ``total``, and the range of labels."""
     examples = rows.where("trained").groupBy("label", *inputs).agg(F.count("*").alias("weight"))
-    return materialize_measured(examples, lowest=F.min("label"), highest=F.max("label"))
+    return materialize_measured(
+        examples, total=F.sum("weight"), lowest=F.min("label"), highest=F.max("label")
+    )
 
 
 def predict_phase(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
@@ -74,21 +82,19 @@ def predict_phase(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
     return scored.select("rid", "flight_phase", phase.alias("predicted_phase"))
 
 
-def _word_indicators(examples: DataFrame, columns: list[str]) -> list[Column]:
-    words = examples.unpivot("weight", columns, "input", "word").groupBy("input", "word")
-    ranked = words.agg(F.sum("weight").alias("uses")).orderBy(F.desc("uses"), "input", "word")
-    commonest = ranked.take(WEIGHTED_WORDS)
-    return [(F.col(column) == word).cast("double") for column, word, _ in commonest]
-
-
-def _fit_probability(examples: DataFrame, features: list[Column]) -> Column:
-    """Fit a logistic regression, and return it as an expression that Spark can compile."""
-    named = {f"feature_{at}": feature for at, feature in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(named), outputCol="features")
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=50)
-    model = regression.fit(assembler.transform(examples.withColumns(named)))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+def _with_probability(
+    rows: DataFrame, examples: DataFrame, inputs: list[str], incidents: int
+) -> DataFrame:
+    """Score the rows by a logistic regression in which each weight has a unit normal prior."""
+    # A model refers to the session that fitted it, and one that has observed metrics cannot be sent
+    # to the executors.
+    examples = examples.sparkSession.newSession().read.parquet(*examples.inputFiles())
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_WEIGHTS)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / incidents, standardization=False, tol=1e-5
+    )
+    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(rows))
+    return scored.withColumn("damage_probability", vector_to_array("probability")[1])
 
 
 def predict_damage(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
@@ -97,8 +103,13 @@ def predict_damage(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
     A logistic regression learns from the assessed incidents dated before ``train_before``.
     """
     knots, feet = parse_measurement(F.col("speed_kt")), parse_measurement(F.col("altitude"))
-    knots = F.when(knots <= FASTEST_PLAUSIBLE_KNOTS, knots)
-    numbers = {"speed": F.rint(knots / 10) / 10, "height": F.rint(F.log1p(feet))}
+    speed, height = F.round(10 * knots / (knots + MIDDLE_KNOTS), 1), F.rint(F.log1p(feet))
+    numbers = {
+        "speed": F.coalesce(speed - 5, F.lit(0.0)),
+        "height": F.coalesce(height, F.lit(0.0)),
+        "no_speed": knots.isNull().cast("double"),
+        "no_height": feet.isNull().cast("double"),
+    }
     words = ["wildlife_size", "aircraft", "flight_phase", "sky_conditions"]
     damaged = yes_no(F.col("damage"))
     rows = materialize(
@@ -111,27 +122,35 @@ def predict_damage(incidents: DataFrame, train_before: int = 2018) -> DataFrame:
         )
     )
     examples, labels = _weighted_examples(rows, [*numbers, *words])
+    scored = rows.where("NOT trained")
     if labels["lowest"] == labels["highest"]:
-        probability = F.lit(0.5 if labels["lowest"] is None else float(labels["lowest"]))
+        probability = 0.5 if labels["lowest"] is None else float(labels["lowest"])
+        scored = scored.withColumn("damage_probability", F.lit(probability))
     else:
-        features = [
-            *(F.coalesce(name, F.lit(0.0)) for name in numbers),
-            *(F.col(name).isNull().cast("double") for name in numbers),
-            *_word_indicators(examples, words),
-        ]
-        probability = _fit_probability(examples, features)
-    return rows.where("NOT trained").select(
-        "rid",
-        F.col("label").cast("boolean").alias("damaged"),
-        probability.alias("damage_probability"),
-    )
+        scored = _with_probability(scored, examples, [*numbers, *words], labels["total"])
+    label = F.col("label").cast("boolean").alias("damaged")
+    return scored.select("rid", label, "damage_probability")
+
+
+def _line_factors(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What an incident of each age adds to the level of a trend line, and to its rise from there.
+
+    ``totals`` holds the incidents of last year, the year before and so on. The line is fitted by
+    weighted least squares. A year's weight fades with age, and is in proportion to the incidents
+    recorded up to then, so that one mistyped century does not count as a hundred quiet years.
+    """
+    ages = np.arange(1, len(totals) + 1)
+    weights = np.cumsum(totals[::-1])[::-1] * YEARLY_FADING**ages
+    weights /= weights.sum()
+    mean_age = weights @ ages
+    variance = weights @ (ages - mean_age) ** 2
+    return weights, weights * (mean_age - ages) * mean_age / (variance or 1)
 
 
-def forecast_months(incidents: DataFrame, year: int = 2022, memory: int = 25) -> DataFrame:
+def forecast_months(incidents: DataFrame, year: int = 2022) -> DataFrame:
     """The ``forecast`` and the ``actual`` incidents of every state in each month of ``year``.
 
-    Only the ``memory`` years before it are learned from, so one mistyped century cannot flatten
-    the trend. A state's yearly total is extended along a least-squares line. A small state's own
+    A state's yearly total is extended along a line through all earlier years. A small state's own
     slope is mostly noise, so its growth leans on that of all states together. The total is then
     divided by the months' shares over all states.
     """
@@ -139,35 +158,35 @@ def forecast_months(incidents: DataFrame, year: int = 2022, memory: int = 25) ->
         incidents.where(F.col("incident_date") <= date(year, 12, 31))
         .groupBy(
             F.lower("origin").alias("state"),
-            F.year("incident_date").alias("year"),
+            (year - F.year("incident_date")).alias("age"),
             F.month("incident_date").cast("long").alias("month"),
         )
         .agg(F.count("*").alias("actual"))
     )
-    past = counts.where(F.col("year").between(year - memory, year - 1))
-    total = F.sum("actual")
-    mean_year = F.sum(F.col("actual") * F.col("year")) / total
-    by_month = [F.expr(f"sum(if(month = {month}, actual, 0))") for month in range(1, 13)]
-    first_year, common_mean_year, season = past.agg(
-        F.min("year"), mean_year, F.array(*(count / total for count in by_month))
-    ).first()
-
-    # Over n years, empty ones included, the least-squares line reaches the next year at
-    # mean * (1 + 6 * (mean year of the incidents - middle year) / (n - 1)).
-    years = year - (first_year or year - 1)
-    middle_year = year - (years + 1) / 2
-    trust = total / (total + TREND_CREDIBILITY)
-    lateness = trust * mean_year + (1 - trust) * F.lit(common_mean_year) - middle_year
-    expected = total / years * F.greatest(1 + 6 * lateness / max(years - 1, 1), F.lit(0.0))
-    states = counts.where(F.col("year") < year).select("state").distinct()
+    past = counts.where("age > 0")
+    # The calendar bounds these rows. Without any there is no state to forecast, and any will do.
+    months = past.groupBy("age", "month").sum("actual").collect() or [(1, 1, 1)]
+    ages, month_numbers, totals = np.array(months).T
+    by_age = np.bincount(ages - 1, totals)
+    season = np.bincount(month_numbers - 1, totals, 12) / totals.sum()
+    to_level, to_rise = _line_factors(by_age)
+
+    def weighted(factors: np.ndarray) -> Column:
+        factor = F.element_at(number_array(factors.tolist(), "double"), F.col("age"))
+        return F.sum(F.col("actual") * factor)
+
+    trust = F.sum("actual") / (F.sum("actual") + TREND_CREDIBILITY)
+    common_rise = weighted(to_level) * float(to_rise @ by_age / (to_level @ by_age))
+    expected = weighted(to_level) + trust * weighted(to_rise) + (1 - trust) * common_rise
     forecasts = (
-        states.join(past.groupBy("state").agg(expected.alias("expected")), "state", "left")
-        .select("*", F.posexplode(F.lit(season).cast("array<double>")).alias("at", "share"))
+        past.groupBy("state")
+        .agg(F.greatest(expected, F.lit(0.0)).alias("expected"))
+        .select("*", F.posexplode(F.lit(season.tolist())).alias("at", "share"))
         .select(
             "state",
             (F.col("at") + 1).cast("long").alias("month"),
             (F.col("expected") * F.col("share")).alias("forecast"),
         )
     )
-    actuals = counts.where(F.col("year") == year).drop("year")
-    return forecasts.join(actuals, ["state", "month"], "left").fillna(0, ["forecast", "actual"])
+    actuals = counts.where("age = 0").drop("age")
+    return forecasts.join(actuals, ["state", "month"], "left").fillna(0, ["actual"])

@@ -12,7 +12,7 @@ many people are "Muller, A K". So mentions are joined by what surrounds them.
    established person whose name it fits, but only if there is no second one. Established
    namesakes who share no clue stay apart.
 
-Mentions meet only through the clues that they share, and are never compared pair by pair.
+Every co-author counts as a clue, however long the list.
 """
 
 from __future__ import annotations
@@ -23,17 +23,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import parse_year
 from tablewright.functions.text import plain_words
 from tablewright.operators.graph import connected_components
-from tablewright.operators.joins import lookup, with_group_totals
+from tablewright.operators.joins import having_keys, lookup, with_group_totals
 from tablewright.operators.ranking import heaviest
 from tablewright.plans.publications.normalize import author_mentions
 from tablewright.plans.publications.schema import AUTHOR_KEY
 from tablewright.sources.scratch import materialize
 
-# In a longer list, one shared name says little. Such a list is a clue as a whole instead, through
-# a MinHash signature over all its names, which similar lists are likely to share.
-TEAM_SIZE = 30
-SIGNATURE_LENGTH = 4
-
 # Mentions at most half this many years apart always fall into a common period.
 PERIOD_YEARS = 20
 
@@ -73,23 +68,41 @@ def _venue_clues() -> Column:
     return F.when(journal.isNotNull() & year.isNotNull(), F.array(*clues)).otherwise(F.array())
 
 
+def _coauthor_clues(named: DataFrame) -> DataFrame:
+    """Rows of ``pmid``, ``name`` and ``clue``; a name shares a clue where it shares a co-author.
+
+    Two articles with two names in common form a square. Each square is found from its busiest
+    corner, so a mention costs the lesser of its list's length and its name's uses (Chiba and
+    Nishizeki, "Arboricity and subgraph listing algorithms", 1985). Neither a huge list nor a very
+    common name is thus expanded into pairs.
+    """
+    listed = with_group_totals(named.select("pmid", "name").distinct(), ["name"], uses=F.count("*"))
+    recurring = materialize(
+        with_group_totals(listed.where("uses > 1"), ["pmid"], size=F.count("*"))
+    )
+    credits = recurring.where("size > 1").select("pmid", "name")
+
+    busy_names = recurring.where("uses >= size").selectExpr("pmid", "name AS busy")
+    met = lookup(credits, busy_names, ["pmid"]).where("name != busy")
+    by_name = met.selectExpr("pmid", "stack(2, name, busy, busy, name) AS (name, clue)")
+
+    long_lists = recurring.where("uses < size").selectExpr("name", "pmid AS busy")
+    shared = lookup(credits, long_lists, ["name"]).where("pmid != busy")
+    overlaps = shared.groupBy("pmid", "busy").count().where("count > 1")
+    by_list = having_keys(shared, overlaps, ["pmid", "busy"]).selectExpr(
+        "explode(array(pmid, busy)) AS pmid", "name", "xxhash64(pmid, busy) AS clue"
+    )
+    return by_name.unionByName(by_list)
+
+
 def _clue_links(mentions: DataFrame, articles: DataFrame) -> DataFrame:
     """Link each named mention, as ``member``, to one ``group`` for its name and each clue."""
     named = mentions.where("surname != ''").select(
         "mention_no", "pmid", F.xxhash64("surname", "letters").alias("name")
     )
-    hashes = [F.min(F.xxhash64(F.lit(seed), "name")) for seed in range(SIGNATURE_LENGTH)]
-    long_lists = (
-        named.groupBy("pmid")
-        .agg(F.array(*hashes).alias("company"), F.count("*").alias("size"))
-        .where(F.col("size") > TEAM_SIZE)
-        .drop("size")
-    )
-    teams = lookup(named, long_lists, ["pmid"], "left_anti").groupBy("pmid")
-    company = teams.agg(F.collect_set("name").alias("company")).unionByName(long_lists)
-    settings = articles.select("pmid", _venue_clues().alias("venue")).join(company, "pmid")
-    clue = F.explode(F.concat(F.array_remove("company", F.col("name")), "venue"))
-    with_clues = lookup(named, settings, ["pmid"]).withColumn("clue", clue)
+    venues = articles.select("pmid", F.explode(_venue_clues()).alias("clue"))
+    company = lookup(named, _coauthor_clues(named), ["pmid", "name"])
+    with_clues = lookup(named, venues, ["pmid"]).unionByName(company)
     return with_clues.select(F.xxhash64("name", "clue"), "mention_no").toDF("group", "member")
 
 

@@ -17,6 +17,8 @@ from tablewright.sources.scratch import materialize
 from tests.comparison import assert_rows, rows_of
 from tests.samples import strike
 
+DATED = "origin string, incident_date date"
+
 
 @pytest.fixture(scope="module")
 def incidents(spark, medium_data):
@@ -82,10 +84,31 @@ def test_forecast_beats_repeating_the_last_year(incidents):
 def test_forecast_extends_a_straight_trend_and_ignores_the_year_it_forecasts(table):
     rows = [("Ohio", date(2018 + at, 6, 1)) for at in range(1, 4) for _ in range(at)]
     rows += [("OHIO", date(2022, 1, 1)), ("Newcomer", date(2022, 1, 1)), ("Undated", None)]
-    rows += [("Ohio", date(1021, 1, 1)), ("Bygone", date(1900, 1, 1))]
-    forecast = models.forecast_months(table(rows, "origin string, incident_date date"))
-    ohio = [("ohio", month, 4.0 * (month == 6), int(month == 1)) for month in range(1, 13)]
-    assert_rows(forecast, ohio + [("bygone", month, 0.0, 0) for month in range(1, 13)])
+    forecast = models.forecast_months(table(rows, DATED))
+    assert_rows(forecast, [("ohio", at, 4.0 * (at == 6), int(at == 1)) for at in range(1, 13)])
+    assert_rows(models.forecast_months(table(rows[-3:], DATED)), [])
+    assert_rows(models.forecast_months(table(rows[3:6], DATED)).agg(F.sum("forecast")), [(3.0,)])
+
+
+def test_forecast_learns_from_all_history_but_withstands_a_mistyped_century(table):
+    def total(rows) -> float:
+        return models.forecast_months(table(rows, DATED)).agg(F.sum("forecast")).first()[0]
+
+    steady = [("Ohio", date(year, 6, 1)) for year in range(1950, 2022)] * 100
+    assert total([*steady, ("Ohio", date(1021, 1, 1))]) == pytest.approx(100, abs=0.5)
+    assert total(steady + [("Ohio", date(1960, 6, 1))] * 1000) < 99
+
+
+def test_a_rare_telling_value_keeps_its_weight_among_many_aircraft_kinds(table):
+    cases = [("Small", "NY"[at % 7 == 0]) for at in range(6000)]
+    cases += [("Large", "Y"), ("Medium", "N")] * 25
+    rows = [
+        strike(at, aircraft=f"Kind {at % 100}", wildlife_size=size, damage=damage)
+        for at, (size, damage) in enumerate([*cases, ("Large", ""), ("Medium", "")])
+    ]
+    scored = models.predict_damage(civil_incidents(table(rows, EXPORT_COLUMNS)))
+    large, medium = (row.damage_probability for row in sorted(scored.collect()))
+    assert large > 0.8 and medium < 0.1
 
 
 def test_altitude_quantiles_are_within_their_rank_error(incidents):

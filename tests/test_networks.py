@@ -152,6 +152,23 @@ def test_planted_communities_are_found_despite_bridges_and_a_crowd(table):
     assert _partition(found) == set(map(frozenset, teams))
 
 
+def test_communities_are_settled(table):
+    chance = random.Random(4)
+    rows = {(at, (at // 3 + chance.randrange(12)) % 300) for at in range(900) for _ in range(4)}
+    links = materialize(table(rows, "group long, member long"))
+    labels = graph.label_communities(links).toDF("member", "label")
+    ballots = links.join(labels, "member").withColumn("weight", F.lit(1))
+    assert_rows(graph.next_labels(links, ballots), labels.collect())
+
+
+def test_labels_that_go_round_in_a_cycle_are_merged(table, monkeypatch):
+    rounds = [[(1, 0), (2, 0)], [(1, 7), (2, 8)], [(1, 8), (2, 7)], [(1, 7), (2, 8)]]
+    labellings = (table(labels, "member long, label long") for labels in rounds)
+    monkeypatch.setattr(graph, "next_labels", lambda *_: next(labellings))
+    links = table([(0, 1), (0, 2)], "group long, member long")
+    assert_rows(graph.label_communities(links), [(1, 7), (2, 7)])
+
+
 def _edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
