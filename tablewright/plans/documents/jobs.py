@@ -2,58 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import not_yet_stored, touched_by
 from tablewright.operators.ranking import keep_first
-from tablewright.plans.documents import naming
+from tablewright.plans.documents import naming, schema
 from tablewright.plans.documents.schema import REPORT_KEY, REPORTS, UPLOAD_LOG, UPLOAD_REJECTS
-from tablewright.session import side_by_side
-from tablewright.sources.binary_files import write_binary_files
+from tablewright.session import shuffle_partitions, side_by_side
+from tablewright.sources import filesystem
+from tablewright.sources.binary_files import list_files, with_content, write_binary_files
 from tablewright.sources.database import Database, Transaction
 from tablewright.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
-def _once_each(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
-    return uploads.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | None = None) -> int:
+    """Decide on the uploads' details alone, and then fetch the bytes of winners and rejects.
 
+    Bytes in a ``content`` column cross one shuffle at most. Given a ``folder``, the uploads have a
+    ``path`` instead, and each file is read by the task that stores it.
+    """
 
-def merge_uploads(transaction: Transaction, uploads: DataFrame) -> int:
-    """Decide on the uploads' details alone, so that only the winners' bytes are moved."""
-    transaction.create(REPORTS, UPLOAD_LOG, UPLOAD_REJECTS)
-    log = transaction.read(UPLOAD_LOG)
-    handled = log.select("upload_id").union(transaction.read(UPLOAD_REJECTS).select("upload_id"))
-    screened = uploads.withColumn("reason", naming.rejection_reason())
+    def with_bytes(chosen: DataFrame, candidates: DataFrame) -> DataFrame:
+        if folder is None:
+            return candidates.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+        partitions = shuffle_partitions(transaction.spark)
+        dealt = chosen.repartitionByRange(partitions, "report_year", "report_quarter", "upload_id")
+        return with_content(dealt, folder)
+
+    transaction.create(*schema.STORE_TABLES)
+    known = transaction.read(UPLOAD_LOG)
+    handled = known.select("upload_id").union(transaction.read(UPLOAD_REJECTS).select("upload_id"))
+    reason = naming.rejection_reason("content" if folder is None else "path")
+    screened = uploads.withColumn("reason", reason)
     unseen = not_yet_stored(screened.drop("content"), handled, ["upload_id"])
     details = materialize(unseen.distinct())
-    storable = details.where("reason IS NULL").drop("reason")
+    is_storable = F.col("reason").isNull()
+    storable = details.where(is_storable)
 
     contenders = storable.withColumn("is_new", F.lit(True)).unionByName(
-        touched_by(log, storable, REPORT_KEY), allowMissingColumns=True
+        touched_by(known, storable, REPORT_KEY), allowMissingColumns=True
     )
     latest = keep_first(contenders, REPORT_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
-    winners = _once_each(uploads, latest.where("is_new")).withColumns(
+    winners = with_bytes(latest.where("is_new"), screened.where(is_storable)).withColumns(
         naming.partition(F.col("report_year"), F.col("report_quarter"))
     )
-    rejects = _once_each(screened.where("reason IS NOT NULL"), details.where("reason IS NOT NULL"))
+    rejects = with_bytes(details.where(~is_storable), screened.where(~is_storable))
     stored, _, _ = side_by_side(
         transaction.spark,
-        lambda: transaction.upsert(REPORTS, winners),
-        lambda: transaction.append(UPLOAD_LOG, storable),
-        lambda: transaction.append(UPLOAD_REJECTS, rejects),
+        lambda: transaction.upsert(REPORTS, REPORTS.own_columns(winners)),
+        lambda: transaction.append(UPLOAD_LOG, UPLOAD_LOG.own_columns(storable)),
+        lambda: transaction.append(UPLOAD_REJECTS, UPLOAD_REJECTS.own_columns(rejects)),
     )
     return stored
 
 
-def file_uploads(store: Database, uploads: DataFrame) -> int:
+def file_uploads(store: Database, uploads: DataFrame, folder: str | None = None) -> int:
     """File the uploads, and return the number of reports that were added or replaced.
 
     The latest upload of a key wins, in whatever order they come. Other keys are not touched, and
     uploads that cannot be stored are quarantined. Filing the same uploads again changes nothing.
     """
     with store.transaction() as transaction:
-        return merge_uploads(transaction, uploads)
+        return merge_uploads(transaction, uploads, folder)
 
 
 def describe_reports(store: Database) -> DataFrame:
@@ -75,5 +90,28 @@ def fetch_quarter(store: Database, year: str, quarter: str) -> DataFrame:
 
 
 def export_folder_tree(store: Database, folder: str) -> int:
-    """Write every stored report as a file under its path, and return the number of files."""
-    return write_binary_files(store.read(REPORTS).withColumn("path", naming.path()), folder)
+    """Write every stored report as a file under its path, and return the number of files.
+
+    A report whose name no file can bear is listed in the store's ``unexported_reports`` instead.
+    """
+    names = {"path": naming.path(), "reason": naming.name_fault()}
+    reports = store.read(REPORTS).withColumns(names)
+    with store.transaction() as transaction:
+        unfit = schema.UNEXPORTED.own_columns(reports.where("reason IS NOT NULL"))
+        if set_aside := transaction.replace(schema.UNEXPORTED, unfit):
+            log.warning("%d reports cannot be files; see %s", set_aside, schema.UNEXPORTED.name)
+    filesystem.make_folder(store.spark, f"{folder}/{schema.REPORT_ROOT}")
+    return write_binary_files(reports.where("reason IS NULL"), folder)
+
+
+def describe_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, folder names, ``size_bytes`` and ``sha256`` of each file in an exported tree."""
+    tree = f"{folder}/{schema.REPORT_ROOT}"
+    paths = list_files(spark, tree).select("path").repartition(shuffle_partitions(spark), "path")
+    year, quarter, customer = (F.get(F.split("path", "/"), depth) for depth in range(3))
+    return with_content(paths, tree).select(
+        F.concat_ws("/", F.lit(schema.REPORT_ROOT), "path").alias("path"),
+        *(part.alias(name) for name, part in zip(REPORT_KEY, (customer, year, quarter))),
+        F.length("content").cast("long").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )

@@ -13,15 +13,23 @@ from tablewright.plans.documents.schema import QUARTERS, REPORT_KEY, REPORT_ROOT
 # The folder of the store for years and quarters that are not written in the usual way.
 OTHER_PERIODS = "other"
 
+LONGEST_NAME_BYTES = 255
+
 
 def has_usable_key() -> Column:
     """Whether customer, year and quarter can each name a folder."""
     return ~any_of(~is_folder_name(F.col(part)) for part in REPORT_KEY)
 
 
-def rejection_reason() -> Column:
+def rejection_reason(content: str = "content") -> Column:
     """Why an upload cannot be stored, or null. An empty file is a report."""
-    return first_failure({"bad_key": ~has_usable_key(), "no_content": F.col("content").isNull()})
+    return first_failure({"bad_key": ~has_usable_key(), "no_content": F.col(content).isNull()})
+
+
+def name_fault() -> Column:
+    """Why no file can bear a report's name, or null."""
+    too_long = F.octet_length(file_name()) > LONGEST_NAME_BYTES
+    return first_failure({"nul_in_name": file_name().contains("\0"), "name_too_long": too_long})
 
 
 def file_name() -> Column:

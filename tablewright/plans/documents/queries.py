@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans.documents import jobs, naming
 from tablewright.plans.documents.uploads import read_delivery, write_delivery
 from tablewright.sources.database import Database
-from tablewright.sources.scratch import materialize, scratch_folder
+from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import read_table, spread
 
 
@@ -21,7 +21,7 @@ def store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = scratch_folder(spark, "uploads")
     write_delivery(spread(report_files(spark, data_dir), "upload_id"), delivery)
     store = Database.temporary(spark, "reports")
-    jobs.file_uploads(store, materialize(read_delivery(spark, delivery)))
+    jobs.file_uploads(store, read_delivery(spark, delivery), delivery)
     return jobs.describe_reports(store)
 
 
@@ -34,6 +34,14 @@ def fetch_reports(
     return jobs.fetch_quarter(store, year, quarter)
 
 
+def export_report_tree(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the store, write its reports as files by year, quarter and customer, and list those."""
+    store, root = Database.temporary(spark, "reports"), root or scratch_folder(spark, "tree")
+    jobs.file_uploads(store, report_files(spark, data_dir))
+    jobs.export_folder_tree(store, root)
+    return jobs.describe_folder_tree(spark, root)
+
+
 def report_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file name and target folder of every upload whose key can name one."""
     return naming.target_names(report_files(spark, data_dir))

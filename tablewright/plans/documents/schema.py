@@ -23,3 +23,7 @@ REPORTS = Table(
 # Every storable upload, whether it is current or not.
 UPLOAD_LOG = Table("upload_log", UPLOAD_DETAILS, key=("upload_id",))
 UPLOAD_REJECTS = Table("upload_rejects", f"{UPLOAD_COLUMNS}, reason string", key=("upload_id",))
+STORE_TABLES = (REPORTS, UPLOAD_LOG, UPLOAD_REJECTS)
+
+# The reports that the last export could not write as files.
+UNEXPORTED = Table("unexported_reports", f"{UPLOAD_DETAILS}, reason string", key=REPORT_KEY)

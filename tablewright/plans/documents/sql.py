@@ -18,6 +18,11 @@ SELECT customer, report_year, report_quarter, folder || '/' || file_name AS path
     octet_length(content) AS size_bytes, sha256(content) AS sha256
 FROM winners"""
 
+EXPORT_REPORT_TREE = f"""WITH {_UPLOADS}
+SELECT folder || '/' || file_name AS path, customer, report_year, report_quarter,
+    octet_length(content) AS size_bytes, sha256(content) AS sha256
+FROM winners WHERE strlen(file_name) <= 255 AND NOT contains(file_name, chr(0))"""
+
 FETCH_REPORTS = f"""WITH {_UPLOADS}
 SELECT customer, file_name, content FROM winners
 WHERE report_year = '2021' AND report_quarter = 'Q2'"""

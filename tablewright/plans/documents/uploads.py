@@ -1,4 +1,7 @@
-"""Uploads as folders of files."""
+"""Uploads as folders of files.
+
+The readers give each upload's details and the ``path`` of its file, and open none of them.
+"""
 
 from __future__ import annotations
 
@@ -6,48 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.documents.schema import REPORT_KEY, UPLOAD_DETAILS
-from tablewright.session import side_by_side
-from tablewright.sources.binary_files import read_binary_files, write_binary_files
+from tablewright.session import shuffle_partitions, side_by_side
+from tablewright.sources.binary_files import file_size, list_files, write_binary_files
 
 # <customer>.<year>.<quarter>.pdf, where only the customer may contain dots.
 REPORT_NAME = r"(?s)\A(.*)\.([^.]*)\.([^.]*)\.pdf\z"
 
 
 def write_delivery(uploads: DataFrame, folder: str) -> None:
-    """Export uploads as ``files/<upload_id>.pdf``, beside a manifest that says what each one is."""
-    name = F.concat(F.lit("files/"), "upload_id", F.lit(".pdf")).alias("path")
-    files = uploads.where("content IS NOT NULL").select(name, "content")
-    manifest = uploads.withColumn("size_bytes", F.length("content")).drop("content")
+    """Export uploads as files in many subfolders, beside a manifest that says what each one is."""
+    shard = F.pmod(F.xxhash64("upload_id"), F.lit(shuffle_partitions(uploads.sparkSession)))
+    placed = uploads.withColumn("path", F.format_string("files/%d/%d.pdf", shard, "upload_id"))
+    manifest = placed.withColumn("size_bytes", F.length("content")).drop("content")
     side_by_side(
         uploads.sparkSession,
-        lambda: write_binary_files(files, folder),
+        lambda: write_binary_files(placed.where("content IS NOT NULL"), folder),
         lambda: manifest.write.parquet(f"{folder}/manifest"),
     )
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads of a delivery. The content is null if its file is absent or of the wrong size."""
-    manifest = spark.read.schema(f"{UPLOAD_DETAILS}, size_bytes int").parquet(f"{folder}/manifest")
-    files = read_binary_files(spark, folder, "*.pdf").select(
-        F.substring_index("file_name", ".", 1).try_cast("long").alias("upload_id"), "content"
-    )
-    content = F.coalesce("content", F.lit(b""))
-    checked = F.when(F.length(content) == F.col("size_bytes"), content)
-    uploads = manifest.join(files, "upload_id", "left").withColumn("content", checked)
-    return uploads.drop("size_bytes")
+    """The uploads of a delivery. The path is null if its file is absent or of the wrong size."""
+    columns = f"{UPLOAD_DETAILS}, path string, size_bytes int"
+    manifest = spark.read.schema(columns).parquet(f"{folder}/manifest")
+    is_whole = file_size(spark, folder, F.col("path")) == F.col("size_bytes")
+    return manifest.withColumn("path", F.when(is_whole, F.col("path"))).drop("size_bytes")
 
 
 def read_named_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads from files named ``<customer>.<year>.<quarter>.pdf``, as of their last change.
 
-    The id is derived from name, time and content, so reading the folder again gives the same ids.
+    The id is derived from path, time and size, so reading the folder again gives the same ids. A
+    file of any other name gets a blank key, which sends it to the quarantine.
     """
-    return read_binary_files(spark, folder, "*.pdf").select(
-        F.xxhash64("file_name", "modified_at", "content").alias("upload_id"),
+    name = F.substring_index("path", "/", -1)
+    return list_files(spark, folder).select(
+        F.xxhash64("path", "modified_at", "size_bytes").alias("upload_id"),
         F.col("modified_at").alias("uploaded_at"),
         *(
-            F.regexp_extract("file_name", REPORT_NAME, group).alias(part)
+            F.regexp_extract(name, REPORT_NAME, group).alias(part)
             for group, part in enumerate(REPORT_KEY, 1)
         ),
-        "content",
+        F.when(F.col("size_bytes").isNotNull(), F.col("path")).alias("path"),
     )

@@ -1,4 +1,9 @@
-"""Opaque files as rows, and rows as files."""
+"""Opaque files as rows, and rows as files.
+
+Spark's own reader of binary files lists them all in one process, and skips empty files and names
+that start with a dot or an underscore. It has no writer. So here the tasks list, read and write
+the files, on any file system that PyArrow can open. Paths are relative to a ``folder``.
+"""
 
 from __future__ import annotations
 
@@ -6,34 +11,95 @@ import posixpath
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tablewright.operators.joins import union_all
+from tablewright.session import shuffle_partitions
 from tablewright.sources import filesystem
+from tablewright.sources.scratch import materialize_measured
+from tablewright.sources.tables import literal_table
+
+ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz"
+BYTES_PER_BATCH = 16 * 1024**2
 
 
-def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name``, ``modified_at`` (UTC) and ``content`` of the matching files at any depth.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` (UTC) of every file at any depth.
 
-    Spark lists neither empty files nor names that start with a dot or an underscore.
+    The folders of each level are shared among the tasks. One folder is listed by one task.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
-        "content",
-    )
+    uri, schema = filesystem.qualified(spark, folder), StructType.fromDDL(ENTRY_COLUMNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def entries(batches):
+        store, root = FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = store.get_file_info(FileSelector(posixpath.join(root, parent)))
+            columns = [
+                [posixpath.join(parent, entry.base_name) for entry in found],
+                [entry.type == FileType.Directory for entry in found],
+                [entry.size for entry in found],
+                [entry.mtime for entry in found],
+            ]
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    levels, parents, count = [], literal_table(spark, [[""]], "path string"), 1
+    while count:
+        shared = parents.select("path").repartition(min(count, shuffle_partitions(spark)), "path")
+        level, measured = materialize_measured(
+            shared.mapInArrow(entries, schema), folders=F.count_if("is_folder")
+        )
+        levels.append(level)
+        parents, count = level.where("is_folder"), measured["folders"]
+    return union_all(levels).where("NOT is_folder").drop("is_folder")
+
+
+def file_size(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The number of bytes in the file at a path; null if there is none."""
+    uri = filesystem.qualified(spark, folder)
+
+    @F.arrow_udf("long")
+    def sizes(paths: pa.Array) -> pa.Array:
+        store, root = FileSystem.from_uri(uri)
+        found = store.get_file_info([f"{root}/{name}" for name in paths.to_pylist()])
+        return pa.array([entry.size for entry in found], pa.int64())
+
+    return sizes(path)
+
+
+def with_content(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path``; null where the path is null."""
+    uri = filesystem.qualified(rows.sparkSession, folder)
+
+    def read(batches):
+        store, root = FileSystem.from_uri(uri)
+
+        def content(path):
+            with store.open_input_file(f"{root}/{path}") as file:
+                return file.read()
+
+        for batch in batches:
+            pending, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                pending.append(None if path is None else content(path))
+                size += len(pending[-1] or b"")
+                if size >= BYTES_PER_BATCH or end == len(batch):
+                    part = batch.slice(end - len(pending), len(pending))
+                    yield part.append_column("content", pa.array(pending, pa.binary()))
+                    pending, size = [], 0
+
+    return rows.mapInArrow(read, StructType([*rows.schema]).add("content", "binary"))
 
 
 def write_binary_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` and return the number of files.
+    """Write each row's ``content`` to its ``path`` and return the number of files.
 
-    Spark has no such sink, so the tasks write the files. Each one is renamed into place when it is
-    whole, which makes a task safe to run again. The folder must be on a file system that PyArrow
-    can open.
+    A file is drafted at the top of the folder and moved into place when it is whole. A task is thus
+    safe to run again, and one that is stopped leaves nothing among the finished files.
     """
     uri = filesystem.qualified(files.sparkSession, folder)
 
@@ -43,10 +109,8 @@ def write_binary_files(files: DataFrame, folder: str) -> int:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path} leads out of the target folder")
-                target = f"{root}/{path}"
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.{uuid4().hex}.draft"
-                store.create_dir(parent)
+                target, draft = f"{root}/{path}", f"{root}/.{uuid4().hex}.draft"
+                store.create_dir(posixpath.dirname(target))
                 with store.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 store.move(draft, target)

@@ -1,7 +1,7 @@
 import pytest
 
 from tablewright.cli import main
-from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS
+from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS, UPLOAD_REJECTS
 from tablewright.plans.publications.schema import AUTHOR_FACTS
 from tablewright.sources.database import Database
 from tests.comparison import assert_rows
@@ -10,16 +10,21 @@ from tests.samples import article, upload
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_reports_go_from_named_files_to_a_folder_tree(tmp_path, capsys):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "Acme & Co. 5%.2021.Q2.pdf").write_bytes(b"\0pdf")
-    (tmp_path / "in" / "unnamed.pdf").write_bytes(b"?")
+def test_reports_go_from_named_files_to_a_folder_tree(spark, tmp_path, capsys):
+    reports = {"Acme & Co. 5%": b"\0pdf", "Empty": b"", "_X": b"x", ".NET Co": b"net"}
+    (tmp_path / "in" / "_more").mkdir(parents=True)
+    for customer, content in reports.items():
+        (tmp_path / "in" / f"{customer}.2021.Q2.pdf").write_bytes(content)
+    (tmp_path / "in" / "_more" / "unnamed.pdf").write_bytes(b"?")
     for _ in range(2):
         main(["file-reports", str(tmp_path / "in"), str(tmp_path / "store")])
     main(["export-reports", str(tmp_path / "store"), str(tmp_path / "out")])
-    assert capsys.readouterr().out == "1 reports filed\n0 reports filed\n1 reports written\n"
-    written = tmp_path / "out/docDB/reports/2021/Q2/Acme & Co. 5%/Acme & Co. 5%.2021.Q2.pdf"
-    assert written.read_bytes() == b"\0pdf"
+    assert capsys.readouterr().out == "4 reports filed\n0 reports filed\n4 reports written\n"
+    for customer, content in reports.items():
+        written = tmp_path / f"out/docDB/reports/2021/Q2/{customer}/{customer}.2021.Q2.pdf"
+        assert written.read_bytes() == content
+    rejects = Database(spark, str(tmp_path / "store")).read(UPLOAD_REJECTS)
+    assert_rows(rejects.select("content", "reason"), [(b"?", "bad_key")])
 
 
 def test_later_deliveries_add_or_revise_articles(spark, tmp_path):

@@ -1,6 +1,13 @@
 from tablewright.plans.documents import jobs, naming
-from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS, UPLOAD_LOG, UPLOAD_REJECTS
+from tablewright.plans.documents.schema import (
+    REPORTS,
+    UNEXPORTED,
+    UPLOAD_COLUMNS,
+    UPLOAD_LOG,
+    UPLOAD_REJECTS,
+)
 from tablewright.plans.documents.uploads import read_delivery, write_delivery
+from tablewright.sources.binary_files import with_content
 from tests.comparison import assert_rows, contents
 from tests.samples import stopped_at_commit, upload
 
@@ -8,8 +15,9 @@ from tests.samples import stopped_at_commit, upload
 def test_a_delivery_tells_empty_from_absent_content(spark, table, tmp_path):
     rows = [upload(1, 1, content=b"\0\xff"), upload(-2, 1, content=b""), upload(3, 1, content=None)]
     write_delivery(table([*rows, upload(4, 1)], UPLOAD_COLUMNS), str(tmp_path))
-    (tmp_path / "files" / "4.pdf").write_bytes(b"pd")
-    assert_rows(read_delivery(spark, str(tmp_path)), [*rows, upload(4, 1, content=None)])
+    next(tmp_path.glob("files/*/4.pdf")).write_bytes(b"pd")
+    read = with_content(read_delivery(spark, str(tmp_path)), str(tmp_path)).drop("path")
+    assert_rows(read, [*rows, upload(4, 1, content=None)])
 
 
 def test_the_latest_upload_wins_and_other_keys_stay(database, table):
@@ -53,3 +61,18 @@ def test_skipped_quarters_span_years_and_ignore_odd_periods(table):
     rows = [upload(at, 1, "Acme", *period) for at, period in enumerate(periods)]
     skipped = naming.skipped_quarters(table([*rows, upload(9, 1, "Once")], UPLOAD_COLUMNS))
     assert_rows(skipped, [("Acme", 2020, 4), ("Acme", 2021, 1)])
+
+
+def test_the_exported_tree_holds_the_reports_and_nothing_else(spark, database, table, tmp_path):
+    fit, unfit = [".NET", "_X", "A: 1% é", "x" * 243], ["x" * 244, "é" * 122, "a\0b"]
+    rows = [upload(at, 1, name, content=b"old") for at, name in enumerate(fit + unfit)]
+    root = tmp_path / "new" / "root"
+    for uploads in (rows, [upload(9, 2, ".NET", content=b"")]):
+        jobs.file_uploads(database, table(uploads, UPLOAD_COLUMNS))
+        assert jobs.export_folder_tree(database, str(root)) == len(fit)
+    sizes = {f"docDB/reports/2021/Q2/{n}/{n}.2021.Q2.pdf": 3 * (n != ".NET") for n in fit}
+    files = (file for file in root.rglob("*") if file.is_file())
+    assert {str(file.relative_to(root)): file.stat().st_size for file in files} == sizes
+    listed = jobs.describe_folder_tree(spark, str(root))
+    assert_rows(listed.select("path", "size_bytes"), sizes.items())
+    assert_rows(database.read(UNEXPORTED).select("customer"), zip(unfit))
