@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tablewright.entry_points import entry_points
 from tablewright.plans.courses import jobs as course_jobs
-from tablewright.plans.courses.schema import AUDITED_AUTHORS
+from tablewright.plans.courses.schema import AUDIT_LOG
 from tablewright.plans.documents import jobs as document_jobs
 from tablewright.plans.documents.uploads import read_named_reports
 from tablewright.plans.incidents import jobs as incident_jobs
@@ -53,10 +53,15 @@ def add_publications(spark: SparkSession, args: argparse.Namespace) -> None:
     publication_jobs.run_delivery(spark, *arguments).show(truncate=False)
 
 
+def load_courses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the course database from a folder of Parquet tables, and apply the author changes."""
+    course_jobs.run_course_database(spark, args.tables, args.output).show(truncate=False)
+
+
 def change_authors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply and audit a Parquet change log; a new database starts from the given authors."""
     database = Database(spark, args.database)
-    if not database.snapshot().exists(AUDITED_AUTHORS):
+    if not database.snapshot().exists(AUDIT_LOG):
         course_jobs.start_auditing(database, spark.read.parquet(args.authors))
     applied = course_jobs.apply_changes(database, spark.read.parquet(args.changes))
     print(f"{applied} statements applied")
@@ -65,7 +70,7 @@ def change_authors(spark: SparkSession, args: argparse.Namespace) -> None:
 def file_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """File the <customer>.<year>.<quarter>.pdf files of a folder in the report store."""
     store, uploads = Database(spark, args.store), read_named_reports(spark, args.folder)
-    print(f"{document_jobs.file_uploads(store, uploads)} reports filed")
+    print(f"{document_jobs.file_uploads(store, uploads, args.folder)} reports filed")
 
 
 def export_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     later = command(add_publications, "xml", "output")
     later.add_argument("delivery", type=int)
     later.add_argument("--revise", action="store_true", help="let records replace stored articles")
+    command(load_courses, "tables", "output")
     command(change_authors, "authors", "changes", "database")
     command(file_reports, "folder", "store")
     command(export_reports, "store", "folder")

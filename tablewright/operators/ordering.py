@@ -77,9 +77,11 @@ def with_running_totals(
     ).drop(RANGE)
 
 
-def with_ordinal(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+def with_ordinal(
+    rows: DataFrame, order: str, name: str, after: int = 0, cuts: Cuts = None
+) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... by a unique numeric column."""
-    numbered = with_running_totals(rows, order, {name: F.lit(1)})
+    numbered = with_running_totals(rows, order, {name: F.lit(1)}, cuts)
     return numbered.withColumn(name, F.col(name) + after)
 
 

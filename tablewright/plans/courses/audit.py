@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import recode, row_image
-from tablewright.operators.ordering import with_ordinal
+from tablewright.operators.ordering import Cuts, with_ordinal
 from tablewright.plans.courses.schema import AFFILIATION_NAMES, AUDIT_LOG
 
 
@@ -16,8 +16,8 @@ def author_image(author: Column) -> Column:
     return row_image({"Name": author["name"], "Email": author["email"], "Affiliation": affiliation})
 
 
-def audit_entries(changes: DataFrame, order: str, after: int = 0) -> DataFrame:
+def audit_entries(changes: DataFrame, order: str, after: int = 0, cuts: Cuts = None) -> DataFrame:
     """Log rows, numbered on from ``after``, for changes that have structs ``old`` and ``new``."""
     images = {f"{side}_row_data": author_image(F.col(side)) for side in ("old", "new")}
     entries = changes.withColumns(images).withColumnRenamed("changed_at", "dml_timestamp")
-    return with_ordinal(AUDIT_LOG.own_columns(entries), order, "audit_id", after)
+    return with_ordinal(AUDIT_LOG.own_columns(entries), order, "audit_id", after, cuts)

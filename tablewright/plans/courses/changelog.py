@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import is_email
 from tablewright.operators.constraints import any_null, first_failure
-from tablewright.operators.joins import touched_by
-from tablewright.operators.ordering import range_cuts, with_earlier, with_running_totals
+from tablewright.operators.joins import lookup, touched_by
+from tablewright.operators.ordering import Cuts, range_cuts, with_earlier, with_running_totals
 from tablewright.operators.ranking import keep_first
 from tablewright.plans.courses.schema import (
     AFFILIATION_NAMES,
@@ -26,7 +26,6 @@ from tablewright.plans.courses.schema import (
     INSERT,
     UPDATE,
 )
-from tablewright.sources.scratch import materialize
 
 
 def _is(*dml_types: str) -> Column:
@@ -49,15 +48,28 @@ def _values(choose: Callable[[str], Column]) -> Column:
     return F.struct(*(choose(name).alias(name) for name in AUTHOR_VALUES))
 
 
-def trace(changes: DataFrame, authors: DataFrame, last_aid: int) -> DataFrame:
-    """Each statement once, with the ``reason`` why it fails or, if that is null, its effect.
+def screen(changes: DataFrame, credits: DataFrame | None = None) -> DataFrame:
+    """Each statement once, with the ``reason`` why it would fail even if it found its target.
+
+    An author whose ``aid`` occurs in ``credits`` cannot be deleted.
+    """
+    statements = changes.dropDuplicates(["seq"]).withColumn("reason", value_fault())
+    if credits is None:
+        return statements
+    protected = touched_by(credits, changes, ["aid"]).select("aid", F.lit(DELETE).alias("barred"))
+    reason = F.when(F.col("dml_type") == F.col("barred"), "has_modules").otherwise(F.col("reason"))
+    checked = lookup(statements, protected.distinct(), ["aid"], "left")
+    return checked.withColumn("reason", reason).drop("barred")
+
+
+def trace(statements: DataFrame, authors: DataFrame, last_aid: int, cuts: Cuts = None) -> DataFrame:
+    """Each screened, stored statement with the ``reason`` why it fails or else its effect.
 
     The effect is the ``target`` id and the author's values before (``old``) and after (``new``).
     ``version`` counts the author's versions so far, the last of which began at ``earlier_seq``.
     Valid inserts get the ids after ``last_aid``, the greatest one ever given.
     """
-    statements = materialize(changes.dropDuplicates(["seq"]).withColumn("reason", value_fault()))
-    cuts = range_cuts(statements, F.col("seq"))
+    cuts = cuts or range_cuts(statements, F.col("seq"))
     faultless = F.col("reason").isNull()
     creates, addresses = _is(INSERT) & faultless, _is(UPDATE, DELETE)
 
@@ -68,7 +80,7 @@ def trace(changes: DataFrame, authors: DataFrame, last_aid: int) -> DataFrame:
         counted.withColumn("target", target),
         key="target",
         order="seq",
-        sums={"version": faultless.cast("long"), "deletes": _is(DELETE).cast("long")},
+        sums={"version": faultless.cast("long"), "deletes": (_is(DELETE) & faultless).cast("long")},
         lasts={f"earlier_{c}": F.when(faultless, F.col(c)) for c in ("seq", *AUTHOR_VALUES)},
         cuts=cuts,
     )
@@ -79,7 +91,7 @@ def trace(changes: DataFrame, authors: DataFrame, last_aid: int) -> DataFrame:
     old = _values(lambda name: F.coalesce(f"earlier_{name}", f"stored.{name}"))
     new = _values(lambda name: F.coalesce(name, f"earlier_{name}", f"stored.{name}"))
     return looked_back.join(stored.toDF("target", "stored"), "target", "left").select(
-        *changes.columns,
+        *statements.drop("reason").columns,
         F.when(exists | ~addresses, F.col("reason")).otherwise("no_match").alias("reason"),
         "target",
         F.when(~_is(INSERT), old).alias("old"),
@@ -118,11 +130,14 @@ def history(applied: DataFrame, authors: DataFrame) -> DataFrame:
     return versions.unionByName(untouched, allowMissingColumns=True)
 
 
-def authors_after(versions: DataFrame, seq: int) -> DataFrame:
-    """The author table as it was just after statement ``seq``, read from its history."""
-    started = F.col("from_seq").isNull() | (F.col("from_seq") <= seq)
-    lasting = F.col("to_seq").isNull() | (F.col("to_seq") > seq)
-    return versions.where(started & lasting).select("aid", *AUTHOR_VALUES)
+def authors_after(versions: DataFrame, seq: int | None) -> DataFrame:
+    """The versions that were current just after statement ``seq``; for None, before any."""
+    started, lasting = F.col("from_seq").isNull(), F.col("to_seq").isNull()
+    if seq is None:
+        return versions.where(started)
+    return versions.where(started | (F.col("from_seq") <= seq)).where(
+        lasting | (F.col("to_seq") > seq)
+    )
 
 
 def insert_batches(inserts: DataFrame) -> DataFrame:

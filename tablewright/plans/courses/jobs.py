@@ -5,28 +5,37 @@ Each one commits the table, its audit log and its quarantine together, so they a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_time
+from tablewright.functions.numbers import parse_integer
 from tablewright.operators import mutations
-from tablewright.operators.constraints import any_null, first_failure, key_counts
-from tablewright.operators.joins import lookup, not_yet_stored
+from tablewright.operators.constraints import IntegrityError, any_null, first_failure, key_counts
+from tablewright.operators.joins import having_keys, lookup, not_yet_stored
+from tablewright.operators.ordering import Cuts, range_cuts
 from tablewright.plans.courses import changelog, schema
 from tablewright.plans.courses.audit import audit_entries
+from tablewright.plans.courses.modules import decide_batches
 from tablewright.plans.courses.schema import (
     AUDIT_LOG,
     AUDITED_AUTHORS,
+    AUTHOR_MODULE,
     AUTHOR_VALUES,
+    AUTHORS,
+    BATCH_REJECTS,
     FAILED_CHANGES,
+    MODULES,
+    STORED_BATCHES,
 )
 from tablewright.session import side_by_side
-from tablewright.sources.database import Database, Table, Transaction
+from tablewright.sources.database import Database, Snapshot, Table, Transaction
 from tablewright.sources.scratch import materialize, materialize_measured
-from tablewright.sources.tables import literal_table
+from tablewright.sources.tables import literal_table, read_table
 
 # Marks: the greatest id that an author ever had, and the last statement that was handled.
 LAST_AID = "last_aid"
@@ -38,10 +47,39 @@ def affiliations(spark: SparkSession) -> DataFrame:
     return literal_table(spark, schema.AFFILIATION_NAMES.items(), schema.AFFILIATIONS.columns)
 
 
+def audited_table(stored: Snapshot) -> Table:
+    """The author table of a database, which has either been built with keys or taken as found."""
+    return AUDITED_AUTHORS if stored.exists(AUDITED_AUTHORS) else AUTHORS
+
+
+def _read_authors(stored: Snapshot) -> DataFrame:
+    """The authors with their affiliation as text, the way that statements give it."""
+    authors = stored.read(audited_table(stored)).toDF(*AUDITED_AUTHORS.names)
+    return mutations.conform(authors, AUDITED_AUTHORS.schema)
+
+
+def _write_authors(transaction: Transaction, authors: DataFrame) -> int:
+    table = audited_table(transaction)
+    return transaction.upsert(table, authors.select(*AUDITED_AUTHORS.names).toDF(*table.names))
+
+
+def _credits(stored: Snapshot) -> DataFrame | None:
+    return stored.read(AUTHOR_MODULE) if stored.exists(AUTHOR_MODULE) else None
+
+
+def _open_logs(transaction: Transaction) -> None:
+    logs = (AUDIT_LOG, FAILED_CHANGES, schema.ABORTED_BATCHES)
+    transaction.drop(*logs)
+    transaction.create(*logs)
+    transaction.marks[LAST_AID] = transaction.greatest_key(audited_table(transaction))
+    transaction.marks.pop(LAST_SEQ, None)
+
+
 def build_course_database(database: Database, authors: DataFrame) -> int:
     """Create the course tables afresh, insert the authors and return how many were inserted.
 
-    Rows that lack a value, share an id or have an unknown affiliation are quarantined.
+    Rows that lack a value, share an id or have an unknown affiliation are quarantined. Later
+    changes to the authors are audited.
     """
     repeated = key_counts(authors, ["aid"]).where("row_count > 1")
     reason = first_failure(
@@ -55,15 +93,16 @@ def build_course_database(database: Database, authors: DataFrame) -> int:
     valid = screened.where("reason IS NULL").withColumnRenamed("affiliation", "affid")
     rejects = schema.AUTHOR_REJECTS.own_columns(screened.where("reason IS NOT NULL"))
     with database.transaction() as transaction:
-        transaction.drop(*schema.COURSE_TABLES)
-        transaction.create(*schema.COURSE_TABLES)
+        transaction.drop(*schema.COURSE_TABLES, STORED_BATCHES, BATCH_REJECTS, AUDITED_AUTHORS)
+        transaction.create(*schema.COURSE_TABLES, STORED_BATCHES, BATCH_REJECTS)
         inserted, _, _ = side_by_side(
             database.spark,
-            lambda: transaction.append(schema.AUTHORS, schema.AUTHORS.own_columns(valid)),
+            lambda: transaction.append(AUTHORS, AUTHORS.own_columns(valid)),
             lambda: transaction.append(schema.AFFILIATIONS, affiliations(database.spark)),
             lambda: transaction.replace(schema.AUTHOR_REJECTS, rejects),
         )
         transaction.check_keys(*schema.COURSE_TABLES)
+        _open_logs(transaction)
     return inserted
 
 
@@ -78,63 +117,79 @@ def insert_rows(database: Database, table: Table, rows: DataFrame) -> int:
     return inserted
 
 
+def insert_module_batches(database: Database, modules: DataFrame, pairs: DataFrame) -> int:
+    """Insert the modules and author pairs of each ``batch_id`` all or nothing; count the modules.
+
+    Aborted batches are reported with a reason. A batch that has been handled before is skipped.
+    """
+    with database.transaction() as transaction:
+        aborted = transaction.read(BATCH_REJECTS).drop("reason")
+        handled = transaction.read(STORED_BATCHES).union(aborted)
+        modules, pairs = (not_yet_stored(rows, handled, ["batch_id"]) for rows in (modules, pairs))
+        decided = decide_batches(modules, pairs, transaction)
+        good = decided.where("reason IS NULL").drop("reason")
+
+        def store(table: Table, rows: DataFrame) -> int:
+            accepted = having_keys(rows, good, ["batch_id"])
+            return transaction.append(table, table.own_columns(accepted))
+
+        minutes = parse_integer(F.col("length_in_min"))
+        inserted, *_ = side_by_side(
+            database.spark,
+            lambda: store(MODULES, modules.withColumn("length_in_min", minutes)),
+            lambda: store(AUTHOR_MODULE, pairs),
+            lambda: transaction.append(STORED_BATCHES, good),
+            lambda: transaction.append(BATCH_REJECTS, decided.where("reason IS NOT NULL")),
+        )
+    return inserted
+
+
 def start_auditing(database: Database, authors: DataFrame) -> int:
     """Store the authors as they are, with an empty audit log, and return how many there are."""
-    logs = (AUDIT_LOG, FAILED_CHANGES, schema.ABORTED_BATCHES)
     with database.transaction() as transaction:
-        transaction.drop(*logs)
-        transaction.create(*logs)
         stored = transaction.replace(AUDITED_AUTHORS, authors)
-        transaction.marks[LAST_AID] = transaction.greatest_key(AUDITED_AUTHORS)
-        transaction.marks.pop(LAST_SEQ, None)
+        _open_logs(transaction)
     return stored
 
 
-def _log(transaction: Transaction, changes: DataFrame, order: str) -> int:
-    entries = audit_entries(changes, order, transaction.greatest_key(AUDIT_LOG))
+def _log(transaction: Transaction, changes: DataFrame, order: str, cuts: Cuts = None) -> int:
+    entries = audit_entries(changes, order, transaction.greatest_key(AUDIT_LOG), cuts)
     return transaction.append(AUDIT_LOG, entries)
 
 
 def _unhandled(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    """The statements that no job has applied or quarantined yet."""
     logged = transaction.read(AUDIT_LOG).select("seq").where("seq IS NOT NULL")
     handled = logged.union(transaction.read(FAILED_CHANGES).select("seq"))
-    return not_yet_stored(changes, handled, ["seq"]).dropDuplicates(["seq"])
+    return not_yet_stored(changes, handled, ["seq"])
 
 
-def _in_turn(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    """The statements that come after the last one handled.
+def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
+    """Apply, audit or quarantine the statements that are new to the database.
 
-    Earlier ones are redeliveries and are skipped. One that was never seen can no longer take its
-    turn, and is quarantined as 'out_of_order'.
+    One that first comes after later ones were applied has missed its turn, and is 'out_of_order'.
     """
-    if LAST_SEQ not in transaction.marks:
-        return changes
-    is_next = F.col("seq") > transaction.marks[LAST_SEQ]
-    if not changes.where(~is_next).isEmpty():
-        missed = _unhandled(transaction, changes.where(~is_next))
-        transaction.append(FAILED_CHANGES, missed.withColumn("reason", F.lit("out_of_order")))
-    return changes.where(is_next)
-
-
-def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
-    """Apply, audit or quarantine the statements that are new to the database."""
-    authors = transaction.read(AUDITED_AUTHORS)
+    screened = changelog.screen(_unhandled(transaction, changes), _credits(transaction))
+    statements = materialize(screened, transaction.spark)
+    is_late = (F.col("seq") <= F.lit(transaction.marks.get(LAST_SEQ))).eqNullSafe(True)
+    late = statements.where(is_late).withColumn("reason", F.lit("out_of_order"))
+    cuts, authors = range_cuts(statements, F.col("seq")), _read_authors(transaction)
     traced, found = materialize_measured(
-        changelog.trace(_in_turn(transaction, changes), authors, transaction.marks[LAST_AID]),
+        changelog.trace(statements.where(~is_late), authors, transaction.marks[LAST_AID], cuts),
         last_seq=F.max("seq"),
         inserted=F.count_if(F.col("reason").isNull() & (F.col("dml_type") == schema.INSERT)),
     )
-    applied = changelog.applied_changes(traced)
+    applied, failed = changelog.applied_changes(traced), changelog.failed_changes(traced)
 
     def change_authors() -> None:
         surviving = changelog.last_changes(applied).where("new IS NOT NULL")
-        transaction.upsert(AUDITED_AUTHORS, surviving.select("aid", "new.*"))
-        transaction.delete(AUDITED_AUTHORS, applied.where("new IS NULL").select("aid"))
+        _write_authors(transaction, surviving.select("aid", "new.*"))
+        transaction.delete(audited_table(transaction), applied.where("new IS NULL").select("aid"))
 
     logged, _, _ = side_by_side(
         transaction.spark,
-        lambda: _log(transaction, applied, "seq"),
-        lambda: transaction.append(FAILED_CHANGES, changelog.failed_changes(traced)),
+        lambda: _log(transaction, applied, "seq", cuts),
+        lambda: transaction.append(FAILED_CHANGES, failed.unionByName(late[failed.columns])),
         change_authors,
     )
     transaction.marks[LAST_AID] += found["inserted"]
@@ -160,7 +215,7 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
     """
     with database.transaction() as transaction:
         inserts = changes.where(F.col("dml_type") == schema.INSERT)
-        inserts = materialize(_unhandled(transaction, inserts))
+        inserts = materialize(_unhandled(transaction, inserts).dropDuplicates(["seq"]))
         batches = materialize(changelog.insert_batches(inserts))
         added = materialize(changelog.number_batches(inserts, batches, transaction.marks[LAST_AID]))
         aborted = batches.where("reason IS NOT NULL").drop("first_seq")
@@ -171,7 +226,7 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
         logged = added.withColumns({"old": nobody, "new": F.struct(*AUTHOR_VALUES)})
         inserted, *_ = side_by_side(
             database.spark,
-            lambda: transaction.append(AUDITED_AUTHORS, added.select("aid", *AUTHOR_VALUES)),
+            lambda: _write_authors(transaction, added),
             lambda: _log(transaction, logged, "aid"),
             lambda: transaction.upsert(schema.ABORTED_BATCHES, aborted),
             lambda: transaction.append(FAILED_CHANGES, refused),
@@ -180,18 +235,64 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
     return added
 
 
-def _write_audited(
-    transaction: Transaction, mutation: mutations.Mutation, dml_type: str, run_time: datetime | None
-) -> int:
-    changes = mutation.changes.withColumns(
-        {"aid": F.col("old.aid"), "dml_type": F.lit(dml_type), "changed_at": utc_time(run_time)}
-    )
-    logged, _ = side_by_side(
-        transaction.spark,
-        lambda: _log(transaction, changes, "aid"),
-        lambda: transaction.replace(AUDITED_AUTHORS, mutation.table),
+class Statement(NamedTuple):
+    """An update of the authors who match a condition or, without assignments, a delete of them.
+
+    Besides the author's values, the condition can use the boolean ``has_modules``.
+    """
+
+    condition: Column
+    assignments: Mapping[str, Column] | None = None
+
+
+def _planned(stored: Snapshot, statement: Statement) -> DataFrame:
+    """The change that a statement would make to each author it matches, with its ``violation``."""
+    authors, credits = _read_authors(stored), _credits(stored)
+    if credits is None:
+        authors = authors.withColumn("has_modules", F.lit(False))
+    else:
+        credited = credits.select("aid", F.lit(True).alias("has_modules")).distinct()
+        authors = authors.join(credited, "aid", "left").fillna(False, ["has_modules"])
+    if statement.assignments is None:
+        dml_type, mutation = schema.DELETE, mutations.delete_where(authors, statement.condition)
+        violation = F.when(F.col("old.has_modules"), "has_modules")
+    elif set(statement.assignments) <= set(AUTHOR_VALUES):
+        dml_type, mutation = schema.UPDATE, mutations.update_where(authors, *statement)
+        unknown = ~F.col("new.affiliation").isin(*schema.AFFILIATION_NAMES)
+        is_assigned = "affiliation" in statement.assignments
+        violation = F.when(unknown & is_assigned, "unknown_affiliation")
+    else:
+        raise ValueError(f"only {', '.join(AUTHOR_VALUES)} can be assigned")
+    details = {"aid": F.col("old.aid"), "dml_type": F.lit(dml_type), "violation": violation}
+    return mutation.changes.withColumns(details)
+
+
+def _execute(
+    transaction: Transaction, statement: Statement, run_time: datetime | None
+) -> tuple[DataFrame, dict]:
+    """Apply and audit a statement unless it breaks a key. Counts ``matched`` and ``violations``."""
+    changes, counts = materialize_measured(
+        _planned(transaction, statement).withColumn("changed_at", utc_time(run_time)),
+        matched=F.count("*"),
+        violations=F.count("violation"),
     )
-    return logged
+
+    def change_authors() -> int:
+        if statement.assignments is None:
+            return transaction.delete(audited_table(transaction), changes.select("aid"))
+        return _write_authors(transaction, changes.select("new.*"))
+
+    if not counts["violations"]:
+        side_by_side(transaction.spark, lambda: _log(transaction, changes, "aid"), change_authors)
+    return changes, counts
+
+
+def _execute_alone(database: Database, statement: Statement, run_time: datetime | None) -> int:
+    with database.transaction() as transaction:
+        _, counts = _execute(transaction, statement, run_time)
+    if counts["violations"]:
+        raise IntegrityError(f"the change to {counts['violations']} authors breaks a foreign key")
+    return counts["matched"]
 
 
 def update_authors(
@@ -200,16 +301,50 @@ def update_authors(
     assignments: Mapping[str, Column],
     run_time: datetime | None = None,
 ) -> int:
-    """Update and audit every matching author, changed or not, and return how many matched."""
-    if not set(assignments) <= set(AUTHOR_VALUES):
-        raise ValueError(f"only {', '.join(AUTHOR_VALUES)} can be assigned")
-    with database.transaction() as transaction:
-        update = mutations.update_where(transaction.read(AUDITED_AUTHORS), condition, assignments)
-        return _write_audited(transaction, update, schema.UPDATE, run_time)
+    """Update and audit every matching author, changed or not, and return how many matched.
+
+    Assigning an unknown affiliation to anybody raises ``IntegrityError`` and changes nothing.
+    """
+    return _execute_alone(database, Statement(condition, assignments), run_time)
 
 
 def delete_authors(database: Database, condition: Column, run_time: datetime | None = None) -> int:
-    """Delete and audit every matching author, and return how many. Their ids are never reused."""
+    """Delete and audit every matching author, and return how many. Their ids are never reused.
+
+    If one of them has a module, ``IntegrityError`` is raised and all stay.
+    """
+    return _execute_alone(database, Statement(condition), run_time)
+
+
+def run_script(
+    database: Database, statements: Sequence[Statement], run_time: datetime | None = None
+) -> DataFrame:
+    """Run statements in order, passing over those that would break a key, and return the report."""
+    with database.transaction() as transaction:
+        transaction.drop(schema.STATEMENT_REPORT)
+        transaction.create(schema.STATEMENT_REPORT)
+        for number, statement in enumerate(statements, 1):
+            is_own_entry = F.col("audit_id") > transaction.greatest_key(AUDIT_LOG)
+            changes, _ = _execute(transaction, statement, run_time)
+            entries = transaction.read(AUDIT_LOG).where(is_own_entry).select("aid", "audit_id")
+            matched = changes.select(F.lit(number).alias("statement_no"), "aid", "violation")
+            transaction.append(schema.STATEMENT_REPORT, matched.join(entries, "aid", "left"))
+    return transaction.read(schema.STATEMENT_REPORT)
+
+
+def run_course_database(spark: SparkSession, inputs: str, output: str) -> DataFrame:
+    """Load authors and modules from a folder of Parquet tables, then apply the author changes.
+
+    The load starts the tables afresh, so a run after a stop at any point gives the same tables.
+    Returns the number of rows in each of them.
+    """
+    names = ("course_authors", "course_modules", "module_authors", "author_changes")
+    authors, modules, pairs, changes = (read_table(spark, inputs, name) for name in names)
+    database = Database(spark, output)
+    build_course_database(database, authors)
+    insert_module_batches(database, modules, pairs)
     with database.transaction() as transaction:
-        deletion = mutations.delete_where(transaction.read(AUDITED_AUTHORS), condition)
-        return _write_audited(transaction, deletion, schema.DELETE, run_time)
+        merge_changes(transaction, changes)
+        transaction.check_keys(*schema.COURSE_TABLES, all_rows=True)
+    logs = (AUDIT_LOG, schema.AUTHOR_REJECTS, BATCH_REJECTS, FAILED_CHANGES)
+    return database.row_counts(*schema.COURSE_TABLES, *logs)

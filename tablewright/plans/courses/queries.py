@@ -1,4 +1,4 @@
-"""Entry points over the tables ``course_authors`` and ``author_changes`` in ``data_dir``."""
+"""Entry points over the course authors, their changes and their modules in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import utc_time
 from tablewright.plans.courses import changelog, jobs, schema
 from tablewright.plans.courses.schema import AUDIT_LOG, AUDITED_AUTHORS, AUTHOR_VALUES
 from tablewright.sources.database import Database
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, scratch_folder
 from tablewright.sources.tables import read_table
 
 RUN_TIME = datetime(2025, 1, 1)
+MIDYEAR = datetime(2024, 7, 1)
 
 
 def course_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,43 @@ def audited_database(spark: SparkSession, data_dir: str) -> Database:
 def _traced(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = course_authors(spark, data_dir)
     last_aid = authors.agg(F.max("aid")).first()[0] or 0
-    return materialize(changelog.trace(author_changes(spark, data_dir), authors, last_aid))
+    statements = materialize(changelog.screen(author_changes(spark, data_dir)))
+    return materialize(changelog.trace(statements, authors, last_aid))
+
+
+def _with_modules(spark: SparkSession, data_dir: str) -> Database:
+    database = course_database(spark, data_dir)
+    batches = (read_table(spark, data_dir, name) for name in ("course_modules", "module_authors"))
+    jobs.insert_module_batches(database, *batches)
+    return database
+
+
+def course_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole course job, and count the rows of each table that it leaves."""
+    return jobs.run_course_database(spark, data_dir, scratch_folder(spark, "courses"))
+
+
+def insert_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the batches of modules that break no key, and list the modules with their authors."""
+    stored = _with_modules(spark, data_dir).snapshot()
+    credited = stored.read(schema.MODULES).join(stored.read(schema.AUTHOR_MODULE), "number", "left")
+    return credited.select("number", "aid", "title", "length_in_min", "batch_id")
+
+
+def change_authors_under_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try two updates and two deletes under the foreign keys, and report on each matched author."""
+    database, affiliation = _with_modules(spark, data_dir), F.col("affiliation").cast("long")
+    script = [
+        jobs.Statement(F.lit(True), {"affiliation": affiliation + 1}),
+        jobs.Statement(affiliation == 1, {"affiliation": F.lit(2)}),
+        jobs.Statement(affiliation == 3),
+        jobs.Statement((affiliation == 3) & ~F.col("has_modules")),
+    ]
+    report = jobs.run_script(database, script, RUN_TIME)
+    applied = F.col("audit_id").isNotNull().alias("applied")
+    return report.join(database.read(AUDIT_LOG), ["aid", "audit_id"], "left").select(
+        "statement_no", "aid", "violation", applied, "old_row_data", "new_row_data"
+    )
 
 
 def build_author_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +125,14 @@ def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Database.temporary(spark, "audited-authors").store(schema.AUTHOR_HISTORY, versions)
 
 
+def authors_as_of(spark: SparkSession, data_dir: str, as_of_seq: int | None = None) -> DataFrame:
+    """The authors just after a statement, by default the last before midyear, from the history."""
+    if as_of_seq is None:
+        earlier = author_changes(spark, data_dir).where(F.col("changed_at") < utc_time(MIDYEAR))
+        as_of_seq = earlier.agg(F.max("seq")).first()[0]
+    return changelog.authors_after(author_history(spark, data_dir), as_of_seq)
+
+
 def insert_authors_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the wholly valid batches of new authors, and return them with their audit image."""
     database = audited_database(spark, data_dir)

@@ -22,9 +22,10 @@ AUTHORS = Table(
     key=("aid",),
     foreign_keys=(("affid", AFFILIATIONS),),
 )
+# batch_id names the batch that stored a module, and is null for one that was inserted on its own.
 MODULES = Table(
     "modules",
-    "number string not null, title string not null, length_in_min bigint not null",
+    "number string not null, title string not null, length_in_min bigint not null, batch_id bigint",
     key=("number",),
 )
 AUTHOR_MODULE = Table(
@@ -37,8 +38,13 @@ AUTHOR_REJECTS = Table(
     "author_rejects", "aid bigint, name string, email string, affiliation string, reason string"
 )
 COURSE_TABLES = (AFFILIATIONS, AUTHORS, MODULES, AUTHOR_MODULE)
+# The batches of modules that were stored, and those that were aborted.
+STORED_BATCHES = Table("stored_batches", "batch_id bigint not null", key=("batch_id",))
+BATCH_REJECTS = Table(
+    "batch_rejects", "batch_id bigint not null, reason string not null", key=("batch_id",)
+)
 
-# The authors under audit. Rows that predate the rules stay, so the affiliation is kept as text.
+# Authors who are audited as they were found, without keys. The affiliation is thus kept as text.
 AUDITED_AUTHORS = Table(
     "course_authors",
     "aid bigint not null, name string not null, email string not null, affiliation string not null",
@@ -52,12 +58,18 @@ AUDIT_LOG = Table(
     new_row_data string""",
     key=("audit_id",),
 )
-FAILED_CHANGES = Table("failed_changes", f"{CHANGE_COLUMNS}, reason string not null", key=("seq",))
+FAILED_CHANGES = Table("change_rejects", f"{CHANGE_COLUMNS}, reason string not null", key=("seq",))
 ABORTED_BATCHES = Table(
     "aborted_batches",
     "batch_id bigint not null, failed_seq bigint, reason string, num_rows bigint",
     key=("batch_id",),
 )
+# The authors that each statement of a script matched, and their audit entry if it was applied.
+STATEMENT_REPORT = Table(
+    "statement_report",
+    "statement_no bigint not null, aid bigint not null, violation string, audit_id bigint",
+    key=("statement_no", "aid"),
+)
 AUTHOR_HISTORY = Table(
     "author_history",
     """aid bigint not null, version bigint not null, name string, email string, affiliation string,

@@ -55,6 +55,11 @@ AUTHOR_HISTORY = f"""WITH {_STATEMENTS}
 SELECT aid, version, name, email, affiliation, seq AS from_seq, next_seq AS to_seq
 FROM states WHERE dml_type IS DISTINCT FROM 'DELETE'"""
 
+AUTHORS_AS_OF = f"""
+SELECT versions.* FROM ({AUTHOR_HISTORY}) versions,
+    (SELECT max(seq) AS as_of FROM author_changes WHERE changed_at < '2024-07-01')
+WHERE (from_seq IS NULL OR from_seq <= as_of) AND coalesce(to_seq > as_of, true)"""
+
 APPLY_AUTHOR_CHANGES = f"""
 SELECT aid, name, email, affiliation, from_seq AS last_seq
 FROM ({AUTHOR_HISTORY}) WHERE to_seq IS NULL"""

@@ -189,11 +189,14 @@ class Transaction(Snapshot):
         stored.patches |= written
         return sum(written.values())
 
-    def check_keys(self, *tables: Table) -> None:
-        """Raise ``IntegrityError`` if a row written here repeats a key or lacks its parent."""
+    def check_keys(self, *tables: Table, all_rows: bool = False) -> None:
+        """Raise ``IntegrityError`` if a row repeats a key or lacks its parent.
+
+        Unless ``all_rows`` are asked for, only those written here are checked.
+        """
         findings = {}
         for table in tables:
-            rows = self._rows_with_written_keys(table)
+            rows = self.read(table) if all_rows else self._rows_with_written_keys(table)
             repeated = key_counts(rows, table.key).where("row_count > 1")
             findings[f"repeated keys in {table.name}"] = repeated
             for column, parent in table.foreign_keys:
@@ -230,8 +233,6 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, measures: list) -> tuple[dict[str, int], dict]:
         stored = self._stored(table)
         folder = f"_write={stored.writes + 1}/_attempt={uuid4().hex}"
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
         # Measured in the writing stage, where a task that is run again is not counted twice.
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), *measures)

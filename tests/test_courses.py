@@ -27,15 +27,17 @@ def _image(values):
     return affiliation and f"{{Name:{values[0]} Email:{values[1]} Affiliation:{affiliation}}}"
 
 
-def run_one_by_one(statements):
+def run_one_by_one(statements, seed=SEED, credited=()):
     """The final authors, the audit log and the failures, from a plain serial run."""
-    authors = {aid: tuple(values) for aid, *values in SEED}
+    authors = {aid: tuple(values) for aid, *values in seed}
     last_aid, log, failures = max(authors), [], []
     for seq, _, when, kind, aid, *given in sorted(set(statements), key=lambda row: row[0]):
         if kind not in ("INSERT", "UPDATE", "DELETE"):
             failures.append((seq, "bad_type"))
         elif kind != "INSERT" and aid not in authors:
             failures.append((seq, "no_match"))
+        elif kind == "DELETE" and aid in credited:
+            failures.append((seq, "has_modules"))
         elif kind == "INSERT" and given[1] is not None and not re.fullmatch(r".+@.+\..+", given[1]):
             failures.append((seq, "invalid_email"))
         elif kind == "INSERT" and None in given:
@@ -92,11 +94,12 @@ def test_a_log_applied_in_parts_and_retried_equals_a_serial_run(audited, table,
 
 def test_history_gives_every_past_state(table):
     statements, authors = random_statements(3), table(SEED, AUTHOR_COLUMNS)
-    traced = materialize(changelog.trace(table(statements, CHANGE_COLUMNS), authors, 5))
+    screened = changelog.screen(table(statements, CHANGE_COLUMNS))
+    traced = materialize(changelog.trace(screened, authors, 5))
     versions = materialize(changelog.history(changelog.applied_changes(traced), authors))
     for seq in (-99, 100, 400, 700, 999):
         expected, _, _ = run_one_by_one([row for row in statements if row[0] <= seq])
-        assert_rows(changelog.authors_after(versions, seq), expected)
+        assert_rows(changelog.authors_after(versions, seq)[AUDITED_AUTHORS.names], expected)
 
 
 def test_a_statement_that_missed_its_turn_is_quarantined(audited, table):
@@ -131,12 +134,15 @@ def test_changes_by_condition_and_by_batch_share_one_log_and_reuse_no_id(audited
     assert_rows(audited.read(schema.ABORTED_BATCHES), [(5, 4, "invalid_email", 2)])
     before = contents(audited, AUDITED_AUTHORS, AUDIT_LOG, FAILED_CHANGES)
     assert_rows(jobs.insert_atomically(audited, table(inserts, CHANGE_COLUMNS)), [])
+    assert jobs.apply_changes(audited, table(inserts[:-1], CHANGE_COLUMNS)) == 0
     assert contents(audited, AUDITED_AUTHORS, AUDIT_LOG, FAILED_CHANGES) == before
 
 
 def test_an_update_that_breaks_a_rule_leaves_no_audit_entry(audited):
     with pytest.raises(IntegrityError):
         jobs.update_authors(audited, F.lit(True), {"name": F.lit(None)})
+    with pytest.raises(IntegrityError, match="foreign key"):
+        jobs.update_authors(audited, F.col("aid") == 1, {"affiliation": F.lit("4")})
     with pytest.raises(ValueError):
         jobs.update_authors(audited, F.lit(True), {"aid": F.lit(1)})
     assert_rows(audited.read(AUDITED_AUTHORS), SEED)
@@ -155,7 +161,7 @@ def test_the_course_database_enforces_its_keys(database, table):
     )
     modules = table([("M1", "Algebra", "45")], "number string, title string, length_in_min string")
     assert jobs.insert_rows(database, schema.MODULES, modules) == 1
-    assert_rows(database.read(schema.MODULES), [("M1", "Algebra", 45)])
+    assert_rows(database.read(schema.MODULES), [("M1", "Algebra", 45, None)])
     credits = table([(1, "M1"), (2, "M9")], "aid long, number string")
     with pytest.raises(IntegrityError, match="author_module.number missing from modules"):
         jobs.insert_rows(database, schema.AUTHOR_MODULE, credits)
