@@ -62,15 +62,6 @@ def first_failure(failures: Mapping[str, Column]) -> Column:
     return reduce(lambda case, rule: case.when(rule[1], rule[0]), rest, F.when(failed, reason))
 
 
-def set_aside(screened: DataFrame, kept: DataFrame, row_id: str, otherwise: str) -> DataFrame:
-    """The rows that a load did not keep, so that kept and rejected rows add up to the input.
-
-    Rows that have no ``reason`` of their own lost to another row and are given ``otherwise``.
-    """
-    rejected = screened.join(kept.select(row_id), row_id, "left_anti")
-    return rejected.withColumn("reason", F.coalesce("reason", F.lit(otherwise)))
-
-
 def _split(rows: DataFrame, broken: Column) -> tuple[DataFrame, DataFrame]:
     return rows.where(~broken.eqNullSafe(True)), rows.where(broken)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.operators.joins import not_yet_stored
 from tablewright.operators.mutations import delete_where
@@ -38,7 +37,7 @@ def create_tables(transaction: Transaction) -> None:
     """Create the data tables that are absent, and fill the lookup if it is one of them."""
     if not transaction.exists(schema.CONDITIONS):
         transaction.replace(schema.CONDITIONS, sky_conditions(transaction.spark))
-    transaction.create(*schema.DATA_TABLES)
+    transaction.create(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
 
 
 def append_airports(transaction: Transaction, rows: DataFrame, order: str) -> int:
@@ -73,7 +72,7 @@ def append_strikes(transaction: Transaction, records: DataFrame, kept: DataFrame
 def load_strikes(database: Database, records: DataFrame) -> int:
     """Replace the data tables by a load of the export, and return the number of incidents."""
     with database.transaction() as transaction:
-        transaction.drop(*schema.DATA_TABLES)
+        transaction.drop(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
         create_tables(transaction)
         kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
         loaded = append_strikes(transaction, records, kept)
@@ -84,7 +83,7 @@ def load_strikes(database: Database, records: DataFrame) -> int:
 def load_working_copy(database: Database, records: DataFrame, purge: bool = True) -> int:
     """``load_strikes`` without the quarantine and key checks, and if asked without the purge."""
     with database.transaction() as transaction:
-        transaction.drop(*schema.DATA_TABLES)
+        transaction.drop(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
         create_tables(transaction)
         kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
         append_airports(transaction, kept, "line_no")
@@ -113,16 +112,16 @@ def sort_requests(database: Database, requests: DataFrame) -> None:
 
 def append_requests(transaction: Transaction, requests: DataFrame) -> int:
     """Handle the requests that have been neither added nor rejected before."""
-    added = transaction.read(INCIDENTS).select(F.col("request_seq").alias("seq"))
-    handled = added.where("seq IS NOT NULL").union(transaction.read(REQUEST_REJECTS).select("seq"))
-    checked = materialize(validate_requests(not_yet_stored(requests, handled, ["seq"])))
-    incidents = requested_incidents(checked.where("reason IS NULL"))
     last_rid = transaction.greatest_key(INCIDENTS)
-    numbered, _, _ = side_by_side(
+    unhandled = not_yet_stored(requests, transaction.read(schema.HANDLED_REQUESTS), ["seq"])
+    checked = materialize(validate_requests(unhandled), transaction.spark)
+    incidents = requested_incidents(checked.where("reason IS NULL"))
+    numbered, *_ = side_by_side(
         transaction.spark,
         lambda: with_ordinal(incidents, "request_seq", "rid", last_rid),
         lambda: append_airports(transaction, incidents, "request_seq"),
         lambda: transaction.append(REQUEST_REJECTS, checked.where("reason IS NOT NULL")),
+        lambda: transaction.append(schema.HANDLED_REQUESTS, checked.select("seq")),
     )
     return _append_incidents(transaction, numbered)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.plans.incidents import airports, jobs, models, reports, schema, strikes
 from tablewright.plans.incidents.requests import validate_requests
 from tablewright.plans.incidents.schema import AIRPORTS, INCIDENTS
-from tablewright.sources.csv_files import cell_text, write_csv
+from tablewright.sources.csv_files import cell_text, read_csv, write_csv
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import scratch_folder
 from tablewright.sources.tables import read_table, spread
@@ -65,7 +65,7 @@ def incident_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records as CSV and read them back, blank cells as '' and missing ones as null."""
-    records = strikes.read_strike_files(spark, _export_csv(spark, data_dir), numbered=True)
+    records = read_csv(spark, _export_csv(spark, data_dir), schema.EXPORT_COLUMNS)
     cells = (*schema.LOADED_CELLS, "remarks")
     return records.select("line_no", *(cell_text(F.col(cell)).alias(cell) for cell in cells))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,22 +11,27 @@ from pyspark.sql.types import StructType
 from tablewright.functions.dates import parse_month_first_date
 from tablewright.functions.numbers import parse_integer
 from tablewright.functions.text import blank_if_null, recode, yes_no
-from tablewright.operators.constraints import any_of, first_failure, set_aside
+from tablewright.operators.constraints import any_of, first_failure
 from tablewright.operators.mutations import conform
 from tablewright.operators.ranking import keep_first
+from tablewright.operators.sieve import fetch_rows
 from tablewright.plans.incidents import schema
 from tablewright.sources.csv_files import MISSING_TOKEN, read_csv, read_unnumbered_csv
+from tablewright.sources.scratch import materialize
 
 
-def read_strike_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Read the export from CSV files.
+def read_strike_files(
+    spark: SparkSession, path: str, numbered: bool = False, header: Sequence[str] = ()
+) -> DataFrame:
+    """Parse the export from CSV files, once, into a copy that later steps can read by column.
 
     Numbered files have exactly the export's columns, with ``line_no`` first. Other files need only
-    the cells that the load reads, in any order, and are numbered by file name and position.
+    the cells that the load reads, in any order, and are numbered by file name and position. Their
+    ``header`` is taken from the files unless it is declared.
     """
     if numbered:
-        return read_csv(spark, path, schema.EXPORT_COLUMNS)
-    rows = read_unnumbered_csv(spark, path, "line_no", required=schema.LOADED_CELLS)
+        return materialize(read_csv(spark, path, schema.EXPORT_COLUMNS))
+    rows = read_unnumbered_csv(spark, path, "line_no", schema.LOADED_CELLS, header)
     present = [cell for cell in schema.OTHER_CELLS if cell in rows.columns]
     known = rows.select("line_no", *schema.LOADED_CELLS, *present)
     return conform(known, StructType.fromDDL(schema.EXPORT_COLUMNS))
@@ -80,4 +87,7 @@ def civil_incidents(records: DataFrame) -> DataFrame:
 def rejected_strikes(records: DataFrame, kept: DataFrame) -> DataFrame:
     """The whole, unchanged rows that are not among the ``kept`` ones, each with its ``reason``."""
     screened = records.withColumn("reason", rejection_reason())
-    return set_aside(screened, kept, "line_no", "repeated_rid")
+    valid = screened.where("reason IS NULL").select("line_no")
+    repeated = fetch_rows(records, valid.join(kept, "line_no", "left_anti"), "line_no")
+    broken = screened.where("reason IS NOT NULL")
+    return broken.unionByName(repeated.withColumn("reason", F.lit("repeated_rid")))

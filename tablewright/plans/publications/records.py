@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.dates import publication_date
 from tablewright.functions.numbers import parse_integer
-from tablewright.operators.constraints import first_failure, set_aside
+from tablewright.operators.constraints import first_failure
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import keep_first
+from tablewright.operators.sieve import fetch_rows
 from tablewright.plans.publications.schema import RECORD_TAG
 
 REPEATED = "repeated_pmid"
@@ -30,7 +31,7 @@ ARTICLE_FIELDS = """
 """
 
 
-def _article_fields(record_xml: Column | str) -> Column:
+def _article_fields(record_xml: Column | str, with_authors: bool) -> Column:
     """A struct of ``ARTICLE_FIELDS``; null unless the text is one well-formed article element.
 
     ``from_xml`` cannot give these fields: it has no access to a child by position, and it mixes
@@ -66,6 +67,7 @@ def _article_fields(record_xml: Column | str) -> Column:
         details = article.findall("PubDetails")
         journal = next(iter(children(details, "Journal")), None)
         issue = inside(journal, "JournalIssue")
+        author_lists = children(details, "AuthorList") if with_authors else []
         return (
             article.get("PMID"),
             text(next(iter(children(details, "ArticleTitle")), None)),
@@ -77,7 +79,7 @@ def _article_fields(record_xml: Column | str) -> Column:
             text(inside(issue, "MedlineDate")),
             [
                 (text(next(iter(a), None)), name_part(a, "ForeName"), name_part(a, "Initials"))
-                for a in children(children(details, "AuthorList"), "Author")
+                for a in children(author_lists, "Author")
             ],
         )
 
@@ -88,14 +90,18 @@ def _article_fields(record_xml: Column | str) -> Column:
     return read_articles(record_xml)
 
 
-def with_article_fields(records: DataFrame) -> DataFrame:
-    """Replace ``record_xml`` by the ``ARTICLE_FIELDS``, all null for a malformed record."""
+def with_article_fields(records: DataFrame, with_authors: bool = True) -> DataFrame:
+    """Replace ``record_xml`` by the ``ARTICLE_FIELDS``, all null for a malformed record.
+
+    The author list costs as much as all other fields together, and can be left out.
+    """
     # Filters are not pushed through a generator, so each record is parsed only once.
-    fields = F.inline(F.array(_article_fields("record_xml")))
-    return records.select("*", fields).drop("record_xml")
+    fields = F.inline(F.array(_article_fields("record_xml", with_authors)))
+    parsed = records.select("*", fields).drop("record_xml")
+    return parsed if with_authors else parsed.drop("authors")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, with_authors: bool = True) -> DataFrame:
     """Replace ``record_xml`` by the article's fields and, if it is unusable, the ``reason``."""
     pmid = parse_integer(F.col("pmid"))
     reason = first_failure(
@@ -106,9 +112,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         }
     )
     dates = publication_date(F.col("year"), F.col("month"), F.col("free_text_date"))
+    counts = {"num_authors": F.size("authors")} if with_authors else {}
     return (
-        with_article_fields(records)
-        .withColumns({"pmid": pmid, "reason": reason, "num_authors": F.size("authors"), **dates})
+        with_article_fields(records, with_authors)
+        .withColumns({"pmid": pmid, "reason": reason, **counts, **dates})
         .drop("has_journal", "free_text_date")
     )
 
@@ -146,5 +153,6 @@ def with_status(parsed: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, parsed: DataFrame, kept: DataFrame) -> DataFrame:
     """``record_no``, ``reason`` and raw text of the parsed records that are not among the kept."""
-    reasons = set_aside(parsed.select("record_no", "reason"), kept, "record_no", REPEATED)
-    return reasons.join(records.select("record_no", "record_xml"), "record_no")
+    reason = F.coalesce("reason", F.lit(REPEATED)).alias("reason")
+    reasons = parsed.select("record_no", reason).join(kept, "record_no", "left_anti")
+    return fetch_rows(records.select("record_no", "record_xml"), reasons, "record_no")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 SPARK_TYPES = {
     "varchar": "string",
@@ -67,3 +70,16 @@ def contents(database, *tables) -> list[Counter]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as adapted at run time if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Gather every frame that is written as Parquet during the block, by any thread."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, location: str) -> None:
+        frames.append(writer._df)
+        parquet(writer, location)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield frames

@@ -110,6 +110,13 @@ def test_requests_continue_the_ids_and_a_retry_adds_nothing(loaded, table):
     assert loaded.version() == version
 
 
+def test_a_purged_request_is_not_added_again(loaded, table):
+    requests = table([request(1, airline="Military")], REQUEST_COLUMNS)
+    assert jobs.add_requested_incidents(loaded, requests) == 1
+    assert jobs.purge_military(loaded) == 1
+    assert jobs.add_requested_incidents(loaded, requests) == 0
+
+
 def test_purge_takes_only_the_military_and_survives_a_stop(database, table):
     airlines = ["MILITARY", "military", "MILITARY ", "MILITARY CHARTER", ""]
     rows = [strike(at, airline=airline) for at, airline in enumerate(airlines)]

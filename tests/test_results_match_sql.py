@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tablewright.entry_points import entry_points
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, plan_of, recorded_writes
 from tests.odd_tables import write_odd_tables
 
 ENTRY_POINTS = entry_points()
@@ -19,8 +19,20 @@ STATEMENTS = {
 }
 
 
+def assert_scalable(frame) -> None:
+    plan = plan_of(frame)
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_data, tmp_path_factory):
+def written():
+    with recorded_writes() as frames:
+        yield frames
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, tmp_path_factory, written):
     """The outcomes of the selected comparisons, which run four at a time to save waiting."""
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(small_data, folder)
@@ -28,8 +40,7 @@ def comparisons(request, spark, small_data, tmp_path_factory):
     def compare(name) -> None:
         result = ENTRY_POINTS[name](spark, str(folder))
         assert_matches_sql(result, STATEMENTS[name], str(folder))
-        for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert unwanted not in plan_of(result)
+        assert_scalable(result)
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -42,6 +53,11 @@ def test_result_matches_sql(comparisons, name):
     comparisons[name].result()
 
 
+def test_the_plans_inside_the_jobs_scale_too(comparisons, written):
+    for frame in written:
+        assert_scalable(frame)
+
+
 def test_average_price_matches_sql_where_no_amount_is_missing(spark, small_data):
     name = "invoices.invoice_average_price"
     assert_matches_sql(ENTRY_POINTS[name](spark, small_data), STATEMENTS[name], small_data)
