@@ -151,12 +151,12 @@ def condensed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transferred_bonus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have one relational database total the bonuses, load that into another and read it back."""
-    query = "SELECT WORKER_ID, SUM(AMOUNT) AS TOTAL FROM bonuses GROUP BY WORKER_ID"
     with (
         jdbc.configured_connection(spark, "source") as source,
         jdbc.configured_connection(spark, "target") as target,
     ):
         jdbc.bulk_load(bonuses(spark, data_dir).toDF("WORKER_ID", "AMOUNT"), source, "bonuses")
-        totals = materialize(jdbc.extract(spark, source, query, split_by="WORKER_ID"))
-        jdbc.bulk_load(totals.toDF("worker_id", "bonus_total"), target, "bonus_totals")
-        return materialize(jdbc.read_jdbc(spark, target, "bonus_totals"))
+        totals = jdbc.extract_totals(spark, source, "bonuses", "WORKER_ID", "SUM(AMOUNT) AS TOTAL")
+        jdbc.bulk_load(materialize(totals), target, "bonus_totals")
+        loaded = jdbc.read_jdbc(spark, target, "bonus_totals", split_by="WORKER_ID")
+        return materialize(loaded.toDF("worker_id", "bonus_total"))

@@ -20,7 +20,9 @@ def number_articles(articles: DataFrame) -> DataFrame:
 
     Numbering whole articles by the length of their lists spares the mentions a sort of their own.
     """
-    weights = {"article_no": F.lit(1), "last_mention": F.col("num_authors")}
+    weights = {"article_no": F.lit(1)}
+    if "authors" in articles.columns:
+        weights["last_mention"] = F.col("num_authors")
     return with_running_totals(articles, "record_no", weights)
 
 

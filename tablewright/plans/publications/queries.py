@@ -9,18 +9,30 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_time
 from tablewright.operators.joins import lookup
-from tablewright.plans.publications import facts, identities, jobs, network, normalize, schema
+from tablewright.operators.sieve import fetch_rows
+from tablewright.plans.publications import (
+    facts,
+    identities,
+    jobs,
+    network,
+    normalize,
+    schema,
+    transfer,
+    warehouse,
+)
 from tablewright.plans.publications.records import first_records, parse_records, with_status
 from tablewright.plans.publications.schema import (
     ARTICLE_AUTHOR,
     ARTICLES,
+    AUTHOR_FACTS,
     AUTHOR_KEY,
     AUTHORS,
+    JOURNAL_FACTS,
     JOURNAL_KEY,
     JOURNALS,
 )
 from tablewright.sources import jdbc
-from tablewright.sources.database import Database
+from tablewright.sources.database import Database, Table
 from tablewright.sources.scratch import materialize, scratch_folder
 from tablewright.sources.tables import read_table, spread
 from tablewright.sources.xml_files import read_numbered_xml, write_numbered_xml
@@ -37,15 +49,17 @@ def xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(records.select("record_no", "received_at", "record_xml"), "record_no")
 
 
-def loaded_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def loaded_articles(spark: SparkSession, data_dir: str, with_authors: bool = True) -> DataFrame:
     """The parsed articles that a load would store, computed without storing them."""
-    return first_records(parse_records(xml_records(spark, data_dir)))
+    return first_records(parse_records(xml_records(spark, data_dir), with_authors))
 
 
 def parsed_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the loaded articles, materialized for steps that read them repeatedly."""
-    articles = loaded_articles(spark, data_dir)
-    return materialize(articles.select("record_no", "pmid", "num_authors", *columns))
+    with_authors = "authors" in columns
+    articles = loaded_articles(spark, data_dir, with_authors)
+    counts = ["num_authors"] if with_authors else []
+    return materialize(articles.select("record_no", "pmid", *counts, *columns))
 
 
 def _authors(articles: DataFrame) -> DataFrame:
@@ -107,7 +121,7 @@ def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = with_status(materialize(parsed))
     refused = scanned.where("status != 'loaded'").selectExpr("record_no", "status AS reason")
     quarantine = Database.temporary(spark, "publications")
-    quarantine.store(schema.REJECTED_RECORDS, refused.join(records, "record_no"))
+    quarantine.store(schema.REJECTED_RECORDS, fetch_rows(records, refused, "record_no"))
     is_usable = F.col("reason").isNull()
     return scanned.select(
         "record_no",
@@ -132,7 +146,7 @@ def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's journal and its reconciled publication date."""
-    return loaded_articles(spark, data_dir).select("pmid", *ISSUE_COLUMNS)
+    return loaded_articles(spark, data_dir, with_authors=False).select("pmid", *ISSUE_COLUMNS)
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +169,14 @@ def author_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the author facts: display name, articles and distinct co-authors."""
-    warehouse = Database.temporary(spark, "warehouse")
-    return jobs.build_author_facts(_author_tables(spark, data_dir), warehouse)
+    target = Database.temporary(spark, "warehouse")
+    return warehouse.build_facts(_author_tables(spark, data_dir), target, warehouse.AUTHOR)
 
 
 def journal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the journal facts: articles, years and three averages."""
-    warehouse = Database.temporary(spark, "warehouse")
-    return jobs.build_journal_facts(_journal_tables(spark, data_dir), warehouse)
+    target = Database.temporary(spark, "warehouse")
+    return warehouse.build_facts(_journal_tables(spark, data_dir), target, warehouse.JOURNAL)
 
 
 def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +185,61 @@ def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
         jdbc.configured_connection(spark, "source") as source,
         jdbc.configured_connection(spark, "target") as target,
     ):
-        jobs.export_to_jdbc(_journal_tables(spark, data_dir), source)
-        jobs.transfer_journal_facts(spark, source, target)
-        return materialize(jdbc.read_jdbc(spark, target, schema.JOURNAL_FACTS.name))
+        transfer.export_tables(_journal_tables(spark, data_dir), source)
+        transfer.transfer_journal_facts(spark, source, target)
+        return materialize(jdbc.read_buckets(spark, target, JOURNAL_FACTS.name))
+
+
+def _by_kind(authors: DataFrame, journals: DataFrame) -> DataFrame:
+    """Author and journal facts in one table, with nulls for the columns that a ``kind`` lacks."""
+    journals = journals.withColumnRenamed("numsum", "num_articles")
+    return authors.withColumn("kind", F.lit("author")).unionByName(
+        journals.withColumn("kind", F.lit("journal")), allowMissingColumns=True
+    )
+
+
+def warehouse_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both fact tables from one relational database into another, and rank them there."""
+    publications = Database.temporary(spark, "publications")
+    jobs.load_records(publications, xml_records(spark, data_dir))
+    with (
+        jdbc.configured_connection(spark, "source") as source,
+        jdbc.configured_connection(spark, "target") as target,
+    ):
+        transfer.export_tables(publications, source)
+        transfer.transfer_facts(spark, source, target)
+        authors = materialize(jdbc.read_buckets(spark, target, AUTHOR_FACTS.name))
+        journals = materialize(jdbc.read_buckets(spark, target, JOURNAL_FACTS.name))
+    leading = facts.top_authors(authors).select("author_id", "place")
+    best = facts.top_journal(journals).select(*JOURNAL_FACTS.key, F.lit(1).alias("place"))
+    counts = ("num_articles", "num_coauthors", "avg_articles_per_year")
+    return _by_kind(
+        authors.join(leading, "author_id", "left").withColumnRenamed("author_name", "name"),
+        lookup(journals, best, JOURNAL_FACTS.key, "left").withColumnRenamed("journal_name", "name"),
+    ).select("kind", "author_id", "issn", "name", *counts, "place")
+
+
+def warehouse_revision_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the second delivery, revisions included, into the facts, and say what that did."""
+    first, second = _deliveries(spark, data_dir)
+    publications, target = (Database.temporary(spark, name) for name in ("articles", "warehouse"))
+    jobs.merge_revisions(publications, first)
+    warehouse.build_warehouse(publications, target)
+    earlier_authors = publications.read(AUTHORS)
+    jobs.merge_revisions(publications, second)
+
+    def with_actions(table: Table, actions: DataFrame) -> DataFrame:
+        present = lookup(target.read(table), actions, table.key, "left")
+        rows = present.unionByName(actions.where("action = 'deleted'"), allowMissingColumns=True)
+        return rows.fillna({"action": "unchanged"})
+
+    on_authors, on_journals = warehouse.refresh_warehouse(publications, target)
+    names = earlier_authors.union(publications.read(AUTHORS)).distinct()
+    counts = ("num_articles", "num_coauthors", "yearnum")
+    return _by_kind(
+        with_actions(AUTHOR_FACTS, on_authors).join(names, "author_id"),
+        with_actions(JOURNAL_FACTS, on_journals),
+    ).select("kind", *AUTHOR_KEY, *JOURNAL_FACTS.key, *counts, "action")
 
 
 def append_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,14 +278,13 @@ def upsert_revised_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_author_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the first delivery's author facts after the second, and say which rows changed."""
     first, second = _deliveries(spark, data_dir)
-    publications = Database.temporary(spark, "publications")
-    warehouse = Database.temporary(spark, "warehouse")
+    publications, target = (Database.temporary(spark, name) for name in ("articles", "warehouse"))
     jobs.load_records(publications, first)
-    jobs.build_author_facts(publications, warehouse)
+    warehouse.build_facts(publications, target, warehouse.AUTHOR)
     jobs.append_delivery(publications, second)
-    actions = jobs.refresh_author_facts(publications, warehouse)
+    actions = warehouse.refresh_facts(publications, target, warehouse.AUTHOR)
     return (
-        warehouse.read(schema.AUTHOR_FACTS)
+        target.read(AUTHOR_FACTS)
         .join(publications.read(AUTHORS), "author_id")
         .join(actions, "author_id", "left")
         .fillna({"action": "unchanged"})
@@ -238,8 +303,8 @@ def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal with the most articles per year."""
-    counts = loaded_articles(spark, data_dir).withColumn("num_articles", F.lit(1))
-    return facts.top_journal(facts.journal_facts(counts))
+    articles = loaded_articles(spark, data_dir, with_authors=False)
+    return facts.top_journal(facts.journal_facts(articles.withColumn("num_articles", F.lit(1))))
 
 
 def top_authors_per_journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +314,7 @@ def top_authors_per_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each journal's articles by month, quarter, year and in all."""
-    periods = facts.journal_periods(loaded_articles(spark, data_dir))
+    periods = facts.journal_periods(loaded_articles(spark, data_dir, with_authors=False))
     return Database.temporary(spark, "warehouse").store(schema.JOURNAL_PERIODS, periods)
 
 
@@ -298,7 +363,7 @@ def coauthor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journals that are one publication under changed titles or several ISSNs."""
-    return network.journal_lineages(loaded_articles(spark, data_dir))
+    return network.journal_lineages(loaded_articles(spark, data_dir, with_authors=False))
 
 
 def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:

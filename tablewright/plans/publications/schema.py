@@ -46,6 +46,12 @@ REJECTED_RECORDS = Table(
 )
 NORMALIZED_TABLES = (ARTICLES, JOURNALS, AUTHORS, ARTICLE_AUTHOR)
 
+# The facts that each delivery since the first load has touched, for a warehouse to catch up with.
+TOUCHED_AUTHORS = Table("touched_authors", "change_no bigint not null, author_id bigint not null")
+TOUCHED_JOURNALS = Table(
+    "touched_journals", "change_no bigint not null, issn string, journal_title string"
+)
+
 AUTHOR_FACTS = Table(
     "author_facts",
     "author_id bigint not null, author_name string, num_articles bigint, num_coauthors bigint",

@@ -158,6 +158,42 @@ TOP_JOURNAL = f"""
 SELECT issn, journal_name, avg_articles_per_year FROM ({JOURNAL_FACTS})
 ORDER BY 3 DESC NULLS LAST, 1 NULLS FIRST, 2 NULLS FIRST LIMIT 1"""
 
+WAREHOUSE_DATABASE_RUN = f"""
+SELECT 'author' AS kind, author_id, NULL::VARCHAR AS issn, f.author_name AS name, f.num_articles,
+    num_coauthors, NULL::BIGINT AS avg_articles_per_year, place
+FROM ({AUTHOR_FACTS}) f LEFT JOIN ({TOP_AUTHORS}) USING (author_id)
+UNION ALL
+SELECT 'journal', NULL, f.issn, f.journal_name, numsum, NULL, f.avg_articles_per_year, place
+FROM ({JOURNAL_FACTS}) f LEFT JOIN (SELECT *, 1 AS place FROM ({TOP_JOURNAL})) t
+ON f.issn IS NOT DISTINCT FROM t.issn AND f.journal_name IS NOT DISTINCT FROM t.journal_name"""
+
+WAREHOUSE_REVISION_RUN = f"""WITH {_RECORDS},
+winners AS (
+    SELECT * FROM records, (VALUES (false), (true)) stages(merged)
+    WHERE reason IS NULL AND (merged OR NOT is_late)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY merged, pmid ORDER BY received_at DESC, record_no DESC)
+),
+credits AS (SELECT merged, pmid, e.* FROM entries e JOIN winners USING (record_no)),
+counted AS (
+    SELECT merged, 'author' AS kind, a.last_name, a.fore_name, a.initials,
+        NULL::VARCHAR AS issn, NULL::VARCHAR AS journal_name,
+        [count(DISTINCT pmid), count(DISTINCT b.person) - 1, NULL] AS counts
+    FROM credits a JOIN credits b USING (merged, pmid) GROUP BY ALL
+    UNION ALL
+    SELECT merged, 'journal', NULL, NULL, NULL, issn, journal_title,
+        [count(*), NULL, count(DISTINCT year)]
+    FROM winners GROUP BY ALL
+)
+SELECT * EXCLUDE (was, now), now[1] AS num_articles, now[2] AS num_coauthors, now[3] AS yearnum,
+    CASE WHEN was IS NULL THEN 'inserted' WHEN now IS NULL THEN 'deleted'
+        WHEN was IS DISTINCT FROM now THEN 'updated' ELSE 'unchanged' END AS action
+FROM (
+    SELECT * EXCLUDE (merged, counts), any_value(counts) FILTER (NOT merged) AS was,
+        any_value(counts) FILTER (merged) AS now
+    FROM counted GROUP BY ALL
+)"""
+
 PUBLICATION_WAREHOUSE_RUN = f"""WITH {_RECORDS},
 titles AS (SELECT DISTINCT issn, journal_title FROM articles)
 SELECT 'articles' AS table_name, count(*) AS row_count FROM articles

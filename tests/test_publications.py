@@ -12,6 +12,13 @@ from tablewright.plans.publications.schema import (
     JOURNALS,
     REJECTED_RECORDS,
 )
+from tablewright.plans.publications.warehouse import (
+    AUTHOR,
+    build_facts,
+    build_warehouse,
+    refresh_facts,
+    refresh_warehouse,
+)
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import materialize
 from tests.comparison import assert_rows, contents, plan_of, rows_of
@@ -125,7 +132,7 @@ def test_append_keeps_ids_and_refresh_equals_a_rebuild(spark, database, delivery
     jobs.load_records(
         database, delivery(article(1, "A", "<Author/>"), article(2, "C", "A"), first=50)
     )
-    jobs.build_author_facts(database, warehouse)
+    build_facts(database, warehouse, AUTHOR)
     second = delivery(
         article(1, "Z"), article(3, "D", "<Author/>", "A"), article(4, journal="Beta")
     )
@@ -137,14 +144,14 @@ def test_append_keeps_ids_and_refresh_equals_a_rebuild(spark, database, delivery
     )
     assert_rows(database.read(REJECTED_RECORDS), [(1, "repeated_pmid", article(1, "Z"))])
 
-    actions = jobs.refresh_author_facts(database, warehouse)
+    actions = refresh_facts(database, warehouse, AUTHOR)
     assert_rows(actions, [(1, "updated"), (2, "updated"), (4, "inserted")])
     before = contents(database, *ALL_TABLES)
     assert jobs.append_delivery(database, second) == 0
     assert contents(database, *ALL_TABLES) == before
-    assert_rows(jobs.refresh_author_facts(database, warehouse), [])
+    assert_rows(refresh_facts(database, warehouse, AUTHOR), [])
     refreshed = rows_of(warehouse.read(AUTHOR_FACTS))
-    assert refreshed == rows_of(jobs.build_author_facts(database, warehouse))
+    assert refreshed == rows_of(build_facts(database, warehouse, AUTHOR))
 
 
 def test_only_newer_records_revise_an_article(database, delivery):
@@ -168,6 +175,35 @@ def test_only_newer_records_revise_an_article(database, delivery):
     assert contents(database, *ALL_TABLES) == before
 
 
+def test_a_refresh_after_revisions_equals_a_rebuild(spark, database, delivery, tmp_path):
+    warehouse, rebuilt = (Database(spark, str(tmp_path / name)) for name in ("kept", "rebuilt"))
+    texts = article(1, "A", "B", journal="Gone"), article(2, "C", "D"), article(3, "C", "D")
+    jobs.merge_revisions(database, delivery(*texts, article(4, "E", journal="Quiet")))
+    build_warehouse(database, warehouse)
+    jobs.merge_revisions(database, delivery(article(1, "A"), first=10))
+    swap = delivery(article(2, "C", "F"), first=20)
+    jobs.merge_revisions(database, swap)
+    with stopped_at_commit():
+        refresh_warehouse(database, warehouse)
+
+    on_authors, on_journals = refresh_warehouse(database, warehouse)
+    updated = [(author_id, "updated") for author_id in (1, 3, 4)]
+    assert_rows(on_authors, [*updated, (2, "deleted"), (9, "inserted")])
+    assert_rows(on_journals, [(None, "Gone", "deleted"), (None, "Alpha", "updated")])
+    authors = database.read(AUTHORS).select("author_id", "last_name")
+    assert_rows(authors, zip((1, 3, 4, 7, 9), "ACDEF"))
+    assert_rows(database.read(JOURNALS).select("journal_title"), [("Alpha",), ("Quiet",)])
+    build_warehouse(database, rebuilt)
+    tables = schema.WAREHOUSE_TABLES
+    assert contents(warehouse, *tables) == contents(rebuilt, *tables)
+
+    jobs.merge_revisions(database, swap)
+    assert all(actions.isEmpty() for actions in refresh_warehouse(database, warehouse))
+    jobs.load_records(database, delivery(article(9, "Z")))
+    refresh_warehouse(database, warehouse)
+    assert_rows(warehouse.read(AUTHOR_FACTS), [(1, "Z,    ", 1, 0)])
+
+
 def test_lineages_follow_chains_but_not_nulls(delivery):
     journals = [("1", "Old"), ("1", "New"), ("2", "NEW"), ("2", None), (None, None), (None, "1")]
     texts = [article(pmid, issn=issn, journal=title) for pmid, (issn, title) in enumerate(journals)]
@@ -187,6 +223,8 @@ def test_communities_report_how_firmly_each_author_belongs(table):
 
 def test_identities_merge_spellings_and_split_namesakes(delivery):
     crowd = [f"Member{at}/Pat/P" for at in range(40)]
+    friends = ["Abe", "Bey", "Cho", "Diaz"]
+    lists = [[*friends, *(f"Guest{size}x{at}" for at in range(size - 5))] for size in (30, 31, 500)]
     # The true person, the name as written, the co-authors, and the journal if it is a shared one.
     cases = [
         ("anna", "Müller/Anna K/AK", ["Rossi"], None),
@@ -200,6 +238,8 @@ def test_identities_merge_spellings_and_split_namesakes(delivery):
         ("either wang", "Wang/Wei/W", [], None),
         ("physicist", "Kim/J/J", crowd, None),
         ("physicist", "Kim/J/J", crowd[1:], None),
+        *(("chair", "Lee/H/H", others, None) for others in lists),
+        *[("another lee", "Lee/H/H", ["Park"], None)] * 3,
         ("another kim", "Kim/J/J", [], None),
         ("nobody", "<Author/>", ["Sato"], None),
         ("nobody else", "<Author/>", ["Sato"], None),
