@@ -5,10 +5,11 @@ Cells may hold line breaks, so a file is never split: reading scales with the nu
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.functions.text import blank_if_null
 from tablewright.sources.file_order import file_split, number_in_file_order
@@ -42,10 +43,18 @@ def read_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:
 
 
 def read_unnumbered_csv(
-    spark: SparkSession, path: str, number_as: str, required: Iterable[str] = ()
+    spark: SparkSession,
+    path: str,
+    number_as: str,
+    required: Iterable[str] = (),
+    header: Sequence[str] = (),
 ) -> DataFrame:
-    """Read the columns that the header names, all as text, and number the rows in file order."""
-    scan = spark.read.options(**READ_OPTIONS).csv(path)
+    """Read all columns as text, and number the rows in file order.
+
+    The columns are those of the declared ``header`` or, without one, those that the files name.
+    """
+    declared = StructType([StructField(name, StringType()) for name in header]) if header else None
+    scan = spark.read.options(**READ_OPTIONS).csv(path, declared)
     absent = [name for name in required if name not in scan.columns]
     if absent:
         raise ValueError(f"the header of {path} lacks {', '.join(absent)}")

@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
+# Spark numbers the files of a write with five digits.
+MOST_ORDERED_FILES = 100_000
+
 
 def file_split() -> Column:
     """The piece of a file from which a scanned row comes, as the column ``split``."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    # The path comes as a URI, whose escapes would not sort as the characters of the name do.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
+    return F.struct(path, "_metadata.file_block_start").alias("split")
+
+
+def in_file_order(rows: DataFrame, order: str) -> DataFrame:
+    """The rows without ``order``, arranged so that the files written from them tell that order."""
+    files = min(max(shuffle_partitions(rows.sparkSession), 2), MOST_ORDERED_FILES)
+    return rows.repartitionByRange(files, order).sortWithinPartitions(order).drop(order)
 
 
 def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -23,6 +35,6 @@ def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFram
     rows = materialize(scan.withColumn("_position", F.monotonically_increasing_id()))
     splits = rows.groupBy("split").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
     shift = F.sum("rows").over(Window.orderBy("split")) - F.col("last") + after
-    shifted = lookup(rows, splits.select("split", shift.alias("_shift")), ["split"])
+    shifted = lookup(rows, materialize(splits.select("split", shift.alias("_shift"))), ["split"])
     number = (F.col("_position") + F.col("_shift")).alias(name)
     return shifted.select(number, "*").drop("split", "_position", "_shift")

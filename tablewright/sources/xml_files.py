@@ -18,18 +18,27 @@ from tablewright.sources.file_order import file_split, number_in_file_order
 NUMBER_MARK = "<?tablewright-record "
 
 
-def write_numbered_xml(records: DataFrame, folder: str, root_tag: str) -> None:
-    """Export ``record_no`` and ``record_xml`` to a new folder, one XML document per partition."""
+def _write_documents(lines: DataFrame, folder: str, root_tag: str, last_line: str = "") -> None:
     opening = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_tag}>'
-    closing = f"{NUMBER_MARK}end?></{root_tag}>"
+    closing = f"{last_line}</{root_tag}>"
 
     def enclose(batches):
         yield pa.record_batch({"value": [opening]})
         yield from batches
         yield pa.record_batch({"value": [closing]})
 
+    lines.toDF("value").mapInArrow(enclose, "value string").write.text(folder)
+
+
+def write_xml(records: DataFrame, folder: str, root_tag: str) -> None:
+    """Export ``record_xml`` to a new folder, one ordinary XML document per partition."""
+    _write_documents(records.select("record_xml"), folder, root_tag)
+
+
+def write_numbered_xml(records: DataFrame, folder: str, root_tag: str) -> None:
+    """``write_xml``, with each ``record_no`` in a processing instruction before its record."""
     line = F.concat(F.lit(NUMBER_MARK), "record_no", F.lit("?>"), "record_xml")
-    records.select(line.alias("value")).mapInArrow(enclose, "value string").write.text(folder)
+    _write_documents(records.select(line), folder, root_tag, f"{NUMBER_MARK}end?>")
 
 
 def read_numbered_xml(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 from xml.etree import ElementTree
@@ -45,6 +46,14 @@ def test_csv_rows_are_numbered_by_file_and_position(spark, tmp_path):
     assert_rows(numbered, enumerate(["fir\nst", "second", "third", "fourth", "fifth"], 1))
 
 
+def test_file_names_are_ordered_by_code_point(spark, tmp_path):
+    names = sorted(["a b", "a!b", "a%b", "a+b", "aZb", "a^b", "azb", "a{b"])
+    for name in reversed(names):
+        (tmp_path / f"{name}.csv").write_text(f"v\n{name}\n")
+    numbered = csv_files.read_unnumbered_csv(spark, str(tmp_path), "n", header=["v"])
+    assert_rows(numbered, enumerate(names, 1))
+
+
 def test_numbered_xml_keeps_every_record_across_splits(spark, table, tmp_path, settings):
     # Deliberately broken records, made up for the test.
     texts = ["<A>é\r\n</A>\n", "<A><B", "", "a & b ?>", "<A/><A/>", "</Root>", "<!-- open"] * 30
@@ -76,12 +85,14 @@ def test_plain_xml_is_split_and_numbered_in_document_order(spark, tmp_path, sett
         xml_files.read_numbered_xml(spark, str(tmp_path)).collect()
 
 
-def test_binary_files_come_back_unchanged(spark, table, tmp_path):
+def test_binary_files_come_back_unchanged(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(binary_files, "BYTES_PER_BATCH", 2)
     folder = str(tmp_path / "100% files")
-    files = table([("a/x.bin", bytes(range(256))), ("y.bin", b"\n")], "path string, content binary")
-    assert binary_files.write_binary_files(files, folder) == 2
-    read = binary_files.read_binary_files(spark, folder, "*.bin").drop("modified_at")
-    assert_rows(read, [("x.bin", bytes(range(256))), ("y.bin", b"\n")])
+    rows = [("a/x.bin", bytes(range(256))), ("y.gz", b"\n"), ("_a/.b/é: %41", b"1"), ("empty", b"")]
+    assert binary_files.write_binary_files(table(rows, "path string, content binary"), folder) == 4
+    listed = binary_files.list_files(spark, folder).drop("modified_at").coalesce(1)
+    read = binary_files.with_content(listed, folder)
+    assert_rows(read, [(path, len(content), content) for path, content in rows])
 
 
 def test_binary_files_stay_inside_their_folder(table, tmp_path):
@@ -96,7 +107,18 @@ def test_jdbc_keeps_text_and_a_reload_doubles_nothing(spark, table):
         for _ in range(2):
             jdbc.bulk_load(table(rows, "ID long, NOTE string"), connection, "notes")
         assert_rows(jdbc.read_jdbc(spark, connection, "notes", split_by="ID"), rows)
-        assert_rows(jdbc.extract(spark, connection, "SELECT COUNT(ID) AS N FROM notes"), [(3,)])
+
+
+def test_jdbc_results_come_through_several_tasks_with_their_null_keys(spark, table):
+    rows = [(at % 40 - 9 if at % 7 else None, f"n{at}" if at else None) for at in range(400)]
+    with jdbc.embedded_database(spark) as connection:
+        jdbc.load_in_buckets(table(rows, "ID long, NOTE string"), connection, "notes", ["NOTE"])
+        notes = jdbc.read_buckets(spark, connection, "notes")
+        totals = jdbc.extract_totals(spark, connection, "notes", "ID", "COUNT(*) AS N")
+        assert_rows(notes, rows)
+        assert_rows(totals, Counter(key for key, _ in rows).items())
+        for result in (notes, totals):
+            assert result.select(F.spark_partition_id()).distinct().count() == 8
 
 
 def test_a_jdbc_load_with_doubled_rows_is_done_again(spark, table):
@@ -113,7 +135,7 @@ def test_a_jdbc_load_with_doubled_rows_is_done_again(spark, table):
         with mock.patch.object(DataFrameWriter, "save", save_and_repeat_once):
             jdbc.bulk_load(rows, connection, "ids")
         assert not repeats
-        assert_rows(jdbc.read_jdbc(spark, connection, "ids"), [(1,), (2,)])
+        assert_rows(jdbc.read_jdbc(spark, connection, "ids", split_by="ID"), [(1,), (2,)])
 
 
 def test_a_connection_does_not_print_its_settings():
