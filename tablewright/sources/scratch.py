@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -66,3 +66,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a function returns, and remove the results that it stored on the way."""
+    location = scratch_folder(spark, "step")
+    with short_lived(spark):
+        rows = steps()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
