@@ -47,6 +47,10 @@ ORDINARY_CORRELATION = 0.4
 SUM_DEVIATION = sqrt(3 + 2 * 0.75)
 # A single score beyond this rules randomness out, as for an alphabet that is spelled in order.
 IMPLAUSIBLE_SCORE = 4.5
+# So does this chi-squared over classes of characters, which one random token in 1,000 exceeds. It
+# tells a name in camel case from a key where there are too few characters to test them singly.
+CHARACTER_CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
+IMPLAUSIBLE_IMBALANCE = 13.8
 
 # A p-value is kept as a grade, its negative logarithm in eighths, so a histogram of them is small.
 GRADES_PER_UNIT = 8
@@ -82,6 +86,11 @@ def _tested(token: Column, alphabet: Column) -> Column:
     def equal_pairs(character: Column) -> Column:
         return bind(length - F.length(F.replace(token, character)), lambda n: n * (n - 1))
 
+    def class_misfit(members: Column) -> Column:
+        expected = length * F.regexp_count(alphabet, members) / size
+        excess = F.regexp_count(token, members) - expected
+        return F.zeroifnull(F.try_divide(excess**2, expected))
+
     def of_neighbours(products: Column) -> Column:
         pairs = _total(F.transform(F.split(alphabet, ""), equal_pairs))
         switches = F.size(F.filter(products, lambda product: product < 0))
@@ -90,17 +99,24 @@ def _tested(token: Column, alphabet: Column) -> Column:
         coincidence = F.greatest(2 / size, F.lit(ORDINARY_COINCIDENCE))
         ordinary = _scores(length, size, coincidence, ORDINARY_SWITCHING, ORDINARY_CORRELATION)
         observed = _scores(length, size, *rates, 12 * covariance / (size * size - 1))
-        return F.struct(*observed, sum(ordinary).alias("ordinary_sum"))
+        imbalance = sum(class_misfit(F.lit(members)) for members in CHARACTER_CLASSES)
+        return F.struct(
+            *observed, imbalance.alias("imbalance"), sum(ordinary).alias("ordinary_sum")
+        )
 
     def products(centred: Column) -> Column:
         return F.transform(F.slice(centred, 2, F.size(centred)), lambda x, at: x * centred[at])
 
-    centred = F.transform(F.split(token, ""), lambda one: F.position(one, alphabet) - (size + 1) / 2)
+    middle = (size + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda one: F.position(one, alphabet) - middle)
     return bind(bind(centred, products), of_neighbours)
 
 
 def battery(token: Column) -> Column:
-    """The scores ``chi_squared``, ``runs`` and ``serial``, and the least ``ordinary_sum`` of them."""
+    """The scores ``chi_squared``, ``runs`` and ``serial`` of a token, and its class ``imbalance``.
+
+    ``ordinary_sum`` is the least that the scores add up to in ordinary writing of this length.
+    """
     return bind(
         F.translate(token, "-_", "+/"),
         lambda plain: bind(_alphabet(plain), lambda alphabet: _tested(plain, alphabet)),
@@ -118,9 +134,10 @@ def grade(token: Column) -> Column:
     def combined(scores: Column) -> Column:
         observed = [scores[name] for name in ("chi_squared", "runs", "serial")]
         shortfall = (scores["ordinary_sum"] - sum(observed)) / SUM_DEVIATION
-        plausible = (F.greatest(*map(F.abs, observed)) < IMPLAUSIBLE_SCORE) & (shortfall > 0)
+        balanced = scores["imbalance"] < IMPLAUSIBLE_IMBALANCE
+        plausible = balanced & (F.greatest(*map(F.abs, observed)) < IMPLAUSIBLE_SCORE)
         steps = F.least(F.floor(GRADES_PER_UNIT * bind(shortfall, _surprise)), F.lit(TOP_GRADE))
-        return F.when(plausible, steps).otherwise(0)
+        return F.when(plausible & (shortfall > 0), steps).otherwise(0)
 
     return F.when(token.rlike("[A-Za-z]"), bind(battery(token), combined)).otherwise(0)
 

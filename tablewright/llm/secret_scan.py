@@ -39,7 +39,8 @@ def secret_spans(text: Column, passing_grades: Mapping[str, int | None]) -> Colu
             spans = F.filter(spans, lambda span: holds(span["value"]))
         rank = F.lit(KINDS.index(kind)).alias("rank")
         return F.transform(
-            spans, lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end"))
+            spans,
+            lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end")),
         )
 
     def assigns_enough(match: Column) -> Column:
@@ -83,12 +84,14 @@ def blanked(text: Column, spans: Column, placeholder: str) -> Column:
 
 
 def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
-    """Each row's ``doc_id`` and ``spans``. About ``false_share`` of the random ones may be wrong."""
+    """Each row's ``doc_id`` and ``spans``. Up to ``false_share`` of random spans may be false."""
     spans = secret_spans(corpus.text(), randomness.calibrate(docs, false_share))
     return docs.select(as_columns(F.struct(corpus.doc_id(), spans.alias("spans"))))
 
 
-def redact(docs: DataFrame, placeholder: str = "[REDACTED]", false_share: float = 0.01) -> DataFrame:
+def redact(
+    docs: DataFrame, placeholder: str = "[REDACTED]", false_share: float = 0.01
+) -> DataFrame:
     """All rows with all their columns, and the secrets in their texts replaced."""
     spans = secret_spans(corpus.text(), randomness.calibrate(docs, false_share))
     text = bind(spans, lambda found: blanked(F.col("text"), found, placeholder))
