@@ -42,7 +42,7 @@ def _survivors(
     counter = [np.full_like(lanes, ALL_LANES * (head_start >> at & 1)) for at in range(digits)]
     alive = np.arange(len(queries))
     for plane in range(0, BITS, 2):
-        one, two = (planes[at][blocks] ^ ALL_LANES * (queries >> at & 1) for at in (plane, plane + 1))
+        one, two = (planes[p][blocks] ^ ALL_LANES * (queries >> p & 1) for p in (plane, plane + 1))
         # A carry-save adder takes both planes into the lowest digit and leaves a single carry.
         carry = (one & two) | (counter[0] & (one ^ two))
         counter[0] ^= one ^ two
@@ -62,7 +62,7 @@ def _survivors(
 def close_pairs(
     fingerprints: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions ``i`` and ``j`` within the radius, for ``starts[i] <= j < ends[i]``, in portions."""
+    """Portions of the pairs ``i``, ``j`` within the radius, for ``starts[i] <= j < ends[i]``."""
     planes = to_planes(fingerprints)
     first_blocks = starts // BITS
     block_counts = np.where(starts < ends, (ends - 1) // BITS - first_blocks + 1, 0)

@@ -145,7 +145,7 @@ class Codec:
 
 
 def encode(docs: DataFrame, codec: Codec, round_trip: bool = False) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``; with ``round_trip`` also the bytes ``decoded`` from them."""
+    """Each row's ``doc_id`` and ``ids``; with ``round_trip`` also those ids ``decoded``."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encoded(doc_id: int | None, text: bytes) -> tuple:

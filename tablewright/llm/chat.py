@@ -60,12 +60,13 @@ def _tidied(turns: DataFrame, part_turns: int) -> DataFrame:
 
 
 def prefix_hashes(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """For each turn, its ``conv_id``, the hash of the ``prefix`` it ends and if that is ``whole``."""
+    """Each turn's ``conv_id``, the hash of the ``prefix`` it ends, and if that is ``whole``."""
     digests = F.sort_array(F.collect_set("place"))["digest"].alias("digests")
     parts = _tidied(turns, part_turns).groupBy("conv_id", "part").agg(digests)
     in_order = Window.partitionBy("conv_id").orderBy("part")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    settings = parts.select("conv_id", "part", F.xxhash64("part", "digests").alias("summary")).select(
+    summaries = parts.select("conv_id", "part", F.xxhash64("part", "digests").alias("summary"))
+    settings = summaries.select(
         "conv_id",
         "part",
         F.coalesce(F.bit_xor("summary").over(before), F.lit(0)).cast("string").alias("seed"),

@@ -88,7 +88,8 @@ def _with_cells(search: Search, batches: tasks.Batches) -> Iterator[tasks.Column
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
             normals = _directions(length, search.layouts * search.hyperplanes, seed=1)
-            above = (_scaled(rows["embedding"]) @ normals > 0).reshape(len(rows), search.layouts, -1)
+            heights = _scaled(rows["embedding"]) @ normals
+            above = heights.reshape(len(rows), search.layouts, -1) > 0
             yield *rows.columns, list(above @ (1 << np.arange(search.hyperplanes)))
 
 

@@ -1,6 +1,6 @@
 """Entry points that run one operator over a whole table and report on every row.
 
-Long outputs are given as digests, so that two runs can be compared without storing the corpus again.
+Long outputs are given as digests, so that runs can be compared without storing the corpus again.
 """
 
 from __future__ import annotations
@@ -70,7 +70,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 2,048 tokens."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     return with_checksums(packing.pack(_documents(spark, data_dir), tokenizer)).drop("ids")
