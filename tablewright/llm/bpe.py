@@ -16,11 +16,11 @@ tokens are ordinary text. Nothing is shuffled.
 
 from __future__ import annotations
 
-import sys
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from functools import cached_property
-from operator import add
+from heapq import heapify, heappop, heappush
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,6 @@ LEAF_TOKENS = 4096
 LONGEST_LISTED_TEXT = 2**20
 MOST_REMEMBERED = 2**19
 LONGEST_REMEMBERED = 64
-NO_RANK = sys.maxunicode + 1
 
 # A row of tokens is held as a string with one character per id: compact, and quick to cut and join.
 Tokens = str
@@ -96,7 +95,8 @@ class Codec:
         """The tokens of bytes between which any merge is allowed."""
         if len(data) <= LEAF_BYTES:
             return self._windows[data]
-        middle = len(data) // 2
+        # A run of one character falls into tokens of 2**k bytes, which such a cut leaves whole.
+        middle = len(data) // 2 if len(data) < 4 * LEAF_BYTES else 2 ** round(log2(len(data) / 2))
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -130,18 +130,20 @@ class Codec:
 
     def _merged(self, data: bytes) -> Tokens:
         """Plain BPE for a leaf or window: keep merging the leftmost neighbours of lowest rank."""
-        rank_of = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        ranks = [rank_of(pair, NO_RANK) for pair in map(add, parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < NO_RANK:
-            at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], NO_RANK)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], NO_RANK)
-        return "".join(map(chr, map(rank_of, parts)))
+        rank_of, size = self._ranks.get, len(data)
+        # The end of the token that starts at each position, or 0, and the start of the one before.
+        ends, earlier = [*range(1, size + 1), 0], [*range(-1, size)]
+        pairs = ((rank_of(data[at : at + 2]), at, at + 2) for at in range(size - 1))
+        heapify(queue := [pair for pair in pairs if pair[0] is not None])
+        while queue:
+            _, start, end = heappop(queue)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], earlier[end] = end, 0, start
+                if start > 0 and (rank := rank_of(data[earlier[start] : end])) is not None:
+                    heappush(queue, (rank, earlier[start], end))
+                if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
+                    heappush(queue, (rank, start, ends[end]))
+        return "".join([chr(rank_of(data[at:end])) for at, end in enumerate(ends) if end])
 
 
 def encode(docs: DataFrame, codec: Codec, round_trip: bool = False) -> DataFrame:

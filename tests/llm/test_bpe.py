@@ -60,7 +60,7 @@ def test_a_seam_can_change_every_token():
     assert [*map(ord, joined)] == [*range(256, 281, 2)]
 
 
-@pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "0", "日本", "internationalization"])
+@pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "0", "—", "日本", "internationalization"])
 def test_one_very_long_match(unit):
     text = unit * 20_001
     assert codec().encode(text).tolist() == library().encode_ordinary(text)
