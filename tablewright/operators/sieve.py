@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.session import is_broadcast
-from tablewright.sources.scratch import materialize_measured
+from tablewright.sources.scratch import materialize
 
 BITS_PER_KEY = 256
 MOST_WORDS = 2**21
 
 
-def _may_be_among(keys: DataFrame, column: str, count: int) -> Column:
-    """A test, against a bitmap of at most 16 MiB, that all the keys pass and few other values."""
-    words = min(count * BITS_PER_KEY // 64 + 1, MOST_WORDS)
-    slot = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(64 * words)).cast("int")
+def may_be_among(keys: DataFrame, key: Column) -> Column:
+    """A test, by a bitmap of at most 16 MiB, that the stored ``keys`` pass and few other rows."""
+    words = min(keys.count() * BITS_PER_KEY // 64 + 1, MOST_WORDS)
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * words)).cast("int")
     word, bit = F.shiftright(slot, 6), slot % 64
     blank = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
     marks = keys.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
@@ -30,7 +30,7 @@ def fetch_rows(wide: DataFrame, wanted: DataFrame, row_id: str) -> DataFrame:
     If Spark will not broadcast the wanted rows, the wide ones are sieved as they are read. The
     sieve lets more through beyond some ten million wanted rows, and the join is exact either way.
     """
-    wanted, measured = materialize_measured(wanted, count=F.count("*"))
+    wanted = materialize(wanted)
     if not is_broadcast(wanted):
-        wide = wide.where(_may_be_among(wanted, row_id, measured["count"]))
+        wide = wide.where(may_be_among(wanted, F.col(row_id).cast("long")))
     return wanted.join(wide, row_id)
