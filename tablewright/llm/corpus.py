@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.sieve import may_be_among
+from tablewright.session import is_broadcast
+
 
 def doc_id() -> Column:
     """The id of the document, as a long."""
@@ -34,6 +37,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.select(row_key(), F.struct("*").alias("document")).join(findings, "row_key", how)
 
 
+def with_sparse_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """``with_findings`` for stored findings on a minority of rows. The others are not shuffled."""
+    if is_broadcast(findings):
+        return with_findings(docs, findings)
+    keyed = docs.select(row_key(), F.struct("*").alias("document"))
+    is_suspect = may_be_among(findings, F.col("row_key"))
+    suspects = keyed.where(is_suspect).join(findings, "row_key", "left")
+    return suspects.unionByName(keyed.where(~is_suspect), allowMissingColumns=True)
+
+
 def recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the corpus has that column, up to date with a changed text."""
     if "n_chars" not in docs.columns:

@@ -191,7 +191,7 @@ class LineIndex:
                 numbers, lambda at: F.struct(at.alias("line_no"), lines[at].alias("line"))
             ),
         )
-        return corpus.with_findings(texts, self._surplus(docs)).select(
+        return corpus.with_sparse_findings(texts, self._surplus(docs)).select(
             "document.doc_id",
             F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
             _without(text, numbers).alias("kept_text"),
@@ -202,7 +202,7 @@ class LineIndex:
         """All rows with all their columns, and the common lines gone from their texts."""
         kept = _without(F.col("document.text"), F.col("line_numbers"))
         changed = F.col("document").withField("text", kept).alias("document")
-        rows = corpus.with_findings(docs, self._surplus(docs)).select(changed)
+        rows = corpus.with_sparse_findings(docs, self._surplus(docs)).select(changed)
         return corpus.recounted(rows.select("document.*"))
 
     def _lines(self, docs: DataFrame, filters: Broadcast | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ from tablewright.llm import corpus, tasks, tiles
 from tablewright.llm.bit_slices import BITS, close_pairs
 from tablewright.operators.graph import components_of_edges
 from tablewright.operators.joins import lookup, with_group_totals
-from tablewright.operators.ranking import keep_first
 from tablewright.sources.scratch import materialize, materialize_measured
 
 SEED = 42
@@ -110,10 +109,17 @@ def keep_one_per_group(
 ) -> DataFrame:
     """Of each group of near duplicates, one whole row with the least id."""
     rows = _linked_rows(docs, shingle_words, radius, chunk_rows)
-    order = [F.col("row_key.doc_id").asc_nulls_last(), "row_key.digest"]
-    keepers, measured = materialize_measured(
-        keep_first(rows.groupBy("leader", "row_key").count(), ["leader"], order).drop("leader"),
-        repeated=F.count_if(F.col("count") > 1),
+    counted = materialize(rows.groupBy("leader", "row_key").count())
+    keeper = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key"))
+    judged = with_group_totals(counted, ["leader"], keeper=keeper)
+    surplus, measured = materialize_measured(
+        judged.where("row_key != keeper OR count > 1").selectExpr(
+            "row_key", "row_key = keeper AS one_stays"
+        ),
+        repeated=F.count_if("one_stays"),
     )
-    kept = corpus.with_findings(docs, keepers, "left_semi")
-    return (kept.dropDuplicates(["row_key"]) if measured["repeated"] else kept).select("document.*")
+    marked = corpus.with_sparse_findings(docs, surplus)
+    kept = marked.where("one_stays IS NULL")
+    if measured["repeated"]:
+        kept = kept.union(marked.where("one_stays").dropDuplicates(["row_key"]))
+    return kept.select("document.*")

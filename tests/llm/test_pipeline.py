@@ -12,7 +12,8 @@ def texts_of(docs) -> dict:
     return dict(docs.select("doc_id", "text").collect())
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     footer = "This footer stands under many different pages."
     body = {doc_id: plain.prose(doc_id, 80) for doc_id in range(20, 27)}
     texts = {doc_id: f"{body[doc_id]}\n{footer}" for doc_id in range(20, 25)}
