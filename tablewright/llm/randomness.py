@@ -80,36 +80,52 @@ def _scores(length: Column, size: Column, coincidence, switching, correlation) -
     ]
 
 
+def _walk(token: Column, alphabet: Column) -> Column:
+    """Over neighbours, measured from the alphabet's middle: ``products``, and sign ``switches``."""
+    middle = (F.octet_length(alphabet) + 1) / 2
+
+    def state(last: Column, products: Column, switches: Column) -> Column:
+        return F.struct(last.alias("last"), products.alias("products"), switches.alias("switches"))
+
+    def advanced(walk: Column, code: Column) -> Column:
+        product = code * walk["last"]
+        return state(code, walk["products"] + product, walk["switches"] + (product < 0).cast("int"))
+
+    def over(data: Column) -> Column:
+        def step(walk: Column, at: Column) -> Column:
+            code = F.position(F.substring(data, at, 1).cast("string"), alphabet) - middle
+            return bind(code, lambda centred: advanced(walk, centred))
+
+        start = state(F.lit(0.0), F.lit(0.0), F.lit(0))
+        return F.aggregate(F.sequence(F.lit(1), F.length(data)), start, step)
+
+    return bind(token.cast("binary"), over)
+
+
 def _tested(token: Column, alphabet: Column) -> Column:
-    length, size = F.length(token).cast("double"), F.length(alphabet)
+    length, size = F.octet_length(token).cast("double"), F.octet_length(alphabet)
 
     def equal_pairs(character: Column) -> Column:
-        return bind(length - F.length(F.replace(token, character)), lambda n: n * (n - 1))
+        return bind(length - F.octet_length(F.replace(token, character)), lambda n: n * (n - 1))
 
     def class_misfit(members: Column) -> Column:
         expected = length * F.regexp_count(alphabet, members) / size
-        excess = F.regexp_count(token, members) - expected
+        excess = length - F.octet_length(F.regexp_replace(token, members, "")) - expected
         return F.zeroifnull(F.try_divide(excess**2, expected))
 
-    def of_neighbours(products: Column) -> Column:
+    def of_neighbours(walk: Column) -> Column:
         pairs = _total(F.transform(F.split(alphabet, ""), equal_pairs))
-        switches = F.size(F.filter(products, lambda product: product < 0))
-        covariance = _total(products) / (length - 1)
-        rates = pairs / length / (length - 1), switches / (length - 1)
+        rates = pairs / length / (length - 1), walk["switches"] / (length - 1)
+        correlation = 12 * walk["products"] / (length - 1) / (size * size - 1)
         coincidence = F.greatest(2 / size, F.lit(ORDINARY_COINCIDENCE))
         ordinary = _scores(length, size, coincidence, ORDINARY_SWITCHING, ORDINARY_CORRELATION)
-        observed = _scores(length, size, *rates, 12 * covariance / (size * size - 1))
-        imbalance = sum(class_misfit(F.lit(members)) for members in CHARACTER_CLASSES)
         return F.struct(
-            *observed, imbalance.alias("imbalance"), sum(ordinary).alias("ordinary_sum")
+            *_scores(length, size, *rates, correlation),
+            sum(class_misfit(F.lit(members)) for members in CHARACTER_CLASSES).alias("imbalance"),
+            sum(ordinary).alias("ordinary_sum"),
         )
 
-    def products(centred: Column) -> Column:
-        return F.transform(F.slice(centred, 2, F.size(centred)), lambda x, at: x * centred[at])
-
-    middle = (size + 1) / 2
-    centred = F.transform(F.split(token, ""), lambda one: F.position(one, alphabet) - middle)
-    return bind(bind(centred, products), of_neighbours)
+    return bind(_walk(token, alphabet), of_neighbours)
 
 
 def battery(token: Column) -> Column:
