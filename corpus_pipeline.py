@@ -6,12 +6,15 @@ input tables. All but the last return documents with the columns that they were
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm import packing, quality, secret_scan, simhash
 from tablewright.llm.line_dedup import LineIndex
 from tablewright.llm.queries import PACKING_TOKENIZER, with_checksums
 from tablewright.llm.tokenizer import tokenizer_file
+from tablewright.session import build_session
 from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import read_table
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
