@@ -6,7 +6,7 @@ content alone, and so equal windows elect the same one. The bytes from an anchor
 long enough to settle where the next anchor is. Equal strings thus become equal rows of phrases.
 
 1. Phrases that occur once can be in no repeat. They are discarded, which leaves stretches.
-2. The suffixes of the stretches are sorted by the difference-cover algorithm.
+2. The suffixes of the distinct stretches are sorted by the difference-cover algorithm.
 3. A prefix that a suffix shares with its neighbour in that order is a repeat, if long enough.
 4. A repeat may begin and end inside a phrase. The few windows there are compared one by one.
 
@@ -26,9 +26,9 @@ from xxhash import xxh3_64_intdigest
 
 from tablewright.llm import corpus, suffix_array, tasks
 from tablewright.llm.expressions import as_columns, bind
-from tablewright.operators.joins import having_keys
+from tablewright.operators.joins import having_keys, lookup
 from tablewright.session import overridden
-from tablewright.sources.scratch import materialize, materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, materialize_outcome
 
 # Anchors are elected by a multiplicative hash of the eight bytes that start at each position.
 GRAM_BYTES = 8
@@ -38,7 +38,7 @@ POSITIONS_AT_ONCE = 2**16
 
 # For each phrase of a text: its symbol, where it starts, how far before that the first window that
 # elects it starts, how many windows elect it, and how many phrases from it on cover a window.
-PHRASE_ARRAYS = {"symbols": "long", "anchors": "int", "leads": "int", "votes": "int", "depths": "int"}
+PHRASE_ARRAYS = {"symbols": "long"} | dict.fromkeys(["anchors", "leads", "votes", "depths"], "int")
 
 # Each step ends in a stored table, after which its shuffle files only take up disk.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -116,8 +116,15 @@ def _lone_positions(items: DataFrame, *key: str) -> DataFrame:
     return tally.where("copies = 1").groupBy("owner").agg(F.collect_list("at").alias("lone"))
 
 
-def _stretches(phrases: DataFrame) -> DataFrame:
-    """The runs of phrases that all occur elsewhere too, each as a ``sequence``."""
+def _last_window(anchor: Column, symbol: Column, phrasing: Phrasing) -> Column:
+    """The last window that ends before the phrase after this one does."""
+    gap = symbol.bitwiseAND(phrasing.gap_mask).cast("int")
+    return anchor + gap + phrasing.phrase_bytes - phrasing.window - 1
+
+
+def _stretches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The runs of phrases that all occur elsewhere too, if long enough for a window to repeat."""
+    phrases = _phrases(texts, phrasing)
     items = phrases.select("owner", F.posexplode("symbols").alias("at", "symbol"))
     breaks = F.sort_array(F.array_append(F.coalesce("lone", F.array()), F.size("symbols")))
 
@@ -130,13 +137,29 @@ def _stretches(phrases: DataFrame) -> DataFrame:
         return F.array_compact(F.transform(ends, stretch))
 
     marked = phrases.join(_lone_positions(items, "symbol"), "owner", "left")
-    stretches = marked.select("row_key", F.inline(bind(breaks, between)))
-    return stretches.withColumn("sequence", F.monotonically_increasing_id())
+    last = _last_window(F.element_at("anchors", -1), F.element_at("symbols", -1), phrasing)
+    return (
+        marked.select("row_key", F.inline(bind(breaks, between)))
+        .where(F.col("anchors")[0] - F.col("leads")[0] <= last)
+        .withColumn("content", F.array(F.col("symbols")[0], F.xxhash64("symbols")))
+    )
 
 
-def _last_window(anchor: Column, advance: Column, phrasing: Phrasing) -> Column:
-    """The last window that ends before the phrase does which is ``advance`` after the anchor."""
-    return anchor + advance + phrasing.phrase_bytes - phrasing.window - 1
+def _shared_lengths(stretches: DataFrame) -> DataFrame:
+    """For each ``content``, how many phrases from each position on are ``shared`` with any suffix.
+
+    Equal stretches would be neighbours all through the suffix array, so one stands for them all.
+    """
+    distinct = stretches.groupBy("content").agg(
+        *(F.first(name).alias(name) for name in ("symbols", "depths")), F.count("*").alias("copies")
+    )
+    sequences, measured = materialize_measured(
+        distinct.withColumn("sequence", F.monotonically_increasing_id()),
+        size=F.coalesce(F.sum(F.size("symbols")), F.lit(0)),
+        depth=F.coalesce(F.max(F.least(F.array_max("depths"), F.size("symbols"))), F.lit(0)),
+    )
+    ranked = materialize(suffix_array.with_ranks(sequences, **measured))
+    return suffix_array.with_shared_lengths(ranked, measured["size"]).select("content", "shared")
 
 
 def _matches(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -145,44 +168,23 @@ def _matches(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
     The windows from ``first`` to ``last`` may repeat. Where the shared prefix is a repeat by
     itself, ``proven_end`` says how far it goes.
     """
-
-    def gap(symbol: Column) -> Column:
-        return symbol.bitwiseAND(phrasing.gap_mask).cast("int")
-
-    final = _last_window(F.element_at("anchors", -1), gap(F.element_at("symbols", -1)), phrasing)
-    stretches, measured = materialize_measured(
-        stretches.where(F.col("anchors")[0] - F.col("leads")[0] <= final),
-        size=F.coalesce(F.sum(F.size("symbols")), F.lit(0)),
-        depth=F.coalesce(F.max(F.least(F.array_max("depths"), F.size("symbols"))), F.lit(0)),
+    compared = lookup(stretches, _shared_lengths(stretches), ["content"])
+    suffixes = compared.select("*", F.posexplode("shared").alias("at", "length"))
+    symbol, anchor, lead, votes, _ = (F.get(name, "at") for name in PHRASE_ARRAYS)
+    final_symbol, final_anchor = (
+        F.get(name, F.col("at") + F.col("length") - 1) for name in ("symbols", "anchors")
     )
-    ranked = materialize(suffix_array.with_ranks(stretches, **measured))
-    at = F.col("at")
-    suffixes = ranked.select("*", F.posexplode("ranks").alias("at", "rank")).select(
-        "row_key",
-        "sequence",
-        "at",
-        "rank",
-        F.col("anchors")[at].alias("anchor"),
-        F.col("leads")[at].alias("lead"),
-        F.col("votes")[at].alias("votes"),
-        F.slice("symbols", at + 1, F.col("depths")[at]).alias("prefix"),
-    )
-
-    def match(shared: Column) -> Column:
-        anchor, first = F.col("anchor"), F.col("anchor") - F.col("lead")
-        advance = F.aggregate(shared, F.lit(0), lambda total, symbol: total + gap(symbol))
-        length = advance - gap(F.try_element_at(shared, F.lit(-1))) + phrasing.phrase_bytes
-        last = F.least(first + F.col("votes") - 1, _last_window(anchor, advance, phrasing))
-        end = bind(length, lambda known: F.when(known >= phrasing.window, anchor + known))
-        return F.struct(first.alias("first"), last.alias("last"), end.alias("proven_end"))
-
-    compared = suffix_array.with_shared_length(suffixes, measured["size"]).select(
+    last = F.least(anchor - lead + votes - 1, _last_window(final_anchor, final_symbol, phrasing))
+    end = final_anchor + phrasing.phrase_bytes
+    matches = suffixes.where("length > 0").select(
         "row_key",
-        "anchor",
-        F.col("prefix")[0].alias("symbol"),
-        as_columns(bind(F.slice("prefix", 1, F.col("shared")), match)),
+        anchor.alias("anchor"),
+        symbol.alias("symbol"),
+        (anchor - lead).alias("first"),
+        last.alias("last"),
+        F.when(end - anchor >= phrasing.window, end).alias("proven_end"),
     )
-    return compared.where("first <= last")
+    return matches.where("first <= last")
 
 
 def _with_settled(matches: DataFrame, window: int) -> DataFrame:
@@ -208,7 +210,8 @@ def _edge_repeats(texts: DataFrame, matches: DataFrame, window: int) -> DataFram
 
     def with_bytes(data: Column) -> Column:
         def cut(run: Column) -> Column:
-            return run.withField("data", F.substring(data, run["first"] + 1, run["extent"] + window))
+            part = F.substring(data, run["first"] + 1, run["extent"] + window)
+            return run.withField("data", part)
 
         return F.transform("runs", cut)
 
@@ -247,9 +250,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < 2 * GRAM_BYTES:
         raise ValueError(f"repeats must be at least {2 * GRAM_BYTES} bytes long")
     texts, phrasing = docs.select(corpus.doc_id(), corpus.text().alias("text")), Phrasing(min_bytes)
-    with overridden(docs.sparkSession, PROMPT_CLEANUP):
-        matches = _matches(_stretches(_phrases(texts, phrasing)), phrasing)
-        matches = materialize(_with_settled(matches, min_bytes))
+    spark = docs.sparkSession
+    with overridden(spark, PROMPT_CLEANUP):
+        stretches = materialize_outcome(spark, lambda: _stretches(texts, phrasing))
+        matches = materialize_outcome(
+            spark, lambda: _with_settled(_matches(stretches, phrasing), min_bytes)
+        )
         proven = matches.selectExpr("row_key", "anchor AS start", "proven_end AS end").dropna()
         repeats = proven.unionByName(_edge_repeats(texts, matches, min_bytes)).groupBy("row_key")
         repeats = materialize(repeats.agg(F.collect_set(F.array("start", "end")).alias("repeats")))

@@ -37,7 +37,9 @@ SAMPLES_PER_BUCKET = 10
 PLACE_BITS = 32
 
 
-def _in_buckets(rows: DataFrame, size: int, key: Column, precedes: Callable = operator.le):
+def _in_buckets(
+    rows: DataFrame, size: int, key: Column, precedes: Callable = operator.le
+) -> DataFrame:
     """Add the ``bucket`` of each of ``size`` rows, and whether it equals that bucket's splitter.
 
     ``precedes`` compares two keys, both as Python values and as columns.
@@ -100,7 +102,8 @@ def _with_sample_ranks(sequences: DataFrame, sample_ranks: DataFrame) -> DataFra
     )
     gathered = interleaved.groupBy("sequence").agg(_in_order("rank").alias("sampled"))
     ranks = F.transform(
-        "symbols", lambda _, at: F.when(at % 3 > 0, F.col("sampled")[at - whole_quotient(at, 3) - 1])
+        "symbols",
+        lambda _, at: F.when(at % 3 > 0, F.col("sampled")[at - whole_quotient(at, 3) - 1]),
     )
     joined = sequences.join(gathered, "sequence", "left")
     return joined.select("sequence", "symbols", ranks.alias("ranks"))
@@ -163,13 +166,18 @@ def with_ranks(sequences: DataFrame, size: int, depth: int) -> DataFrame:
     return sequences.join(ranks.agg(_in_order("rank").alias("ranks")), "sequence")
 
 
-def with_shared_length(suffixes: DataFrame, size: int) -> DataFrame:
-    """Add ``shared``: how many symbols of a suffix's ``prefix`` start some other suffix as well.
+def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
+    """Add ``shared``: for each position, how many symbols from there also start another suffix.
 
-    The best match is a neighbour in the order of ``rank``. The suffix that opens a bucket also
-    closes the one before, so it gets two rows, each with the match on one side.
+    Besides their ``ranks``, the sequences have ``depths``, the most symbols to compare at each
+    position, and the number of ``copies`` that they stand for. The best match of a suffix is a
+    neighbour by rank. So that none is missed, the suffix that opens a bucket also closes the one
+    before.
     """
-    order = ["rank", "sequence", "at"]
+    order, at = ["rank", "sequence", "at"], F.col("at")
+    suffixes = ranked.select("*", F.posexplode("ranks").alias("at", "rank")).select(
+        *order, "copies", F.slice("symbols", at + 1, F.col("depths")[at]).alias("prefix")
+    )
     dealt = _in_buckets(suffixes, size, F.array(*order))
     homes = F.sequence(F.col("bucket") - F.col("is_splitter").cast("int"), F.col("bucket"))
     in_order = Window.partitionBy("bucket").orderBy(*order)
@@ -181,5 +189,9 @@ def with_shared_length(suffixes: DataFrame, size: int) -> DataFrame:
         agree = F.zip_with("prefix", neighbour, lambda own, other: own.eqNullSafe(other))
         return F.array_position(F.array_append(agree, False), False).cast("int") - 1
 
-    shared = F.greatest(common("before"), common("after"), F.lit(0))
-    return beside.select(*suffixes.columns, shared.alias("shared"))
+    adjacent = F.greatest(common("before"), common("after"), F.lit(0))
+    length = F.when(F.col("copies") > 1, F.size("prefix")).otherwise(adjacent).alias("length")
+    by_sequence = beside.select("sequence", "at", length).repartition("sequence")
+    best = by_sequence.groupBy("sequence", "at").agg(F.max("length").alias("length"))
+    shared = best.groupBy("sequence").agg(_in_order("length").alias("shared"))
+    return ranked.join(shared, "sequence")
