@@ -1,16 +1,17 @@
 """The result of the load of ordinary files in DuckDB's SQL, under its function's name."""
 
-from tablewright.plans.incidents.sql import LOAD_INCIDENTS, REJECT_STRIKE_ROWS
-from tablewright.plans.publications.sql import NORMALIZE_ARTICLES, XML_SCAN
+from tablewright.plans.incidents import sql as incidents
+from tablewright.plans.publications import sql as publications
 
 LOAD_UNNUMBERED_FILES = f"""
 SELECT 'strikes' AS source, rid AS id, NULL::BIGINT AS author_id,
     row_number() OVER (ORDER BY line_no) AS ordinal, airport_id AS dimension_id, airline AS label
-FROM ({LOAD_INCIDENTS}) JOIN (
+FROM ({incidents.LOAD_INCIDENTS}) JOIN (
     SELECT line_no, try_cast(rid AS BIGINT) AS rid
-    FROM strike_records ANTI JOIN ({REJECT_STRIKE_ROWS}) USING (line_no)
+    FROM strike_records ANTI JOIN ({incidents.REJECT_STRIKE_ROWS}) USING (line_no)
 ) USING (rid)
 UNION ALL
 SELECT 'articles', pmid, author_id, dense_rank() OVER (ORDER BY record_no), journal_id,
     stored.article_title
-FROM ({NORMALIZE_ARTICLES}) stored JOIN ({XML_SCAN}) USING (pmid) WHERE status = 'loaded'"""
+FROM ({publications.NORMALIZE_ARTICLES}) stored JOIN ({publications.XML_SCAN}) USING (pmid)
+WHERE status = 'loaded'"""

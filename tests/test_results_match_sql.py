@@ -42,7 +42,7 @@ def comparisons(request, spark, small_data, tmp_path_factory, written):
         assert_matches_sql(result, STATEMENTS[name], str(folder))
         assert_scalable(result)
 
-    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    tests = [item for item in request.session.items if item.function is test_result_matches_sql]
     with ThreadPoolExecutor(4) as pool:
         names = (test.callspec.params["name"] for test in tests)
         return {name: pool.submit(compare, name) for name in names}
