@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from threading import Event, Thread
 
 import pyarrow as pa
 import pytest
@@ -76,3 +77,20 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def unreliable_spark(spark):
+    """The session, made to forget all shuffle output twice a second, as if an executor had died."""
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def lose_output() -> None:
+        for _ in range(30):
+            if not finished.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose_output)
+    saboteur.start()
+    yield spark
+    finished.set()
+    saboteur.join()
