@@ -11,7 +11,8 @@ change; if not, the window doubles. Between matches of the split pattern no merg
 there a join is plain concatenation, as it is everywhere in decoding.
 
 Every row is encoded by its own text, so ids may be null and rows may repeat. The strings of special
-tokens are ordinary text. Nothing is shuffled.
+tokens are ordinary text. Nothing is shuffled. A null or empty text has no ids. A text of any length
+is encoded whole, other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

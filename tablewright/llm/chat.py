@@ -9,7 +9,8 @@ The input has ``conv_id``, ``turn``, ``role`` and ``text``. A null role reads ``
 text is empty. Repeated rows count once. Different rows with the same turn all stay, in the order of
 their hashes, and rows without a turn close the first part. The rows without a ``conv_id`` form one
 conversation. So that no conversation has to fit in one task, turns are handled in parts by their
-number; one that counts its turns from 0 and has at most ``part_turns`` is a single part.
+number; one that counts its turns from 0 and has at most ``part_turns`` is a single part. A text of
+any length is rendered whole, other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

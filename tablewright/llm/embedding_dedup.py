@@ -10,7 +10,8 @@ such layouts. The number of layouts and the collisions needed both follow from t
 
 Equal vectors are merged first. Vectors that are null, empty or zero, or hold a null or non-finite
 number, link with nothing, nor do vectors of different lengths link. Every row is a vector of its
-own, even if it repeats another. A null id names no group, unless the group has no other id.
+own, even if it repeats another. A null id names no group, unless the group has no other id. A
+cosine equal to the threshold links, other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ commonest down. A document's distance from a language is the sum of how far each
 out of place there; one that the language lacks counts as far as possible.
 
 Equally frequent n-grams rank by their letters, and equally close languages by their names. Every
-row is judged by its own text, so ids may be null; a repeated row is learned from each time.
+row is judged by its own text, so ids may be null; a repeated row is learned from each time. A null
+or empty text is undetermined. A text of any length is counted whole, other columns play no part,
+and an empty table gives no rows.
 """
 
 from __future__ import annotations

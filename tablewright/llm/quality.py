@@ -6,7 +6,9 @@ named; it never changes which documents stay. All of it runs in Spark's own expr
 corpus is not shuffled.
 
 A word is a run of anything but ASCII white space. Lines end at line feeds, and only those with a
-word count. Every row is judged by its own text, so ids may be null and rows may repeat.
+word count. Every row is judged by its own text, so ids may be null and rows may repeat. A null or
+empty text has no words and is too short. A text of any length is judged whole, other columns play
+no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ REPEAT_WINDOW = 3
 
 # A rule that is quicker than the noise of the clock is taken to cost this many seconds.
 LEAST_COST = 0.001
+# Longer texts are judged like all others, but would make the trial runs slow.
+LONGEST_SAMPLED_BYTES = 2**17
 
 
 def _lines(text: Column) -> Column:
@@ -166,7 +170,9 @@ def plan_cascade(
 ) -> list[Rule]:
     """Order the rules by their cost and selectivity on about ``sample_rows`` random documents."""
     share = sample_rows / max(docs.count(), sample_rows)
-    sample = materialize(docs.select(corpus.text().alias("text")).sample(share, 0).repartition(1))
+    drawn = docs.select(corpus.text().alias("text")).sample(share, seed=0)
+    handy = drawn.where(F.octet_length("text") <= LONGEST_SAMPLED_BYTES)
+    sample = materialize(handy.repartition(1))
 
     def seconds(*cascade: Rule) -> float:
         trial = sample.select(failed_rule(cascade)).write.format("noop").mode("append")

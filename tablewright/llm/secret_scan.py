@@ -2,7 +2,9 @@
 
 The corpus is read twice, once to calibrate the randomness tests and once to scan it. It is never
 shuffled, and no Python runs on the executors. Every row is scanned by its own text, so ids may be
-null; repeated rows get equal results and each counts in the calibration.
+null; repeated rows get equal results and each counts in the calibration. A null or empty text has
+no spans and stays as it is. A text of any length is scanned whole, other columns play no part, and
+an empty table gives no rows.
 """
 
 from __future__ import annotations
