@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents with the columns that they were given.
+input tables. All but the last return documents with the columns that they were given. Texts of any
+length are handled whole, further columns are carried along whatever their names, and an empty table
+stays empty. Null and repeated ids are allowed, with the results that each operator states.
 """
 
 from __future__ import annotations
