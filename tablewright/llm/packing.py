@@ -37,6 +37,7 @@ PIECE_COLUMNS = (
 
 # Beside its text, a document counts for this many bytes of a pool.
 ROW_BYTES = 64
+BYTES_ENCODED_AT_ONCE = 2**22
 
 
 class Piece(NamedTuple):
@@ -154,8 +155,8 @@ def pack(
     closing = closing_id.to_bytes(ID.itemsize, "little")
 
     def encode(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in tasks.slices(batches):
-            encoded = encoder.value.encode(batch["utf8"].to_pylist())
+        for batch in tasks.slices(batches, BYTES_ENCODED_AT_ONCE):
+            encoded = encoder.value.encode(batch["utf8"]).to_pylist()
             yield batch["pool"], batch["doc_id"], [ids + closing for ids in encoded]
 
     size = docs.agg(F.sum(F.octet_length(corpus.text()) + ROW_BYTES)).first()[0] or 1

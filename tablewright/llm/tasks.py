@@ -44,8 +44,8 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def slices(batches: Batches) -> Batches:
-    """The same rows in batches that exceed ``SLICE_SIZE`` by one row at most."""
+def slices(batches: Batches, size: int = SLICE_SIZE) -> Batches:
+    """The same rows in batches that exceed ``size`` by one row at most."""
     for batch in batches:
         sizes = np.full(len(batch), 64)
         for column in batch.columns:
@@ -53,7 +53,7 @@ def slices(batches: Batches) -> Batches:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
             elif pa.types.is_list(column.type):
                 sizes += pc.list_value_length(column).fill_null(0).to_numpy()
-        starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_SIZE, return_index=True)[1]
+        starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)[1]
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
-from itertools import batched, chain, filterfalse, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-MOST_REMEMBERED_WORDS = 2**19
+MOST_REMEMBERED_BYTES = 96 * 1024**2
 WORDS_PER_CALL = 256
 
 # If this text gets the same ids as its words do one by one, white space only separates words.
@@ -22,6 +23,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _joined(parts: pa.Array, bounds: pa.Array | list[int], separator: bytes) -> pa.Array:
+    groups = pa.LargeListArray.from_arrays(bounds, parts)
+    return pc.binary_join(groups, pa.scalar(separator, parts.type))
+
+
 class TextEncoder:
     """A tokenizer that can be broadcast, and then remembers words for as long as its worker lives.
 
@@ -31,19 +37,16 @@ class TextEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._encodings = pa.array([], pa.large_binary())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text, without special tokens, as little-endian 32-bit numbers."""
         if self._separator is None:
-            return [self._ids(text).tobytes() for text in texts]
-        if len(self._known) > MOST_REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
-        for words in batched(unknown, WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            encodings = (self._ids(text).tobytes() for text in texts.to_pylist())
+            return pa.array(encodings, pa.large_binary())
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+        words = split.flatten().view(pa.large_binary()).dictionary_encode()
+        return _joined(self._look_up(words.dictionary).take(words.indices), split.offsets, b"")
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -65,11 +68,29 @@ class TextEncoder:
 
     def _ids(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
-        return np.array(self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, ID)
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        ids = self._ids(b"\n".join(words))
-        cuts = [-1, *np.flatnonzero(ids == self._separator).tolist(), len(ids)]
-        packed, width = ids.tobytes(), ID.itemsize
-        parts = (packed[width * (cut + 1) : width * end] for cut, end in pairwise(cuts))
-        self._known.update(zip(words, parts, strict=True))
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, ID)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The encodings of distinct words, of which the new ones are learned."""
+        if self._words.nbytes + self._encodings.nbytes > MOST_REMEMBERED_BYTES:
+            # The words that came first are, by and large, the frequent ones.
+            half = len(self._words) // 2
+            self._words, self._encodings = self._words[:half], self._encodings[:half]
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        if len(new := words.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._encodings = pa.concat_arrays([self._encodings, self._encoded(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._encodings.take(places)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """The encodings of words, for which the library is called on many at a time."""
+        lines = _joined(words, [*range(0, len(words), WORDS_PER_CALL), len(words)], b"\n")
+        ids = np.concatenate([self._ids(line + b"\n") for line in lines.to_pylist()])
+        is_separator = ids == self._separator
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        buffers = map(pa.py_buffer, (ID.itemsize * np.append(0, ends), ids[~is_separator]))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
