@@ -5,4 +5,4 @@ readers and writers, ``plans`` the batch jobs of each subject area and ``streami
 incremental counterparts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

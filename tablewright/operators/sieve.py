@@ -13,8 +13,14 @@ MOST_WORDS = 2**21
 
 
 def may_be_among(keys: DataFrame, key: Column) -> Column:
-    """A test, by a bitmap of at most 16 MiB, that the stored ``keys`` pass and few other rows."""
-    words = min(keys.count() * BITS_PER_KEY // 64 + 1, MOST_WORDS)
+    """A test, by a bitmap of at most 16 MiB, that the stored ``keys`` pass and few other rows.
+
+    With more keys than bits it would be of no use, and every row passes.
+    """
+    count = keys.count()
+    if count > 64 * MOST_WORDS:
+        return F.lit(True)
+    words = min(count * BITS_PER_KEY // 64 + 1, MOST_WORDS)
     slot = F.pmod(F.xxhash64(key), F.lit(64 * words)).cast("int")
     word, bit = F.shiftright(slot, 6), slot % 64
     blank = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.leafNodeDefaultParallelism": "2",
+        # The jobs make thousands of tiny writes, and each file that Hadoop creates costs a process.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time shows up any result that depends on the session's zone.
