@@ -15,10 +15,18 @@ from tablewright.session import shuffle_partitions, side_by_side
 from tablewright.sources import filesystem
 from tablewright.sources.binary_files import list_files, with_content, write_binary_files
 from tablewright.sources.database import Database, Transaction
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
+FEWEST_FILES_PER_TASK = 500
+
+
+def _for_reading(rows: DataFrame, files: int, *order: str) -> DataFrame:
+    """Share rows that name files among tasks. Their own small size is no guide to that."""
+    tasks = min(files // FEWEST_FILES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionByRange(tasks, *order)
+
 
 def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | None = None) -> int:
     """Decide on the uploads' details alone, and then fetch the bytes of winners and rejects.
@@ -26,32 +34,31 @@ def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | No
     Bytes in a ``content`` column cross one shuffle at most. Given a ``folder``, the uploads have a
     ``path`` instead, and each file is read by the task that stores it.
     """
-
-    def with_bytes(chosen: DataFrame, candidates: DataFrame) -> DataFrame:
-        if folder is None:
-            return candidates.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
-        partitions = shuffle_partitions(transaction.spark)
-        dealt = chosen.repartitionByRange(partitions, "report_year", "report_quarter", "upload_id")
-        return with_content(dealt, folder)
-
     transaction.create(*schema.STORE_TABLES)
     known = transaction.read(UPLOAD_LOG)
     handled = known.select("upload_id").union(transaction.read(UPLOAD_REJECTS).select("upload_id"))
     reason = naming.rejection_reason("content" if folder is None else "path")
     screened = uploads.withColumn("reason", reason)
     unseen = not_yet_stored(screened.drop("content"), handled, ["upload_id"])
-    details = materialize(unseen.distinct())
-    is_storable = F.col("reason").isNull()
-    storable = details.where(is_storable)
+    details, counts = materialize_measured(
+        unseen.distinct(), uploads=F.count("*"), rejects=F.count("reason")
+    )
+
+    def with_bytes(chosen: DataFrame, candidates: DataFrame, at_most: int) -> DataFrame:
+        if folder is None:
+            return candidates.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+        by_period = ("report_year", "report_quarter", "upload_id")
+        return with_content(_for_reading(chosen, at_most, *by_period), folder)
 
+    is_refused = F.col("reason").isNotNull()
+    storable = details.where(~is_refused)
     contenders = storable.withColumn("is_new", F.lit(True)).unionByName(
         touched_by(known, storable, REPORT_KEY), allowMissingColumns=True
     )
     latest = keep_first(contenders, REPORT_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
-    winners = with_bytes(latest.where("is_new"), screened.where(is_storable)).withColumns(
-        naming.partition(F.col("report_year"), F.col("report_quarter"))
-    )
-    rejects = with_bytes(details.where(~is_storable), screened.where(~is_storable))
+    winners = with_bytes(latest.where("is_new"), screened.where(~is_refused), counts["uploads"])
+    winners = winners.withColumns(naming.partition(F.col("report_year"), F.col("report_quarter")))
+    rejects = with_bytes(details.where(is_refused), screened.where(is_refused), counts["rejects"])
     stored, _, _ = side_by_side(
         transaction.spark,
         lambda: transaction.upsert(REPORTS, REPORTS.own_columns(winners)),
@@ -107,9 +114,9 @@ def export_folder_tree(store: Database, folder: str) -> int:
 def describe_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, folder names, ``size_bytes`` and ``sha256`` of each file in an exported tree."""
     tree = f"{folder}/{schema.REPORT_ROOT}"
-    paths = list_files(spark, tree).select("path").repartition(shuffle_partitions(spark), "path")
+    paths = list_files(spark, tree).select("path")
     year, quarter, customer = (F.get(F.split("path", "/"), depth) for depth in range(3))
-    return with_content(paths, tree).select(
+    return with_content(_for_reading(paths, paths.count(), "path"), tree).select(
         F.concat_ws("/", F.lit(schema.REPORT_ROOT), "path").alias("path"),
         *(part.alias(name) for name, part in zip(REPORT_KEY, (customer, year, quarter))),
         F.length("content").cast("long").alias("size_bytes"),
