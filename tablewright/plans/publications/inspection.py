@@ -17,8 +17,8 @@ from tablewright.plans.publications.records import with_article_fields
 from tablewright.plans.publications.schema import JOURNAL_KEY
 
 
-def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_article_fields(xml_records(spark, data_dir))
+def _fields(spark: SparkSession, data_dir: str, with_authors: bool = False) -> DataFrame:
+    return with_article_fields(xml_records(spark, data_dir), with_authors)
 
 
 def _count_records(fields: DataFrame, *groups) -> DataFrame:
@@ -28,7 +28,7 @@ def _count_records(fields: DataFrame, *groups) -> DataFrame:
 def record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's PMID attribute, ISSN, title and first author, as the XML has them."""
     first_author = F.get("authors", 0)["last_name"].alias("first_author")
-    fields = _fields(spark, data_dir)
+    fields = _fields(spark, data_dir, with_authors=True)
     return fields.select("record_no", "pmid", "issn", "article_title", first_author)
 
 
@@ -41,7 +41,7 @@ def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the author list of every well-formed record, loaded or not, in list order."""
     entries = F.posexplode("authors").alias("at", "author")
-    listed = _fields(spark, data_dir).select("record_no", entries)
+    listed = _fields(spark, data_dir, with_authors=True).select("record_no", entries)
     return listed.selectExpr("record_no", "at + 1L AS list_position", "author.*")
 
 
@@ -76,7 +76,8 @@ def journal_of_each_article(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_peak_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most articles that each journal published within one year."""
-    years = loaded_articles(spark, data_dir).groupBy(*JOURNAL_KEY, "year").count()
+    articles = loaded_articles(spark, data_dir, with_authors=False)
+    years = articles.groupBy(*JOURNAL_KEY, "year").count()
     dated = years.where("year IS NOT NULL")
     return dated.groupBy(*JOURNAL_KEY).agg(F.max("count").alias("peak_articles"))
 
