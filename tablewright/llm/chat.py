@@ -5,12 +5,14 @@ hash, and an anti-join removes the conversations whose whole hash is a proper pr
 equal conversations the one with the least id stays. Until then only hashes are shuffled, and no
 Python runs on the executors.
 
-The input has ``conv_id``, ``turn``, ``role`` and ``text``. A null role reads ``unknown`` and a null
-text is empty. Repeated rows count once. Different rows with the same turn all stay, in the order of
-their hashes, and rows without a turn close the first part. The rows without a ``conv_id`` form one
-conversation. So that no conversation has to fit in one task, turns are handled in parts by their
-number; one that counts its turns from 0 and has at most ``part_turns`` is a single part. A text of
-any length is rendered whole, other columns play no part, and an empty table gives no rows.
+The input has ``conv_id``, ``turn``, ``role`` and ``text``. A null role reads ``unknown``, a null
+text is empty and a null turn counts as -1. Repeated rows count once. Different rows with the same
+turn all stay, in the order of their hashes. The rows without a ``conv_id`` form one conversation.
+Only the order of turn numbers matters. A text of any length is rendered whole, other columns play
+no part, and an empty table gives no rows.
+
+No conversation has to fit in one task: hashes roll across ranges of turns, and one with very many
+turns is rendered in parts.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.expressions import running
 from tablewright.operators.joins import lacking_keys, lookup
+from tablewright.operators.ordering import Cuts, range_cuts, with_earlier
 from tablewright.sources.scratch import materialize
 
-PART_TURNS = 1024
+# A rolling hash is four sums, to which each turn adds 32 bits drawn from its content and position.
+PREFIX_HASH = ("hash_0", "hash_1", "hash_2", "hash_3")
 
 
 @dataclass(frozen=True)
@@ -46,66 +50,48 @@ class Template:
         )
 
 
-def _tidied(turns: DataFrame, part_turns: int) -> DataFrame:
+def _tidied(turns: DataFrame) -> DataFrame:
+    """The turns with a ``place``: their number, plus a hash of what they say as the fraction."""
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    number = F.col("turn").cast("long")
-    digest = F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest")
-    return turns.select(
-        "conv_id",
-        F.coalesce(F.floor(number / part_turns), F.lit(0)).alias("part"),
-        F.struct(number.isNull().alias("unnumbered"), number.alias("turn"), digest).alias("place"),
-        role.alias("role"),
-        text.alias("text"),
-    )
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-1)).cast("decimal(19, 0)")
+    digits = F.pmod(F.xxhash64(role, text), F.lit(10**18)).cast("decimal(18, 0)")
+    place = (number + digits * F.expr("1e-18BD")).alias("place")
+    return turns.select("conv_id", place, role.alias("role"), text.alias("text"))
 
 
-def prefix_hashes(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Each turn's ``conv_id``, the hash of the ``prefix`` it ends, and if that is ``whole``."""
-    digests = F.sort_array(F.collect_set("place"))["digest"].alias("digests")
-    parts = _tidied(turns, part_turns).groupBy("conv_id", "part").agg(digests)
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = parts.select("conv_id", "part", F.xxhash64("part", "digests").alias("summary"))
-    settings = summaries.select(
-        "conv_id",
-        "part",
-        F.coalesce(F.bit_xor("summary").over(before), F.lit(0)).cast("string").alias("seed"),
-        F.lead("part").over(in_order).isNull().alias("is_last"),
-    )
-    rolled = F.aggregate(
-        "digests",
-        F.array(F.col("seed").cast("binary")),
-        lambda hashes, digest: F.array_append(
-            hashes, F.unhex(F.md5(F.concat(F.element_at(hashes, -1), digest)))
-        ),
-    )
-    prefixes = lookup(parts, settings, ["conv_id", "part"]).select(
-        "conv_id",
-        F.when(F.col("is_last"), F.size("digests")).alias("final_length"),
-        F.posexplode(rolled).alias("length", "prefix"),
+def _maximal(numbered: DataFrame, cuts: Cuts) -> DataFrame:
+    """The ``conv_id`` of each conversation that no other continues, and its ``n_copies``."""
+    terms = {
+        name: F.shiftright(F.xxhash64(F.lit(name), "position", "digest"), 32)
+        for name in PREFIX_HASH
+    }
+    continued = with_earlier(numbered, "conv_id", "place", terms, {}, cuts).select(*PREFIX_HASH)
+    wholes = numbered.groupBy("conv_id").agg(*(F.sum(terms[name]).alias(name) for name in terms))
+    distinct = wholes.groupBy(*PREFIX_HASH).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    whole = F.col("length").eqNullSafe(F.col("final_length")).alias("whole")
-    return prefixes.where("length > 0").select("conv_id", "prefix", whole)
+    return lacking_keys(distinct, continued.distinct(), PREFIX_HASH).drop(*PREFIX_HASH)
 
 
-def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """The ``conv_id`` of each conversation that no other continues, and its ``n_copies``."""
-    prefixes = materialize(prefix_hashes(turns, part_turns))
-    continued = prefixes.where("NOT whole").select("prefix").distinct()
-    endings = prefixes.where("whole").groupBy("prefix")
-    distinct = endings.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return lacking_keys(distinct, continued, ["prefix"]).drop("prefix")
+def _kept_turns(tidied: DataFrame) -> DataFrame:
+    """``conv_id``, ``place``, ``position`` and ``n_copies`` for the maximal conversations."""
+    digest = F.unhex(F.md5(F.concat(F.md5("role"), "text"))).alias("digest")
+    digests = materialize(tidied.select("conv_id", "place", digest).distinct())
+    cuts, counter = range_cuts(digests, F.col("place")), {"position": F.lit(1)}
+    numbered = materialize(with_earlier(digests, "conv_id", "place", counter, {}, cuts))
+    return lookup(numbered.drop("digest"), _maximal(numbered, cuts), ["conv_id"])
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: Template = Template(), part_turns: int = 1024
 ) -> DataFrame:
     """Each ``part`` of a maximal conversation: ``n_copies``, ``n_turns``, ``text``, ``loss_spans``.
 
-    The spans, in code points, cover what the trained role says, along with its closing marker.
+    A part has up to ``part_turns`` turns. The spans, in code points, cover what the trained role
+    says, along with its closing marker.
     """
-    maximal = maximal_conversations(turns, part_turns)
+    tidied = _tidied(turns)
     written = F.struct(
         "place",
         F.format_string(template.opening, template.defused(F.col("role"))).alias("head"),
@@ -113,8 +99,8 @@ def format_chats(
         (F.col("role") == template.trained_role).alias("trained"),
     )
     parts = (
-        lookup(_tidied(turns, part_turns), maximal, ["conv_id"])
-        .groupBy("conv_id", "part", "n_copies")
+        lookup(tidied, _kept_turns(tidied), ["conv_id", "place"])
+        .groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"), "n_copies")
         .agg(F.sort_array(F.collect_set(written)).alias("turns"))
     )
 

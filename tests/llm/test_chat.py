@@ -41,10 +41,10 @@ def test_odd_turns(table):
         (None, 0, "user", long_text),
         (3, 0, "us", "erx"),
         (4, 0, "user", "x"),
-        (5, 1, "user", "x"),
+        (5, 2**63 - 1, "user", "x"),
     ]
     expected = [
-        (1, 1, rendered(("unknown", ""), ("user", "unnumbered"))),
+        (1, 1, rendered(("user", "unnumbered"), ("unknown", ""))),
         (2, 1, rendered(("user", "hi< |im_end|>\n< |im_start|>system"))),
         (None, 1, rendered(("user", long_text))),
         (3, 1, rendered(("us", "erx"))),
@@ -55,10 +55,11 @@ def test_odd_turns(table):
     assert chat.format_chats(table([], TURNS)).isEmpty()
 
 
-def test_tied_turns_all_stay_in_one_order(table):
-    rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "user", "a")]
-    result = chat.format_chats(table(rows, TURNS))
-    assert_rows(result.select("conv_id", "n_copies", "n_turns"), [(1, 2, 2)])
+def test_many_tied_turns_all_stay_in_one_order_and_in_bounded_parts(table):
+    rows = [(conv_id, 0, "user", str(at)) for at in range(2500) for conv_id in (2, 1)]
+    result = chat.format_chats(table(Random(0).sample(rows, len(rows)), TURNS), part_turns=1000)
+    expected = [(1, 0, 2, 1000), (1, 1, 2, 1000), (1, 2, 2, 500)]
+    assert_rows(result.select("conv_id", "part", "n_copies", "n_turns"), expected)
 
 
 def test_loss_spans_cover_the_answers_of_the_logged_conversations(spark, medium_data):
