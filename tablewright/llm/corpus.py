@@ -32,16 +32,14 @@ def row_key() -> Column:
 ROW_KEY = "row_key struct<doc_id: long, digest: long>"
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Each row, whole in the struct ``document``, beside the one finding under its ``row_key``."""
-    return docs.select(row_key(), F.struct("*").alias("document")).join(findings, "row_key", how)
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row, whole in the struct ``document``, beside the stored finding for its ``row_key``.
 
-
-def with_sparse_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``with_findings`` for stored findings on a minority of rows. The others are not shuffled."""
-    if is_broadcast(findings):
-        return with_findings(docs, findings)
+    Most rows have none. A sieve lets those pass without being shuffled.
+    """
     keyed = docs.select(row_key(), F.struct("*").alias("document"))
+    if is_broadcast(findings):
+        return keyed.join(findings, "row_key", "left")
     is_suspect = may_be_among(findings, F.col("row_key"))
     suspects = keyed.where(is_suspect).join(findings, "row_key", "left")
     return suspects.unionByName(keyed.where(~is_suspect), allowMissingColumns=True)

@@ -118,7 +118,7 @@ def keep_one_per_group(
         ),
         repeated=F.count_if("one_stays"),
     )
-    marked = corpus.with_sparse_findings(docs, surplus)
+    marked = corpus.with_findings(docs, surplus)
     kept = marked.where("one_stays IS NULL")
     if measured["repeated"]:
         kept = kept.union(marked.where("one_stays").dropDuplicates(["row_key"]))

@@ -18,6 +18,7 @@ copy, and ids may be null. A cut can fall inside a character, so what is kept is
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -109,9 +110,9 @@ def _phrases(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 
 def _lone_positions(items: DataFrame, *key: str) -> DataFrame:
-    """For each ``owner``, the ``lone`` positions ``at`` which its key occurs nowhere else."""
+    """For each ``owner``, the ``lone`` positions ``at`` which its key has no other ``copies``."""
     tally = items.groupBy(*key).agg(
-        F.count("*").alias("copies"), F.min("owner").alias("owner"), F.min("at").alias("at")
+        F.sum("copies").alias("copies"), F.min("owner").alias("owner"), F.min("at").alias("at")
     )
     return tally.where("copies = 1").groupBy("owner").agg(F.collect_list("at").alias("lone"))
 
@@ -125,7 +126,7 @@ def _last_window(anchor: Column, symbol: Column, phrasing: Phrasing) -> Column:
 def _stretches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     """The runs of phrases that all occur elsewhere too, if long enough for a window to repeat."""
     phrases = _phrases(texts, phrasing)
-    items = phrases.select("owner", F.posexplode("symbols").alias("at", "symbol"))
+    items = phrases.selectExpr("owner", "1 AS copies", "posexplode(symbols) AS (at, symbol)")
     breaks = F.sort_array(F.array_append(F.coalesce("lone", F.array()), F.size("symbols")))
 
     def between(ends: Column) -> Column:
@@ -206,7 +207,7 @@ def _edge_repeats(texts: DataFrame, matches: DataFrame, window: int) -> DataFram
     runs = materialize(runs.withColumn("owner", F.monotonically_increasing_id()))
 
     wanted = F.collect_list(F.struct("owner", "symbol", "first", "extent")).alias("runs")
-    found = corpus.with_findings(texts, runs.groupBy("row_key").agg(wanted), "inner")
+    found = corpus.with_findings(texts, materialize(runs.groupBy("row_key").agg(wanted)))
 
     def with_bytes(data: Column) -> Column:
         def cut(run: Column) -> Column:
@@ -215,12 +216,15 @@ def _edge_repeats(texts: DataFrame, matches: DataFrame, window: int) -> DataFram
 
         return F.transform("runs", cut)
 
-    steps = F.sequence(F.lit(0), F.col("extent"))
-    windows = (
-        found.select(F.inline(bind(F.col("document.text").cast("binary"), with_bytes)))
-        .withColumn("at", F.explode(steps))
-        .withColumn("digest", F.xxhash64(F.substring("data", F.col("at") + 1, window)))
+    cuts = found.where("runs IS NOT NULL").select(
+        F.inline(bind(F.col("document.text").cast("binary"), with_bytes))
+    )
+    distinct = cuts.groupBy("symbol", "extent", "data").agg(
+        F.min("owner").alias("owner"), F.count("*").alias("copies")
     )
+    steps = F.sequence(F.lit(0), F.col("extent"))
+    windows = materialize(distinct).withColumn("at", F.explode(steps))
+    windows = windows.withColumn("digest", F.xxhash64(F.substring("data", F.col("at") + 1, window)))
     repeated = F.array_except(steps, F.coalesce("lone", F.array()))
     bounds = bind(
         repeated,
@@ -233,9 +237,17 @@ def _edge_repeats(texts: DataFrame, matches: DataFrame, window: int) -> DataFram
     return checked.select("row_key", as_columns(bounds)).where("start IS NOT NULL")
 
 
-def _cut(doc_id: int | None, text: bytes, repeats: list[list[int]] | None) -> tuple:
+def _by_row(repeats: DataFrame, window: int) -> DataFrame:
+    """Each row's ``repeats``, as starts and ends in turn. Those that start close by are merged."""
+    nearby = repeats.groupBy("row_key.doc_id", "row_key.digest", F.floor(F.col("start") / window))
+    merged = nearby.agg(F.array(F.min("start"), F.max("end")).alias("span"))
+    listed = F.flatten(F.sort_array(F.collect_list("span"))).alias("repeats")
+    return merged.groupBy(F.struct("doc_id", "digest").alias("row_key")).agg(listed)
+
+
+def _cut(doc_id: int | None, text: bytes, repeats: list[int] | None) -> tuple:
     spans: list[tuple[int, int]] = []
-    for start, end in sorted(repeats or []):
+    for start, end in batched(repeats or [], 2):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:
@@ -257,8 +269,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             spark, lambda: _with_settled(_matches(stretches, phrasing), min_bytes)
         )
         proven = matches.selectExpr("row_key", "anchor AS start", "proven_end AS end").dropna()
-        repeats = proven.unionByName(_edge_repeats(texts, matches, min_bytes)).groupBy("row_key")
-        repeats = materialize(repeats.agg(F.collect_set(F.array("start", "end")).alias("repeats")))
+        repeats = proven.unionByName(_edge_repeats(texts, matches, min_bytes))
+        repeats = materialize(_by_row(repeats, min_bytes))
     rows = corpus.with_findings(texts, repeats).select("document.*", "repeats")
     return tasks.map_rows(
         rows.select("doc_id", corpus.utf8(), "repeats"),

@@ -15,17 +15,19 @@ The input is a stored table of a distinct ``sequence`` number and an array of po
 from __future__ import annotations
 
 import operator
+from bisect import bisect_right
 from collections.abc import Callable
 from functools import cmp_to_key
 from itertools import groupby
-from math import ceil
+from math import ceil, inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions.numbers import number_array, whole_quotient
-from tablewright.llm.expressions import constant
+from tablewright.llm.expressions import bind, constant
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
@@ -37,29 +39,45 @@ SAMPLES_PER_BUCKET = 10
 PLACE_BITS = 32
 
 
+def _splitters(rows: DataFrame, size: int, lead: str, key: Column, precedes: Callable) -> list:
+    """The ``lead`` and ``key`` at evenly spaced places in a sorted sample of the rows."""
+    buckets = min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_BUCKETS)
+    wanted = SAMPLES_PER_BUCKET * buckets
+    sample = rows.sample(wanted / max(size, wanted), seed=1).select(lead, key).collect()
+    pairs = [[*row.asDict(recursive=True).values()] for row in sample]
+    pairs.sort(key=cmp_to_key(lambda one, other: -1 if precedes(one[1], other[1]) else 1))
+    return [pair for pair, _ in groupby(pairs[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET])]
+
+
 def _in_buckets(
-    rows: DataFrame, size: int, key: Column, precedes: Callable = operator.le
+    rows: DataFrame, size: int, lead: str, key: Column, precedes: Callable = operator.le
 ) -> DataFrame:
     """Add the ``bucket`` of each of ``size`` rows, and whether it equals that bucket's splitter.
 
-    ``precedes`` compares two keys, both as Python values and as columns.
+    ``precedes`` compares two keys, both as Python values and as columns. The order starts with the
+    number ``lead``, so whole keys are compared only for rows that tie with a splitter on that.
     """
-    buckets = min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_BUCKETS)
-    keyed, wanted = rows.withColumn("key", key), SAMPLES_PER_BUCKET * buckets
-    sample = keyed.select("key").sample(wanted / max(size, wanted), seed=1).collect()
-    keys = [row.asDict(recursive=True)["key"] for row in sample]
-    keys.sort(key=cmp_to_key(lambda one, other: -1 if precedes(one, other) else 1))
-    chosen = [value for value, _ in groupby(keys[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET])]
-    splitters = constant([None, *chosen], ArrayType(keyed.schema["key"].dataType))
+    chosen = _splitters(rows, size, lead, key, precedes)
+    leads = [float(number) for number, _ in chosen]
+    key_type = rows.select(key).schema[0].dataType
+    splitters = constant([None, *(value for _, value in chosen)], ArrayType(key_type))
+
+    def search(own: Column) -> Column:
+        def narrowed(passed: Column, stride: Column) -> Column:
+            beyond = precedes(F.get(splitters, passed + stride), own)
+            return F.when(beyond, passed + stride).otherwise(passed)
 
-    def narrowed(passed: Column, stride: Column) -> Column:
-        beyond = precedes(F.get(splitters, passed + stride), F.col("key"))
-        return F.when(beyond, passed + stride).otherwise(passed)
+        strides = (1 << bit for bit in reversed(range(len(chosen).bit_length())))
+        return F.aggregate(number_array(strides, "int"), F.lit(0), narrowed)
 
-    strides = number_array((1 << bit for bit in reversed(range(len(chosen).bit_length()))), "int")
-    dealt = keyed.withColumn("bucket", F.aggregate(strides, F.lit(0), narrowed))
-    is_splitter = F.get(splitters, "bucket").eqNullSafe(F.col("key"))
-    return dealt.withColumn("is_splitter", is_splitter).drop("key")
+    cuts = sorted({-1.0, 0.0, *leads})
+    ranged = Bucketizer(splits=[*cuts, inf], inputCol=lead, outputCol="range").transform(rows)
+    at = F.col("range").cast("int")
+    ties = number_array(cuts, "double")[at] == F.col(lead)
+    passed = number_array((bisect_right(leads, cut) for cut in cuts), "int")[at]
+    dealt = ranged.withColumn("bucket", F.when(ties, bind(key, search)).otherwise(passed))
+    is_splitter = ties & F.get(splitters, "bucket").eqNullSafe(key)
+    return dealt.withColumn("is_splitter", is_splitter).drop("range")
 
 
 def _rank(place: Column) -> Column:
@@ -89,7 +107,7 @@ def _named_sample(sequences: DataFrame, size: int) -> DataFrame:
     lane = F.when(F.col("is_splitter"), F.col("sequence"))
     place = F.dense_rank().over(Window.partitionBy("bucket", lane).orderBy(*triple))
     name = _rank(place + F.when(F.col("is_splitter"), 0).otherwise(1))
-    named = _in_buckets(triples, size, F.array(*triple)).withColumn("name", name)
+    named = _in_buckets(triples, size, "first", F.array(*triple)).withColumn("name", name)
     return named.groupBy("sequence").agg(_in_order("name").alias("symbols"))
 
 
@@ -139,7 +157,7 @@ def _merged(ranked: DataFrame, size: int) -> DataFrame:
         F.max(F.when(residue == sampled, F.col("own_rank"))).over(bucket.orderBy(*order))
         for sampled, order in orders.items()
     )
-    placed = _in_buckets(suffixes, size, key, _suffix_precedes).withColumn(
+    placed = _in_buckets(suffixes, size, "first", key, _suffix_precedes).withColumn(
         "after", F.coalesce("own_rank", F.greatest(*followed))
     )
     place = F.row_number().over(bucket.orderBy("after", residue == 0, *orders[1]))
@@ -178,7 +196,7 @@ def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
     suffixes = ranked.select("*", F.posexplode("ranks").alias("at", "rank")).select(
         *order, "copies", F.slice("symbols", at + 1, F.col("depths")[at]).alias("prefix")
     )
-    dealt = _in_buckets(suffixes, size, F.array(*order))
+    dealt = _in_buckets(suffixes, size, "rank", F.array(*order))
     homes = F.sequence(F.col("bucket") - F.col("is_splitter").cast("int"), F.col("bucket"))
     in_order = Window.partitionBy("bucket").orderBy(*order)
     beside = dealt.withColumn("bucket", F.explode(homes)).withColumns(
@@ -190,7 +208,8 @@ def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
         return F.array_position(F.array_append(agree, False), False).cast("int") - 1
 
     adjacent = F.greatest(common("before"), common("after"), F.lit(0))
-    length = F.when(F.col("copies") > 1, F.size("prefix")).otherwise(adjacent).alias("length")
+    has_twin = F.expr("copies > 1 OR prefix = before OR prefix = after")
+    length = F.when(has_twin, F.size("prefix")).otherwise(adjacent).alias("length")
     by_sequence = beside.select("sequence", "at", length).repartition("sequence")
     best = by_sequence.groupBy("sequence", "at").agg(F.max("length").alias("length"))
     shared = best.groupBy("sequence").agg(_in_order("length").alias("shared"))
