@@ -9,7 +9,8 @@ common keys. The counts say when a key enters or leaves its filter, so a filter
 forget what it does not hold. The filters in turn keep nearly all lines away from the counts.
 
 A null or empty text is one empty line. Rows with the same id count as one document, as do those
-with a null id, which ranks below all others. Every row gets a result of its own.
+with a null id, which ranks below all others. Every row gets a result of its own. A text of any
+length is handled whole, other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

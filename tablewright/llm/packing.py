@@ -11,7 +11,9 @@ so that no device in a step waits long for another (compare Yao et al., "Hierarc
 Packing", 2025).
 
 Every row is packed as a document of its own, also if its id is null or repeated. An empty text is
-just the closing id. Pieces of equal length are taken in a fixed order, so results repeat.
+just the closing id. Pieces of equal length are taken in a fixed order, so results repeat. A null
+text is empty. A text of any length is packed whole, other columns play no part, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,9 @@ compared bit-sliced. No link is missed, and no pairs are ever shuffled.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words
 than a shingle is one shingle, and one without words has fingerprint zero and links like any other.
-Every row gets a result. A null id names no group, unless the group has no other id.
+Every row gets a result. A null id names no group, unless the group has no other id. A null text has
+no words. A text of any length is hashed whole, other columns play no part, and an empty table gives
+no rows.
 """
 
 from __future__ import annotations

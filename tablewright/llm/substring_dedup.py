@@ -13,6 +13,8 @@ long enough to settle where the next anchor is. Equal strings thus become equal
 Phrases and windows are compared by their hashes. Matches never cross documents, may overlap
 themselves, and are judged on the input. Every row is a document of its own, so a repeated row is a
 copy, and ids may be null. A cut can fall inside a character, so what is kept is returned as bytes.
+A null or empty text has no bytes. A text of any length is searched whole, other columns play no
+part, and an empty table gives no rows.
 """
 
 from __future__ import annotations
