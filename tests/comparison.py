@@ -83,3 +83,13 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
 
     with mock.patch.object(DataFrameWriter, "parquet", record):
         yield frames
+
+
+def shuffles_of(column: str, frames) -> list:
+    """The exchanges through which a column passes."""
+    pending, found = [frame._jdf.queryExecution().executedPlan() for frame in frames], []
+    for node in pending:
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            found.append(node)
+    return found

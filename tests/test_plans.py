@@ -12,7 +12,7 @@ from tablewright.plans.incidents.strikes import read_strike_files
 from tablewright.plans.publications.jobs import load_records
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.tables import read_table
-from tests.comparison import assert_rows, plan_of, recorded_writes
+from tests.comparison import assert_rows, plan_of, recorded_writes, shuffles_of
 
 
 @pytest.fixture(autouse=True)
@@ -20,16 +20,6 @@ def without_broadcasts(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
 
 
-def shuffles_of(column: str, frames) -> list:
-    """The exchanges through which a column passes."""
-    pending, found = [frame._jdf.queryExecution().executedPlan() for frame in frames], []
-    for node in pending:
-        pending += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
-            found.append(node)
-    return found
-
-
 def assert_only_sieved(column: str, frames) -> None:
     (shuffle,) = shuffles_of(column, frames)
     assert "Filter ((getbit(" in shuffle.toString()
