@@ -11,8 +11,9 @@ turn all stay, in the order of their hashes. The rows without a ``conv_id`` form
 Only the order of turn numbers matters. A text of any length is rendered whole, other columns play
 no part, and an empty table gives no rows.
 
-No conversation has to fit in one task: hashes roll across ranges of turns, and one with very many
-turns is rendered in parts.
+A conversation of ordinary length is hashed within one row, and its text crosses one shuffle. One
+with very many rows need not fit in a task: the same hashes roll across ranges of its turns, and it
+is rendered in parts.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.expressions import running
-from tablewright.operators.joins import lacking_keys, lookup
-from tablewright.operators.ordering import Cuts, range_cuts, with_earlier
+from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.ordering import range_cuts, with_earlier
+from tablewright.operators.sieve import may_be_among
+from tablewright.session import is_broadcast
 from tablewright.sources.scratch import materialize
 
 # A rolling hash is four sums, to which each turn adds 32 bits drawn from its content and position.
@@ -60,27 +63,77 @@ def _tidied(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", place, role.alias("role"), text.alias("text"))
 
 
-def _maximal(numbered: DataFrame, cuts: Cuts) -> DataFrame:
+def _digest() -> Column:
+    return F.unhex(F.md5(F.concat(F.md5("role"), "text"))).alias("digest")
+
+
+def _term(name: str, digest: Column, position: Column) -> Column:
+    """What a turn adds to one sum of the rolling hash."""
+    return F.shiftright(F.xxhash64(F.lit(name), position.cast("long"), digest), 32)
+
+
+class _ShortChats:
+    """Conversations that have an id and fit in one part.
+
+    ``wholes`` has the hash of each ``conv_id``, and ``prefixes`` those of all proper prefixes.
+    """
+
+    def __init__(self, tidied: DataFrame):
+        def terms(name: str) -> Column:
+            return F.transform("digests", lambda digest, at: _term(name, digest, at))
+
+        def total(name: str) -> Column:
+            return F.aggregate(terms(name), F.lit(0).cast("long"), lambda sum_, term: sum_ + term)
+
+        digests = F.sort_array(F.collect_set(F.struct("place", _digest())))["digest"]
+        gathered = tidied.groupBy("conv_id").agg(digests.alias("digests"))
+        rolled = F.arrays_zip(*(running(terms(name)).alias(name) for name in PREFIX_HASH))
+        self._tidied = tidied
+        self.wholes = gathered.select("conv_id", *(total(name).alias(name) for name in PREFIX_HASH))
+        self.prefixes = gathered.select(F.inline(F.slice(rolled, 1, F.size("digests") - 1)))
+
+    def turns_of(self, kept: DataFrame) -> DataFrame:
+        """The turns of the kept conversations, with ``n_copies`` and ``part``."""
+        turns = self._tidied
+        if not is_broadcast(kept):
+            turns = turns.where(may_be_among(kept, F.col("conv_id")))
+        return turns.join(kept, "conv_id").withColumn("part", F.lit(0).cast("long"))
+
+
+class _LongChats:
+    """The same for conversations of any length, whose turns are spread over ranges."""
+
+    def __init__(self, tidied: DataFrame, part_turns: int):
+        digests = materialize(tidied.select("conv_id", "place", _digest()).distinct())
+        cuts, counter = range_cuts(digests, F.col("place")), {"position": F.lit(1)}
+        numbered = materialize(with_earlier(digests, "conv_id", "place", counter, {}, cuts))
+        terms = {name: _term(name, F.col("digest"), F.col("position")) for name in PREFIX_HASH}
+        totals = (F.sum(term).alias(name) for name, term in terms.items())
+        part = F.floor(F.col("position") / part_turns).alias("part")
+        self._tidied, self._parts = tidied, numbered.select("conv_id", "place", part)
+        self.wholes = numbered.groupBy("conv_id").agg(*totals)
+        self.prefixes = with_earlier(numbered, "conv_id", "place", terms, {}, cuts).select(*terms)
+
+    def turns_of(self, kept: DataFrame) -> DataFrame:
+        return lookup(self._tidied, lookup(self._parts, kept, ["conv_id"]), ["conv_id", "place"])
+
+
+def _by_length(tidied: DataFrame, part_turns: int) -> list[_ShortChats | _LongChats]:
+    """Part the conversations without moving them. A few short ones may go with the long."""
+    sizes = tidied.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where((F.col("count") > part_turns) | F.isnull("conv_id")))
+    if long_ids.isEmpty():
+        return [_ShortChats(tidied)]
+    is_long = may_be_among(long_ids, F.col("conv_id"))
+    return [_ShortChats(tidied.where(~is_long)), _LongChats(tidied.where(is_long), part_turns)]
+
+
+def _maximal(wholes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The ``conv_id`` of each conversation that no other continues, and its ``n_copies``."""
-    terms = {
-        name: F.shiftright(F.xxhash64(F.lit(name), "position", "digest"), 32)
-        for name in PREFIX_HASH
-    }
-    continued = with_earlier(numbered, "conv_id", "place", terms, {}, cuts).select(*PREFIX_HASH)
-    wholes = numbered.groupBy("conv_id").agg(*(F.sum(terms[name]).alias(name) for name in terms))
     distinct = wholes.groupBy(*PREFIX_HASH).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    return lacking_keys(distinct, continued.distinct(), PREFIX_HASH).drop(*PREFIX_HASH)
-
-
-def _kept_turns(tidied: DataFrame) -> DataFrame:
-    """``conv_id``, ``place``, ``position`` and ``n_copies`` for the maximal conversations."""
-    digest = F.unhex(F.md5(F.concat(F.md5("role"), "text"))).alias("digest")
-    digests = materialize(tidied.select("conv_id", "place", digest).distinct())
-    cuts, counter = range_cuts(digests, F.col("place")), {"position": F.lit(1)}
-    numbered = materialize(with_earlier(digests, "conv_id", "place", counter, {}, cuts))
-    return lookup(numbered.drop("digest"), _maximal(numbered, cuts), ["conv_id"])
+    return distinct.join(prefixes.distinct(), list(PREFIX_HASH), "left_anti").drop(*PREFIX_HASH)
 
 
 def format_chats(
@@ -91,18 +144,18 @@ def format_chats(
     A part has up to ``part_turns`` turns. The spans, in code points, cover what the trained role
     says, along with its closing marker.
     """
-    tidied = _tidied(turns)
+    groups = _by_length(_tidied(turns), part_turns)
+    wholes = union_all([chats.wholes for chats in groups])
+    kept = materialize(_maximal(wholes, union_all([chats.prefixes for chats in groups])))
     written = F.struct(
         "place",
         F.format_string(template.opening, template.defused(F.col("role"))).alias("head"),
         F.concat(template.defused(F.col("text")), F.lit(template.closing)).alias("body"),
         (F.col("role") == template.trained_role).alias("trained"),
     )
-    parts = (
-        lookup(tidied, _kept_turns(tidied), ["conv_id", "place"])
-        .groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"), "n_copies")
-        .agg(F.sort_array(F.collect_set(written)).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_set(written)).alias("turns")
+    key = ("conv_id", "part", "n_copies")
+    parts = union_all([chats.turns_of(kept).groupBy(*key).agg(in_order) for chats in groups])
 
     def span(turn: Column, end: Column) -> Column:
         start = end - F.length(turn["body"])

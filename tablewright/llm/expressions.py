@@ -31,7 +31,7 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
-    """Each of some non-negative numbers combined with all before it, in log(n) passes."""
+    """Each number combined with all before it, in log(n) passes. Zero must change none of them."""
 
     def widened(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tablewright.llm import chat, queries
-from tests.comparison import assert_rows, plan_of
+from tests.comparison import assert_rows, plan_of, recorded_writes, shuffles_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -62,6 +62,28 @@ def test_many_tied_turns_all_stay_in_one_order_and_in_bounded_parts(table):
     assert_rows(result.select("conv_id", "part", "n_copies", "n_turns"), expected)
 
 
+def test_short_and_long_conversations_continue_and_equal_each_other(table):
+    def logged(conv_id, length, times=1):
+        return [(conv_id, at, "user", f"{conv_id[0]}{at}") for at in range(length)] * times
+
+    rows = logged("a1", 2) + logged("a2", 9) + logged("b1", 2, times=9) + logged("b2", 3)
+    rows += logged("c1", 3, times=9) + logged("c2", 3)
+    turns = table(rows, TURNS.replace("conv_id long", "conv_id string"))
+    result = chat.format_chats(turns, part_turns=5).select("conv_id", "part", "n_copies", "n_turns")
+    assert_rows(result, [("a2", 0, 1, 5), ("a2", 1, 1, 4), ("b2", 0, 1, 3), ("c1", 0, 2, 3)])
+
+
+def test_only_kept_text_is_shuffled_and_only_once(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    snapshots = [(length, at, "user", str(at)) for length in range(1, 41) for at in range(length)]
+    with recorded_writes() as written:
+        result = chat.format_chats(table(snapshots, TURNS))
+    assert [(row.conv_id, row.n_turns) for row in result.collect()] == [(40, 40)]
+    (shuffle,) = shuffles_of("text", [*written, result])
+    assert shuffle.metrics().apply("shuffleRecordsWritten").value() < 100
+    assert len(shuffles_of("conv_id", [result])) == 2
+
+
 def test_loss_spans_cover_the_answers_of_the_logged_conversations(spark, medium_data):
     result = queries.formatted_chats(spark, medium_data)
     turns = sorted(spark.read.parquet(f"{medium_data}/conversations.parquet").collect())
