@@ -7,6 +7,8 @@ in the window centred on the other, and only pairs with enough collisions have t
 A window holds a fixed share of all vectors, so counting over the whole table would be quadratic.
 The counting therefore runs inside cells cut by random hyperplanes, and is repeated over several
 such layouts. The number of layouts and the collisions needed both follow from the wanted recall.
+What travels to each layout is one byte per line, however long the vectors are. A vector itself is
+sent only to the tiles in which it has a candidate, and no pairs are ever shuffled.
 
 Equal vectors are merged first. Vectors that are null, empty or zero, or hold a null or non-finite
 number, link with nothing, nor do vectors of different lengths link. Every row is a vector of its
@@ -31,22 +33,33 @@ from pyspark.sql import functions as F
 from tablewright.llm import tasks, tiles
 from tablewright.operators.graph import components_of_edges
 from tablewright.operators.joins import lookup, with_group_totals
+from tablewright.operators.sieve import may_be_among
 from tablewright.sources.scratch import materialize
 
 LINES = 32
 # Half the width of a window, in standard deviations of the gap between vectors at the threshold.
 WINDOW_DEVIATIONS = 1.5
+# Projections are standard normal. In steps of at least this, a byte spans four deviations each way.
+FINEST_STEP = 1 / 32
 NUMBERS_AT_ONCE = 2**20
 
+SEAT = ["node", *tiles.TILE, "side"]
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Search:
-    """The settings under which a pair at the ``threshold`` is found with a known probability."""
+    """The settings under which a pair at the ``threshold`` is found with a known probability.
+
+    Projections are rounded down to whole steps, and ``half_window`` counts steps. Rounding may add
+    a collision but never loses one.
+    """
 
     threshold: float
     hyperplanes: int
     layouts: int
-    half_window: float
+    step: float
+    half_window: int
     collisions: int
 
     @classmethod
@@ -59,11 +72,14 @@ class Search:
         same_cell = (1 - acos(threshold) / pi) ** hyperplanes
         hit = erf(WINDOW_DEVIATIONS / sqrt(2))
         chances = (comb(LINES, n) * hit**n * (1 - hit) ** (LINES - n) for n in range(LINES))
+        reach = WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold)
+        half_window = max(int(reach / FINEST_STEP), 1)
         return cls(
             threshold,
             hyperplanes,
             layouts=ceil(log(misses) / log(1 - same_cell)),
-            half_window=WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold),
+            step=max(reach / half_window, FINEST_STEP),
+            half_window=half_window,
             collisions=sum(at_most <= misses for at_most in accumulate(chances)),
         )
 
@@ -74,7 +90,12 @@ def _directions(length: int, count: int, seed: int) -> np.ndarray:
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def _scaled(embeddings: pa.ListArray) -> np.ndarray:
@@ -83,46 +104,74 @@ def _scaled(embeddings: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _with_cells(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def project(search: Search, vectors: np.ndarray) -> np.ndarray:
+    """The place of each vector's direction on each line, in steps."""
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    places = vectors @ _directions(vectors.shape[1], LINES, seed=2) / norms
+    return np.floor(places / search.step).clip(-128, 127).astype(np.int8)
+
+
+def _sketches(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Each row's id and digest, and its vector's length, cells and projections."""
     for batch in tasks.slices(batches):
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
-            normals = _directions(length, search.layouts * search.hyperplanes, seed=1)
-            heights = _scaled(rows["embedding"]) @ normals
+            vectors = _scaled(rows["embedding"])
+            heights = vectors @ _directions(length, search.layouts * search.hyperplanes, seed=1)
             above = heights.reshape(len(rows), search.layouts, -1) > 0
-            yield *rows.columns, list(above @ (1 << np.arange(search.hyperplanes)))
+            cells = above @ (1 << np.arange(search.hyperplanes))
+            sketch = map(_as_lists, (cells, project(search, vectors)))
+            yield rows["vec_id"], rows["digest"], np.full(len(rows), length), *sketch
 
 
 def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: float) -> np.ndarray:
     """For projected vectors, on how many lines each target lies in the window of each query."""
     counts = np.zeros((len(queries), len(targets)), np.uint8)
     rank_type = np.min_scalar_type(len(targets))
-    for centres, values in zip(queries.T, targets.T):
-        order = np.argsort(values)
-        ranks = np.argsort(order).astype(rank_type)
+    ranks = np.empty(len(targets), rank_type)
+    for places, values in zip(queries.T, targets.T):
+        centres, windows = np.unique(places, return_inverse=True)
+        order = np.argsort(values, kind="stable")
+        ranks[order] = np.arange(len(targets))
         first = np.searchsorted(values, centres - half_window, "left", order).astype(rank_type)
         after = np.searchsorted(values, centres + half_window, "right", order).astype(rank_type)
         # Ranks before the window wrap around to large numbers, so one comparison tests both ends.
-        counts += (ranks - first[:, None] < (after - first)[:, None]).view(np.uint8)
+        counts += (ranks - first[:, None] < (after - first)[:, None]).view(np.uint8)[windows]
     return counts
 
 
-def _links(search: Search, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked positions of a tile. A pair belongs to the first layout in which it meets."""
-    vectors, cells = _scaled(tile["embedding"]), _matrix(tile["cells"])
-    earlier_cells, sides = cells[:, : tile["layout"][0].as_py()], tile["side"].to_numpy()
-    norms = np.linalg.norm(vectors, axis=1)
-    projected = vectors @ _directions(vectors.shape[1], LINES, seed=2) / norms[:, None]
+def _candidates(search: Search, tile: pa.RecordBatch, portion: int) -> Iterator[Pairs]:
+    """The pairs that collide often enough, each in the first layout in which it meets."""
+    projected, sides = _matrix(tile["projections"]).astype(np.int16), tile["side"].to_numpy()
     queries, targets = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     counts = count_collisions(projected[queries], projected[targets], search.half_window)
-    passing = np.flatnonzero((counts >= search.collisions) & (queries[:, None] < targets))
-    portion = ceil(NUMBERS_AT_ONCE / vectors.shape[1])
+    passing = np.flatnonzero(counts >= search.collisions)
     for start in range(0, len(passing), portion):
         rows, columns = np.divmod(passing[start : start + portion], len(targets))
         left, right = queries[rows], targets[columns]
-        unmet = (earlier_cells[left] != earlier_cells[right]).all(axis=1)
-        left, right = left[unmet], right[unmet]
+        left, right = left[left < right], right[left < right]
+        for cells in _matrix(tile["earlier_cells"]).T:
+            unmet = cells[left] != cells[right]
+            left, right = left[unmet], right[unmet]
+        yield left, right
+
+
+def _suspects(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """The ``SEAT`` of each row that has a candidate in its tile."""
+    for rows, bounds in tiles.whole_tiles(batches):
+        paired = np.zeros(len(rows), bool)
+        for start, end in pairwise(bounds):
+            for left, right in _candidates(search, rows[start:end], NUMBERS_AT_ONCE):
+                paired[start + left] = paired[start + right] = True
+        yield rows.select(SEAT).filter(paired).columns
+
+
+def _links(search: Search, tile: pa.RecordBatch) -> Iterator[Pairs]:
+    """The candidates of a tile whose cosine reaches the threshold."""
+    vectors = _scaled(tile["embedding"])
+    norms = np.linalg.norm(vectors, axis=1)
+    for left, right in _candidates(search, tile, ceil(NUMBERS_AT_ONCE / vectors.shape[1])):
         products = np.einsum("ij,ij->i", vectors[left], vectors[right])
         close = products / (norms[left] * norms[right]) >= search.threshold
         yield left[close], right[close]
@@ -150,20 +199,52 @@ def _digest(vector: Column) -> Column:
     return F.when(usable, F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
 
 
-def _linked_nodes(nodes: DataFrame, search: Search, cell_rows: int) -> DataFrame:
-    """The ``digest``, ``n_links`` and ``component_id`` of the distinct vectors that have links."""
+def _distinct_nodes(usable: DataFrame, search: Search) -> DataFrame:
+    """One stored ``node`` per distinct vector, with its least id, its ``copies`` and its sketch."""
+    sketched = tasks.map_partitions(
+        usable,
+        partial(_sketches, search),
+        "vec_id long, digest array<long>, length long, cells array<long>, projections array<byte>",
+    )
+    distinct = sketched.groupBy("digest").agg(
+        F.min("vec_id").alias("vec_id"),
+        F.count("*").alias("copies"),
+        *(F.any_value(name).alias(name) for name in ("length", "cells", "projections")),
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _suspect_seats(nodes: DataFrame, search: Search, cell_rows: int) -> DataFrame:
+    """Count collisions in every layout, and store where each node has a candidate."""
     placed = nodes.select("*", F.posexplode("cells").alias("layout", "cell"))
     # The cell takes the low 32 bits of a bucket's number, and layout and length the rest.
-    family = F.size("embedding").cast("long") * search.layouts + F.col("layout")
-    bucket = (F.shiftleft(family, 32) + F.col("cell")).alias("bucket")
-    members = placed.select("node", "copies", "embedding", "cells", "layout", bucket)
-    forest = materialize(
-        tasks.map_partitions(
-            tiles.in_tiles(members, 2 * cell_rows),
-            partial(_forest, search),
-            "node long, other long, reached long",
-        )
+    family = F.col("length") * search.layouts + F.col("layout")
+    members = placed.select(
+        "node",
+        "projections",
+        F.slice("cells", 1, F.col("layout")).alias("earlier_cells"),
+        (F.shiftleft(family, 32) + F.col("cell")).alias("bucket"),
     )
+    tiled = tiles.in_tiles(members, 2 * cell_rows)
+    columns = tiled.select(SEAT).schema.toNullable().toDDL()
+    return materialize(tasks.map_partitions(tiled, partial(_suspects, search), columns))
+
+
+def _with_vectors(seats: DataFrame, nodes: DataFrame, usable: DataFrame) -> DataFrame:
+    """The seats, each with its node and vector. A sieve keeps other vectors out of the shuffle."""
+    wanted = materialize(nodes.join(seats, "node", "left_semi"))
+    sieved = usable.where(may_be_among(wanted, F.col("digest")))
+    vectors = sieved.select("digest", "embedding").dropDuplicates(["digest"])
+    layout = (F.shiftright("bucket", 32) % F.size("cells")).cast("int")
+    seated = seats.join(wanted.join(vectors, "digest"), "node")
+    earlier_cells = F.slice("cells", 1, layout).alias("earlier_cells")
+    return seated.select(*SEAT, "copies", "projections", earlier_cells, "embedding")
+
+
+def _linked_nodes(nodes: DataFrame, suspects: DataFrame, search: Search) -> DataFrame:
+    """The ``digest``, ``n_links`` and ``component_id`` of the distinct vectors that have links."""
+    tiled, columns = tiles.gathered(suspects), "node long, other long, reached long"
+    forest = materialize(tasks.map_partitions(tiled, partial(_forest, search), columns))
     found = forest.groupBy("node").agg(F.sum("reached").alias("reached"))
     found = found.join(components_of_edges(forest), "node")
     linked = nodes.join(found, "node", "left").select(
@@ -193,17 +274,10 @@ def near_duplicates(
         F.col("vec_id").cast("long"), vector.alias("embedding"), _digest(vector).alias("digest")
     )
     search = Search.calibrated(threshold, recall, cells=rows.count() / cell_rows)
-    distinct = (
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest", "embedding")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    )
-    columns = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
-    nodes = tasks.map_partitions(
-        distinct, partial(_with_cells, search), f"{columns}, cells array<long>"
-    )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    return lookup(rows, _linked_nodes(nodes, search, cell_rows), ["digest"], "left").select(
+    usable = rows.where("digest IS NOT NULL")
+    nodes = _distinct_nodes(usable, search)
+    suspects = _with_vectors(_suspect_seats(nodes, search, cell_rows), nodes, usable)
+    return lookup(rows, _linked_nodes(nodes, suspects, search), ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

@@ -41,8 +41,13 @@ def in_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
         F.greatest("own", "other").alias("second_chunk"),
         F.sign(F.col("own") - F.col("other")).cast("int").alias("side"),
     )
+    return gathered(tiled)
+
+
+def gathered(tiled: DataFrame) -> DataFrame:
+    """Bring rows that already have their tile and side into partitions sorted by tile."""
     # Comparing costs far more than the bytes suggest, so the partitions must not be coalesced.
-    partitions = shuffle_partitions(members.sparkSession)
+    partitions = shuffle_partitions(tiled.sparkSession)
     return tiled.repartition(partitions, *TILE).sortWithinPartitions(*TILE, "side", "node")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import embedding_dedup, queries
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, recorded_writes, shuffles_of
 from tests.llm import plain
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -29,6 +29,28 @@ def test_sorted_windows_count_the_plain_collisions(size):
         assert np.array_equal(embedding_dedup.count_collisions(queries, targets, width), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.95, 0.99999])
+def test_rounding_to_bytes_loses_no_collision(threshold):
+    search = embedding_dedup.Search.calibrated(threshold, recall=0.9, cells=2)
+    lines = embedding_dedup._directions(64, embedding_dedup.LINES, seed=2)
+    # Vectors along the lines themselves project beyond the range of a byte.
+    vectors = np.vstack([np.random.default_rng(0).normal(size=(300, 64)), lines.T, -lines.T])
+    exact, rounded = unit(vectors) @ lines, embedding_dedup.project(search, vectors).astype(int)
+    reach = embedding_dedup.WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold)
+    colliding = np.abs(exact[:, None] - exact) <= reach
+    assert (np.abs(rounded[:, None] - rounded)[colliding] <= search.half_window).all()
+
+
+def test_vectors_are_shuffled_only_to_verify_candidates(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    vectors = np.random.default_rng(0).normal(size=(50, 64))
+    with recorded_writes() as written:
+        result = embedding_dedup.near_duplicates(table(enumerate(vectors.tolist()), VECTORS))
+    shuffles = shuffles_of("embedding", [*written, result])
+    assert shuffles and all("getbit(" in shuffle.toString() for shuffle in shuffles)
+    assert_rows(result, [(at, 0, at) for at in range(50)])
+
+
 def test_links_of_crowded_clusters_equal_all_pairs(table, with_clashes):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(60, 32))[[0] * 200 + [*range(60)] * 5]
