@@ -30,7 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import tasks, tiles
+from tablewright import tasks
+from tablewright.llm import tiles
 from tablewright.operators.graph import components_of_edges
 from tablewright.operators.joins import lookup, with_group_totals
 from tablewright.operators.sieve import may_be_among

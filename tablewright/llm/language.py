@@ -22,7 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import corpus, tasks
+from tablewright import tasks
+from tablewright.llm import corpus
 from tablewright.operators.ranking import top_per_group
 from tablewright.sources.scratch import materialize_measured
 

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewright.llm import corpus, tasks
+from tablewright import tasks
+from tablewright.llm import corpus
 from tablewright.llm.cuckoo import CuckooFilter, FilterFull
 from tablewright.llm.expressions import bind
 from tablewright.operators.joins import having_keys, lookup, not_yet_stored, touched_by

@@ -29,7 +29,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import corpus, tasks
+from tablewright import tasks
+from tablewright.llm import corpus
 from tablewright.llm.tokenizer import ID, TextEncoder
 
 PIECE_COLUMNS = (

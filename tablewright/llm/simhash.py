@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tablewright import tasks
 from tablewright.functions.numbers import number_array
-from tablewright.llm import corpus, tasks, tiles
+from tablewright.llm import corpus, tiles
 from tablewright.llm.bit_slices import BITS, close_pairs
 from tablewright.operators.graph import components_of_edges
 from tablewright.operators.joins import lookup, with_group_totals

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablewright.llm import corpus, suffix_array, tasks
+from tablewright import tasks
+from tablewright.llm import corpus, suffix_array
 from tablewright.llm.expressions import as_columns, bind
 from tablewright.operators.joins import having_keys, lookup
 from tablewright.session import overridden

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import Batches
 from tablewright.operators.joins import lookup
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
+from tablewright.tasks import Batches
 
 TILE = ("bucket", "first_chunk", "second_chunk")
 
