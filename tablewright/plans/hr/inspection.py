@@ -13,6 +13,7 @@ from tablewright.functions.text import full_name
 from tablewright.operators.constraints import any_null, key_counts
 from tablewright.operators.mutations import delete_where, update_where
 from tablewright.operators.ranking import above_average, top_rows
+from tablewright.operators.skew import split_join
 from tablewright.plans.hr.queries import AGE_DAY, bonuses, titles, workers
 from tablewright.plans.hr.reports import by_worker_id, create_bonus_view
 from tablewright.sources import jdbc
@@ -82,8 +83,9 @@ def department_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workers_and_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worker with each of their titles, or once with a null title if they hold none."""
-    held = workers(spark, data_dir).join(by_worker_id(titles(spark, data_dir)), "worker_id", "left")
-    return held.select("worker_id", "department", "worker_title")
+    staff = workers(spark, data_dir).select("worker_id", "department")
+    held = by_worker_id(titles(spark, data_dir)).select("worker_id", "worker_title")
+    return split_join(staff, held, ["worker_id"])
 
 
 def titles_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
