@@ -75,3 +75,21 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
         rows = steps()
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+class Succession:
+    """Versions of a table, each computed from the one before, of which only the last is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_folder(spark, "versions")
+        self._current: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next version, and then remove the one before it."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        location = f"{folder.location}/rows"
+        rows.write.parquet(location)
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return self._spark.read.schema(rows.schema).parquet(location)
