@@ -5,20 +5,27 @@ Long outputs are given as digests, so that runs can be compared without storing
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
     bpe,
     chat,
+    clustering,
     embedding_dedup,
     language,
+    license_scan,
     packing,
+    prefix_trie,
     quality,
     secret_scan,
     simhash,
     substring_dedup,
 )
+from tablewright.llm.expressions import constant
+from tablewright.llm.license_texts import BASE_PHRASES, TEMPLATES
 from tablewright.llm.line_dedup import LineIndex
 from tablewright.llm.tokenizer import tokenizer_file
 from tablewright.sources.tables import read_table
@@ -138,3 +145,59 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, its group, and whether it leads that."""
     groups = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 and its distance, the inertia, and a digest of its centroid.
+
+    An inertia that does not fit in 64 bits is null.
+    """
+    found = clustering.k_means(read_table(spark, data_dir, "embeddings"))
+    inertias = clustering.inertia_by_cluster(found)
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids]
+
+    def of_cluster(values: list) -> Column:
+        return constant([str(value) for value in values], "array<string>")[F.col("cluster")]
+
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """Each node's members, subtree and saving, taking a byte for a token, and who ends there."""
+    return prefix_trie.with_end_digests(trie).select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        "ends_sha256",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trie_report`` of the logged conversations."""
+    return trie_report(prefix_trie.build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses: where the base phrases stand, all labels, and the best match."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
+    base = F.filter("matches", lambda match: match["template"].isin(numbers))
+    return license_scan.scan(_documents(spark, data_dir), TEMPLATES).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+    )

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import combinations, groupby
+from math import floor, isfinite
 from random import Random
 
 from xxhash import xxh64_intdigest
@@ -138,3 +139,60 @@ def without_repeats(rows, window: int) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
         results.append((doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept))
     return results
+
+
+def k_means(rows, clusters=16, iterations=3, dimensions=64) -> tuple[list, list[tuple]]:
+    """The final centroids, and the id, cluster and squared distance of each usable vector."""
+    vectors = [
+        (vec_id, [floor(64 * number) for number in vector])
+        for vec_id, vector in rows
+        if vector and len(vector) == dimensions and None not in vector
+        if all(map(isfinite, vector))
+    ]
+    draws = (("~" if at is None else digest(f"1:{at}"), vector) for at, vector in vectors)
+    centroids = [vector for _, vector in sorted(draws)[:clusters]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(vector, other)) for other in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    for _ in range(iterations):
+        members = defaultdict(list)
+        for _, vector in vectors:
+            members[nearest(vector)[0]].append(vector)
+        for cluster, held in members.items():
+            centroids[cluster] = [sum(column) // len(held) for column in zip(*held)]
+    return centroids, [(vec_id, *nearest(vector)) for vec_id, vector in vectors]
+
+
+def trie_nodes(talks: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Least member, depth, parent's least member, the four counts and the ends' digest by node."""
+    nodes = []
+
+    def visit(members: list[int], depth: int, parent: int | None, text: str) -> tuple[int, int]:
+        children, ends = defaultdict(list), []
+        for member in members:
+            (children[talks[member][depth]] if talks[member][depth:] else ends).append(member)
+        below = [visit(held, depth + 1, members[0], said) for (_, said), held in children.items()]
+        leaves = sum(count for count, _ in below) or 1
+        saved = sum(size for _, size in below) + (len(members) - 1) * len(text.encode())
+        counts = len(members), len(children), leaves, saved
+        nodes.append((members[0], depth, parent, *counts, digest(",".join(map(str, ends)))))
+        return leaves, saved
+
+    if talks:
+        visit(sorted(talks), 0, None, "")
+    return nodes
+
+
+def license_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text or ""))
+
+
+def edit_distance(one: list, other: list) -> int:
+    row = list(range(len(other) + 1))
+    for word in one:
+        above, row = row, [row[0] + 1]
+        for at, rival in enumerate(other):
+            row.append(min(above[at] + (word != rival), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
