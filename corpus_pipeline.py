@@ -2,13 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the columns that they were given. Texts of any
-length are handled whole, further columns are carried along whatever their names, and an empty table
-stays empty. Null and repeated ids are allowed, with the results that each operator states.
+length are handled whole, and an empty table stays empty. Further columns are carried along whatever
+their names and types, except that an integer ``n_chars`` follows the text. Null and repeated ids
+are allowed, with the results that each operator states.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +65,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new Parquet folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
