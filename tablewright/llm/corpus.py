@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.operators.sieve import may_be_among
 from tablewright.session import is_broadcast
@@ -46,7 +47,11 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if the corpus has that column, up to date with a changed text."""
-    if "n_chars" not in docs.columns:
+    """Bring an integer column ``n_chars`` up to date with a changed text.
+
+    A count that its type cannot hold is null. A column of that name and another type is left alone.
+    """
+    kind = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(kind, IntegralType):
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.withColumn("n_chars", F.length("text").try_cast(kind))

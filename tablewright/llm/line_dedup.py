@@ -201,7 +201,10 @@ class LineIndex:
         )
 
     def strip(self, docs: DataFrame) -> DataFrame:
-        """All rows with all their columns, and the common lines gone from their texts."""
+        """All rows with all their columns, and the common lines gone from their texts.
+
+        An integer ``n_chars`` is recounted.
+        """
         kept = _without(F.col("document.text"), F.col("line_numbers"))
         changed = F.col("document").withField("text", kept).alias("document")
         rows = corpus.with_findings(docs, self._surplus(docs)).select(changed)

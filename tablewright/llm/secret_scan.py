@@ -94,7 +94,7 @@ def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
 def redact(
     docs: DataFrame, placeholder: str = "[REDACTED]", false_share: float = 0.01
 ) -> DataFrame:
-    """All rows with all their columns, and the secrets in their texts replaced."""
+    """All rows with all their columns, secrets replaced. An integer ``n_chars`` is recounted."""
     spans = secret_spans(corpus.text(), randomness.calibrate(docs, false_share))
     text = bind(spans, lambda found: blanked(F.col("text"), found, placeholder))
     return corpus.recounted(docs.withColumn("text", text))

@@ -38,6 +38,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, settings):
     assert {piece.doc_id for piece in pack(spark, rows, "unused").collect()} == texts.keys()
 
 
+@pytest.mark.parametrize(
+    "given, expected", [("'many'", "many"), ("array(1)", [1]), ("7", 210), ("7Y", None)]
+)
+def test_only_an_integer_n_chars_follows_the_text(spark, corpus, given, expected):
+    # The password is made up for the test.
+    docs = corpus([(1, f"{'a ' * 100}password=correct-horse")]).withColumn("n_chars", F.expr(given))
+    for stage in (corpus_pipeline.drop_common_lines, corpus_pipeline.redact_secrets):
+        docs = stage(spark, docs, "unused")
+    assert docs.first().n_chars == expected
+
+
+def test_the_command_line_writes_the_pieces(spark, corpus, tmp_path):
+    corpus([(1, plain.prose(1, 80)), (2, "short")]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/pieces"])
+    assert {piece.doc_id for piece in spark.read.parquet(f"{tmp_path}/pieces").collect()} == {1}
+
+
 @pytest.mark.parametrize("rows", [[], plain.ODD_ROWS], ids=["empty", "all_rejected"])
 def test_nothing_to_pack(spark, corpus, tmp_path, rows):
     corpus(rows).write.parquet(f"{tmp_path}/documents.parquet")
