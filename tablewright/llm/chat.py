@@ -11,15 +11,14 @@ turn all stay, in the order of their hashes. The rows without a ``conv_id`` form
 Only the order of turn numbers matters. A text of any length is rendered whole, other columns play
 no part, and an empty table gives no rows.
 
-A conversation of ordinary length is hashed within one row, and its text crosses one shuffle. One
-with very many rows need not fit in a task: the same hashes roll across ranges of its turns, and it
-is rendered in parts.
+A conversation of ordinary length is hashed within one row. For one with very many rows the same
+hashes roll across ranges of its turns, which changes no result. Kept text crosses one shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,8 @@ from tablewright.sources.scratch import materialize
 
 # A rolling hash is four sums, to which each turn adds 32 bits drawn from its content and position.
 PREFIX_HASH = ("hash_0", "hash_1", "hash_2", "hash_3")
+# A conversation with more rows than this is hashed by several tasks.
+TURNS_HASHED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def _term(name: str, digest: Column, position: Column) -> Column:
 
 
 class _ShortChats:
-    """Conversations that have an id and fit in one part.
+    """Conversations that have an id, and few enough turns for one row and one part.
 
     ``wholes`` has the hash of each ``conv_id``, and ``prefixes`` those of all proper prefixes.
     """
@@ -103,29 +104,43 @@ class _ShortChats:
 class _LongChats:
     """The same for conversations of any length, whose turns are spread over ranges."""
 
-    def __init__(self, tidied: DataFrame, part_turns: int):
-        digests = materialize(tidied.select("conv_id", "place", _digest()).distinct())
-        cuts, counter = range_cuts(digests, F.col("place")), {"position": F.lit(1)}
-        numbered = materialize(with_earlier(digests, "conv_id", "place", counter, {}, cuts))
+    def __init__(self, tidied: DataFrame, trained_role: str, part_turns: int | None):
+        is_answer = (F.col("role") == trained_role).alias("is_answer")
+        digests = materialize(tidied.select("conv_id", "place", _digest(), is_answer).distinct())
+        cuts = range_cuts(digests, F.col("place"))
+        looked_back = partial(with_earlier, key="conv_id", order="place", cuts=cuts)
+        counter, previous = {"position": F.lit(1)}, {"follows_answer": F.col("is_answer")}
+        numbered = materialize(looked_back(digests, sums=counter, lasts=previous))
         terms = {name: _term(name, F.col("digest"), F.col("position")) for name in PREFIX_HASH}
         totals = (F.sum(term).alias(name) for name, term in terms.items())
-        part = F.floor(F.col("position") / part_turns).alias("part")
-        self._tidied, self._parts = tidied, numbered.select("conv_id", "place", part)
         self.wholes = numbered.groupBy("conv_id").agg(*totals)
-        self.prefixes = with_earlier(numbered, "conv_id", "place", terms, {}, cuts).select(*terms)
+        self.prefixes = looked_back(numbered, sums=terms, lasts={}).select(*terms)
+
+        opening = F.when(F.col("follows_answer") & ~F.col("is_answer"), F.col("position"))
+        exchanges = looked_back(numbered, sums={}, lasts={"opening": opening})
+        self._exchanges = exchanges.withColumn("opening", F.coalesce(opening, "opening", F.lit(0)))
+        self._tidied, self._part_turns = tidied, part_turns
 
     def turns_of(self, kept: DataFrame) -> DataFrame:
-        return lookup(self._tidied, lookup(self._parts, kept, ["conv_id"]), ["conv_id", "place"])
+        if self._part_turns is None:
+            return lookup(self._tidied, kept, ["conv_id"]).withColumn("part", F.lit(0).cast("long"))
+        part = F.floor(F.col("opening") / self._part_turns).alias("part")
+        parts = lookup(self._exchanges.select("conv_id", "place", part), kept, ["conv_id"])
+        return lookup(self._tidied, parts, ["conv_id", "place"])
 
 
-def _by_length(tidied: DataFrame, part_turns: int) -> list[_ShortChats | _LongChats]:
+def _by_length(
+    tidied: DataFrame, trained_role: str, part_turns: int | None
+) -> list[_ShortChats | _LongChats]:
     """Part the conversations without moving them. A few short ones may go with the long."""
+    most_rows = min(part_turns or TURNS_HASHED_AT_ONCE, TURNS_HASHED_AT_ONCE)
     sizes = tidied.groupBy("conv_id").count()
-    long_ids = materialize(sizes.where((F.col("count") > part_turns) | F.isnull("conv_id")))
+    long_ids = materialize(sizes.where((F.col("count") > most_rows) | F.isnull("conv_id")))
     if long_ids.isEmpty():
         return [_ShortChats(tidied)]
     is_long = may_be_among(long_ids, F.col("conv_id"))
-    return [_ShortChats(tidied.where(~is_long)), _LongChats(tidied.where(is_long), part_turns)]
+    long_chats = _LongChats(tidied.where(is_long), trained_role, part_turns)
+    return [_ShortChats(tidied.where(~is_long)), long_chats]
 
 
 def _maximal(wholes: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -137,14 +152,17 @@ def _maximal(wholes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = 1024
+    turns: DataFrame, template: Template = Template(), part_turns: int | None = None
 ) -> DataFrame:
-    """Each ``part`` of a maximal conversation: ``n_copies``, ``n_turns``, ``text``, ``loss_spans``.
+    """Each maximal conversation's ``n_copies``, ``n_turns``, ``text`` and ``loss_spans``.
+
+    The spans, in code points, cover what the trained role says, along with its closing marker.
 
-    A part has up to ``part_turns`` turns. The spans, in code points, cover what the trained role
-    says, along with its closing marker.
+    A conversation of any length is one row, with ``part`` 0, and so has to fit in a task. Given
+    ``part_turns``, it is cut into parts of about that many turns, but only between exchanges: a
+    part begins with the first turn after an answer, so no answer loses its question.
     """
-    groups = _by_length(_tidied(turns), part_turns)
+    groups = _by_length(_tidied(turns), template.trained_role, part_turns)
     wholes = union_all([chats.wholes for chats in groups])
     kept = materialize(_maximal(wholes, union_all([chats.prefixes for chats in groups])))
     written = F.struct(

@@ -1,6 +1,6 @@
 """All conversations here are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -15,17 +15,29 @@ def rendered(*turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [2, 1024])
-def test_maximal_conversations_equal_plain_prefix_tests(table, with_clashes, part_turns):
+def parts_of(talk: tuple, part_turns: int | None) -> dict[int, list]:
+    parts, opening = defaultdict(list), 0
+    for at, (role, _) in enumerate(talk):
+        if at and talk[at - 1][0] == "assistant" != role:
+            opening = at
+        parts[opening // part_turns if part_turns else 0].append(talk[at])
+    return parts
+
+
+@pytest.mark.parametrize("part_turns, hashed_at_once", [(None, 1024), (None, 3), (2, 1024)])
+def test_maximal_conversations_equal_plain_prefix_tests(
+    table, with_clashes, monkeypatch, part_turns, hashed_at_once
+):
+    monkeypatch.setattr(chat, "TURNS_HASHED_AT_ONCE", hashed_at_once)
     chance, choices = Random(0), [("user", "a"), ("user", "b"), ("assistant", "a")]
     talks = [tuple(chance.choices(choices, [8, 1, 1], k=chance.randint(1, 7))) for _ in range(300)]
     rows = [(at, turn, *said) for at, talk in enumerate(talks) for turn, said in enumerate(talk)]
     continued = {talk[:length] for talk in talks for length in range(len(talk))}
     maximal = {talk: copies for talk, copies in Counter(talks).items() if talk not in continued}
     expected = [
-        (talks.index(talk), start // part_turns, copies, rendered(*talk[start:][:part_turns]))
+        (talks.index(talk), part, copies, rendered(*said))
         for talk, copies in maximal.items()
-        for start in range(0, len(talk), part_turns)
+        for part, said in parts_of(talk, part_turns).items()
     ]
     turns = with_clashes(table(chance.sample(rows, len(rows)) + rows[:50], TURNS))
     result = chat.format_chats(turns, part_turns=part_turns)
@@ -55,22 +67,32 @@ def test_odd_turns(table):
     assert chat.format_chats(table([], TURNS)).isEmpty()
 
 
-def test_many_tied_turns_all_stay_in_one_order_and_in_bounded_parts(table):
+def test_conversations_of_any_length_are_rendered_whole(table):
+    talks = {
+        length: [("assistant" if at % 2 else "user", f"{length} {at}") for at in range(length)]
+        for length in (1024, 1025, 5000)
+    }
+    rows = [(at, turn, *said) for at, talk in talks.items() for turn, said in enumerate(talk)]
+    result = chat.format_chats(table(rows, TURNS)).select("conv_id", "part", "text")
+    assert_rows(result, [(at, 0, rendered(*talk)) for at, talk in talks.items()])
+
+
+def test_many_tied_turns_all_stay_in_one_order(table):
     rows = [(conv_id, 0, "user", str(at)) for at in range(2500) for conv_id in (2, 1)]
-    result = chat.format_chats(table(Random(0).sample(rows, len(rows)), TURNS), part_turns=1000)
-    expected = [(1, 0, 2, 1000), (1, 1, 2, 1000), (1, 2, 2, 500)]
-    assert_rows(result.select("conv_id", "part", "n_copies", "n_turns"), expected)
+    result = chat.format_chats(table(Random(0).sample(rows, len(rows)), TURNS))
+    assert_rows(result.select("conv_id", "part", "n_copies", "n_turns"), [(1, 0, 2, 2500)])
 
 
-def test_short_and_long_conversations_continue_and_equal_each_other(table):
+def test_short_and_long_conversations_continue_and_equal_each_other(table, monkeypatch):
     def logged(conv_id, length, times=1):
         return [(conv_id, at, "user", f"{conv_id[0]}{at}") for at in range(length)] * times
 
     rows = logged("a1", 2) + logged("a2", 9) + logged("b1", 2, times=9) + logged("b2", 3)
     rows += logged("c1", 3, times=9) + logged("c2", 3)
     turns = table(rows, TURNS.replace("conv_id long", "conv_id string"))
-    result = chat.format_chats(turns, part_turns=5).select("conv_id", "part", "n_copies", "n_turns")
-    assert_rows(result, [("a2", 0, 1, 5), ("a2", 1, 1, 4), ("b2", 0, 1, 3), ("c1", 0, 2, 3)])
+    monkeypatch.setattr(chat, "TURNS_HASHED_AT_ONCE", 5)
+    result = chat.format_chats(turns).select("conv_id", "n_copies", "n_turns")
+    assert_rows(result, [("a2", 1, 9), ("b2", 1, 3), ("c1", 2, 3)])
 
 
 def test_only_kept_text_is_shuffled_and_only_once(table, settings):
@@ -94,3 +116,13 @@ def test_loss_spans_cover_the_answers_of_the_logged_conversations(spark, medium_
         answers = [f"{text}<|im_end|>\n" for role, text in said if role == "assistant"]
         assert row.text == rendered(*said)
         assert [row.text[start:end] for start, end in row.loss_spans] == answers
+
+
+def test_snapshots_of_the_logged_conversations_add_no_text(spark, medium_data, tmp_path):
+    turns = spark.read.parquet(f"{medium_data}/conversations.parquet")
+    snapshots = turns.selectExpr("*", "explode(sequence(turn, 8)) AS upto").selectExpr(
+        "1000000 + 10 * conv_id + upto AS conv_id", "turn", "role", "text"
+    )
+    turns.union(snapshots).write.parquet(f"{tmp_path}/conversations.parquet")
+    expected = queries.formatted_chats(spark, medium_data).select("conv_id", "text").collect()
+    assert_rows(queries.formatted_chats(spark, str(tmp_path)).select("conv_id", "text"), expected)
