@@ -1,9 +1,9 @@
 """Reject documents that are not prose, by a cascade of rules that stops at the first failure.
 
-The rules are tried on a sample to learn what each costs and what it rejects, and then run over the
-corpus in the order of most rejections per second. The order saves time and decides which rule is
-named; it never changes which documents stay. All of it runs in Spark's own expressions, and the
-corpus is not shuffled.
+The rules are tried on a sample to count the work that each takes and what it rejects, and then run
+over the corpus in the order of most rejections per cost. As nothing is timed, the same table always
+gets the same order. The order saves time and decides which rule is named; it never changes which
+documents stay. All of it runs in Spark's own expressions, and the corpus is not shuffled.
 
 A word is a run of anything but ASCII white space. Lines end at line feeds, and only those with a
 word count. Every row is judged by its own text, so ids may be null and rows may repeat. A null or
@@ -13,25 +13,22 @@ no part, and an empty table gives no rows.
 
 from __future__ import annotations
 
-import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import corpus
 from tablewright.llm.expressions import as_columns, bind
-from tablewright.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 3
 
-# A rule that is quicker than the noise of the clock is taken to cost this many seconds.
-LEAST_COST = 0.001
-# Longer texts are judged like all others, but would make the trial runs slow.
-LONGEST_SAMPLED_BYTES = 2**17
+# Work is counted in bytes read. Making or testing one element of an array counts as this many.
+ELEMENT_WORK = 32
 
 
 def _lines(text: Column) -> Column:
@@ -91,6 +88,20 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
+def _work(measure: str, text: Column, words: Column) -> Column:
+    """The work that a measure takes on a text, once that is split into words."""
+    size, count = F.octet_length(text).cast("double"), F.size(words).cast("double")
+    if measure == "n_words":
+        return F.lit(1.0)
+    if measure == "n_repeat_words":
+        return REPEAT_WINDOW * size + ELEMENT_WORK * count * F.log2(count + 2)
+    if measure in ("n_letter_words", "n_shouted_words"):
+        return ELEMENT_WORK * count
+    if measure in ("n_lines", "n_dup_lines", "n_bullet_lines", "n_cut_lines"):
+        return size + ELEMENT_WORK * F.regexp_count(text, F.lit("\n")).cast("double")
+    return size
+
+
 @dataclass(frozen=True)
 class Rule:
     """Rejects a document unless a ``measure``, taken ``per`` another if given, is within bounds."""
@@ -112,6 +123,10 @@ class Rule:
 
         return bind(measured(self.measure), outside)
 
+    def work(self, text: Column, words: Column) -> Column:
+        """What it costs to apply the rule to a text."""
+        return sum(_work(name, text, words) for name in (self.measure, self.per) if name)
+
 
 TOO_SHORT = Rule("too_short", "n_words", least=50)
 REPEATED_PHRASES = Rule("repeated_phrases", "n_repeat_words", per="n_words", most=0.5)
@@ -130,13 +145,19 @@ RULES = (
 )
 
 
-def _measuring(body: Callable[[Callable[[str], Column]], Column]) -> Column:
-    """An expression over measures, each computed only when reached, that splits the text once."""
+def _over_words(body: Callable[[Column, Column], Column]) -> Column:
+    """An expression over the text and its words, which splits the text once."""
     text = corpus.text()
-    return bind(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
-        lambda words: body(lambda name: MEASURES[name](text, words).cast("long")),
-    )
+    return bind(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: body(text, words))
+
+
+def _measurer(text: Column, words: Column) -> Callable[[str], Column]:
+    return lambda name: MEASURES[name](text, words).cast("long")
+
+
+def _measuring(body: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """An expression over measures, each computed only when reached."""
+    return _over_words(lambda text, words: body(_measurer(text, words)))
 
 
 def _first_failure(cascade: Sequence[Rule], measured: Callable[[str], Column]) -> Column:
@@ -168,27 +189,23 @@ def order_by_yield(costs: Mapping[Rule, float], outcomes: Counter[frozenset[Rule
 def plan_cascade(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500
 ) -> list[Rule]:
-    """Order the rules by their cost and selectivity on about ``sample_rows`` random documents."""
-    share = sample_rows / max(docs.count(), sample_rows)
-    drawn = docs.select(corpus.text().alias("text")).sample(share, seed=0)
-    handy = drawn.where(F.octet_length("text") <= LONGEST_SAMPLED_BYTES)
-    sample = materialize(handy.repartition(1))
-
-    def seconds(*cascade: Rule) -> float:
-        trial = sample.select(failed_rule(cascade)).write.format("noop").mode("append")
-        started = time.perf_counter()
-        trial.save()
-        return time.perf_counter() - started
-
-    verdicts = _measuring(lambda measured: F.array(*(rule.rejects(measured) for rule in rules)))
-    outcomes = Counter(
-        {
-            frozenset(rule for rule, rejects in zip(rules, flags) if rejects): documents
-            for flags, documents in sample.groupBy(verdicts).count().collect()
-        }
-    )
-    overhead = min(seconds(), seconds())
-    costs = {rule: max(seconds(rule) - overhead, LEAST_COST) for rule in rules}
+    """Order the rules by their cost and selectivity on about ``sample_rows`` random documents.
+
+    Texts of every length are drawn, and each is tried by the task that reads it.
+    """
+
+    def trial(text: Column, words: Column) -> Column:
+        verdicts = F.array(*(rule.rejects(_measurer(text, words)) for rule in rules))
+        work = F.array(*(rule.work(text, words) for rule in rules))
+        return F.struct(verdicts.alias("verdicts"), work.alias("work"))
+
+    sample = docs.select("text").sample(sample_rows / max(docs.count(), sample_rows), seed=0)
+    totals = F.array(*(F.sum(F.col("work")[at]) for at in range(len(rules))))
+    tallies = sample.select(as_columns(_over_words(trial))).groupBy("verdicts")
+    outcomes, costs = Counter(), Counter(dict.fromkeys(rules, 1))
+    for verdicts, documents, work in tallies.agg(F.count("*"), totals).collect():
+        outcomes[frozenset(compress(rules, verdicts))] = documents
+        costs.update(dict(zip(rules, map(round, work))))
     return order_by_yield(costs, outcomes)
 
 

@@ -9,6 +9,7 @@ from itertools import combinations, groupby
 from math import floor, isfinite
 from random import Random
 
+import regex
 from xxhash import xxh64_intdigest
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -59,6 +60,53 @@ def measures(text: str | None) -> tuple[int, ...]:
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def is_prose(text: str | None) -> bool:
+    count, characters, symbols, repeated_lines, repeated_words = measures(text)
+    lines = [line for line in (text or "").split("\n") if words(line)]
+
+    def matching(strings: list[str], pattern: str) -> int:
+        return sum(bool(regex.search(pattern, string)) for string in strings)
+
+    return (
+        count >= 50
+        and 2 * repeated_words <= count
+        and 3 * count <= characters <= 10 * count
+        and symbols <= 0.1 * count
+        and matching(words(text), r"\p{L}") >= 0.7 * count
+        and 2 * matching(words(text), r"^\p{Lu}{2}\P{Ll}*$") <= count
+        and repeated_lines <= 0.4 * len(lines)
+        and matching(lines, r"(?a)^\s*[-*•]\s") <= 0.9 * len(lines)
+        and matching(lines, r"(?a)(\.\.\.|…)\s*$") <= 0.3 * len(lines)
+    )
+
+
+def ranked_ngrams(texts, size: int) -> list[str]:
+    padded = [f" {word} " for text in texts for word in regex.findall(r"[\p{L}\p{M}]+", text)]
+    runs = (word[at:][:n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    counts = Counter(run.lower() for run in runs if run != " ")
+    return sorted(counts, key=lambda run: (-counts[run], len(run), run))[:size]
+
+
+def languages(labelled, texts, size=1000, document_size=300) -> list[tuple[str, float]]:
+    """The nearest language and the score of each text, learned from pairs of text and language."""
+    samples = defaultdict(list)
+    for text, language in labelled:
+        samples[language].append(text)
+    profiles = {
+        language: {run: rank for rank, run in enumerate(ranked_ngrams(held, size))}
+        for language, held in samples.items()
+    }
+
+    def nearest(ranked: list[str]) -> tuple[str, float]:
+        distance, language = min(
+            (sum(abs(ranks[r] - at) if r in ranks else size for at, r in enumerate(ranked)), name)
+            for name, ranks in profiles.items()
+        )
+        return (language, 1 - distance / (size * len(ranked))) if ranked else ("und", 0.0)
+
+    return [nearest(ranked_ngrams([text], document_size)) for text in texts]
+
+
 def without_common_lines(rows, min_chars=40, min_docs=5) -> list[tuple]:
     """Id, number of lines, number of dropped lines and remaining text of each row."""
 

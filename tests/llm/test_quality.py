@@ -58,6 +58,23 @@ def test_the_sample_puts_the_selective_rule_first(corpus):
     assert cascade[0].name == "shouting" and set(cascade) == set(RULES)
 
 
+def test_long_texts_get_a_measured_order_that_repeats(corpus):
+    book = plain.prose(5, 30_000)
+    docs = corpus(enumerate([book, book.upper(), book.replace(" ", "# "), f"{book} {book}"]))
+    first, second = (quality.plan_cascade(docs) for _ in range(2))
+    assert first == second
+    assert [rule.name for rule in first[:3]] == ["many_symbols", "shouting", "repeated_phrases"]
+
+
+def test_kept_rows_equal_the_plain_rules(corpus):
+    chance = Random(2)
+    lines = [line for text in FAULTY.values() for line in text.split("\n")] + LINES + [CLEAN]
+    texts = ["\n".join(chance.sample(lines, chance.randint(1, 6))) for _ in range(400)]
+    expected = [(at,) for at, text in enumerate(texts) if plain.is_prose(text)]
+    assert 40 < len(expected) < 360
+    assert_rows(quality.keep_prose(corpus(enumerate(texts))).select("doc_id"), expected)
+
+
 def test_kept_rows_are_whole_and_need_no_python(corpus):
     docs = corpus([*plain.ODD_ROWS, (None, CLEAN), (50, CLEAN), (50, CLEAN)])
     kept = quality.keep_prose(docs)
@@ -73,6 +90,6 @@ def test_verdicts_on_the_corpus_follow_the_labels(spark, medium_data, documents)
     for doc_id, text in documents:
         counts = plain.measures(text)
         failed = counts[0] < 50 or 100 * counts[-1] > 50 * counts[0]
-        assert verdicts[doc_id][1:-1] == (*counts, failed)
+        assert verdicts[doc_id][1:] == (*counts, failed, plain.is_prose(text))
     for doc_id, good, _ in spark.read.parquet(f"{medium_data}/labels.parquet").collect():
         assert verdicts[doc_id].kept == (good and not verdicts[doc_id].base_failed)
