@@ -4,6 +4,9 @@ A profile lists the most frequent runs of one to three letters, with word ends m
 commonest down. A document's distance from a language is the sum of how far each of its n-grams is
 out of place there; one that the language lacks counts as far as possible.
 
+The profiles are a table, and there may be any number of languages. They are sent to the tasks in
+shards of bounded size, with one pass over the texts for each shard.
+
 Equally frequent n-grams rank by their letters, and equally close languages by their names. Every
 row is judged by its own text, so ids may be null; a repeated row is learned from each time. A null
 or empty text is undetermined. A text of any length is counted whole, other columns play no part,
@@ -17,6 +20,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,11 +28,13 @@ from pyspark.sql import functions as F
 
 from tablewright import tasks
 from tablewright.llm import corpus
-from tablewright.operators.ranking import top_per_group
-from tablewright.sources.scratch import materialize_measured
+from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.ranking import keep_first, top_per_group
+from tablewright.sources.scratch import materialize, materialize_measured
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 1000
+# The n-grams of all profiles in one shard. Each takes 24 bytes.
+NGRAMS_PER_SHARD = 10**6
 
 # An n-gram is one number with this many bits for each code point. A blank marks the end of a word.
 CODE_BITS = 21
@@ -96,6 +102,26 @@ class Profiles:
         return self.languages[distances.argmin()], 1 - distances.min() / (self.size * len(ranked))
 
 
+class Model(NamedTuple):
+    """A ``table`` of the ``size`` commonest ``grams`` of each ``lang``, with its number of rows."""
+
+    table: DataFrame
+    languages: int
+    size: int
+
+    @property
+    def languages_per_shard(self) -> int:
+        return max(NGRAMS_PER_SHARD // self.size, 1)
+
+    def shards(self) -> Iterator[Profiles]:
+        """At least one shard, each fetched when it is asked for."""
+        remaining = self.table
+        for _ in range(0, max(self.languages, 1), self.languages_per_shard):
+            ranked = dict(remaining.orderBy("lang").limit(self.languages_per_shard).collect())
+            remaining = self.table.where(F.col("lang") > max(ranked, default=None))
+            yield Profiles(ranked, self.size)
+
+
 def _partial_counts(batches: tasks.Batches) -> Iterator[tasks.Columns]:
     for batch in tasks.slices(batches):
         texts = defaultdict(list)
@@ -106,7 +132,7 @@ def _partial_counts(batches: tasks.Batches) -> Iterator[tasks.Columns]:
             yield [language] * len(grams), grams, counts
 
 
-def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
+def learn_profiles(docs: DataFrame, size: int = 1000) -> Model:
     """Count the n-grams of all rows that have a ``lang``, and rank those of each language."""
     labelled = docs.select(F.col("lang").cast("string"), corpus.utf8()).where("lang IS NOT NULL")
     counts = tasks.map_partitions(labelled, _partial_counts, "lang string, gram long, n long")
@@ -114,20 +140,29 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     leading = top_per_group(totals, ["lang"], [F.desc("n"), "gram"], size).groupBy("lang")
     ranked = F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"].alias("grams")
     profiles, measured = materialize_measured(leading.agg(ranked), languages=F.count("*"))
-    if measured["languages"] > MOST_LANGUAGES:
-        raise ValueError(f"lang has {measured['languages']} values, too many to be languages")
-    return Profiles(dict(profiles.collect()), size)
+    return Model(profiles, measured["languages"], size)
+
+
+def _closest_in_shard(docs: DataFrame, profiles: Profiles, document_size: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def predicted(row_key: dict, text: bytes) -> tuple:
+        return row_key, *shared.value.closest(text.decode(errors="replace"), document_size)
+
+    texts = docs.select(corpus.row_key(), corpus.utf8())
+    return tasks.map_rows(texts, predicted, f"{corpus.ROW_KEY}, lang_pred string, score double")
 
 
-def identify(docs: DataFrame, profiles: Profiles, document_size: int = 300) -> DataFrame:
+def identify(docs: DataFrame, model: Model, document_size: int = 300) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score``, by its ``document_size`` top n-grams.
 
     A text without a letter is ``und`` with score 0, as is every text if no language was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def predicted(doc_id: int | None, text: bytes) -> tuple:
-        return doc_id, *shared.value.closest(text.decode(errors="replace"), document_size)
-
-    texts = docs.select(corpus.doc_id(), corpus.utf8())
-    return tasks.map_rows(texts, predicted, "doc_id long, lang_pred string, score double")
+    by_shard = (_closest_in_shard(docs, profiles, document_size) for profiles in model.shards())
+    if model.languages <= model.languages_per_shard:
+        (closest,) = by_shard
+    else:
+        rivals = union_all([materialize(predictions) for predictions in by_shard])
+        winners = keep_first(rivals, ["row_key"], [F.desc("score"), "lang_pred"])
+        closest = lookup(docs.select(corpus.row_key()), winners, ["row_key"])
+    return closest.select("row_key.doc_id", "lang_pred", "score")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import language, queries
 from tests.comparison import assert_rows, rows_of
+from tests.llm import plain
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -50,6 +51,24 @@ def test_odd_rows(table, corpus, with_clashes):
     assert language.identify(corpus([]), profiles).isEmpty()
 
 
+def test_predictions_and_scores_equal_plain_profiles(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").collect()
+    held_out = [crc32(b"%d" % row.doc_id) % 3 == 1 for row in docs]
+    labelled = [(row.text, row.lang) for row, hidden in zip(docs, held_out) if not hidden]
+    expected = zip(docs, held_out, plain.languages(labelled, [row.text for row in docs]))
+    result = queries.predicted_languages(spark, small_data)
+    assert_rows(result, [(row.doc_id, hidden, *found) for row, hidden, found in expected])
+
+
+def test_more_languages_than_fit_in_one_shard_are_all_learned(table, corpus):
+    labelled = [(plain.prose(at % 1400, 3), f"x{at}") for at in range(1500)]
+    model = language.learn_profiles(table([(0, *sample) for sample in labelled], LABELLED))
+    assert [len(shard.languages) for shard in model.shards()] == [1000, 500]
+    texts = [text for text, _ in labelled[::25]] * 2 + [""]
+    found = language.identify(corpus((None, text) for text in texts), model)
+    assert_rows(found.drop("doc_id"), plain.languages(labelled, texts))
+
+
 def test_held_out_documents_are_recognized_without_their_labels(spark, medium_data, tmp_path):
     docs = spark.read.parquet(f"{medium_data}/documents.parquet")
     result = queries.predicted_languages(spark, medium_data)
