@@ -1,6 +1,7 @@
 """UTF-8 CSV files with a header, quoted as RFC 4180 says.
 
-Cells may hold line breaks, so a file is never split: reading scales with the number of files.
+Cells may hold line breaks, so Spark's own reader gives each file to one task. Files that are too
+large for that, or whose rows must be numbered, are read as ``csv_splits`` describes.
 """
 
 from __future__ import annotations
@@ -9,16 +10,20 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablewright.functions.text import blank_if_null
-from tablewright.sources.file_order import file_split, number_in_file_order
+from tablewright.sources.csv_splits import header_end, read_rows
+from tablewright.sources.file_order import InputFiles
 
 # The cell text that stands for a missing value, as opposed to a blank one.
 MISSING_TOKEN = "NA"
 
 ROWS_PER_FILE = 1_000_000
 
+# Reading by splits takes two passes, which pays only for a file of more than this many splits.
+SPLITS_WORTH_SHARING = 2
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,7 +44,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """Read files whose header matches the DDL ``columns``. Empty cells are null."""
-    return spark.read.schema(columns).options(**READ_OPTIONS).csv(path)
+    files, schema = InputFiles(spark, path), StructType.fromDDL(columns)
+    are_small = files.largest_bytes <= SPLITS_WORTH_SHARING * files.split_bytes
+    # Where lines end in anything else, Spark's reader turns that into a line feed within cells too.
+    if are_small and header_end(files) == "\n":
+        return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    cells = read_rows(files, schema.names, DIALECT, is_declared=True).select("cells.*")
+    typed = (cells[at].try_cast(column.dataType) for at, column in enumerate(schema))
+    return cells.select(*typed).toDF(*schema.names)
 
 
 def read_unnumbered_csv(
@@ -53,12 +65,14 @@ def read_unnumbered_csv(
 
     The columns are those of the declared ``header`` or, without one, those that the files name.
     """
-    declared = StructType([StructField(name, StringType()) for name in header]) if header else None
-    scan = spark.read.options(**READ_OPTIONS).csv(path, declared)
-    absent = [name for name in required if name not in scan.columns]
-    if absent:
-        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
-    return number_in_file_order(scan.select("*", file_split()).drop(number_as), number_as)
+    names = list(header) or spark.read.options(**READ_OPTIONS).csv(path).columns
+    absent = [name for name in required if name not in names]
+    if absent or not names:
+        raise ValueError(f"the header of {path} lacks {', '.join(absent) or 'columns'}")
+    rows = read_rows(InputFiles(spark, path), names, DIALECT, is_declared=bool(header))
+    fields = rows.schema["cells"].dataType.names
+    cells = (rows["cells"][at].alias(name) for at, name in zip(fields, names) if name != number_as)
+    return rows.select(F.col("number").alias(number_as), *cells)
 
 
 def cell_text(cell: Column) -> Column:

@@ -1,8 +1,10 @@
-"""Number the rows of text files that carry no row numbers of their own."""
+"""The files behind a path, and the order of the rows in files that carry no row numbers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
@@ -13,11 +15,41 @@ from tablewright.sources.scratch import materialize
 MOST_ORDERED_FILES = 100_000
 
 
-def file_split() -> Column:
-    """The piece of a file from which a scanned row comes, as the column ``split``."""
-    # The path comes as a URI, whose escapes would not sort as the characters of the name do.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
-    return F.struct(path, "_metadata.file_block_start").alias("split")
+class InputFiles:
+    """The files that Spark's readers take from a path, and how Spark would split them.
+
+    ``listing`` has each file's ``uri``, the ``name`` by which it sorts, its ``length``, its last
+    change as ``received_at`` in UTC, and its ``content``, which is read only if it is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        uri, changed = F.col("_metadata.file_path"), F.col("modificationTime").cast("timestamp_ntz")
+        self.path = path
+        self.listing = spark.read.load(path, "binaryFile").select(
+            uri.alias("uri"),
+            # The escapes of a URI would not sort as the characters of the name do.
+            F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("name"),
+            "length",
+            F.convert_timezone(None, F.lit("UTC"), changed).alias("received_at"),
+            "content",
+        )
+        measures = F.min("uri"), F.count("*"), F.sum("length"), F.max("length")
+        self.first_uri, count, total, largest = self.listing.agg(*measures).first()
+
+        settings = spark._jsparkSession.sessionState().conf()
+        opening, cores = settings.filesOpenCostInBytes(), spark.sparkContext.defaultParallelism
+        work = (total or 0) + count * opening
+        self.split_bytes = min(settings.filesMaxPartitionBytes(), max(opening, work // cores, 1))
+        self.largest_bytes = largest or 0
+        splits = count + (total or 0) // self.split_bytes
+        self.tasks = max(min(splits, max(ceil(work / max(self.split_bytes, opening)), cores)), 1)
+
+    def pinned_session(self) -> SparkSession:
+        """A copy of the session that splits files alike each time, even if cores are lost."""
+        spark = self.listing.sparkSession
+        pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+        return pinned
 
 
 def in_file_order(rows: DataFrame, order: str) -> DataFrame:
@@ -29,8 +61,8 @@ def in_file_order(rows: DataFrame, order: str) -> DataFrame:
 def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number rows from ``after + 1`` by file path, then by position within the file.
 
-    ``scan`` has the column ``file_split()`` and has not been shuffled, so the rows of a split are
-    still adjacent and in order. The only window is over the list of splits, one row for each.
+    ``scan`` has a column ``split`` that sorts in file order, and the rows of a split are adjacent
+    and in order. The only window is over the list of splits, one row for each.
     """
     rows = materialize(scan.withColumn("_position", F.monotonically_increasing_id()))
     splits = rows.groupBy("split").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))

@@ -5,6 +5,7 @@ They go through Hadoop, so they reach every file system that the session can wri
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,30 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``qualified``, but as the unescaped path that Spark's readers and statements take."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def resolved(spark: SparkSession, location: str) -> str:
+    """``qualified``, and followed through mount tables to the file system that holds it."""
+    filesystem, path = _locate(spark, location)
+    if not filesystem.exists(path):
+        return qualified(spark, location)
+    return filesystem.resolvePath(path).toUri().toASCIIString()
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """What is in a folder, as it streams in: name, whether a folder, size and microsecond time."""
+    filesystem, path = _locate(spark, folder)
+    statuses = filesystem.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        changed = 1000 * status.getModificationTime()
+        yield status.getPath().getName(), status.isDirectory(), status.getLen(), changed
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = _locate(spark, location)
@@ -33,12 +58,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def read_start(spark: SparkSession, uri: str, most_bytes: int = 2**16) -> bytes:
+    """The first bytes of the file at a full URI."""
+    return _read(spark, spark._jvm.java.net.URI(uri), most_bytes)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
+    return _read(spark, location, 2**31 - 1).decode()
+
+
+def _read(spark: SparkSession, location, most_bytes: int) -> bytes:
     filesystem, path = _locate(spark, location)
     stream = filesystem.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(most_bytes))
     finally:
         stream.close()
 
@@ -50,15 +84,20 @@ def reveal(spark: SparkSession, draft: str, location: str) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
-def publish(spark: SparkSession, location: str, content: bytes) -> None:
-    """Make a new small file appear whole or not at all; an existing file is an error."""
-    draft = f"{location}.{uuid4().hex}.draft"
-    filesystem, path = _locate(spark, draft)
-    stream = filesystem.create(path)
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new small file; an existing one is an error."""
+    filesystem, path = _locate(spark, location)
+    stream = filesystem.create(path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def publish(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new small file appear whole or not at all; an existing file is an error."""
+    draft = f"{location}.{uuid4().hex}.draft"
+    write_file(spark, draft, content)
     reveal(spark, draft, location)
 
 

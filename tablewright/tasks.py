@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +27,24 @@ Columns = Sequence[Sequence]
 SLICE_SIZE = 2**21
 
 _supplied_applications: set[str] = set()
+_supplying = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
     package, context = Path(tablewright.__file__).parent, spark.sparkContext
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = filesystem.TemporaryFolder(spark, shared_root(spark)).location
-    location = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    filesystem.publish(spark, location, content.getvalue())
-    context.addPyFile(filesystem.qualified(spark, location))
-    _supplied_applications.add(context.applicationId)
+    with _supplying:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = filesystem.TemporaryFolder(spark, shared_root(spark)).location
+        location = f"{folder}/{folder.rpartition('/')[2]}.zip"
+        filesystem.write_file(spark, location, content.getvalue())
+        context.addPyFile(filesystem.qualified(spark, location))
+        _supplied_applications.add(context.applicationId)
 
 
 def slices(batches: Batches, size: int = SLICE_SIZE) -> Batches:

@@ -85,11 +85,18 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
         yield frames
 
 
+def _steps(frames, name: str) -> list:
+    nodes = [frame._jdf.queryExecution().executedPlan() for frame in frames]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return [node for node in nodes if node.nodeName().startswith(name)]
+
+
 def shuffles_of(column: str, frames) -> list:
     """The exchanges through which a column passes."""
-    pending, found = [frame._jdf.queryExecution().executedPlan() for frame in frames], []
-    for node in pending:
-        pending += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
-            found.append(node)
-    return found
+    return [step for step in _steps(frames, "Exchange") if column in [*step.schema().fieldNames()]]
+
+
+def files_read(frame: DataFrame) -> int:
+    """The number of Parquet files that the scans of a collected frame opened."""
+    return sum(scan.metrics().apply("numFiles").value() for scan in _steps([frame], "Scan parquet"))

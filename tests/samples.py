@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from datetime import datetime
 from unittest import mock
+from uuid import uuid4
 
 import pytest
 
@@ -70,6 +71,14 @@ def records(*texts: str, first: int = 1, received_at: datetime = NOON) -> list[t
     return [(number, received_at, text) for number, text in enumerate(texts, first)]
 
 
+def mounted(spark, folder) -> str:
+    """A location of a local folder under a scheme that only Hadoop can open."""
+    table = uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./folder"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{table}/folder"
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1, published: bool = False):
     """Expect the block to die at its ``number``-th commit, just before or just after it."""
