@@ -1,66 +1,56 @@
 """Opaque files as rows, and rows as files.
 
-Spark's own reader of binary files lists them all in one process, and skips empty files and names
-that start with a dot or an underscore. It has no writer. So here the tasks list, read and write
-the files, on any file system that PyArrow can open. Paths are relative to a ``folder``.
+Spark's own reader of binary files skips empty files and names that start with a dot or an
+underscore, and it has no writer. So here the tasks read and write the files through PyArrow, which
+opens mounted file systems, HDFS and the common object stores. Paths are relative to a ``folder``.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
+from string import punctuation
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import union_all
-from tablewright.session import shuffle_partitions
 from tablewright.sources import filesystem
-from tablewright.sources.scratch import materialize_measured
-from tablewright.sources.tables import literal_table
 
-ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz"
 BYTES_PER_BATCH = 16 * 1024**2
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` (UTC) of every file at any depth.
+def _for_arrow(uri: str) -> str:
+    """Hadoop has its own names for the scheme of S3, and leaves letters beyond ASCII unescaped."""
+    return quote(re.sub(r"\As3[an]:", "s3:", uri), safe=punctuation)
 
-    The folders of each level are shared among the tasks. One folder is listed by one task.
-    """
-    uri, schema = filesystem.qualified(spark, folder), StructType.fromDDL(ENTRY_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def entries(batches):
-        store, root = FileSystem.from_uri(uri)
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = store.get_file_info(FileSelector(posixpath.join(root, parent)))
-            columns = [
-                [posixpath.join(parent, entry.base_name) for entry in found],
-                [entry.type == FileType.Directory for entry in found],
-                [entry.size for entry in found],
-                [entry.mtime for entry in found],
-            ]
-            yield pa.record_batch(columns, schema=arrow_schema)
-
-    levels, parents, count = [], literal_table(spark, [[""]], "path string"), 1
-    while count:
-        shared = parents.select("path").repartition(min(count, shuffle_partitions(spark)), "path")
-        level, measured = materialize_measured(
-            shared.mapInArrow(entries, schema), folders=F.count_if("is_folder")
-        )
-        levels.append(level)
-        parents, count = level.where("is_folder"), measured["folders"]
-    return union_all(levels).where("NOT is_folder").drop("is_folder")
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which tasks open a location."""
+    return _for_arrow(filesystem.resolved(spark, location))
+
+
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI, and the path within it."""
+    return FileSystem.from_uri(_for_arrow(uri))
+
+
+def is_within_reach(uri: str) -> bool:
+    """Whether tasks can open the file at a URI without Hadoop."""
+    try:
+        store, path = open_store(uri)
+        return store.get_file_info(path).type == FileType.File
+    except (pa.ArrowException, OSError):
+        return False
 
 
 def file_size(spark: SparkSession, folder: str, path: Column) -> Column:
     """The number of bytes in the file at a path; null if there is none."""
-    uri = filesystem.qualified(spark, folder)
+    uri = task_uri(spark, folder)
 
     @F.arrow_udf("long")
     def sizes(paths: pa.Array) -> pa.Array:
@@ -73,7 +63,7 @@ def file_size(spark: SparkSession, folder: str, path: Column) -> Column:
 
 def with_content(rows: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of the file at each row's ``path``; null where the path is null."""
-    uri = filesystem.qualified(rows.sparkSession, folder)
+    uri = task_uri(rows.sparkSession, folder)
 
     def read(batches):
         store, root = FileSystem.from_uri(uri)
@@ -101,7 +91,8 @@ def write_binary_files(files: DataFrame, folder: str) -> int:
     A file is drafted at the top of the folder and moved into place when it is whole. A task is thus
     safe to run again, and one that is stopped leaves nothing among the finished files.
     """
-    uri = filesystem.qualified(files.sparkSession, folder)
+    filesystem.make_folder(files.sparkSession, folder)
+    uri = task_uri(files.sparkSession, folder)
 
     def write(batches):
         store, root = FileSystem.from_uri(uri)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.file_order import file_split, number_in_file_order
+from tablewright.sources import filesystem
+from tablewright.sources.file_order import InputFiles, number_in_file_order
+from tablewright.sources.xml_splits import cut_records
 
 # Opens the processing instruction that carries a record's number; XML parsers skip it.
 NUMBER_MARK = "<?tablewright-record "
@@ -27,7 +29,12 @@ def _write_documents(lines: DataFrame, folder: str, root_tag: str, last_line: st
         yield from batches
         yield pa.record_batch({"value": [closing]})
 
-    lines.toDF("value").mapInArrow(enclose, "value string").write.text(folder)
+    counted = Observation()
+    enclosed = lines.toDF("value").mapInArrow(enclose, "value string")
+    enclosed.observe(counted, F.count("*").alias("lines")).write.text(folder)
+    if not counted.get["lines"]:
+        document = f"{opening}\n{closing}\n".encode()
+        filesystem.publish(lines.sparkSession, f"{folder}/empty.xml", document)
 
 
 def write_xml(records: DataFrame, folder: str, root_tag: str) -> None:
@@ -55,25 +62,31 @@ def read_numbered_xml(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_xml_records(spark: SparkSession, path: str, record_tag: str | None = None) -> DataFrame:
+    """Each child of the root of ordinary XML documents as ``record_xml``, whatever its name.
+
+    A document may be of any size, compressed, and in any encoding that it declares. A record comes
+    back as written, with the namespace prefixes and entities added that it takes from its document.
+    It is ``received_at`` the last change of its file, and ``split`` sorts in file order.
+
+    In a damaged document, records are told by ``record_tag``, by default the tag of the first. One
+    that is cut short comes back as far as it goes. A file that is no XML raises ``ValueError``.
+    """
+    files = InputFiles(spark, path)
+    if not files.first_uri:
+        raise ValueError(f"there is no XML document in {path}")
+    split = F.struct("name", "start").alias("split")
+    return cut_records(files, record_tag).select(split, "received_at", "record_xml")
+
+
 def read_xml(spark: SparkSession, path: str, record_tag: str, after: int = 0) -> DataFrame:
-    """Read ordinary UTF-8 XML files into ``record_no``, ``received_at`` and ``record_xml``.
+    """``read_xml_records``, with a ``record_no`` from ``after + 1`` in file order.
 
-    Records are numbered from ``after + 1`` in file order and are received when their file was last
-    changed. A record runs from its start tag to its end tag or, if it is cut short, to the next
-    start tag. These tags must not occur inside records, comments or CDATA sections, and a record
-    cannot use namespace prefixes or entities that are declared outside it.
+    Documents may be empty, but if they hold records and none is a ``record_tag``, the path is taken
+    to be wrong and ``ValueError`` is raised.
     """
-    tag, end_tag = re.escape(record_tag), f"</{record_tag}>"
-    start_tag = rf"<{tag}[\s/>]"
-    pieces = spark.read.schema("value string").text(path, lineSep=end_tag)
-    changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    parts = F.split(F.concat("value", F.lit(end_tag)), f"(?={start_tag})")
-    records = pieces.select(
-        file_split(),
-        F.convert_timezone(None, F.lit("UTC"), changed).alias("received_at"),
-        F.explode(parts).alias("record_xml"),
-    ).where(F.col("record_xml").rlike(rf"\A{start_tag}"))
-    numbered = number_in_file_order(records, "record_no", after)
-    if numbered.isEmpty():
+    numbered = number_in_file_order(read_xml_records(spark, path, record_tag), "record_no", after)
+    is_expected = F.col("record_xml").rlike(rf"<{re.escape(record_tag)}[\s/>]")
+    if numbered.where(is_expected).isEmpty() and not numbered.isEmpty():
         raise ValueError(f"there is no {record_tag} element in {path}")
     return numbered

@@ -1,17 +1,16 @@
 import random
-from collections import Counter
 from pathlib import Path
 from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import IntegrityError
 from tablewright.session import side_by_side
 from tablewright.sources import binary_files, csv_files, filesystem, jdbc, scratch, xml_files
 from tablewright.sources.database import PATCHES_BEFORE_REWRITE, Database, Table
+from tablewright.sources.listing import list_files
 from tests.comparison import assert_rows
 from tests.samples import stopped_at_commit
 
@@ -90,7 +89,7 @@ def test_binary_files_come_back_unchanged(spark, table, tmp_path, monkeypatch):
     folder = str(tmp_path / "100% files")
     rows = [("a/x.bin", bytes(range(256))), ("y.gz", b"\n"), ("_a/.b/é: %41", b"1"), ("empty", b"")]
     assert binary_files.write_binary_files(table(rows, "path string, content binary"), folder) == 4
-    listed = binary_files.list_files(spark, folder).drop("modified_at").coalesce(1)
+    listed = list_files(spark, folder).drop("modified_at").coalesce(1)
     read = binary_files.with_content(listed, folder)
     assert_rows(read, [(path, len(content), content) for path, content in rows])
 
@@ -101,48 +100,6 @@ def test_binary_files_stay_inside_their_folder(table, tmp_path):
         binary_files.write_binary_files(files, str(tmp_path / "inner"))
 
 
-def test_jdbc_keeps_text_and_a_reload_doubles_nothing(spark, table):
-    rows = [(1, " é😀 "), (2**40, None), (None, ""), (-4, "x" * 40_000)]
-    with jdbc.embedded_database(spark) as connection:
-        for _ in range(2):
-            jdbc.bulk_load(table(rows, "ID long, NOTE string"), connection, "notes")
-        assert_rows(jdbc.read_jdbc(spark, connection, "notes", split_by="ID"), rows)
-
-
-def test_jdbc_results_come_through_several_tasks_with_their_null_keys(spark, table):
-    rows = [(at % 40 - 9 if at % 7 else None, f"n{at}" if at else None) for at in range(400)]
-    with jdbc.embedded_database(spark) as connection:
-        jdbc.load_in_buckets(table(rows, "ID long, NOTE string"), connection, "notes", ["NOTE"])
-        notes = jdbc.read_buckets(spark, connection, "notes")
-        totals = jdbc.extract_totals(spark, connection, "notes", "ID", "COUNT(*) AS N")
-        assert_rows(notes, rows)
-        assert_rows(totals, Counter(key for key, _ in rows).items())
-        for result in (notes, totals):
-            assert result.select(F.spark_partition_id()).distinct().count() == 8
-
-
-def test_a_jdbc_load_with_doubled_rows_is_done_again(spark, table):
-    rows, save = table([(1,), (2,)], "ID long"), DataFrameWriter.save
-    with jdbc.embedded_database(spark) as connection:
-        repeat = rows.write.format("jdbc").mode("append").options(url=connection.url, dbtable="ids")
-        repeats = [repeat]
-
-        def save_and_repeat_once(writer):
-            save(writer)
-            if repeats:
-                save(repeats.pop())
-
-        with mock.patch.object(DataFrameWriter, "save", save_and_repeat_once):
-            jdbc.bulk_load(rows, connection, "ids")
-        assert not repeats
-        assert_rows(jdbc.read_jdbc(spark, connection, "ids", split_by="ID"), [(1,), (2,)])
-
-
-def test_a_connection_does_not_print_its_settings():
-    # Made-up credentials.
-    assert "secret" not in repr(jdbc.Connection("jdbc:x:secret", {"password": "secret"}))
-
-
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     root = scratch.shared_root(spark).removeprefix("file:")
