@@ -9,6 +9,7 @@ from tablewright.functions.dates import publication_date, quarter_number
 from tablewright.plans.publications import facts, normalize
 from tablewright.plans.publications.queries import (
     ISSUE_COLUMNS,
+    extract_xml_paths,
     loaded_articles,
     parsed_once,
     xml_records,
@@ -27,9 +28,13 @@ def _count_records(fields: DataFrame, *groups) -> DataFrame:
 
 def record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's PMID attribute, ISSN, title and first author, as the XML has them."""
-    first_author = F.get("authors", 0)["last_name"].alias("first_author")
-    fields = _fields(spark, data_dir, with_authors=True)
-    return fields.select("record_no", "pmid", "issn", "article_title", first_author)
+    paths = {
+        "pmid": "@PMID",
+        "issn": "(PubDetails/Journal)[1]//ISSN",
+        "article_title": "PubDetails/ArticleTitle",
+        "first_author": "(PubDetails/AuthorList/Author)[1]/*[1]",
+    }
+    return extract_xml_paths(spark, data_dir, paths).drop("well_formed")
 
 
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
