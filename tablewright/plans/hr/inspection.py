@@ -16,7 +16,7 @@ from tablewright.operators.ranking import above_average, top_rows
 from tablewright.operators.skew import split_join
 from tablewright.plans.hr.queries import AGE_DAY, bonuses, titles, workers
 from tablewright.plans.hr.reports import by_worker_id, create_bonus_view
-from tablewright.sources import jdbc
+from tablewright.sources import jdbc, jdbc_tables
 from tablewright.sources.database import Database, Table
 from tablewright.sources.scratch import materialize
 
@@ -157,8 +157,9 @@ def transferred_bonus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         jdbc.configured_connection(spark, "source") as source,
         jdbc.configured_connection(spark, "target") as target,
     ):
-        jdbc.bulk_load(bonuses(spark, data_dir).toDF("WORKER_ID", "AMOUNT"), source, "bonuses")
+        payments = bonuses(spark, data_dir).toDF("WORKER_ID", "AMOUNT")
+        jdbc_tables.bulk_load(payments, source, "bonuses", indexed=["WORKER_ID"])
         totals = jdbc.extract_totals(spark, source, "bonuses", "WORKER_ID", "SUM(AMOUNT) AS TOTAL")
-        jdbc.bulk_load(materialize(totals), target, "bonus_totals")
-        loaded = jdbc.read_jdbc(spark, target, "bonus_totals", split_by="WORKER_ID")
+        jdbc_tables.bulk_load(totals, target, "bonus_totals")
+        loaded = jdbc.read_jdbc(spark, target, "bonus_totals")
         return materialize(loaded.toDF("worker_id", "bonus_total"))

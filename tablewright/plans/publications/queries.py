@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import utc_time
 from tablewright.operators.joins import lookup
 from tablewright.operators.sieve import fetch_rows
+from tablewright.operators.xml_paths import extract_paths
 from tablewright.plans.publications import (
     facts,
     identities,
@@ -42,6 +44,17 @@ SECOND_DELIVERY = datetime(2024, 10, 1)
 
 ISSUE_COLUMNS = (*schema.ISSUE_KEY, "year", "month", "quarter")
 
+# Fields by XPath, most of which the standard load leaves out.
+FURTHER_FIELDS = {
+    "pmid": "@PMID",
+    "article_title": "PubDetails/ArticleTitle",
+    "issn_type": ".//ISSN/@IssnType",
+    "print_issn": './/ISSN[@IssnType="Print"]',
+    "volume": ".//JournalIssue//Volume",
+    "affiliation": ".//Affiliation",
+    "second_author": "PubDetails/AuthorList/Author[2]/*[1]",
+}
+
 
 def xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records, shared among all cores for parsing."""
@@ -130,6 +143,13 @@ def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_xml_paths(
+    spark: SparkSession, data_dir: str, paths: Mapping[str, str] = FURTHER_FIELDS
+) -> DataFrame:
+    """Every record, loadable or not, with one column for each of the caller's named paths."""
+    return extract_paths(xml_records(spark, data_dir).drop("received_at"), paths, schema.RECORD_TAG)
+
+
 def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load XML files into the four normalized tables, and return them joined."""
     database = Database.temporary(spark, "publications")
@@ -179,6 +199,10 @@ def journal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_facts(_journal_tables(spark, data_dir), target, warehouse.JOURNAL)
 
 
+def _read_back(spark: SparkSession, target: jdbc.Connection, table: Table) -> DataFrame:
+    return materialize(jdbc.read_jdbc(spark, target, table.name).select(*table.names))
+
+
 def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the journal facts from one relational database into another, and read them back."""
     with (
@@ -187,7 +211,7 @@ def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         transfer.export_tables(_journal_tables(spark, data_dir), source)
         transfer.transfer_journal_facts(spark, source, target)
-        return materialize(jdbc.read_buckets(spark, target, JOURNAL_FACTS.name))
+        return _read_back(spark, target, JOURNAL_FACTS)
 
 
 def _by_kind(authors: DataFrame, journals: DataFrame) -> DataFrame:
@@ -208,8 +232,8 @@ def warehouse_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         transfer.export_tables(publications, source)
         transfer.transfer_facts(spark, source, target)
-        authors = materialize(jdbc.read_buckets(spark, target, AUTHOR_FACTS.name))
-        journals = materialize(jdbc.read_buckets(spark, target, JOURNAL_FACTS.name))
+        authors = _read_back(spark, target, AUTHOR_FACTS)
+        journals = _read_back(spark, target, JOURNAL_FACTS)
     leading = facts.top_authors(authors).select("author_id", "place")
     best = facts.top_journal(journals).select(*JOURNAL_FACTS.key, F.lit(1).alias("place"))
     counts = ("num_articles", "num_coauthors", "avg_articles_per_year")
@@ -219,6 +243,29 @@ def warehouse_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("kind", "author_id", "issn", "name", *counts, "place")
 
 
+def publish_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the first delivery's facts in keyed tables by those of all records, with outcomes."""
+    stored = Database.temporary(spark, "warehouse")
+    with jdbc.configured_connection(spark, "target") as connection:
+        target = transfer.KeyedWarehouse(connection)
+        target.create_tables(spark)
+        for records in _deliveries(spark, data_dir)[0], xml_records(spark, data_dir):
+            publications = Database.temporary(spark, "publications")
+            jobs.load_records(publications, records)
+            warehouse.build_warehouse(publications, stored)
+            target.publish(stored)
+
+        def outcomes(table: Table, quarantine: Table, name: str) -> DataFrame:
+            rows = _read_back(spark, connection, table).withColumn("reason", F.lit("published"))
+            rows = rows.unionByName(stored.read(quarantine))
+            return rows.withColumnsRenamed({name: "name", "reason": "outcome"})
+
+        authors = outcomes(AUTHOR_FACTS, schema.UNPUBLISHED_AUTHORS, "author_name")
+        journals = outcomes(JOURNAL_FACTS, schema.UNPUBLISHED_JOURNALS, "journal_name")
+    shown = ("kind", "author_id", "issn", "name", "num_articles", "num_coauthors", "outcome")
+    return _by_kind(authors, journals).select(*shown)
+
+
 def warehouse_revision_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the second delivery, revisions included, into the facts, and say what that did."""
     first, second = _deliveries(spark, data_dir)

@@ -44,7 +44,7 @@ REJECTED_RECORDS = Table(
     "record_no bigint not null, reason string not null, record_xml string",
     key=("record_no",),
 )
-NORMALIZED_TABLES = (ARTICLES, JOURNALS, AUTHORS, ARTICLE_AUTHOR)
+NORMALIZED_TABLES = (JOURNALS, ARTICLES, AUTHORS, ARTICLE_AUTHOR)
 
 # The facts that each delivery since the first load has touched, for a warehouse to catch up with.
 TOUCHED_AUTHORS = Table("touched_authors", "change_no bigint not null, author_id bigint not null")
@@ -69,6 +69,10 @@ TOP_AUTHORS = Table(
 TOP_JOURNAL = Table("top_journal", "issn string, journal_name string, avg_articles_per_year bigint")
 WAREHOUSE_TABLES = (AUTHOR_FACTS, JOURNAL_FACTS, TOP_AUTHORS, TOP_JOURNAL)
 
+# The facts that the last publication to a relational database had to leave out.
+UNPUBLISHED_AUTHORS = Table("unpublished_authors", f"{AUTHOR_FACTS.columns}, reason string")
+UNPUBLISHED_JOURNALS = Table("unpublished_journals", f"{JOURNAL_FACTS.columns}, reason string")
+
 JOURNAL_PERIODS = Table(
     "journal_periods",
     """level string, issn string, journal_title string, year string, quarter bigint, month bigint,

@@ -119,6 +119,15 @@ SELECT record_no,
     if(reason IS NULL, len(listed), NULL) AS num_authors
 FROM records"""
 
+_PRINT_ISSN = """regexp_extract(x, '(?s)<ISSN[^>]* IssnType="Print".*')"""
+
+EXTRACT_XML_PATHS = f"""WITH {_RECORDS}
+SELECT f.record_no, x IS NOT NULL AS well_formed, pmid_text AS pmid, article_title,
+    regexp_extract_all(x, '<ISSN[^>]* IssnType="([^"]*)"', 1)[1] AS issn_type,
+    {_text(_PRINT_ISSN, "ISSN")} AS print_issn, {_text("x", "Volume")} AS volume,
+    {_text("x", "Affiliation")} AS affiliation, last_name AS second_author
+FROM fields f LEFT JOIN entries e ON e.record_no = f.record_no AND list_position = 2"""
+
 NORMALIZE_ARTICLES = f"""WITH {_RECORDS}
 SELECT pmid, author_id, article_title, journal_id, issn, journal_title, pub_date,
     last_name, fore_name, initials
@@ -167,6 +176,20 @@ SELECT 'journal', NULL, f.issn, f.journal_name, numsum, NULL, f.avg_articles_per
 FROM ({JOURNAL_FACTS}) f LEFT JOIN (SELECT *, 1 AS place FROM ({TOP_JOURNAL})) t
 ON f.issn IS NOT DISTINCT FROM t.issn AND f.journal_name IS NOT DISTINCT FROM t.journal_name"""
 
+PUBLISH_KEYED_FACTS = f"""
+SELECT 'author' AS kind, author_id, NULL::VARCHAR AS issn, author_name AS name, num_articles,
+    num_coauthors, if(length(author_name) > 255, 'too_long', 'published') AS outcome
+FROM ({AUTHOR_FACTS})
+UNION ALL
+SELECT 'journal', NULL, issn, journal_name, numsum, NULL, coalesce(fault, if(1 = row_number() OVER (
+    PARTITION BY fault, rtrim(lower(issn), ' '), rtrim(lower(journal_name), ' ')
+    ORDER BY numsum DESC, issn, journal_name), 'published', 'repeated_key'))
+FROM (
+    SELECT *, CASE WHEN issn || journal_name IS NULL THEN 'null_key'
+        WHEN greatest(length(issn), length(journal_name)) > 255 THEN 'too_long' END AS fault
+    FROM ({JOURNAL_FACTS})
+)"""
+
 WAREHOUSE_REVISION_RUN = f"""WITH {_RECORDS},
 winners AS (
     SELECT * FROM records, (VALUES (false), (true)) stages(merged)

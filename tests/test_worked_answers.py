@@ -1,15 +1,18 @@
 """Small cases with ties, nulls and no rows at all, whose answers were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from tablewright.plans.hr.reports import department_salaries
 from tablewright.plans.incidents import reports
 from tablewright.plans.incidents.schema import EXPORT_COLUMNS
 from tablewright.plans.incidents.strikes import civil_incidents
 from tablewright.plans.media import catalogue, customers
-from tablewright.plans.publications import facts
+from tablewright.plans.publications import facts, queries
+from tablewright.plans.publications.schema import RECORD_COLUMNS
 from tests.comparison import assert_rows
-from tests.samples import strike
+from tests.samples import article, records, strike
 
 
 def assert_answer(question, rows, expected, if_empty=()) -> None:
@@ -129,3 +132,40 @@ def test_buyers_count_once_and_states_without_any_are_left_out(table):
     counted = customers.buyers_by_state(people, purchases, states)
     assert counted.collect() == [("Iowa", 1), ("Utah", 2)]
     assert_rows(customers.buyers_by_state(people, purchases.limit(0), states), [])
+
+
+@pytest.fixture
+def two_deliveries(table, tmp_path) -> str:
+    first = records(article(1, "A", "O'B", issn="1"), article(2, "A", "C", journal="Beta", date=""))
+    late = article(2, "A", "D", issn="1"), article(3, "D", issn="1", date="<Year>2001</Year>")
+    second = records(*late, first=3, received_at=datetime(2024, 11, 1))
+    table(first + second, RECORD_COLUMNS).write.parquet(f"{tmp_path}/article_xml.parquet")
+    return str(tmp_path)
+
+
+def test_facts_and_places_come_back_from_the_warehouse_database(spark, two_deliveries):
+    assert_rows(
+        queries.warehouse_database_run(spark, two_deliveries),
+        [
+            ("author", 1, None, "A,    ", 2, 2, None, 1),
+            ("author", 2, None, "O''B,    ", 1, 1, None, 2),
+            ("author", 4, None, "C,    ", 1, 1, None, 3),
+            ("author", 5, None, "D,    ", 1, 0, None, 4),
+            ("journal", None, "1", "Alpha", 2, None, 1, 1),
+            ("journal", None, None, "Beta", 1, None, None, None),
+        ],
+    )
+
+
+def test_a_revision_corrects_both_fact_tables(spark, two_deliveries):
+    assert_rows(
+        queries.warehouse_revision_run(spark, two_deliveries).drop("fore_name", "initials"),
+        [
+            ("author", "A", None, None, 2, 2, None, "unchanged"),
+            ("author", "O'B", None, None, 1, 1, None, "unchanged"),
+            ("author", "C", None, None, None, None, None, "deleted"),
+            ("author", "D", None, None, 2, 1, None, "inserted"),
+            ("journal", None, "1", "Alpha", 3, None, 2, "updated"),
+            ("journal", None, None, "Beta", None, None, None, "deleted"),
+        ],
+    )
