@@ -1,6 +1,7 @@
 """Inputs, code lists and stored tables of the course database."""
 
 from tablewright.sources.database import Table
+from tablewright.sources.ledger import Ledger
 
 # The affiliation codes, as the inputs write them, and their names.
 AFFILIATION_NAMES = {"1": "PT", "2": "FT", "3": "Contract"}
@@ -59,6 +60,10 @@ AUDIT_LOG = Table(
     key=("audit_id",),
 )
 FAILED_CHANGES = Table("change_rejects", f"{CHANGE_COLUMNS}, reason string not null", key=("seq",))
+# Every statement that was applied or quarantined.
+HANDLED_CHANGES = Ledger.of("handled_changes", "seq")
+# The authors as they were before the last snapshot that changed any of them.
+PREVIOUS_AUTHORS = Table("previous_authors", AUDITED_AUTHORS.columns, key=("aid",))
 ABORTED_BATCHES = Table(
     "aborted_batches",
     "batch_id bigint not null, failed_seq bigint, reason string, num_rows bigint",

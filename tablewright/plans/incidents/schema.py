@@ -1,6 +1,7 @@
 """Inputs, code lists and stored tables of the incident database."""
 
 from tablewright.sources.database import Table
+from tablewright.sources.ledger import Ledger
 
 # The sky conditions and their ids.
 SKY_CONDITIONS = {"No Cloud": 1, "Some Cloud": 2, "Overcast": 3}
@@ -71,7 +72,7 @@ INCIDENTS = Table(
 STRIKE_REJECTS = Table("strike_rejects", f"{EXPORT_COLUMNS}, reason string", key=("line_no",))
 REQUEST_REJECTS = Table("request_rejects", f"{REQUEST_COLUMNS}, reason string", key=("seq",))
 # Every request that was added or rejected, also if its incident has since been purged.
-HANDLED_REQUESTS = Table("handled_requests", "seq bigint not null", key=("seq",))
+HANDLED_REQUESTS = Ledger.of("handled_requests", "seq")
 ACCEPTED_REQUESTS = Table("accepted_requests", REQUEST_COLUMNS, key=("seq",))
 
 TOP_AIRLINES = Table("incident_top_airlines", "place bigint, airline string, num_incidents bigint")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -36,6 +37,8 @@ log = logging.getLogger(__name__)
 
 # A table is written anew once it has this many upserts and they make up half of its rows.
 PATCHES_BEFORE_REWRITE = 16
+# Compaction leaves a folder of this many rows as it is, and all folders before it.
+SETTLED_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,10 @@ class Table:
         """The rows without the working columns that this table does not have."""
         return rows.select(*(name for name in rows.columns if name in self.names))
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows of many small folders, arranged to be written as few files."""
+        return rows.hint("rebalance", *self.partition_by)
+
 
 @dataclass
 class _Stored:
@@ -82,6 +89,17 @@ class _Stored:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def take_recent(self) -> _Stored:
+        """Split off the folders that were written after the last settled one."""
+        sizes = self.folders | self.patches
+        number = {folder: int(re.match(r"_write=(\d+)", folder)[1]) for folder in sizes}
+        settled = max((number[name] for name in sizes if sizes[name] >= SETTLED_ROWS), default=0)
+        folders, patches = (
+            {folder: counts.pop(folder) for folder in list(counts) if number[folder] > settled}
+            for counts in (self.folders, self.patches)
+        )
+        return _Stored(self.schema, folders, patches)
+
 
 class Snapshot:
     """The tables as of one commit, and the ``marks`` in which jobs note how far they have come."""
@@ -92,21 +110,18 @@ class Snapshot:
         if version:
             state = json.loads(filesystem.read_text(self.spark, database.commit_file(version)))
         self._tables = {name: _Stored(**stored) for name, stored in state["tables"].items()}
-        self.marks: dict[str, int] = state["marks"]
+        self.marks: dict[str, int | str | None] = state["marks"]
 
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
     def read(self, table: Table, **partition: Column) -> DataFrame:
         """The table's current rows; given values of its partition columns, only that partition."""
-        stored = self._stored(table)
-        rows = self._scan(table, stored.folders, **partition)
-        if stored.patches:
-            key = table.match_on or table.key
-            patches = self._scan(table, stored.patches, **partition)
-            latest = patches.groupBy(*key).agg(F.max("_write").alias("_latest"))
-            rows = lookup(rows, latest, key, "left").where("_latest IS NULL OR _write >= _latest")
-        return rows.select(*(f"`{name}`" for name in stored.columns.names))
+        return self._current(table, self._stored(table), **partition)
+
+    def is_unwritten(self, table: Table) -> bool:
+        """Whether the table has no files."""
+        return not self._stored(table).folders
 
     def greatest_key(self, table: Table) -> int:
         """The greatest integer key written since the table was last replaced; 0 if none."""
@@ -129,6 +144,15 @@ class Snapshot:
             raise LookupError(f"there is no table {table.name} in {self._root}")
         return self._tables[table.name]
 
+    def _current(self, table: Table, stored: _Stored, **partition: Column) -> DataFrame:
+        rows = self._scan(table, stored.folders, **partition)
+        if stored.patches:
+            key = table.match_on or table.key
+            patches = self._scan(table, stored.patches, **partition)
+            latest = patches.groupBy(*key).agg(F.max("_write").alias("_latest"))
+            rows = lookup(rows, latest, key, "left").where("_latest IS NULL OR _write >= _latest")
+        return rows.select(*(f"`{name}`" for name in stored.columns.names))
+
     def _scan(self, table: Table, folders: Collection[str], **partition: Column) -> DataFrame:
         columns = self._stored(table).columns.add("_write", "long").add("_attempt", "string")
         if not folders:
@@ -189,6 +213,16 @@ class Transaction(Snapshot):
         stored.patches |= written
         return sum(written.values())
 
+    def compact(self, table: Table) -> None:
+        """Write the table's small, recent folders anew as one. Settled ones are not even read."""
+        stored = self._stored(table)
+        recent = stored.take_recent()
+        if recent.patches and stored.folders:
+            match = (*(table.match_on or table.key), *table.partition_by)
+            self.delete(table, self._scan(table, recent.patches).select(*match).distinct())
+        if recent.folders:
+            self.append(table, table.regrouped(self._current(table, recent)))
+
     def check_keys(self, *tables: Table, all_rows: bool = False) -> None:
         """Raise ``IntegrityError`` if a row repeats a key or lacks its parent.
 
@@ -299,10 +333,10 @@ class Database:
         return transaction.read(table)
 
     def compact(self, *tables: Table) -> None:
-        """Write tables anew that many small appends have scattered over many folders."""
+        """Gather the rows that many small, recent writes have scattered over many folders."""
         with self.transaction() as transaction:
             for table in tables:
-                transaction.replace(table, transaction.read(table))
+                transaction.compact(table)
 
     def row_counts(self, *tables: Table) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, counted from its files."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.plans.courses import schema
 from tablewright.plans.courses.jobs import audited_table, merge_changes
-from tablewright.plans.courses.schema import AUDIT_LOG, CHANGE_COLUMNS, FAILED_CHANGES
 from tablewright.sources.database import Database
 from tablewright.streaming import sink
 
 
 def audit_changes(database: Database, inbox: str, every: str | None = None) -> StreamingQuery:
     """Apply and audit statements that arrive in rising ``seq``, after ``start_auditing``."""
-    changes = sink.watch_folder(database.spark, inbox, CHANGE_COLUMNS)
-    growing = audited_table(database.snapshot()), AUDIT_LOG, FAILED_CHANGES
+    changes = sink.watch_folder(database.spark, inbox, schema.CHANGE_COLUMNS)
+    logs = schema.AUDIT_LOG, schema.FAILED_CHANGES, schema.HANDLED_CHANGES
+    growing = audited_table(database.snapshot()), *logs
     return sink.start(changes, database, "author_changes", merge_changes, growing, every)

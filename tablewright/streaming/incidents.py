@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.numbers import parse_integer
-from tablewright.operators.joins import lacking_keys, not_yet_stored, touched_by
+from tablewright.operators.joins import lacking_keys, touched_by, union_all
 from tablewright.plans.incidents import jobs, reports, schema
 from tablewright.plans.incidents.requests import rejection_reason
+from tablewright.plans.incidents.schema import INCIDENTS
 from tablewright.plans.incidents.strikes import clean_strikes, is_military
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database, Table, Transaction
+from tablewright.sources.ledger import Ledger, stored_before, unhandled
 from tablewright.sources.scratch import materialize
 from tablewright.streaming import sink
 
@@ -23,7 +25,7 @@ MONTHLY_COUNTS = Table(
     "year bigint, month bigint, flight_phase string, num_incidents bigint",
     key=("year", "month", "flight_phase"),
 )
-COUNTED_REQUESTS = Table("counted_requests", "seq bigint not null", key=("seq",))
+COUNTED_REQUESTS = Ledger.of("counted_requests", "seq")
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
     "request_day date, outcome string, num_requests bigint",
@@ -35,25 +37,25 @@ def _load_batch(transaction: Transaction, records: DataFrame) -> None:
     jobs.create_tables(transaction)
     transaction.create(PURGED_IDS)
     records = materialize(records, transaction.spark)
-    incidents = transaction.read(schema.INCIDENTS)
-    ids = incidents.select("rid").union(transaction.read(PURGED_IDS))
-    taken = touched_by(ids, records.select(parse_integer(F.col("rid")).alias("rid")), ["rid"])
+    ids, holders = records.select(parse_integer(F.col("rid")).alias("rid")), [INCIDENTS, PURGED_IDS]
+    taken = union_all([stored_before(transaction, table, ids).select("rid") for table in holders])
+    is_purged = is_military(jobs.collation_of(transaction))
     cleaned = clean_strikes(records).drop(*schema.OTHER_CELLS)
     kept = materialize(lacking_keys(cleaned, taken, ["rid"]))
 
     if transaction.exists(MONTHLY_COUNTS):
         so_far = transaction.read(MONTHLY_COUNTS)
     else:
-        so_far = reports.monthly_phase_counts(incidents)
+        so_far = reports.monthly_phase_counts(transaction.read(INCIDENTS))
     counts = (
-        so_far.unionByName(reports.monthly_phase_counts(kept.where(~is_military())))
+        so_far.unionByName(reports.monthly_phase_counts(kept.where(~is_purged)))
         .groupBy(*MONTHLY_COUNTS.key)
         .agg(F.sum("num_incidents").alias("num_incidents"))
     )
     side_by_side(
         transaction.spark,
         lambda: jobs.append_strikes(transaction, records, kept),
-        lambda: transaction.append(PURGED_IDS, kept.where(is_military()).select("rid")),
+        lambda: transaction.append(PURGED_IDS, kept.where(is_purged).select("rid")),
         lambda: transaction.replace(MONTHLY_COUNTS, counts),
     )
 
@@ -64,7 +66,7 @@ def load_strike_files(database: Database, inbox: str, every: str | None = None)
     A row whose id came in an earlier file is rejected, like a repeat within one file.
     """
     records = sink.watch_folder(database.spark, inbox, schema.EXPORT_COLUMNS, "csv")
-    growing = schema.AIRPORTS, schema.INCIDENTS, schema.STRIKE_REJECTS, PURGED_IDS
+    growing = schema.AIRPORTS, INCIDENTS, schema.STRIKE_REJECTS, PURGED_IDS
     return sink.start(records, database, "strike_files", _load_batch, growing, every)
 
 
@@ -73,7 +75,7 @@ def add_requested_incidents(
 ) -> StreamingQuery:
     """Add an incident for each valid request, once, however late or often it arrives."""
     requests = sink.watch_folder(database.spark, inbox, schema.REQUEST_COLUMNS)
-    growing = schema.AIRPORTS, schema.INCIDENTS, schema.REQUEST_REJECTS, schema.HANDLED_REQUESTS
+    growing = schema.AIRPORTS, INCIDENTS, schema.REQUEST_REJECTS, schema.HANDLED_REQUESTS
     return sink.start(requests, database, "requests", jobs.append_requests, growing, every)
 
 
@@ -85,7 +87,7 @@ def _count_batch(transaction: Transaction, requests: DataFrame) -> None:
         F.coalesce(rejection_reason(), F.lit("Accepted")).alias("outcome"),
     )
     outcomes = materialize(outcomes.distinct(), transaction.spark)
-    fresh = materialize(not_yet_stored(outcomes, transaction.read(COUNTED_REQUESTS), ["seq"]))
+    fresh = materialize(unhandled(transaction, COUNTED_REQUESTS, outcomes))
     added = fresh.select(*REQUEST_OUTCOMES.key, F.lit(1).alias("num_requests"))
     so_far = touched_by(transaction.read(REQUEST_OUTCOMES), added, REQUEST_OUTCOMES.key)
     counts = so_far.unionByName(added).groupBy(*REQUEST_OUTCOMES.key)
@@ -93,7 +95,7 @@ def _count_batch(transaction: Transaction, requests: DataFrame) -> None:
     side_by_side(
         transaction.spark,
         lambda: transaction.upsert(REQUEST_OUTCOMES, counts.agg(total)),
-        lambda: transaction.append(COUNTED_REQUESTS, fresh.select("seq")),
+        lambda: COUNTED_REQUESTS.record(transaction, fresh),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.joins import touched_by
 from tablewright.plans.invoices.pricing import discounted_totals, priced_lines
 from tablewright.sources.database import Database, Table, Transaction
+from tablewright.sources.ledger import stored_before
 from tablewright.sources.scratch import materialize
 from tablewright.streaming import sink
 
@@ -27,7 +28,7 @@ def _price_batch(part: DataFrame, transaction: Transaction, lineitem: DataFrame)
     lineitem = materialize(lineitem, transaction.spark)
     named = lineitem.selectExpr("l_orderkey AS invoice_id", "l_partkey AS p_partkey")
     lines = priced_lines(lineitem, touched_by(part, named, ["p_partkey"])).drop("product_id")
-    stored = touched_by(transaction.read(INVOICE_PRICES), named, ["invoice_id"])
+    stored = stored_before(transaction, INVOICE_PRICES, named)
     so_far = stored.selectExpr("invoice_id", "number_of_items AS quantity", "total AS amount")
     transaction.upsert(INVOICE_PRICES, discounted_totals(lines.unionByName(so_far)))
 

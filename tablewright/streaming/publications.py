@@ -17,10 +17,11 @@ from tablewright.plans.publications.schema import (
 )
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database, Table, Transaction
+from tablewright.sources.ledger import Ledger, stored_before
 from tablewright.sources.scratch import materialize
 from tablewright.streaming import sink
 
-COUNTED_ARTICLES = Table("counted_articles", "pmid bigint not null", key=("pmid",))
+COUNTED_ARTICLES = Ledger.of("counted_articles", "pmid")
 JOURNAL_YEARS = Table(
     "journal_years",
     "issn string, journal_title string, year string, num_articles bigint",
@@ -34,7 +35,7 @@ def _count_batch(transaction: Transaction, records: DataFrame) -> None:
     parsed = parse_records(records, with_authors=False)
     parsed = parsed.select("record_no", "reason", "pmid", *JOURNAL_YEARS.key)
     parsed = materialize(parsed, transaction.spark)
-    counted = touched_by(transaction.read(COUNTED_ARTICLES), parsed, ["pmid"])
+    counted = stored_before(transaction, COUNTED_ARTICLES, parsed)
     articles = materialize(lacking_keys(first_records(parsed), counted, ["pmid"]))
 
     added = articles.select(*JOURNAL_YEARS.key, F.lit(1).alias("num_articles"))
@@ -44,7 +45,7 @@ def _count_batch(transaction: Transaction, records: DataFrame) -> None:
         transaction.spark,
         lambda: transaction.upsert(JOURNAL_FACTS, facts.journal_facts(years)),
         lambda: transaction.upsert(JOURNAL_YEARS, touched_by(years, added, JOURNAL_YEARS.key)),
-        lambda: transaction.append(COUNTED_ARTICLES, articles.select("pmid")),
+        lambda: COUNTED_ARTICLES.record(transaction, articles),
         lambda: transaction.append(REJECTED_RECORDS, rejected_records(records, parsed, articles)),
     )
 

@@ -63,7 +63,7 @@ def start(
     The batch's number is committed with its writes. If the job stops before Spark has noted that
     the batch is done, the replay finds the number and writes nothing. The checkpoint lies inside
     the database's folder so that the two cannot be separated. The ``growing`` tables, which gain a
-    folder with each batch, are compacted now and then.
+    folder with each batch, have their recent folders merged now and then.
 
     With ``every``, such as '1 minute', the stream keeps running. Without it, it handles the files
     that have arrived and ends.
