@@ -18,6 +18,7 @@ from tablewright.operators import mutations
 from tablewright.operators.constraints import IntegrityError, any_null, first_failure, key_counts
 from tablewright.operators.joins import having_keys, lookup, not_yet_stored
 from tablewright.operators.ordering import Cuts, range_cuts
+from tablewright.operators.snapshots import differences
 from tablewright.plans.courses import changelog, schema
 from tablewright.plans.courses.audit import audit_entries
 from tablewright.plans.courses.modules import decide_batches
@@ -29,11 +30,13 @@ from tablewright.plans.courses.schema import (
     AUTHORS,
     BATCH_REJECTS,
     FAILED_CHANGES,
+    HANDLED_CHANGES,
     MODULES,
     STORED_BATCHES,
 )
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database, Snapshot, Table, Transaction
+from tablewright.sources.ledger import unhandled
 from tablewright.sources.scratch import materialize, materialize_measured
 from tablewright.sources.tables import literal_table, read_table
 
@@ -68,7 +71,7 @@ def _credits(stored: Snapshot) -> DataFrame | None:
 
 
 def _open_logs(transaction: Transaction) -> None:
-    logs = (AUDIT_LOG, FAILED_CHANGES, schema.ABORTED_BATCHES)
+    logs = (AUDIT_LOG, FAILED_CHANGES, HANDLED_CHANGES, schema.ABORTED_BATCHES)
     transaction.drop(*logs)
     transaction.create(*logs)
     transaction.marks[LAST_AID] = transaction.greatest_key(audited_table(transaction))
@@ -157,20 +160,13 @@ def _log(transaction: Transaction, changes: DataFrame, order: str, cuts: Cuts =
     return transaction.append(AUDIT_LOG, entries)
 
 
-def _unhandled(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    """The statements that no job has applied or quarantined yet."""
-    logged = transaction.read(AUDIT_LOG).select("seq").where("seq IS NOT NULL")
-    handled = logged.union(transaction.read(FAILED_CHANGES).select("seq"))
-    return not_yet_stored(changes, handled, ["seq"])
-
-
 def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
     """Apply, audit or quarantine the statements that are new to the database.
 
     One that first comes after later ones were applied has missed its turn, and is 'out_of_order'.
     """
-    screened = changelog.screen(_unhandled(transaction, changes), _credits(transaction))
-    statements = materialize(screened, transaction.spark)
+    fresh = unhandled(transaction, HANDLED_CHANGES, changes)
+    statements = materialize(changelog.screen(fresh, _credits(transaction)), transaction.spark)
     is_late = (F.col("seq") <= F.lit(transaction.marks.get(LAST_SEQ))).eqNullSafe(True)
     late = statements.where(is_late).withColumn("reason", F.lit("out_of_order"))
     cuts, authors = range_cuts(statements, F.col("seq")), _read_authors(transaction)
@@ -186,10 +182,11 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
         _write_authors(transaction, surviving.select("aid", "new.*"))
         transaction.delete(audited_table(transaction), applied.where("new IS NULL").select("aid"))
 
-    logged, _, _ = side_by_side(
+    logged, *_ = side_by_side(
         transaction.spark,
         lambda: _log(transaction, applied, "seq", cuts),
         lambda: transaction.append(FAILED_CHANGES, failed.unionByName(late[failed.columns])),
+        lambda: HANDLED_CHANGES.record(transaction, statements),
         change_authors,
     )
     transaction.marks[LAST_AID] += found["inserted"]
@@ -215,7 +212,8 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
     """
     with database.transaction() as transaction:
         inserts = changes.where(F.col("dml_type") == schema.INSERT)
-        inserts = materialize(_unhandled(transaction, inserts).dropDuplicates(["seq"]))
+        inserts = unhandled(transaction, HANDLED_CHANGES, inserts)
+        inserts = materialize(inserts.dropDuplicates(["seq"]))
         batches = materialize(changelog.insert_batches(inserts))
         added = materialize(changelog.number_batches(inserts, batches, transaction.marks[LAST_AID]))
         aborted = batches.where("reason IS NOT NULL").drop("first_seq")
@@ -230,11 +228,35 @@ def insert_atomically(database: Database, changes: DataFrame) -> DataFrame:
             lambda: _log(transaction, logged, "aid"),
             lambda: transaction.upsert(schema.ABORTED_BATCHES, aborted),
             lambda: transaction.append(FAILED_CHANGES, refused),
+            lambda: HANDLED_CHANGES.record(transaction, inserts),
         )
         transaction.marks[LAST_AID] += inserted
     return added
 
 
+def replace_authors(
+    database: Database, snapshot: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """Replace the audited authors by a full delivery, and log how they differ as if by statements.
+
+    Returns the ``differences``. The same delivery again has none, and so logs nothing twice. Values
+    are not validated, but a delivery that breaks a key raises ``IntegrityError``.
+    """
+    with database.transaction() as transaction:
+        table, old = audited_table(transaction), _read_authors(transaction)
+        transaction.replace(table, snapshot.select(*AUDITED_AUTHORS.names).toDF(*table.names))
+        transaction.check_keys(*filter(transaction.exists, [table, AUTHOR_MODULE]), all_rows=True)
+        changes, found = materialize_measured(
+            differences(old, _read_authors(transaction), table.key), authors=F.count("*")
+        )
+        if found["authors"]:
+            transaction.replace(schema.PREVIOUS_AUTHORS, old)
+            _log(transaction, changes.withColumn("changed_at", utc_time(run_time)), "aid")
+        marks = transaction.marks
+        marks[LAST_AID] = max(marks[LAST_AID], transaction.greatest_key(table))
+    return changes
+
+
 class Statement(NamedTuple):
     """An update of the authors who match a condition or, without assignments, a delete of them.
 

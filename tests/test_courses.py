@@ -166,3 +166,25 @@ def test_the_course_database_enforces_its_keys(database, table):
     with pytest.raises(IntegrityError, match="author_module.number missing from modules"):
         jobs.insert_rows(database, schema.AUTHOR_MODULE, credits)
     assert jobs.insert_rows(database, schema.AUTHOR_MODULE, credits.where("aid = 1")) == 1
+
+
+def test_a_full_delivery_is_audited_by_its_differences_once(audited, table):
+    delivery = table([SEED[0], (5, "Cy ", "cy", "2"), (9, "Di", "di", "1")], AUTHOR_COLUMNS)
+    with stopped_at_commit():
+        jobs.replace_authors(audited, delivery, NOON)
+    changes = jobs.replace_authors(audited, delivery, NOON).select("aid", "changed_columns")
+    assert_rows(changes, [(2, None), (5, ["name", "affiliation"]), (9, None)])
+    assert jobs.replace_authors(audited, delivery).isEmpty()
+    with pytest.raises(IntegrityError, match="repeated keys"):
+        jobs.replace_authors(audited, delivery.union(delivery))
+    assert_rows(
+        audited.read(AUDIT_LOG).drop("seq", "dml_timestamp"),
+        [
+            (1, 2, "DELETE", "{Name:Bo Email:bo@x.org Affiliation:PT}", None),
+            (2, 5, "UPDATE", None, "{Name:Cy  Email:cy Affiliation:FT}"),
+            (3, 9, "INSERT", None, "{Name:Di Email:di Affiliation:PT}"),
+        ],
+    )
+    assert_rows(audited.read(schema.PREVIOUS_AUTHORS), SEED)
+    assert_rows(audited.read(AUDITED_AUTHORS), delivery.collect())
+    assert audited.snapshot().marks[jobs.LAST_AID] == 9
