@@ -2,26 +2,26 @@
 
 A batch claims keys, namely its module numbers and its pairs of author and module, and it may need
 modules of earlier batches. An aborted batch frees its claims, so one outcome can hang on another.
-Each round decides all the batches that wait for no undecided one. There are as many rounds as the
-longest chain of such waits has links, and a round reads only what is still open.
+Two steps take turns, and each reads only what is still open. Joins decide the batches that wait for
+no undecided one, however large they are. ``chains`` then contracts the waits among the rest, in a
+number of steps that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import parse_integer
 from tablewright.operators.constraints import any_null, first_failure
 from tablewright.operators.joins import lacking_keys, lookup, touched_by, union_all
+from tablewright.plans.courses.chains import CLAIMS, HOLDS, KEY, NEEDS, decide_chains
 from tablewright.plans.courses.schema import AUTHOR_MODULE, AUTHORS, MODULES
 from tablewright.sources.database import Snapshot
 from tablewright.sources.scratch import materialize, materialize_measured
 
-# A module's own key has a null aid.
-KEY = ("number", "aid")
-CLAIMS, NEEDS, HOLDS = "claims", "needs", "holds"
-
 
 def _stakes(rows: DataFrame, role: str) -> DataFrame:
     """What batches have to do with keys. A stored key has no batch, and a module no author."""
@@ -93,10 +93,13 @@ def decide_batches(modules: DataFrame, pairs: DataFrame, stored: Snapshot) -> Da
     )
     stakes = materialize(union_all([claims, needs, *holds]))
     decisions = [materialize(_own_faults(modules, pairs, claims, stored.read(AUTHORS)))]
-    while True:
+    for follows_joins in cycle([False, True]):
         stakes, measured = materialize_measured(
             _after(stakes, decisions[-1]), open=F.count_if(F.col("role") != HOLDS)
         )
         if not measured["open"]:
             return materialize(union_all(decisions).hint("rebalance"))
-        decisions.append(materialize(_ripe(stakes)))
+        if follows_joins:
+            decisions.append(decide_chains(stakes, measured["open"]))
+        else:
+            decisions.append(materialize(_ripe(stakes)))
