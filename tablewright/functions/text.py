@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # texts as LIKE '%_@_%._%', which takes quadratic time on long ones.
 EMAIL_PATTERN = r"(?s)\A.[^@]*@.[^.]*\.."
 
+# Spark's collation under which neither case nor accents matter, while spaces and punctuation do.
+IGNORING_ACCENTS = "UNICODE_CI_AI"
+
 # Names that do not address a folder of their own.
 RESERVED_FOLDER_NAMES = ("", ".", "..")
 
@@ -43,6 +46,11 @@ def contains_ignoring_case(text: Column | str, word: str) -> Column:
     return F.lower(text).contains(word.lower())
 
 
+def match_key(text: Column | str, collation: str | None = None) -> Column:
+    """What a text is compared, grouped and joined by: its lower case, or else a Spark collation."""
+    return F.collate(text, collation) if collation else F.lower(text)
+
+
 def plain_words(text: Column | str) -> Column:
     """The text in lower case and without accents, as words with one space between them."""
     lowered = F.lower(blank_if_null(text))
@@ -63,10 +71,19 @@ def is_folder_name(text: Column) -> Column:
 
 
 def recode(
-    text: Column, mapping: Mapping[str, object], default: object = None, ignore_case: bool = False
+    text: Column,
+    mapping: Mapping[str, object],
+    default: object = None,
+    ignore_case: bool = False,
+    collation: str | None = None,
 ) -> Column:
-    """Translate text through a short code list; unlisted values and null give ``default``."""
-    if ignore_case:
+    """Translate text through a short code list; unlisted values and null give ``default``.
+
+    Codes match exactly, in any case, or as a ``collation`` compares them.
+    """
+    if collation:
+        text = F.coalesce(*(F.when(match_key(text, collation) == code, code) for code in mapping))
+    elif ignore_case:
         text = F.lower(text)
         mapping = {code.lower(): value for code, value in mapping.items()}
     entries = [F.lit(part) for entry in mapping.items() for part in entry]
@@ -74,9 +91,14 @@ def recode(
     return translated if default is None else F.coalesce(translated, F.lit(default))
 
 
-def yes_no(flag: Column, default: bool | None = None, ignore_case: bool = False) -> Column:
+def yes_no(
+    flag: Column,
+    default: bool | None = None,
+    ignore_case: bool = False,
+    collation: str | None = None,
+) -> Column:
     """True for Y, false for N and ``default`` for anything else."""
-    return recode(flag, {"Y": True, "N": False}, default, ignore_case)
+    return recode(flag, {"Y": True, "N": False}, default, ignore_case, collation)
 
 
 def row_image(fields: Mapping[str, Column]) -> Column:

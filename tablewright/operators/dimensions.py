@@ -1,12 +1,16 @@
-"""Grow a dimension by the natural keys that it has not seen, leaving its ids as they are."""
+"""Grow a dimension by the natural keys that it has not seen, and find the members that repeat one.
+
+Keys match as Spark compares their columns, so a collated key ignores whatever its collation does.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lacking_keys
+from tablewright.operators.joins import lacking_keys, with_group_totals
 from tablewright.operators.ordering import with_ordinal
 from tablewright.operators.ranking import keep_first
 from tablewright.sources.scratch import materialize
@@ -22,3 +26,8 @@ def new_members(
     """
     unseen = lacking_keys(keep_first(rows, key, [order]), dimension, key)
     return with_ordinal(materialize(unseen), order, id_name, after)
+
+
+def survivors(dimension: DataFrame, key: Sequence[str], id_name: str) -> DataFrame:
+    """Each id with its ``survivor``, which is the least id among the members with the same key."""
+    return with_group_totals(dimension, key, survivor=F.min(id_name)).select(id_name, "survivor")

@@ -1,40 +1,55 @@
-"""The airport dimension. An airport is a name and a state, compared in lower case."""
+"""The airport dimension.
+
+An airport is a name and a state, compared in lower case or else under a Spark ``collation``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.dimensions import new_members
+from tablewright.functions.text import match_key
+from tablewright.operators.dimensions import new_members, survivors
 from tablewright.operators.similarity import near_duplicates
 
 KEY = ["airport_key", "state_key"]
 
 
-def _keyed(rows: DataFrame, name: str, state: str) -> DataFrame:
-    return rows.withColumns({"airport_key": F.lower(name), "state_key": F.lower(state)})
+def _keyed(rows: DataFrame, name: str, state: str, collation: str | None) -> DataFrame:
+    keys = (match_key(column, collation) for column in (name, state))
+    return rows.withColumns(dict(zip(KEY, keys)))
 
 
-def airport_keys(airports: DataFrame) -> DataFrame:
+def airport_keys(airports: DataFrame, collation: str | None = None) -> DataFrame:
     """``airport_id`` with the ``airport_key`` and ``state_key`` by which it is found."""
-    return _keyed(airports, "airport_name", "state").select("airport_id", *KEY)
+    return _keyed(airports, "airport_name", "state", collation).select("airport_id", *KEY)
 
 
-def unseen_airports(rows: DataFrame, order: str, airports: DataFrame, after: int) -> DataFrame:
+def unseen_airports(
+    rows: DataFrame, order: str, airports: DataFrame, after: int, collation: str | None = None
+) -> DataFrame:
     """New dimension rows for the ``airport`` and ``origin`` pairs that ``airports`` lacks.
 
     Each is spelled as at its first sighting, and they take the ids after ``after`` in that order.
     """
     spellings = rows.groupBy("airport", "origin").agg(F.min(order).alias("first_seen"))
-    sightings = _keyed(spellings, "airport", "origin")
-    unseen = new_members(sightings, airport_keys(airports), KEY, "first_seen", "airport_id", after)
+    sightings = _keyed(spellings, "airport", "origin", collation)
+    known = airport_keys(airports, collation)
+    unseen = new_members(sightings, known, KEY, "first_seen", "airport_id", after)
     return unseen.selectExpr("airport_id", "airport AS airport_name", "origin AS state")
 
 
-def with_airport_id(rows: DataFrame, airports: DataFrame) -> DataFrame:
+def with_airport_id(
+    rows: DataFrame, airports: DataFrame, collation: str | None = None
+) -> DataFrame:
     """Replace ``airport`` and ``origin`` by the ``airport_id``, which is null if there is none."""
-    keyed = _keyed(rows, "airport", "origin").drop("airport", "origin")
-    return keyed.join(airport_keys(airports), KEY, "left").drop(*KEY)
+    keyed = _keyed(rows, "airport", "origin", collation).drop("airport", "origin")
+    return keyed.join(airport_keys(airports, collation), KEY, "left").drop(*KEY)
+
+
+def surviving_airports(airports: DataFrame, collation: str | None) -> DataFrame:
+    """Each ``airport_id`` with its ``survivor``, the least id among the airports that match it."""
+    return survivors(airport_keys(airports, collation), KEY, "airport_id")
 
 
 def name_variants(airports: DataFrame) -> DataFrame:

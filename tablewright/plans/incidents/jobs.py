@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.joins import not_yet_stored
+from tablewright.functions.text import IGNORING_ACCENTS
 from tablewright.operators.mutations import delete_where
 from tablewright.operators.ordering import with_ordinal
-from tablewright.plans.incidents import reports, schema
-from tablewright.plans.incidents.airports import unseen_airports, with_airport_id
+from tablewright.plans.incidents import airports, reports, schema
 from tablewright.plans.incidents.requests import requested_incidents, validate_requests
 from tablewright.plans.incidents.schema import AIRPORTS, INCIDENTS, REQUEST_REJECTS
 from tablewright.plans.incidents.strikes import (
@@ -20,12 +20,22 @@ from tablewright.plans.incidents.strikes import (
     rejected_strikes,
 )
 from tablewright.session import side_by_side
-from tablewright.sources.database import Database, Transaction
-from tablewright.sources.scratch import materialize
+from tablewright.sources.database import Database, Snapshot, Transaction
+from tablewright.sources.ledger import unhandled
+from tablewright.sources.scratch import materialize, materialize_measured
 from tablewright.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+# The mark that names the Spark collation by which the database compares airports, airlines and the
+# codes of requests. Without it they are compared in lower case.
+COLLATION = "collation"
+
+
+def collation_of(stored: Snapshot) -> str | None:
+    """The collation that the last load or merge chose, and that all later jobs follow."""
+    return stored.marks.get(COLLATION)
+
 
 def sky_conditions(spark: SparkSession) -> DataFrame:
     """The rows of the conditions lookup."""
@@ -44,11 +54,12 @@ def append_airports(transaction: Transaction, rows: DataFrame, order: str) -> in
     """Create the airports that ``rows`` name for the first time, and return how many."""
     transaction.create(AIRPORTS)
     stored, last_id = transaction.read(AIRPORTS), transaction.greatest_key(AIRPORTS)
-    return transaction.append(AIRPORTS, unseen_airports(rows, order, stored, last_id))
+    unseen = airports.unseen_airports(rows, order, stored, last_id, collation_of(transaction))
+    return transaction.append(AIRPORTS, unseen)
 
 
 def _append_incidents(transaction: Transaction, rows: DataFrame) -> int:
-    resolved = with_airport_id(rows, transaction.read(AIRPORTS))
+    resolved = airports.with_airport_id(rows, transaction.read(AIRPORTS), collation_of(transaction))
     return transaction.append(INCIDENTS, INCIDENTS.own_columns(resolved))
 
 
@@ -60,7 +71,7 @@ def append_strikes(transaction: Transaction, records: DataFrame, kept: DataFrame
 
     def store_incidents() -> int:
         append_airports(transaction, kept, "line_no")
-        return _append_incidents(transaction, kept.where(~is_military()))
+        return _append_incidents(transaction, kept.where(~is_military(collation_of(transaction))))
 
     def store_rejects() -> int:
         return transaction.append(schema.STRIKE_REJECTS, rejected_strikes(records, kept))
@@ -69,11 +80,19 @@ def append_strikes(transaction: Transaction, records: DataFrame, kept: DataFrame
     return loaded
 
 
-def load_strikes(database: Database, records: DataFrame) -> int:
-    """Replace the data tables by a load of the export, and return the number of incidents."""
+def _start_afresh(transaction: Transaction, collation: str | None = None) -> None:
+    transaction.drop(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
+    transaction.marks[COLLATION] = collation
+    create_tables(transaction)
+
+
+def load_strikes(database: Database, records: DataFrame, collation: str | None = None) -> int:
+    """Replace the data tables by a load of the export, and return the number of incidents.
+
+    With a ``collation``, the database compares names by that from now on.
+    """
     with database.transaction() as transaction:
-        transaction.drop(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
-        create_tables(transaction)
+        _start_afresh(transaction, collation)
         kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
         loaded = append_strikes(transaction, records, kept)
         transaction.check_keys(AIRPORTS, INCIDENTS)
@@ -83,8 +102,7 @@ def load_strikes(database: Database, records: DataFrame) -> int:
 def load_working_copy(database: Database, records: DataFrame, purge: bool = True) -> int:
     """``load_strikes`` without the quarantine and key checks, and if asked without the purge."""
     with database.transaction() as transaction:
-        transaction.drop(*schema.DATA_TABLES, schema.HANDLED_REQUESTS)
-        create_tables(transaction)
+        _start_afresh(transaction)
         kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
         append_airports(transaction, kept, "line_no")
         return _append_incidents(transaction, kept.where(~is_military()) if purge else kept)
@@ -93,7 +111,7 @@ def load_working_copy(database: Database, records: DataFrame, purge: bool = True
 def purge_military(database: Database) -> int:
     """Delete the military flights from the stored incidents, and return how many there were."""
     with database.transaction() as transaction:
-        purge = delete_where(transaction.read(INCIDENTS), is_military())
+        purge = delete_where(transaction.read(INCIDENTS), is_military(collation_of(transaction)))
         deleted = purge.changes.count()
         if deleted:
             transaction.replace(INCIDENTS, purge.table)
@@ -101,6 +119,33 @@ def purge_military(database: Database) -> int:
     return deleted
 
 
+def merge_airports(database: Database, collation: str | None = IGNORING_ACCENTS) -> DataFrame:
+    """Merge the airports that match under a collation, and compare names by it from now on.
+
+    The one with the least id survives as it is spelled, and gets the incidents of the others. Both
+    tables change together. Returns each former ``airport_id`` with its ``survivor``.
+    """
+    with database.transaction() as transaction:
+        stored, is_merged = transaction.read(AIRPORTS), F.col("airport_id") != F.col("survivor")
+        mapping, found = materialize_measured(
+            airports.surviving_airports(stored, collation), merged=F.count_if(is_merged)
+        )
+        if found["merged"]:
+            moves = mapping.where(is_merged)
+            remaining = stored.join(moves, "airport_id", "left_anti")
+            moved = transaction.read(INCIDENTS).join(moves, "airport_id", "left")
+            moved = moved.withColumn("airport_id", F.coalesce("survivor", "airport_id"))
+            side_by_side(
+                database.spark,
+                lambda: transaction.replace(INCIDENTS, moved.drop("survivor")),
+                lambda: transaction.replace(AIRPORTS, remaining),
+            )
+        transaction.check_keys(AIRPORTS, INCIDENTS, all_rows=True)
+        transaction.marks[COLLATION] = collation
+    log.info("merged %d airports into others", found["merged"])
+    return mapping
+
+
 def sort_requests(database: Database, requests: DataFrame) -> None:
     """Store the accepted and the rejected requests apart, without acting on them."""
     checked = materialize(validate_requests(requests))
@@ -112,16 +157,16 @@ def sort_requests(database: Database, requests: DataFrame) -> None:
 
 def append_requests(transaction: Transaction, requests: DataFrame) -> int:
     """Handle the requests that have been neither added nor rejected before."""
-    last_rid = transaction.greatest_key(INCIDENTS)
-    unhandled = not_yet_stored(requests, transaction.read(schema.HANDLED_REQUESTS), ["seq"])
-    checked = materialize(validate_requests(unhandled), transaction.spark)
-    incidents = requested_incidents(checked.where("reason IS NULL"))
+    last_rid, collation = transaction.greatest_key(INCIDENTS), collation_of(transaction)
+    fresh = unhandled(transaction, schema.HANDLED_REQUESTS, requests)
+    checked = materialize(validate_requests(fresh, collation), transaction.spark)
+    incidents = requested_incidents(checked.where("reason IS NULL"), collation)
     numbered, *_ = side_by_side(
         transaction.spark,
         lambda: with_ordinal(incidents, "request_seq", "rid", last_rid),
         lambda: append_airports(transaction, incidents, "request_seq"),
         lambda: transaction.append(REQUEST_REJECTS, checked.where("reason IS NOT NULL")),
-        lambda: transaction.append(schema.HANDLED_REQUESTS, checked.select("seq")),
+        lambda: schema.HANDLED_REQUESTS.record(transaction, checked),
     )
     return _append_incidents(transaction, numbered)
 
@@ -140,9 +185,10 @@ def write_reports(database: Database) -> None:
     """Replace the four standing reports from the stored incidents."""
     with database.transaction() as transaction:
         incidents = transaction.read(INCIDENTS)
+        airlines = reports.top_airlines(incidents, collation=collation_of(transaction))
         side_by_side(
             database.spark,
-            lambda: transaction.replace(schema.TOP_AIRLINES, reports.top_airlines(incidents)),
+            lambda: transaction.replace(schema.TOP_AIRLINES, airlines),
             lambda: transaction.replace(schema.BUSY_PHASES, reports.busy_phases(incidents)),
             lambda: transaction.replace(schema.PEAK_MONTH, reports.peak_month(incidents)),
             lambda: transaction.replace(schema.YEARLY_COUNTS, reports.yearly_counts(incidents)),
@@ -155,6 +201,7 @@ def run_incident_database(
     requests: str | None,
     output: str,
     numbered: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Load the CSV export, write the reports, then add the requests in a Parquet table, if any.
 
@@ -162,7 +209,7 @@ def run_incident_database(
     Returns the number of rows in each of them.
     """
     database = Database(spark, output)
-    load_strikes(database, read_strike_files(spark, strike_files, numbered))
+    load_strikes(database, read_strike_files(spark, strike_files, numbered), collation)
     write_reports(database)
     if requests:
         add_requested_incidents(database, spark.read.parquet(requests))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import parse_measurement, without_commas
+from tablewright.functions.text import match_key
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import above_average, top_rows, with_greatest
 from tablewright.sources.scratch import materialize
@@ -17,11 +18,11 @@ def _count_by(incidents: DataFrame, *groups) -> DataFrame:
     return incidents.groupBy(*groups).agg(F.count("*").alias("num_incidents"))
 
 
-def top_airlines(incidents: DataFrame, k: int = 10) -> DataFrame:
-    """The airlines with the most incidents, ignoring case, each under its smallest spelling."""
+def top_airlines(incidents: DataFrame, k: int = 10, collation: str | None = None) -> DataFrame:
+    """The airlines with the most incidents, each under the smallest of its matching spellings."""
     airlines = (
         _count_by(incidents, "airline")
-        .groupBy(F.lower("airline"))
+        .groupBy(match_key("airline", collation))
         .agg(F.min("airline").alias("airline"), F.sum("num_incidents").alias("num_incidents"))
         .select("airline", "num_incidents")
     )

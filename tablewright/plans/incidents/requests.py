@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import date_from_parts
-from tablewright.functions.text import recode, yes_no
+from tablewright.functions.text import match_key, recode, yes_no
 from tablewright.operators.constraints import any_null, any_of, first_failure
 from tablewright.plans.incidents import schema
 
@@ -20,15 +20,16 @@ def flight_date() -> Column:
     return date_from_parts(*map(F.col, DATE_PARTS))
 
 
-def _none_of(column: str, allowed) -> Column:
-    return ~F.lower(column).isin(*(value.lower() for value in allowed))
-
-
-def rejection_reason() -> Column:
+def rejection_reason(collation: str | None = None) -> Column:
     """The message of the first rule that a request breaks, or null.
 
     Nulls pass the rules on values, and are caught afterwards where the argument is required.
     """
+
+    def none_of(column: str, allowed) -> Column:
+        codes = (match_key(F.lit(code), collation) for code in allowed)
+        return ~match_key(column, collation).isin(*codes)
+
     latest_year = F.year("requested_at")
     return first_failure(
         {
@@ -37,8 +38,8 @@ def rejection_reason() -> Column:
             ),
             "Invalid flight_month_value value": ~F.col("flight_month").between(1, 12),
             "Invalid flight_day_value value": ~F.col("flight_day").between(1, 31),
-            "Invalid pilot_warned_flag value": _none_of("pilot_warned_flag", schema.WARNING_FLAGS),
-            "Invalid sky_conditions value": _none_of("sky_conditions", schema.SKY_CONDITIONS),
+            "Invalid pilot_warned_flag value": none_of("pilot_warned_flag", schema.WARNING_FLAGS),
+            "Invalid sky_conditions value": none_of("sky_conditions", schema.SKY_CONDITIONS),
             "Impossible date": ~any_null(DATE_PARTS) & flight_date().isNull(),
             "Missing value": any_null(schema.REQUIRED_ARGUMENTS),
             "Value too long": any_of(F.length(c) > schema.MAX_TEXT_LENGTH for c in TEXT_ARGUMENTS),
@@ -46,17 +47,16 @@ def rejection_reason() -> Column:
     )
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, collation: str | None = None) -> DataFrame:
     """Each request once, however often it was delivered, with its ``reason`` for rejection."""
-    return requests.dropDuplicates(["seq"]).withColumn("reason", rejection_reason())
+    return requests.dropDuplicates(["seq"]).withColumn("reason", rejection_reason(collation))
 
 
-def requested_incidents(accepted: DataFrame) -> DataFrame:
+def requested_incidents(accepted: DataFrame, collation: str | None = None) -> DataFrame:
     """Type and recode accepted requests. Unlike in the export, the case of a code is free."""
-    phase = recode(
-        F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE, ignore_case=True
-    )
-    condition = recode(F.col("sky_conditions"), schema.SKY_CONDITIONS, ignore_case=True)
+    matching = {"ignore_case": True, "collation": collation}
+    phase = recode(F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE, **matching)
+    condition = recode(F.col("sky_conditions"), schema.SKY_CONDITIONS, **matching)
     return accepted.select(
         F.col("seq").alias("request_seq"),
         flight_date().alias("incident_date"),
@@ -67,5 +67,5 @@ def requested_incidents(accepted: DataFrame) -> DataFrame:
         phase.alias("flight_phase"),
         F.col("altitude_ft").alias("altitude"),
         condition.alias("condition_id"),
-        yes_no(F.col("pilot_warned_flag"), default=False, ignore_case=True).alias("warning"),
+        yes_no(F.col("pilot_warned_flag"), default=False, **matching).alias("warning"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.dates import parse_month_first_date
 from tablewright.functions.numbers import parse_integer
-from tablewright.functions.text import blank_if_null, recode, yes_no
+from tablewright.functions.text import blank_if_null, match_key, recode, yes_no
 from tablewright.operators.constraints import any_of, first_failure
 from tablewright.operators.mutations import conform
 from tablewright.operators.ranking import keep_first
@@ -52,9 +52,9 @@ def rejection_reason() -> Column:
     )
 
 
-def is_military() -> Column:
-    """Whether the airline is the military, in any case but with nothing around the word."""
-    return F.lower("airline") == schema.MILITARY
+def is_military(collation: str | None = None) -> Column:
+    """Whether the airline is the military: in any case, or else as a ``collation`` compares it."""
+    return match_key("airline", collation) == schema.MILITARY
 
 
 def clean_strikes(records: DataFrame) -> DataFrame:
