@@ -7,14 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import not_yet_stored, touched_by
+from tablewright.operators.joins import lacking_keys, touched_by, union_all
 from tablewright.operators.ranking import keep_first
 from tablewright.plans.documents import naming, schema
 from tablewright.plans.documents.schema import REPORT_KEY, REPORTS, UPLOAD_LOG, UPLOAD_REJECTS
 from tablewright.session import shuffle_partitions, side_by_side
 from tablewright.sources import filesystem
-from tablewright.sources.binary_files import list_files, with_content, write_binary_files
+from tablewright.sources.binary_files import with_content, write_binary_files
 from tablewright.sources.database import Database, Transaction
+from tablewright.sources.ledger import stored_before
+from tablewright.sources.listing import list_files
 from tablewright.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,7 @@ log = logging.getLogger(__name__)
 FEWEST_FILES_PER_TASK = 500
 
 
-def _for_reading(rows: DataFrame, files: int, *order: str) -> DataFrame:
+def for_reading(rows: DataFrame, files: int, *order: str) -> DataFrame:
     """Share rows that name files among tasks. Their own small size is no guide to that."""
     tasks = min(files // FEWEST_FILES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
     return rows.repartitionByRange(tasks, *order)
@@ -36,10 +38,11 @@ def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | No
     """
     transaction.create(*schema.STORE_TABLES)
     known = transaction.read(UPLOAD_LOG)
-    handled = known.select("upload_id").union(transaction.read(UPLOAD_REJECTS).select("upload_id"))
+    repeats = (stored_before(transaction, table, uploads) for table in (UPLOAD_LOG, UPLOAD_REJECTS))
+    handled = union_all([rows.select("upload_id") for rows in repeats])
     reason = naming.rejection_reason("content" if folder is None else "path")
     screened = uploads.withColumn("reason", reason)
-    unseen = not_yet_stored(screened.drop("content"), handled, ["upload_id"])
+    unseen = lacking_keys(screened.drop("content"), handled, ["upload_id"])
     details, counts = materialize_measured(
         unseen.distinct(), uploads=F.count("*"), rejects=F.count("reason")
     )
@@ -48,7 +51,7 @@ def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | No
         if folder is None:
             return candidates.join(chosen, "upload_id", "left_semi").dropDuplicates(["upload_id"])
         by_period = ("report_year", "report_quarter", "upload_id")
-        return with_content(_for_reading(chosen, at_most, *by_period), folder)
+        return with_content(for_reading(chosen, at_most, *by_period), folder)
 
     is_refused = F.col("reason").isNotNull()
     storable = details.where(~is_refused)
@@ -116,7 +119,7 @@ def describe_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
     tree = f"{folder}/{schema.REPORT_ROOT}"
     paths = list_files(spark, tree).select("path")
     year, quarter, customer = (F.get(F.split("path", "/"), depth) for depth in range(3))
-    return with_content(_for_reading(paths, paths.count(), "path"), tree).select(
+    return with_content(for_reading(paths, paths.count(), "path"), tree).select(
         F.concat_ws("/", F.lit(schema.REPORT_ROOT), "path").alias("path"),
         *(part.alias(name) for name, part in zip(REPORT_KEY, (customer, year, quarter))),
         F.length("content").cast("long").alias("size_bytes"),

@@ -15,6 +15,9 @@ OTHER_PERIODS = "other"
 
 LONGEST_NAME_BYTES = 255
 
+# <customer>.<year>.<quarter>.pdf, where only the customer may contain dots.
+REPORT_NAME = r"(?s)\A(.*)\.([^.]*)\.([^.]*)\.pdf\z"
+
 
 def has_usable_key() -> Column:
     """Whether customer, year and quarter can each name a folder."""
@@ -37,6 +40,12 @@ def file_name() -> Column:
     return F.concat_ws(".", *REPORT_KEY, F.lit("pdf"))
 
 
+def key_of(name: Column) -> list[Column]:
+    """The customer, year and quarter in a file name; all blank if it has another form."""
+    parts = enumerate(REPORT_KEY, 1)
+    return [F.regexp_extract(name, REPORT_NAME, group).alias(part) for group, part in parts]
+
+
 def folder() -> Column:
     """``docDB/reports/<year>/<quarter>/<customer>``"""
     return F.concat_ws("/", F.lit(REPORT_ROOT), "report_year", "report_quarter", "customer")

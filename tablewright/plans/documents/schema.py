@@ -27,3 +27,10 @@ STORE_TABLES = (REPORTS, UPLOAD_LOG, UPLOAD_REJECTS)
 
 # The reports that the last export could not write as files.
 UNEXPORTED = Table("unexported_reports", f"{UPLOAD_DETAILS}, reason string", key=REPORT_KEY)
+
+# The inbox files whose name gives no key, each with its latest content.
+INBOX_REJECTS = Table(
+    "inbox_rejects",
+    "file_name string not null, sha256 string, content binary, reason string",
+    key=("file_name",),
+)

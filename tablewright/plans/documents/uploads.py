@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.documents.schema import REPORT_KEY, UPLOAD_DETAILS
+from tablewright.plans.documents import naming
+from tablewright.plans.documents.schema import UPLOAD_DETAILS
 from tablewright.session import shuffle_partitions, side_by_side
-from tablewright.sources.binary_files import file_size, list_files, write_binary_files
-
-# <customer>.<year>.<quarter>.pdf, where only the customer may contain dots.
-REPORT_NAME = r"(?s)\A(.*)\.([^.]*)\.([^.]*)\.pdf\z"
+from tablewright.sources.binary_files import file_size, write_binary_files
+from tablewright.sources.listing import list_files
 
 
 def write_delivery(uploads: DataFrame, folder: str) -> None:
@@ -46,9 +45,6 @@ def read_named_reports(spark: SparkSession, folder: str) -> DataFrame:
     return list_files(spark, folder).select(
         F.xxhash64("path", "modified_at", "size_bytes").alias("upload_id"),
         F.col("modified_at").alias("uploaded_at"),
-        *(
-            F.regexp_extract(name, REPORT_NAME, group).alias(part)
-            for group, part in enumerate(REPORT_KEY, 1)
-        ),
+        *naming.key_of(name),
         F.when(F.col("size_bytes").isNotNull(), F.col("path")).alias("path"),
     )
