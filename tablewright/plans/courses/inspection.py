@@ -17,6 +17,7 @@ from tablewright.plans.courses.queries import (
     course_authors,
     course_database,
 )
+from tablewright.sources.catalog import NamedTables
 from tablewright.sources.database import Database, Table
 
 # Requested authors who have no id yet.
@@ -36,8 +37,15 @@ def _inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the course database, and count the rows of each of its tables."""
-    return course_database(spark, data_dir).row_counts(*schema.COURSE_TABLES, schema.AUTHOR_REJECTS)
+    """Create the course database as typed, named tables, fill them and count their rows in SQL."""
+    loaded, named = course_database(spark, data_dir), NamedTables.temporary(spark, "courses")
+    counts = []
+    for table in (*schema.COURSE_TABLES, schema.AUTHOR_REJECTS):
+        named.drop(table.name)
+        named.create(table.name, table.schema)
+        named.append(table.name, loaded.read(table))
+        counts.append(f"SELECT '{table.name}', count(*) FROM {named.qualified(table.name)}")
+    return spark.sql(" UNION ALL ".join(counts)).toDF("table_name", "row_count")
 
 
 def affiliated_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.mutations import add_column
 from tablewright.plans.invoices.pricing import discounted_totals
 from tablewright.plans.invoices.queries import priced_lines
+from tablewright.sources.catalog import NamedTables
 from tablewright.sources.tables import read_table
 
 
@@ -29,11 +29,22 @@ def discount_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounted_totals(priced_lines(spark, data_dir))
 
 
+def _named_invoices(spark: SparkSession, data_dir: str) -> NamedTables:
+    books = NamedTables.temporary(spark, "books")
+    books.replace("invoices", read_table(spark, data_dir, "orders"))
+    return books
+
+
 def invoices_awaiting_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice table with a new, empty ``disc_price`` column."""
-    return add_column(read_table(spark, data_dir, "orders"), "disc_price", "double")
+    """Add an empty ``disc_price`` column to a named copy of the invoices, and read that."""
+    books = _named_invoices(spark, data_dir)
+    books.add_column("invoices", "disc_price", "double")
+    return books.read("invoices")
 
 
 def invoices_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice table without whichever of its price columns it has."""
-    return read_table(spark, data_dir, "orders").drop("o_totalprice", "disc_price")
+    """Drop whichever of its price columns a named copy of the invoices has, and read that."""
+    books = _named_invoices(spark, data_dir)
+    for column in ("o_totalprice", "disc_price"):
+        books.drop_column("invoices", column)
+    return books.read("invoices")

@@ -1,23 +1,71 @@
-"""The job that writes discounted prices back to the stored invoices."""
+"""The jobs that write discounted prices to the invoices, and hold them against their lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.plans.invoices.pricing import discounted_totals
+from tablewright.operators.constraints import first_failure
+from tablewright.plans.invoices.pricing import discounted_totals, totals
+from tablewright.session import shuffle_partitions, side_by_side
+from tablewright.sources.catalog import Buckets, NamedTables
 from tablewright.sources.database import Database, Table
 
 # No columns are declared: the table keeps whatever it is given, and gains disc_price.
 INVOICES = Table("invoices", key=("o_orderkey",))
 
+HALF_CENT = 0.005
 
-def write_discounts(database: Database, lines: DataFrame) -> int:
-    """Give every stored invoice a ``disc_price``, in place of any older one.
 
-    It is null for an invoice without priced lines. Returns the number of invoices.
+def with_discounts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """The invoices with a last column ``disc_price``, in place of any older one.
+
+    It is null for an invoice without priced lines.
     """
     prices = discounted_totals(lines).select(F.col("invoice_id").alias("o_orderkey"), "disc_price")
+    invoices = invoices.drop("disc_price")
+    return invoices.join(prices, "o_orderkey", "left").select(invoices["*"], "disc_price")
+
+
+def write_discounts(database: Database, lines: DataFrame) -> int:
+    """Store the invoices ``with_discounts``, and return their number."""
     with database.transaction() as transaction:
-        invoices = transaction.read(INVOICES).drop("disc_price")
-        return transaction.replace(INVOICES, invoices.join(prices, "o_orderkey", "left"))
+        return transaction.replace(INVOICES, with_discounts(transaction.read(INVOICES), lines))
+
+
+def store_for_reconciling(books: NamedTables, invoices: DataFrame, lines: DataFrame) -> None:
+    """Store ``invoices`` and ``invoice_totals`` as named tables that are bucketed alike.
+
+    The lines are summed first, so an invoice with very many of them overfills no bucket.
+    """
+    count = shuffle_partitions(books.spark)
+    side_by_side(
+        books.spark,
+        lambda: books.replace("invoices", invoices, Buckets(("o_orderkey",), count)),
+        lambda: books.replace("invoice_totals", totals(lines), Buckets(("invoice_id",), count)),
+    )
+
+
+def reconcile(books: NamedTables) -> DataFrame:
+    """What each invoice ``billed`` beside the ``total`` of its lines, found without a shuffle.
+
+    The ``finding`` is 'no_lines', 'no_invoice' for lines without one, 'unpriced' if an amount is
+    missing, 'differs' by half a cent or more, or 'agrees'.
+    """
+    invoice, summed = F.col("o_orderkey"), F.col("invoice_id")
+    gap = F.abs(F.col("o_totalprice") - F.col("total"))
+    finding = first_failure(
+        {
+            "no_lines": summed.isNull(),
+            "no_invoice": invoice.isNull(),
+            "unpriced": gap.isNull(),
+            "differs": gap >= HALF_CENT,
+        }
+    )
+    paired = books.read("invoices").join(books.read("invoice_totals"), invoice == summed, "full")
+    return paired.select(
+        F.coalesce(invoice, summed).alias("invoice_id"),
+        F.col("o_totalprice").alias("billed"),
+        "total",
+        finding.otherwise("agrees").alias("finding"),
+    )

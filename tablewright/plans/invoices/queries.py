@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.invoices import jobs, pricing
+from tablewright.sources.catalog import NamedTables
 from tablewright.sources.database import Database
 from tablewright.sources.tables import read_table
 
@@ -38,3 +39,10 @@ def discount_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.write_discounts(database, priced_lines(spark, data_dir))
     invoices = database.read(jobs.INVOICES)
     return invoices.select("o_orderkey", "o_custkey", "o_totalprice", "disc_price")
+
+
+def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store invoices and their totals as bucketed named tables, and hold one against the other."""
+    books, invoices = NamedTables.temporary(spark, "books"), read_table(spark, data_dir, "orders")
+    jobs.store_for_reconciling(books, invoices, priced_lines(spark, data_dir))
+    return jobs.reconcile(books)

@@ -16,6 +16,13 @@ DISCOUNT_INVOICES = f"""
 SELECT o_orderkey, o_custkey, o_totalprice, disc_price
 FROM orders LEFT JOIN ({DISCOUNT_QUOTES}) ON invoice_id = o_orderkey"""
 
+RECONCILE_INVOICES = f"""
+SELECT coalesce(o_orderkey, t.invoice_id) AS invoice_id, o_totalprice AS billed, total, CASE
+    WHEN t.invoice_id IS NULL THEN 'no_lines' WHEN o_orderkey IS NULL THEN 'no_invoice'
+    WHEN billed - total IS NULL THEN 'unpriced' WHEN abs(billed - total) >= 0.005 THEN 'differs'
+    ELSE 'agrees' END AS finding
+FROM orders FULL JOIN ({INVOICE_TOTALS}) t ON t.invoice_id = o_orderkey"""
+
 INVOICE_AVERAGE_PRICE = f"""
 SELECT if(count(amount) = count(*), round_even(avg(amount), 2), NULL) AS avg_ext_price
 FROM ({PRICED_LINES})"""

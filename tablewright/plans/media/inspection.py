@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.comembership import tiled_pairs
 from tablewright.plans.media.catalogue import GENRE_CODES
-from tablewright.plans.media.queries import catalogue_tables, media_types
+from tablewright.plans.media.queries import catalogue_tables
+from tablewright.plans.media.reports import media_types
 from tablewright.sources.tables import read_table
 
 MILLISECONDS_PER_MINUTE = 60 * 1000

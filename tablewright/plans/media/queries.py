@@ -2,52 +2,50 @@
 
 from __future__ import annotations
 
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.plans.media import catalogue, customers
-from tablewright.sources.tables import literal_table, read_table
+from tablewright.plans.media import catalogue, jobs, reports
+from tablewright.plans.media.reports import FEW_GENRES, HOME_COUNTRY, PURCHASE_PRIORITY, SEARCH_WORD
+from tablewright.sources.scratch import scratch_folder
+from tablewright.sources.tables import read_table
+
 
-# Orders of this priority count as purchases.
-PURCHASE_PRIORITY = "1-URGENT"
+def _tables(spark: SparkSession, data_dir: str) -> reports.Reader:
+    return partial(read_table, spark, data_dir)
 
 
 def catalogue_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Artists, albums and tracks."""
-    return [read_table(spark, data_dir, name) for name in ("artists", "albums", "tracks")]
-
+    return [read_table(spark, data_dir, name) for name in reports.CATALOGUE]
 
-def sales_tables(spark: SparkSession, data_dir: str, priority: str) -> list[DataFrame]:
-    """The customers and their purchases."""
-    purchases = read_table(spark, data_dir, "orders").where(F.col("o_orderpriority") == priority)
-    return [read_table(spark, data_dir, "customer"), purchases]
 
-
-def media_types(spark: SparkSession) -> DataFrame:
-    """The lookup of media types."""
-    columns = "media_type_code bigint, media_type string"
-    return literal_table(spark, catalogue.MEDIA_TYPES.items(), columns)
+def media_store_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job into a new database of named tables, and describe every column of it."""
+    name, location = f"media_store_{uuid4().hex}", scratch_folder(spark, "media-store")
+    return jobs.run_media_store(spark, data_dir, name, location)
 
 
 def buyers(spark: SparkSession, data_dir: str, priority: str = PURCHASE_PRIORITY) -> DataFrame:
     """The customers who made at least one purchase."""
-    found = customers.buyers(*sales_tables(spark, data_dir, priority))
-    return found.select("c_custkey", "c_name", "c_nationkey", "c_mktsegment")
+    return reports.buyers(_tables(spark, data_dir), priority)
 
 
 def non_buyers(spark: SparkSession, data_dir: str, priority: str = PURCHASE_PRIORITY) -> DataFrame:
     """Count the customers who never made a purchase."""
-    found = customers.non_buyers(*sales_tables(spark, data_dir, priority))
-    return found.agg(F.count("*").alias("no_purchase_customers"))
+    return reports.non_buyers(_tables(spark, data_dir), priority)
 
 
 def buyers_by_state(
-    spark: SparkSession, data_dir: str, country: str = "AMERICA", priority: str = PURCHASE_PRIORITY
+    spark: SparkSession,
+    data_dir: str,
+    country: str = HOME_COUNTRY,
+    priority: str = PURCHASE_PRIORITY,
 ) -> DataFrame:
     """Count the buyers in each state of one country."""
-    nation, region = (read_table(spark, data_dir, name) for name in ("nation", "region"))
-    states = customers.states_of(nation, region, country)
-    return customers.buyers_by_state(*sales_tables(spark, data_dir, priority), states)
+    return reports.buyers_by_state(_tables(spark, data_dir), country, priority)
 
 
 def tracks_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +56,10 @@ def tracks_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracks_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tracks of each media type, unused types included."""
-    return catalogue.tracks_per_type(media_types(spark), read_table(spark, data_dir, "tracks"))
+    return reports.tracks_per_type(_tables(spark, data_dir))
 
 
-def title_search(spark: SparkSession, data_dir: str, word: str = "symphony") -> DataFrame:
+def title_search(spark: SparkSession, data_dir: str, word: str = SEARCH_WORD) -> DataFrame:
     """Count the albums whose title contains a word."""
     return catalogue.albums_with_word(read_table(spark, data_dir, "albums"), word)
 
@@ -76,7 +74,8 @@ def top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.top_artist(*catalogue_tables(spark, data_dir))
 
 
-def multi_genre_artists(spark: SparkSession, data_dir: str, more_than: int = 3) -> DataFrame:
+def multi_genre_artists(
+    spark: SparkSession, data_dir: str, more_than: int = FEW_GENRES
+) -> DataFrame:
     """The artists with tracks in more than three known genres."""
-    genres = literal_table(spark, [(code,) for code in catalogue.GENRE_CODES], "genre_code bigint")
-    return catalogue.multi_genre_artists(*catalogue_tables(spark, data_dir), genres, more_than)
+    return reports.multi_genre_artists(_tables(spark, data_dir), more_than)

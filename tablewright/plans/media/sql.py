@@ -1,5 +1,8 @@
 """The results of the media store queries in DuckDB's SQL, each under its function's name."""
 
+from tablewright.plans.hr import sql as hr
+from tablewright.plans.invoices import sql as invoices
+
 _HAS_BOUGHT = """
 EXISTS (SELECT 1 FROM orders WHERE o_custkey = c_custkey AND o_orderpriority = '1-URGENT')"""
 
@@ -39,6 +42,34 @@ MULTI_GENRE_ARTISTS = f"""
 SELECT name AS artist, count(DISTINCT genre_code) AS no_of_distinct_genres FROM {_CREDITED}
 WHERE genre_code BETWEEN 1 AND 25 GROUP BY 1 HAVING no_of_distinct_genres > 3"""
 
+_UNCHANGED = "customer lineitem part nation region artists albums tracks workers".split()
+_STORED = {name: f"FROM {name}" for name in _UNCHANGED} | {
+    "orders": f"""SELECT orders.*, disc_price
+        FROM orders LEFT JOIN ({invoices.DISCOUNT_QUOTES}) ON invoice_id = o_orderkey""",
+    "media_buyers": BUYERS,
+    "media_tracks_per_album": TRACKS_PER_ALBUM,
+    "media_tracks_per_type": TRACKS_PER_TYPE,
+    "media_average_age": hr.AVERAGE_AGE,
+    "media_buyers_by_state": BUYERS_BY_STATE,
+    "media_non_buyers": NON_BUYERS,
+    "media_title_search": TITLE_SEARCH,
+    "media_artist_hours": ARTIST_HOURS,
+    "media_top_artist": TOP_ARTIST,
+    "media_multi_genre_artists": MULTI_GENRE_ARTISTS,
+}
+
+MEDIA_STORE_RUN = "\nUNION ALL".join(
+    f"""
+SELECT '{name}' AS table_name, column_name, position, CASE column_type WHEN 'VARCHAR' THEN 'string'
+    WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type)
+    END AS data_type, (SELECT count(*) FROM ({rows})) AS row_count, num_values
+FROM (SELECT *, row_number() OVER () AS position FROM (DESCRIBE {rows})) JOIN (
+    FROM (SELECT count(COLUMNS(*)) FROM ({rows}))
+    UNPIVOT (num_values FOR column_name IN (COLUMNS(*)))
+) USING (column_name)"""
+    for name, rows in _STORED.items()
+)
+
 ALBUMS_LIKE = "SELECT * FROM albums WHERE strpos(lower(title), 'symphony') > 1"
 
 TRACK_CREDITS = f"""
