@@ -9,14 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tablewright.entry_points import entry_points
+from tablewright.functions.text import IGNORING_ACCENTS
+from tablewright.operators.xml_paths import extract_paths
 from tablewright.plans.courses import jobs as course_jobs
 from tablewright.plans.courses.schema import AUDIT_LOG
 from tablewright.plans.documents import jobs as document_jobs
+from tablewright.plans.documents.inbox import reconcile_inbox
 from tablewright.plans.documents.uploads import read_named_reports
 from tablewright.plans.incidents import jobs as incident_jobs
+from tablewright.plans.loads import jobs as load_jobs
+from tablewright.plans.media.jobs import run_media_store
 from tablewright.plans.publications import jobs as publication_jobs
+from tablewright.plans.publications.transfer import KeyedWarehouse
 from tablewright.session import build_session
 from tablewright.sources.database import Database
+from tablewright.sources.jdbc import Connection
+from tablewright.sources.xml_files import read_xml
 from tablewright.streaming import courses, documents, incidents, publications
 
 STREAMS = {
@@ -28,11 +36,33 @@ STREAMS = {
     "report-uploads": documents.file_uploads,
 }
 
+# The rows of a stored description that are printed.
+LISTED_ROWS = 200
+
+
+def profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile every column of a CSV file of any size, before it is loaded."""
+    profile = load_jobs.profile_csv(Database(spark, args.output), args.csv)
+    profile.orderBy("position").show(LISTED_ROWS, truncate=False)
+
+
+def list_xml_paths(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every element and attribute path that the records of XML documents have."""
+    inventory = load_jobs.take_xml_inventory(Database(spark, args.output), args.xml)
+    inventory.orderBy("path").show(LISTED_ROWS, truncate=False)
+
+
+def extract_xml(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the records of XML documents to a new Parquet folder, with columns given by XPath."""
+    records, paths = read_xml(spark, args.xml, args.record_tag), dict(args.column)
+    extract_paths(records, paths, args.record_tag).write.parquet(args.output)
+
 
 def load_incidents(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the incident database and its reports from CSV files."""
     paths = args.strikes, args.requests, args.output
-    incident_jobs.run_incident_database(spark, *paths, args.numbered).show(truncate=False)
+    counts = incident_jobs.run_incident_database(spark, *paths, args.numbered, args.collation)
+    counts.show(truncate=False)
 
 
 def add_incidents(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,6 +71,12 @@ def add_incidents(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{incident_jobs.add_requested_incidents(database, requests)} incidents added")
 
 
+def merge_airports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the airports that differ only in case or accents, or that a collation finds equal."""
+    mapping = incident_jobs.merge_airports(Database(spark, args.database), args.collation)
+    print(f"{mapping.where('airport_id != survivor').count()} airports merged")
+
+
 def load_publications(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the publication database and its warehouse from XML files."""
     counts = publication_jobs.run_publication_warehouse(spark, args.xml, args.output, args.numbered)
@@ -53,6 +89,17 @@ def add_publications(spark: SparkSession, args: argparse.Namespace) -> None:
     publication_jobs.run_delivery(spark, *arguments).show(truncate=False)
 
 
+def publish_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the rows of two existing, keyed database tables by a warehouse folder's facts."""
+    target = KeyedWarehouse(Connection(args.url), args.author_table, args.journal_table)
+    target.publish(Database(spark, args.warehouse))
+
+
+def load_media_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the media store as named tables, with its reports and discounted invoice prices."""
+    run_media_store(spark, args.tables, args.name, args.location).show(LISTED_ROWS, truncate=False)
+
+
 def load_courses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the course database from a folder of Parquet tables, and apply the author changes."""
     course_jobs.run_course_database(spark, args.tables, args.output).show(truncate=False)
@@ -67,6 +114,17 @@ def change_authors(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{applied} statements applied")
 
 
+def replace_authors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the audited authors by a full Parquet delivery, and log how they differ."""
+    database, snapshot = Database(spark, args.database), spark.read.parquet(args.authors)
+    print(f"{course_jobs.replace_authors(database, snapshot).count()} changes logged")
+
+
+def reconcile_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """File the reports of a flat inbox whose content the store lacks, and count the outcomes."""
+    reconcile_inbox(spark, args.inbox, args.store).groupBy("action").count().sort("action").show()
+
+
 def file_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """File the <customer>.<year>.<quarter>.pdf files of a folder in the report store."""
     store, uploads = Database(spark, args.store), read_named_reports(spark, args.folder)
@@ -115,13 +173,25 @@ def _parser() -> argparse.ArgumentParser:
     load = command(load_incidents, "strikes", "output")
     load.add_argument("--requests", help="a Parquet table of requests to add after the reports")
     load.add_argument("--numbered", **numbered)
+    load.add_argument("--collation", help=f"compare names by this, such as {IGNORING_ACCENTS}")
     command(add_incidents, "requests", "database")
+    command(merge_airports, "database").add_argument("--collation", default=IGNORING_ACCENTS)
+    command(profile_csv, "csv", "output")
+    command(list_xml_paths, "xml", "output")
+    column = {"nargs": 2, "action": "append", "required": True, "metavar": ("NAME", "PATH")}
+    command(extract_xml, "xml", "record_tag", "output").add_argument("--column", **column)
     command(load_publications, "xml", "output").add_argument("--numbered", **numbered)
     later = command(add_publications, "xml", "output")
     later.add_argument("delivery", type=int)
     later.add_argument("--revise", action="store_true", help="let records replace stored articles")
+    publishing = command(publish_facts, "warehouse", "url")
+    for name, default in KeyedWarehouse._field_defaults.items():
+        publishing.add_argument(f"--{name.replace('_', '-')}", default=default)
+    command(load_media_store, "tables", "name", "location")
     command(load_courses, "tables", "output")
     command(change_authors, "authors", "changes", "database")
+    command(replace_authors, "authors", "database")
+    command(reconcile_reports, "inbox", "store")
     command(file_reports, "folder", "store")
     command(export_reports, "store", "folder")
 

@@ -40,6 +40,18 @@ def test_later_deliveries_add_or_revise_articles(spark, tmp_path):
     assert_rows(warehouse.read(AUTHOR_FACTS), [(1, "A,    ", 1, 0), (2, "B,    ", 1, 0)])
 
 
+def test_files_are_looked_into_before_a_load(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("weight\n12\nNA\n")
+    (tmp_path / "a.xml").write_text(f"<Publications>{article(1, 'A', 'B')}</Publications>")
+    main(["profile-csv", f"{tmp_path}/a.csv", f"{tmp_path}/findings"])
+    main(["list-xml-paths", f"{tmp_path}/a.xml", f"{tmp_path}/findings"])
+    printed = capsys.readouterr().out
+    assert "|integer" in printed and "|Article/PubDetails/AuthorList/Author/LastName" in printed
+    column = ["--column", "last_author", ".//Author[last()]"]
+    main(["extract-xml", f"{tmp_path}/a.xml", "Article", f"{tmp_path}/fields", *column])
+    assert spark.read.parquet(f"{tmp_path}/fields").first().last_author == "B"
+
+
 def test_a_stream_ends_when_its_inbox_is_worked_off(table, database, tmp_path):
     table([upload(1, 1)], UPLOAD_COLUMNS).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "report-uploads", str(tmp_path / "inbox"), database.root])
