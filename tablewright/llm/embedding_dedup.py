@@ -6,9 +6,11 @@ in the window centred on the other, and only pairs with enough collisions have t
 
 A window holds a fixed share of all vectors, so counting over the whole table would be quadratic.
 The counting therefore runs inside cells cut by random hyperplanes, and is repeated over several
-such layouts. The number of layouts and the collisions needed both follow from the wanted recall.
-What travels to each layout is one byte per line, however long the vectors are. A vector itself is
-sent only to the tiles in which it has a candidate, and no pairs are ever shuffled.
+such layouts. Embeddings often share a direction, which would crowd them into a few cells. So the
+point through which the hyperplanes pass, and their number, are fitted on a bounded sample. The
+number of layouts and the collisions needed then follow from the wanted recall. What travels to each
+layout is of one size, however long the vectors and however many the layouts. A vector itself is
+sent only to the cells in which it has a candidate, and no pairs are ever shuffled.
 
 Equal vectors are merged first. Vectors that are null, empty or zero, or hold a null or non-finite
 number, link with nothing, nor do vectors of different lengths link. Every row is a vector of its
@@ -18,11 +20,13 @@ cosine equal to the threshold links, other columns play no part, and an empty ta
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate, pairwise
-from math import acos, ceil, comb, erf, log, log2, pi, sqrt
+from math import acos, ceil, comb, erf, pi, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 
 from tablewright import tasks
 from tablewright.llm import tiles
+from tablewright.llm.vectors import as_lists, as_matrix
 from tablewright.operators.graph import components_of_edges
 from tablewright.operators.joins import lookup, with_group_totals
 from tablewright.operators.sieve import may_be_among
@@ -44,10 +49,64 @@ WINDOW_DEVIATIONS = 1.5
 FINEST_STEP = 1 / 32
 NUMBERS_AT_ONCE = 2**20
 
-SEAT = ["node", *tiles.TILE, "side"]
+# The number of a cell has one bit for each hyperplane.
+MOST_HYPERPLANES = 62
+# The shares of the way from the origin to the mean direction at which the hyperplanes are tried.
+CENTRINGS = (0, 0.5, 0.75, 0.9, 1)
+# While counting, a pair is passed over if it met in one of this many layouts just before.
+RECENT_LAYOUTS = 4
+# Verifying costs more per pair than counting, so its tiles are this many times narrower.
+VERIFYING_SPLIT = 8
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+class Cuts(NamedTuple):
+    """Each of the ``layouts`` has this many random ``hyperplanes`` through the ``centre``.
+
+    For vectors of another length than the centre, they pass through the origin.
+    """
+
+    centre: tuple[float, ...]
+    hyperplanes: int
+    layouts: int
+
+    @classmethod
+    def fitted(cls, sample: np.ndarray, threshold: float, misses: float, cells: float) -> Cuts:
+        """The cheapest cuts for vectors like those of a sample, which have length one.
+
+        One layout parts strangers as well as ``cells`` equal cells would, and yet all layouts
+        together part no more than the share ``misses`` of the pairs at the threshold.
+        """
+        are_strangers = np.triu(sample @ sample.T < threshold)
+        options = []
+        for centring in CENTRINGS if are_strangers.any() else [0]:
+            centre = centring * sample.mean(axis=0)
+            radii = np.linalg.norm(sample - centre, axis=1).clip(1e-9)
+            seen = (sample - centre) / radii[:, None]
+            cosines = (seen @ seen.T)[are_strangers] if are_strangers.any() else np.zeros(1)
+            strangers_stay = 1 - np.arccos(cosines.clip(-1, 1)) / pi
+            for hyperplanes in range(1, MOST_HYPERPLANES + 1):
+                if (crowding := cells * np.mean(strangers_stay**hyperplanes)) <= 1:
+                    break
+
+            # The widest angle under which the centre can see a vector and one of its neighbours.
+            sines = sqrt(2 - 2 * threshold) / radii if centring else np.zeros(1)
+            if sines.max() < 1:
+                widest = np.arcsin(sines).clip(acos(threshold))
+                parted = 1 - (1 - widest / pi) ** hyperplanes
+                layouts = bisect_left(range(2**62), -misses, key=lambda n: -np.mean(parted**n))
+                options.append((layouts * (1 + crowding), cls(tuple(centre), hyperplanes, layouts)))
+        return min(options)[1]
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector in each layout."""
+        count, length = vectors.shape
+        offsets = _unit(vectors) - (self.centre if len(self.centre) == length else 0)
+        heights = offsets @ _directions(length, self.layouts * self.hyperplanes, seed=1)
+        return (heights.reshape(count, self.layouts, -1) > 0) @ (1 << np.arange(self.hyperplanes))
+
+
 @dataclass(frozen=True)
 class Search:
     """The settings under which a pair at the ``threshold`` is found with a known probability.
@@ -57,28 +116,26 @@ class Search:
     """
 
     threshold: float
-    hyperplanes: int
-    layouts: int
+    cuts: Cuts
     step: float
     half_window: int
     collisions: int
 
     @classmethod
-    def calibrated(cls, threshold: float, recall: float, cells: float) -> Search:
+    def calibrated(
+        cls, threshold: float, recall: float, cells: float, sample: np.ndarray | None = None
+    ) -> Search:
         """Allow half of the misses to pairs that share no cell, and half to too few collisions."""
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
         misses = (1 - recall) / 2
-        hyperplanes = ceil(log2(max(cells, 2)))
-        same_cell = (1 - acos(threshold) / pi) ** hyperplanes
         hit = erf(WINDOW_DEVIATIONS / sqrt(2))
         chances = (comb(LINES, n) * hit**n * (1 - hit) ** (LINES - n) for n in range(LINES))
         reach = WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold)
         half_window = max(int(reach / FINEST_STEP), 1)
         return cls(
             threshold,
-            hyperplanes,
-            layouts=ceil(log(misses) / log(1 - same_cell)),
+            Cuts.fitted(np.eye(1) if sample is None else sample, threshold, misses, cells),
             step=max(reach / half_window, FINEST_STEP),
             half_window=half_window,
             collisions=sum(at_most <= misses for at_most in accumulate(chances)),
@@ -90,25 +147,19 @@ def _directions(length: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, length]).standard_normal((length, count))
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _scaled(embeddings: pa.ListArray) -> np.ndarray:
     """The vectors as doubles, each times a power of two such that squaring cannot overflow."""
-    vectors = _matrix(embeddings).astype(np.float64)
+    vectors = as_matrix(embeddings).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def project(search: Search, vectors: np.ndarray) -> np.ndarray:
     """The place of each vector's direction on each line, in steps."""
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    places = vectors @ _directions(vectors.shape[1], LINES, seed=2) / norms
+    places = _unit(vectors) @ _directions(vectors.shape[1], LINES, seed=2)
     return np.floor(places / search.step).clip(-128, 127).astype(np.int8)
 
 
@@ -119,10 +170,7 @@ def _sketches(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
             vectors = _scaled(rows["embedding"])
-            heights = vectors @ _directions(length, search.layouts * search.hyperplanes, seed=1)
-            above = heights.reshape(len(rows), search.layouts, -1) > 0
-            cells = above @ (1 << np.arange(search.hyperplanes))
-            sketch = map(_as_lists, (cells, project(search, vectors)))
+            sketch = map(as_lists, (search.cuts.cells(vectors), project(search, vectors)))
             yield rows["vec_id"], rows["digest"], np.full(len(rows), length), *sketch
 
 
@@ -142,9 +190,11 @@ def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: floa
     return counts
 
 
-def _candidates(search: Search, tile: pa.RecordBatch, portion: int) -> Iterator[Pairs]:
-    """The pairs that collide often enough, each in the first layout in which it meets."""
-    projected, sides = _matrix(tile["projections"]).astype(np.int16), tile["side"].to_numpy()
+def _candidates(
+    search: Search, tile: pa.RecordBatch, earlier_cells: np.ndarray, portion: int
+) -> Iterator[Pairs]:
+    """The pairs that collide often enough, and that share none of their ``earlier_cells``."""
+    projected, sides = as_matrix(tile["projections"]).astype(np.int16), tile["side"].to_numpy()
     queries, targets = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     counts = count_collisions(projected[queries], projected[targets], search.half_window)
     passing = np.flatnonzero(counts >= search.collisions)
@@ -152,27 +202,31 @@ def _candidates(search: Search, tile: pa.RecordBatch, portion: int) -> Iterator[
         rows, columns = np.divmod(passing[start : start + portion], len(targets))
         left, right = queries[rows], targets[columns]
         left, right = left[left < right], right[left < right]
-        for cells in _matrix(tile["earlier_cells"]).T:
+        for cells in earlier_cells.T:
             unmet = cells[left] != cells[right]
             left, right = left[unmet], right[unmet]
         yield left, right
 
 
 def _suspects(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """The ``SEAT`` of each row that has a candidate in its tile."""
+    """The node, layout and bucket of each row that has a candidate in its tile."""
     for rows, bounds in tiles.whole_tiles(batches):
         paired = np.zeros(len(rows), bool)
         for start, end in pairwise(bounds):
-            for left, right in _candidates(search, rows[start:end], NUMBERS_AT_ONCE):
-                paired[start + left] = paired[start + right] = True
-        yield rows.select(SEAT).filter(paired).columns
+            if end - start > 1:
+                tile = rows[start:end]
+                recent_cells = as_matrix(tile["recent_cells"])
+                for left, right in _candidates(search, tile, recent_cells, NUMBERS_AT_ONCE):
+                    paired[start + left] = paired[start + right] = True
+        yield rows.select(["node", "layout", "bucket"]).filter(paired).columns
 
 
 def _links(search: Search, tile: pa.RecordBatch) -> Iterator[Pairs]:
-    """The candidates of a tile whose cosine reaches the threshold."""
+    """The candidates whose cosine reaches the threshold, unless they met in an earlier layout."""
     vectors = _scaled(tile["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    for left, right in _candidates(search, tile, ceil(NUMBERS_AT_ONCE / vectors.shape[1])):
+    norms, portion = np.linalg.norm(vectors, axis=1), ceil(NUMBERS_AT_ONCE / vectors.shape[1])
+    earlier_cells = search.cuts.cells(vectors)[:, : tile["layout"][0].as_py()]
+    for left, right in _candidates(search, tile, earlier_cells, portion):
         products = np.einsum("ij,ij->i", vectors[left], vectors[right])
         close = products / (norms[left] * norms[right]) >= search.threshold
         yield left[close], right[close]
@@ -215,31 +269,38 @@ def _distinct_nodes(usable: DataFrame, search: Search) -> DataFrame:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _suspect_seats(nodes: DataFrame, search: Search, cell_rows: int) -> DataFrame:
+def _sample(usable: DataFrame, count: int, sample_rows: int) -> np.ndarray | None:
+    """Up to ``sample_rows`` random vectors of the commonest length, scaled to length one."""
+    drawn = usable.select("embedding").sample(sample_rows / max(count, sample_rows), seed=1)
+    lists = drawn.limit(sample_rows).toArrow()["embedding"].combine_chunks()
+    if not len(lists):
+        return None
+    lengths = pc.list_value_length(lists)
+    return _unit(_scaled(lists.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))))
+
+
+def _suspect_seats(nodes: DataFrame, search: Search, chunk_rows: int) -> DataFrame:
     """Count collisions in every layout, and store where each node has a candidate."""
-    placed = nodes.select("*", F.posexplode("cells").alias("layout", "cell"))
-    # The cell takes the low 32 bits of a bucket's number, and layout and length the rest.
-    family = F.col("length") * search.layouts + F.col("layout")
-    members = placed.select(
+    layout = F.col("layout")
+    recent = F.least(layout, F.lit(RECENT_LAYOUTS))
+    members = nodes.select("*", F.posexplode("cells").alias("layout", "cell")).select(
         "node",
+        "layout",
         "projections",
-        F.slice("cells", 1, F.col("layout")).alias("earlier_cells"),
-        (F.shiftleft(family, 32) + F.col("cell")).alias("bucket"),
+        F.slice("cells", layout - recent + 1, recent).alias("recent_cells"),
+        F.xxhash64("length", "layout", "cell").alias("bucket"),
     )
-    tiled = tiles.in_tiles(members, 2 * cell_rows)
-    columns = tiled.select(SEAT).schema.toNullable().toDDL()
-    return materialize(tasks.map_partitions(tiled, partial(_suspects, search), columns))
+    tiled, columns = tiles.in_tiles(members, chunk_rows), "node long, layout int, bucket long"
+    return materialize(tasks.map_partitions(tiled, partial(_suspects, search), columns).distinct())
 
 
 def _with_vectors(seats: DataFrame, nodes: DataFrame, usable: DataFrame) -> DataFrame:
     """The seats, each with its node and vector. A sieve keeps other vectors out of the shuffle."""
-    wanted = materialize(nodes.join(seats, "node", "left_semi"))
+    wanted = materialize(nodes.drop("cells").join(seats, "node", "left_semi"))
     sieved = usable.where(may_be_among(wanted, F.col("digest")))
     vectors = sieved.select("digest", "embedding").dropDuplicates(["digest"])
-    layout = (F.shiftright("bucket", 32) % F.size("cells")).cast("int")
     seated = seats.join(wanted.join(vectors, "digest"), "node")
-    earlier_cells = F.slice("cells", 1, layout).alias("earlier_cells")
-    return seated.select(*SEAT, "copies", "projections", earlier_cells, "embedding")
+    return seated.select(*seats.columns, "copies", "projections", "embedding")
 
 
 def _linked_nodes(nodes: DataFrame, suspects: DataFrame, search: Search) -> DataFrame:
@@ -260,13 +321,18 @@ def _linked_nodes(nodes: DataFrame, suspects: DataFrame, search: Search) -> Data
 
 
 def near_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999, cell_rows: int = 1024
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    recall: float = 0.999,
+    cell_rows: int = 1024,
+    sample_rows: int = 1000,
 ) -> DataFrame:
     """For each ``vec_id`` and ``embedding``: its ``n_links``, and the least id that it reaches.
 
     No pair with a cosine below ``threshold`` is linked. A pair at the threshold is linked with
     probability ``recall``, and a closer one more surely. ``cell_rows`` is the size aimed at for a
-    cell: larger cells take more comparing and less shuffling.
+    cell: larger cells take more comparing and less shuffling. The cuts are fitted on at most
+    ``sample_rows`` vectors, and all vectors are then placed and compared.
     """
     vector = F.col("embedding")
     if embeddings.schema["embedding"].dataType.simpleString() != "array<float>":
@@ -274,10 +340,12 @@ def near_duplicates(
     rows = embeddings.select(
         F.col("vec_id").cast("long"), vector.alias("embedding"), _digest(vector).alias("digest")
     )
-    search = Search.calibrated(threshold, recall, cells=rows.count() / cell_rows)
-    usable = rows.where("digest IS NOT NULL")
+    usable, count = rows.where("digest IS NOT NULL"), rows.count()
+    sample, chunk_rows = _sample(usable, count, sample_rows), 2 * cell_rows
+    search = Search.calibrated(threshold, recall, count / cell_rows, sample)
     nodes = _distinct_nodes(usable, search)
-    suspects = _with_vectors(_suspect_seats(nodes, search, cell_rows), nodes, usable)
+    seats = _suspect_seats(nodes, search, chunk_rows)
+    suspects = _with_vectors(tiles.dealt(seats, ceil(chunk_rows / VERIFYING_SPLIT)), nodes, usable)
     return lookup(rows, _linked_nodes(nodes, suspects, search), ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -23,25 +23,29 @@ TILE = ("bucket", "first_chunk", "second_chunk")
 
 
 def in_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """Deal rows with a ``bucket`` and a distinct ``node`` into partitions sorted by tile.
+    """Deal rows with a ``bucket`` and a distinct ``node`` into partitions sorted by tile."""
+    return gathered(dealt(members, chunk_rows))
+
+
+def dealt(members: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each member once for every tile that it belongs to.
 
     ``side`` is 0 in the tile of one chunk, whose members are to be compared with each other. In the
     tile of two chunks, those of side -1 are to be compared with those of side 1.
     """
     crowded = members.groupBy("bucket").count().where(F.col("count") > chunk_rows)
     chunks = F.coalesce(F.ceil(F.col("count") / chunk_rows), F.lit(1))
-    dealt = lookup(members, materialize(crowded), ["bucket"], "left").select(
+    chunked = lookup(members, materialize(crowded), ["bucket"], "left").select(
         *members.columns,
         F.pmod(F.xxhash64("node"), chunks).alias("own"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
     )
-    tiled = dealt.select(
+    return chunked.select(
         *members.columns,
         F.least("own", "other").alias("first_chunk"),
         F.greatest("own", "other").alias("second_chunk"),
         F.sign(F.col("own") - F.col("other")).cast("int").alias("side"),
     )
-    return gathered(tiled)
 
 
 def gathered(tiled: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 from math import inf, nan, sqrt
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from tablewright.llm import embedding_dedup, queries
+from tablewright.llm import embedding_dedup, queries, tiles
 from tests.comparison import assert_rows, recorded_writes, shuffles_of
 from tests.llm import plain
 
@@ -62,9 +63,35 @@ def test_links_of_crowded_clusters_equal_all_pairs(table, with_clashes):
     assert_rows(result, all_pairs(ids, vectors))
 
 
-def test_pairs_at_the_threshold_are_found_as_often_as_asked_and_none_below(table):
+def leaning(chance: np.random.Generator, count: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors that share a direction, as the embeddings of many models do."""
+    spread = sqrt(1 - mean_cosine) * unit(chance.normal(size=(count, 64)))
+    return unit(sqrt(mean_cosine / 64) + spread)
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.75])
+def test_cells_stay_small_where_vectors_share_a_direction(mean_cosine):
+    vectors = leaning(np.random.default_rng(0), 40_000, mean_cosine)
+    cuts = embedding_dedup.Search.calibrated(0.95, 0.999, cells=2000, sample=vectors[:1000]).cuts
+    sizes = [np.unique(cells, return_counts=True)[1] for cells in cuts.cells(vectors).T]
+    shares = [(size * (size - 1)).sum() / len(vectors) ** 2 for size in sizes]
+    assert np.mean(shares) < 2 / 2000 and sum(shares) < 0.1
+
+
+def test_what_travels_to_a_layout_does_not_grow_with_the_layouts(table):
+    rows = table(enumerate(np.random.default_rng(0).normal(size=(200, 16)).tolist()), VECTORS)
+    with mock.patch.object(tiles, "in_tiles", wraps=tiles.in_tiles) as counting:
+        embedding_dedup.near_duplicates(rows, recall=1 - 1e-9, cell_rows=9)
+    members, _ = counting.call_args.args
+    layouts, cells = members.selectExpr("max(layout)", "max(size(recent_cells))").first()
+    assert layouts > 20 and cells == embedding_dedup.RECENT_LAYOUTS
+    assert members.columns == ["node", "layout", "projections", "recent_cells", "bucket"]
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.75])
+def test_pairs_at_the_threshold_are_found_as_often_as_asked_and_none_below(table, mean_cosine):
     chance = np.random.default_rng(1)
-    first, noise = unit(chance.normal(size=(3000, 64))), chance.normal(size=(3000, 64))
+    first, noise = leaning(chance, 3000, mean_cosine), chance.normal(size=(3000, 64))
     aside = unit(noise - first * (noise * first).sum(axis=1, keepdims=True))
     cosines = np.repeat([0.95 + 1e-9, 0.95 - 1e-9], [2500, 500])[:, None]
     vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
@@ -94,7 +121,12 @@ def test_odd_vectors(table):
     assert embedding_dedup.near_duplicates(table([], VECTORS)).isEmpty()
 
 
-def test_groups_of_the_stored_embeddings(spark, medium_data):
-    ids, vectors, _ = zip(*spark.read.parquet(f"{medium_data}/embeddings.parquet").collect())
-    expected = [(*row, row[0] == row[2]) for row in all_pairs(ids, np.array(vectors))]
-    assert_rows(queries.embedding_groups(spark, medium_data), expected)
+def test_groups_of_the_stored_embeddings_and_near_copies(spark, table, medium_data, tmp_path):
+    stored = spark.read.parquet(f"{medium_data}/embeddings.parquet").collect()
+    vectors = np.array([row.embedding for row in stored])
+    noise = np.random.default_rng(0).normal(size=(120, 64)) / 100
+    vectors = np.vstack([vectors, vectors[[*range(40)] * 3] + noise])
+    table(enumerate(vectors.tolist()), VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(*row, row[0] == row[2]) for row in all_pairs([*range(len(vectors))], vectors)]
+    assert sum(not kept for *_, kept in expected) >= 120
+    assert_rows(queries.embedding_groups(spark, str(tmp_path)), expected)
