@@ -172,7 +172,7 @@ def _branch_points(suspects: DataFrame, groups: DataFrame, heads: DataFrame) ->
 
 
 def _subtree_sums(suspects: DataFrame, branch_points: DataFrame) -> DataFrame:
-    """Each child, leaf and saved byte below a node, counted through the member that it is due to."""
+    """Each child, leaf and saved byte below a node, counted through the member it is due to."""
     owns_child = ~F.col("is_end") & (F.col("own_depth") <= F.col("depth") + 1)
     borrowed_below = F.col("borrowed_bytes") - (F.col("total_bytes") - F.col("n_bytes"))
     by_node = lookup(suspects, branch_points, ["conv_id"]).groupBy("node")
