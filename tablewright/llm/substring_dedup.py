@@ -20,6 +20,7 @@ part, and an empty table gives no rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -162,8 +163,9 @@ def _shared_lengths(stretches: DataFrame) -> DataFrame:
         size=F.coalesce(F.sum(F.size("symbols")), F.lit(0)),
         depth=F.coalesce(F.max(F.least(F.array_max("depths"), F.size("symbols"))), F.lit(0)),
     )
-    ranked = materialize(suffix_array.with_ranks(sequences, **measured))
-    return suffix_array.with_shared_lengths(ranked, measured["size"]).select("content", "shared")
+    sort = partial(suffix_array.with_ranks, sequences, **measured)
+    ranked = materialize_outcome(stretches.sparkSession, sort)
+    return suffix_array.with_shared_lengths(ranked).select("content", "shared")
 
 
 def _matches(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:

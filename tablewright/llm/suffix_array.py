@@ -6,162 +6,266 @@ reach the sample together within two steps, so the remaining suffixes can then b
 comparing two symbols and a rank (Kärkkäinen, Sanders and Burkhardt, "Linear work suffix array
 construction", 2006; Kulla and Sanders, "Scalable parallel suffix array construction", 2007).
 
-Every sort is a sample sort over all executors, in which even equal keys are spread over tasks. The
-splitters are constants of the plan, so a task that is run again sees the same rows.
+The sequences are strung together, with a zero after each, into pages of bounded size. Every sort is
+a sample sort over all executors: pages deal their keys into buckets, and buckets send back ranks.
+What one page has for one bucket travels as one row. Even equal keys are spread over tasks, and the
+splitters are fixed beforehand, so a task that is run again sees the same rows.
 
 The input is a stored table of a distinct ``sequence`` number and an array of positive ``symbols``.
 """
 
 from __future__ import annotations
 
-import operator
-from bisect import bisect_right
-from collections.abc import Callable
-from functools import cmp_to_key
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from math import ceil, inf
+from math import ceil
+from operator import itemgetter
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tablewright.functions.numbers import number_array, whole_quotient
-from tablewright.llm.expressions import bind, constant
+from tablewright import tasks
+from tablewright.llm.vectors import as_lists, as_matrix
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
+PAGE_SYMBOLS = 2**15
 BUCKETS_PER_PARTITION = 4
-MOST_BUCKETS = 50_000
-SAMPLES_PER_BUCKET = 10
+MEAN_BUCKET_LIMIT = 2**20
+SAMPLES_PER_BUCKET = 16
 
-# A rank is the number of a bucket followed by this many bits for the place within it.
+# A rank is the number of a bucket followed by this many bits for the place within it, from 1.
 PLACE_BITS = 32
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+PARCELS = "target long, source long, rows binary"
 
-def _splitters(rows: DataFrame, size: int, lead: str, key: Column, precedes: Callable) -> list:
-    """The ``lead`` and ``key`` at evenly spaced places in a sorted sample of the rows."""
-    buckets = min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_BUCKETS)
-    wanted = SAMPLES_PER_BUCKET * buckets
-    sample = rows.sample(wanted / max(size, wanted), seed=1).select(lead, key).collect()
-    pairs = [[*row.asDict(recursive=True).values()] for row in sample]
-    pairs.sort(key=cmp_to_key(lambda one, other: -1 if precedes(one[1], other[1]) else 1))
-    return [pair for pair, _ in groupby(pairs[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET])]
 
+def _numbers(content: bytes) -> np.ndarray:
+    return np.frombuffer(content, np.int64)
 
-def _in_buckets(
-    rows: DataFrame, size: int, lead: str, key: Column, precedes: Callable = operator.le
-) -> DataFrame:
-    """Add the ``bucket`` of each of ``size`` rows, and whether it equals that bucket's splitter.
 
-    ``precedes`` compares two keys, both as Python values and as columns. The order starts with the
-    number ``lead``, so whole keys are compared only for rows that tie with a splitter on that.
-    """
-    chosen = _splitters(rows, size, lead, key, precedes)
-    leads = [float(number) for number, _ in chosen]
-    key_type = rows.select(key).schema[0].dataType
-    splitters = constant([None, *(value for _, value in chosen)], ArrayType(key_type))
+def _parcels(source: int, targets: np.ndarray, rows: np.ndarray) -> tasks.Columns:
+    """The rows of a matrix as ``PARCELS``, one for each of their targets."""
+    order = np.argsort(targets, kind="stable")
+    found, starts = np.unique(targets[order], return_index=True)
+    offsets = (np.append(starts, len(rows)) * rows[0].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows[order].tobytes())]
+    contents = pa.Array.from_buffers(pa.binary(), len(found), buffers)
+    return found, np.full(len(found), source), contents
 
-    def search(own: Column) -> Column:
-        def narrowed(passed: Column, stride: Column) -> Column:
-            beyond = precedes(F.get(splitters, passed + stride), own)
-            return F.when(beyond, passed + stride).otherwise(passed)
 
-        strides = (1 << bit for bit in reversed(range(len(chosen).bit_length())))
-        return F.aggregate(number_array(strides, "int"), F.lit(0), narrowed)
+def _delivered(parcels: DataFrame, width: int, receive: Callable, columns: str) -> DataFrame:
+    """Give ``receive`` each target with the source of each of its rows, and those rows."""
 
-    cuts = sorted({-1.0, 0.0, *leads})
-    ranged = Bucketizer(splits=[*cuts, inf], inputCol=lead, outputCol="range").transform(rows)
-    at = F.col("range").cast("int")
-    ties = number_array(cuts, "double")[at] == F.col(lead)
-    passed = number_array((bisect_right(leads, cut) for cut in cuts), "int")[at]
-    dealt = ranged.withColumn("bucket", F.when(ties, bind(key, search)).otherwise(passed))
-    is_splitter = ties & F.get(splitters, "bucket").eqNullSafe(key)
-    return dealt.withColumn("is_splitter", is_splitter).drop("range")
+    def run(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        arrivals = (parcel for batch in batches for parcel in tasks.rows_of(batch))
+        for target, members in groupby(arrivals, itemgetter(0)):
+            _, sources, contents = zip(*members)
+            rows = _numbers(b"".join(contents)).reshape(-1, width)
+            counts = np.fromiter(map(len, contents), np.int64) // rows[0].nbytes
+            yield receive(target, np.repeat(sources, counts), rows)
 
+    in_order = parcels.repartition("target").sortWithinPartitions("target", "source")
+    return tasks.map_partitions(in_order, run, columns)
 
-def _rank(place: Column) -> Column:
-    return F.shiftleft(F.col("bucket").cast("long"), PLACE_BITS) + place
 
+def _not_after(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Compare rows of keys, which are given column by column, in dictionary order."""
+    rest = _not_after(one[1:], other[1:]) if len(one) > 1 else True
+    return (one[0] < other[0]) | (one[0] == other[0]) & rest
 
-def _in_order(value: str) -> Column:
-    """The aggregate that lines up the values of a sequence's positions."""
-    return F.sort_array(F.collect_list(F.struct("at", value)))[value]
 
+def _buckets(keys: np.ndarray, splitters: np.ndarray, precedes: Callable) -> np.ndarray:
+    """How many splitters precede each key. Whole keys are compared only on a tie in column 0."""
+    low, high = (np.searchsorted(splitters[:, 0], keys[:, 0], side) for side in ("left", "right"))
+    while len(undecided := np.flatnonzero(low < high)):
+        middle = (low[undecided] + high[undecided]) // 2
+        beyond = precedes(splitters[middle], keys[undecided])
+        low[undecided[beyond]], high[undecided[~beyond]] = middle[beyond] + 1, middle[~beyond]
+    return low
 
-def _ahead(values: str, steps: int) -> Column:
-    """The value some steps after position ``at``; 0, which sorts first, where there is none."""
-    return F.coalesce(F.get(values, F.col("at") + steps), F.lit(0))
 
+class _Triples:
+    """The sort that names the sampled triples. A key is three symbols and a slot for the name.
 
-def _named_sample(sequences: DataFrame, size: int) -> DataFrame:
-    """Two sequences for each one given: the names of its triples at 1, and at 2, modulo 3."""
-    triple = ["first", "second", "third"]
-    positions = sequences.select("*", F.posexplode("symbols").alias("at", "first"))
-    triples = positions.where("at % 3 > 0").select(
-        (2 * F.col("sequence") + F.col("at") % 3 - 1).alias("sequence"),
-        "at",
-        *(_ahead("symbols", steps).alias(name) for steps, name in enumerate(triple)),
-    )
-    # A frequent triple is all but surely a splitter. Its copies get their name without meeting.
-    lane = F.when(F.col("is_splitter"), F.col("sequence"))
-    place = F.dense_rank().over(Window.partitionBy("bucket", lane).orderBy(*triple))
-    name = _rank(place + F.when(F.col("is_splitter"), 0).otherwise(1))
-    named = _in_buckets(triples, size, "first", F.array(*triple)).withColumn("name", name)
-    return named.groupBy("sequence").agg(_in_order("name").alias("symbols"))
-
-
-def _with_sample_ranks(sequences: DataFrame, sample_ranks: DataFrame) -> DataFrame:
-    """Add ``ranks``: for each position, the rank of its suffix if that is sampled, else null."""
-    interleaved = sample_ranks.select(
-        F.shiftright("sequence", 1).alias("sequence"),
-        (2 * F.col("at") + F.col("sequence") % 2).alias("at"),
-        "rank",
-    )
-    gathered = interleaved.groupBy("sequence").agg(_in_order("rank").alias("sampled"))
-    ranks = F.transform(
-        "symbols",
-        lambda _, at: F.when(at % 3 > 0, F.col("sampled")[at - whole_quotient(at, 3) - 1]),
-    )
-    joined = sequences.join(gathered, "sequence", "left")
-    return joined.select("sequence", "symbols", ranks.alias("ranks"))
+    The string of names has those of positions 1 modulo 3, a zero, and those of 2 modulo 3.
+    """
 
+    width = 4
+
+    @staticmethod
+    def keys(page: int, symbols: np.ndarray) -> np.ndarray:
+        at = np.append(np.arange(1, len(symbols), 3), np.arange(2, len(symbols), 3))
+        triples = np.append(symbols, [0, 0])[at[:, None] + np.arange(3)]
+        return np.column_stack([triples, np.arange(len(at)) + (at % 3 == 2)])
+
+    @staticmethod
+    def in_order(keys: np.ndarray) -> np.ndarray:
+        return np.lexsort(keys.T[2::-1])
+
+    @staticmethod
+    def dealt(page: int, keys: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A frequent triple is all but surely a splitter. Its copies are named without meeting."""
+        buckets = _buckets(keys, splitters, lambda one, other: _not_after(one.T[:3], other.T[:3]))
+        is_splitter = buckets > 0
+        openers = splitters[buckets[is_splitter] - 1]
+        is_splitter[buckets > 0] = (openers[:, :3] == keys[is_splitter, :3]).all(axis=1)
+        keys[is_splitter, 0] = (buckets[is_splitter] << PLACE_BITS) + 1
+        return np.where(is_splitter, -1 - page, buckets), keys
+
+    @classmethod
+    def ranks(cls, bucket: int, keys: np.ndarray) -> np.ndarray:
+        if bucket < 0:
+            return keys[:, 0]
+        order, names = cls.in_order(keys), np.empty(len(keys), np.int64)
+        is_new = np.append(True, np.diff(keys[order, :3], axis=0).any(axis=1))
+        names[order] = (bucket << PLACE_BITS) + 1 + np.cumsum(is_new)
+        return names
+
+
+class _Suffixes:
+    """The sort that ranks all suffixes, given the ranks of the sampled ones.
+
+    A key is two symbols, the sample ranks 0, 1 and 2 steps on, and the position. For finding its
+    bucket it also has the page, and a hash of the symbols down to the sorted depth: its head.
+    """
 
-def _suffix_precedes(one, other):
-    return one["against"][other["residue"]] <= other["against"][one["residue"]]
+    FIRST, SECOND, RANK, AT, PAGE, HEAD = 0, 1, 2, 5, 6, 7
+    width = 6
+    # The steps in which two positions of these residues reach the sample together.
+    STEPS = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
+
+    def __init__(self, depth: int):
+        self._depth = depth
+
+    def keys(self, page: int, symbols: np.ndarray, sample_ranks: np.ndarray) -> np.ndarray:
+        count, ones = len(symbols), (len(symbols) + 1) // 3
+        padded, ranks = np.pad(symbols, (0, self._depth)), np.zeros(count + 2, np.int64)
+        ranks[1:count:3], ranks[2:count:3] = sample_ranks[:ones], sample_ranks[ones + 1 :]
+        heads, covered = padded.view(np.uint64), 1
+        while step := min(covered, self._depth - covered):
+            mixed = heads[:-step] * MULTIPLIER
+            heads, covered = (mixed ^ mixed >> 32) * MULTIPLIER + heads[step:], covered + step
+        ahead = padded, padded[1:], ranks, ranks[1:], ranks[2:]
+        columns = *ahead, np.arange(count), np.full(count, page), heads.view(np.int64)
+        return np.column_stack([column[:count] for column in columns])
+
+    def _merged(self, keys: np.ndarray) -> np.ndarray:
+        """The order in which an unsampled suffix goes after the last sampled one it follows."""
+        first, second, own_rank, next_rank, later_rank, at = keys.T[: self.width]
+        residues, after = at % 3, own_rank.copy()
+        for residue, order in {1: (next_rank, first), 2: (later_rank, second, first)}.items():
+            compared = np.flatnonzero((residues == 0) | (residues == residue))
+            compared = compared[np.lexsort([column[compared] for column in order])]
+            followed = np.maximum.accumulate(own_rank[compared])[residues[compared] == 0]
+            unsampled = compared[residues[compared] == 0]
+            after[unsampled] = np.maximum(after[unsampled], followed)
+        lined_up = np.append(np.flatnonzero(residues), unsampled)
+        return lined_up[np.argsort(after[lined_up], kind="stable")]
+
+    def in_order(self, keys: np.ndarray) -> np.ndarray:
+        order = self._merged(keys)
+        ties = np.cumsum(np.diff(keys[order, self.HEAD], prepend=0) != 0)
+        return order[np.lexsort([keys[order, self.AT], keys[order, self.PAGE], ties])]
+
+    def _precedes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """One total order of all suffixes, as the search among splitters needs.
+
+        The ranks of different residues reach unequally far beyond the sorted depth, and so
+        contradict each other on suffixes that tie within it. Those go by their position.
+        """
+        tie = one[:, self.HEAD] == other[:, self.HEAD]
+        steps = self.STEPS[one[:, self.AT] % 3, other[:, self.AT] % 3]
+        rank = np.arange(len(one)), self.RANK + steps
+
+        def compared(keys: np.ndarray) -> list[np.ndarray]:
+            deciding = np.where(tie, keys[:, self.PAGE], keys[rank])
+            return [keys[:, self.FIRST], keys[:, self.SECOND], deciding, keys[:, self.AT]]
+
+        return _not_after(compared(one), compared(other))
+
+    def dealt(self, page: int, keys: np.ndarray, splitters: np.ndarray) -> tuple:
+        return _buckets(keys, splitters, self._precedes), keys[:, : self.width]
+
+    def ranks(self, bucket: int, keys: np.ndarray) -> np.ndarray:
+        ranks = np.empty(len(keys), np.int64)
+        ranks[self._merged(keys)] = (bucket << PLACE_BITS) + 1 + np.arange(len(keys))
+        return ranks
+
+
+def _sample_sort(pages: DataFrame, size: int, sort: _Triples | _Suffixes) -> DataFrame:
+    """The stored ``ranks`` of each ``page``, in the slots that its about ``size`` keys end with."""
+    spark = pages.sparkSession
+    buckets = max(BUCKETS_PER_PARTITION * shuffle_partitions(spark), size // MEAN_BUCKET_LIMIT)
+    share = SAMPLES_PER_BUCKET * buckets / max(size, 1)
+
+    def keyed(batches: tasks.Batches) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in tasks.slices(batches):
+            for page, *contents in tasks.rows_of(batch):
+                yield page, sort.keys(page, *map(_numbers, contents))
+
+    def draw(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        for page, keys in keyed(batches):
+            yield [as_lists(keys[np.random.default_rng(page).random(len(keys)) < share])]
+
+    drawn = tasks.map_partitions(pages, draw, "key array<long>").toArrow()["key"].combine_chunks()
+    sample = as_matrix(drawn) if len(drawn) else np.zeros((0, _Suffixes.HEAD + 1), np.int64)
+    chosen = sort.in_order(sample)[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]
+    splitters = spark.sparkContext.broadcast(sample[chosen])
+
+    def deal(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        for page, keys in keyed(batches):
+            yield _parcels(page, *sort.dealt(page, keys, splitters.value))
+
+    def rank(bucket: int, sources: np.ndarray, keys: np.ndarray) -> tasks.Columns:
+        return _parcels(bucket, sources, np.column_stack([keys[:, -1], sort.ranks(bucket, keys)]))
+
+    def line_up(page: int, _: np.ndarray, answers: np.ndarray) -> tasks.Columns:
+        ranks = np.zeros(answers[:, 0].max() + 1, np.int64)
+        ranks[answers[:, 0]] = answers[:, 1]
+        return [page], [ranks.tobytes()]
+
+    answers = _delivered(tasks.map_partitions(pages, deal, PARCELS), sort.width, rank, PARCELS)
+    return materialize(_delivered(answers, 2, line_up, "page long, ranks binary"))
+
+
+def _page_ranks(pages: DataFrame, size: int, depth: int) -> DataFrame:
+    """The ``ranks`` of the suffixes of each ``page`` of ``symbols``."""
+    if depth <= 1:
+        return pages.toDF("page", "ranks")
+    sample_size = ceil(2 * size / 3)
+    names = _sample_sort(pages, sample_size, _Triples()).toDF("page", "symbols")
+    sample_ranks = _page_ranks(names, sample_size, ceil(depth / 3))
+    return _sample_sort(pages.join(sample_ranks.hint("merge"), "page"), size, _Suffixes(depth))
 
 
-def _merged(ranked: DataFrame, size: int) -> DataFrame:
-    """Rank all suffixes. One outside the sample goes after the last sampled one that it follows."""
-    suffixes = ranked.select("*", F.posexplode("symbols").alias("at", "first")).select(
-        "sequence",
-        "at",
-        "first",
-        _ahead("symbols", 1).alias("second"),
-        F.get("ranks", "at").alias("own_rank"),
-        _ahead("ranks", 1).alias("next_rank"),
-        _ahead("ranks", 2).alias("later_rank"),
-    )
-    residue, tie = F.col("at") % 3, ["sequence", "at"]
-    # What an unsampled suffix is compared by with a suffix of residue 1, and with one of residue 2.
-    orders = {1: ["first", "next_rank", *tie], 2: ["first", "second", "later_rank", *tie]}
-    by_one, by_two, by_rank = (F.array(*names) for names in (*orders.values(), ["own_rank", *tie]))
-    against = (
-        F.when(residue == 0, F.array(by_one, by_one, by_two))
-        .when(residue == 1, F.array(by_one, by_rank, by_rank))
-        .otherwise(F.array(by_two, by_rank, by_rank))
-    )
-    key = F.struct(residue.alias("residue"), against.alias("against"))
-    bucket = Window.partitionBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    followed = (
-        F.max(F.when(residue == sampled, F.col("own_rank"))).over(bucket.orderBy(*order))
-        for sampled, order in orders.items()
-    )
-    placed = _in_buckets(suffixes, size, "first", key, _suffix_precedes).withColumn(
-        "after", F.coalesce("own_rank", F.greatest(*followed))
-    )
-    place = F.row_number().over(bucket.orderBy("after", residue == 0, *orders[1]))
-    return placed.select("sequence", "at", _rank(place).alias("rank"))
+def _paged(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Pages that end in three zeros, so that every level has positions of all residues."""
+    for batch in tasks.slices(batches, PAGE_SYMBOLS):
+        lengths = pc.list_value_length(batch["symbols"]).to_numpy()
+        symbols = np.insert(batch["symbols"].flatten().to_numpy(), np.cumsum(lengths), 0)
+        yield [batch["sequence"].to_numpy()], [lengths], [np.pad(symbols, (0, 2)).tobytes()]
+
+
+def _unpaged(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    for batch in tasks.slices(batches):
+        for sequences, lengths, content in tasks.rows_of(batch):
+            ends = np.cumsum(lengths, dtype=np.int32)
+            ranks = np.delete(_numbers(content)[:-2], ends + np.arange(len(ends)))
+            yield sequences, pa.ListArray.from_arrays(np.insert(ends, 0, 0), ranks)
+
+
+def _sequence_ranks(sequences: DataFrame, size: int, depth: int) -> DataFrame:
+    columns = "sequences array<long>, lengths array<int>, symbols binary"
+    pages = tasks.map_partitions(sequences.select("sequence", "symbols"), _paged, columns)
+    pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
+    ranks = _page_ranks(pages.select("page", "symbols"), size, max(depth, 2))
+    ranked = pages.join(ranks.hint("merge"), "page").select("sequences", "lengths", "ranks")
+    return tasks.map_partitions(ranked, _unpaged, "sequence long, ranks array<long>")
 
 
 def suffix_ranks(sequences: DataFrame, size: int, depth: int) -> DataFrame:
@@ -170,21 +274,16 @@ def suffix_ranks(sequences: DataFrame, size: int, depth: int) -> DataFrame:
     Ranks have gaps and order the suffixes by their first ``depth`` symbols. Beyond that the order
     is arbitrary, which ends the recursion after log3(depth) levels.
     """
-    if depth <= 1:
-        return sequences.select("sequence", F.posexplode("symbols").alias("at", "rank"))
-    sequences, sample_size = sequences.select("sequence", "symbols"), ceil(2 * size / 3)
-    names = materialize(_named_sample(sequences, sample_size))
-    sample_ranks = suffix_ranks(names, sample_size, ceil(depth / 3))
-    return _merged(materialize(_with_sample_ranks(sequences, sample_ranks)), size)
+    ranked = _sequence_ranks(sequences, size, depth)
+    return ranked.select("sequence", F.posexplode("ranks").alias("at", "rank"))
 
 
 def with_ranks(sequences: DataFrame, size: int, depth: int) -> DataFrame:
     """The sequences with all their columns, and the ``ranks`` of their suffixes as an array."""
-    ranks = suffix_ranks(sequences, size, depth).groupBy("sequence")
-    return sequences.join(ranks.agg(_in_order("rank").alias("ranks")), "sequence")
+    return sequences.join(_sequence_ranks(sequences, size, depth).hint("merge"), "sequence")
 
 
-def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
+def with_shared_lengths(ranked: DataFrame) -> DataFrame:
     """Add ``shared``: for each position, how many symbols from there also start another suffix.
 
     Besides their ``ranks``, the sequences have ``depths``, the most symbols to compare at each
@@ -192,14 +291,14 @@ def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
     neighbour by rank. So that none is missed, the suffix that opens a bucket also closes the one
     before.
     """
-    order, at = ["rank", "sequence", "at"], F.col("at")
+    at, bucket = F.col("at"), F.shiftright("rank", PLACE_BITS)
     suffixes = ranked.select("*", F.posexplode("ranks").alias("at", "rank")).select(
-        *order, "copies", F.slice("symbols", at + 1, F.col("depths")[at]).alias("prefix")
+        *("rank", "sequence", "at", "copies"),
+        F.slice("symbols", at + 1, F.col("depths")[at]).alias("prefix"),
     )
-    dealt = _in_buckets(suffixes, size, "rank", F.array(*order))
-    homes = F.sequence(F.col("bucket") - F.col("is_splitter").cast("int"), F.col("bucket"))
-    in_order = Window.partitionBy("bucket").orderBy(*order)
-    beside = dealt.withColumn("bucket", F.explode(homes)).withColumns(
+    homes = F.sequence(bucket - (F.col("rank") % 2**PLACE_BITS == 1).cast("int"), bucket)
+    in_order = Window.partitionBy("bucket").orderBy("rank")
+    beside = suffixes.withColumn("bucket", F.explode(homes)).withColumns(
         {"before": F.lag("prefix").over(in_order), "after": F.lead("prefix").over(in_order)}
     )
 
@@ -212,5 +311,5 @@ def with_shared_lengths(ranked: DataFrame, size: int) -> DataFrame:
     length = F.when(has_twin, F.size("prefix")).otherwise(adjacent).alias("length")
     by_sequence = beside.select("sequence", "at", length).repartition("sequence")
     best = by_sequence.groupBy("sequence", "at").agg(F.max("length").alias("length"))
-    shared = best.groupBy("sequence").agg(_in_order("length").alias("shared"))
-    return ranked.join(shared, "sequence")
+    lined_up = F.sort_array(F.collect_list(F.struct("at", "length")))["length"]
+    return ranked.join(best.groupBy("sequence").agg(lined_up.alias("shared")), "sequence")
