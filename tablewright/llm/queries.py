@@ -131,13 +131,19 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is cut out."""
+    """What each document loses when every 400-byte string that occurs twice is cut out.
+
+    ``has_repeat`` tells whether it loses anything, and ``removed_share`` what part of its bytes.
+    """
+    removed = F.col("n_bytes") - F.length("kept")
     return substring_dedup.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        removed.alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (removed > 0).alias("has_repeat"),
+        (removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 
 

@@ -1,3 +1,4 @@
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -45,6 +46,22 @@ def test_equal_suffixes_are_spread_over_buckets(table):
     assert np.bincount([row.rank >> suffix_array.PLACE_BITS for row in ranks]).max() < 1000
 
 
+@pytest.mark.parametrize("depth", [3, 8])
+def test_near_copies_are_sorted_in_even_buckets(table, settings, depth):
+    settings({"spark.sql.shuffle.partitions": "50"})
+    chance = Random(0)
+    passage = chance.sample(range(1, 1000), 12)
+    sequences = [
+        [*chance.sample(range(1000, 10**6), at % 3), *passage, chance.randrange(1, 10**6)]
+        for at in range(3000)
+    ]
+    size = sum(map(len, sequences))
+    ranks = suffix_array.suffix_ranks(table(enumerate(sequences), SEQUENCES), size, depth).collect()
+    heads = [sequences[row.sequence][row.at :][:depth] for row in sorted(ranks, key=itemgetter(2))]
+    buckets = np.bincount([row.rank >> suffix_array.PLACE_BITS for row in ranks])
+    assert heads == sorted(heads) and buckets.max() < 3 * np.median(buckets)
+
+
 def test_phrases_do_not_depend_on_how_a_text_is_chunked(monkeypatch):
     phrasing, text = substring_dedup.Phrasing(40), plain.prose(0, 500).encode()
     whole = phrasing.parse(text)
@@ -80,8 +97,9 @@ def test_corpus_without_repeats_or_rows(corpus):
 
 
 def test_repeats_of_the_corpus(spark, medium_data, documents):
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), plain.digest(kept))
-        for doc_id, size, spans, kept in plain.without_repeats(documents, 400)
-    ]
+    expected = []
+    for doc_id, size, spans, kept in plain.without_repeats(documents, 400):
+        removed = size - len(kept)
+        verdict = bool(spans), removed / (size or 1)
+        expected.append((doc_id, size, removed, len(spans), plain.digest(kept), *verdict))
     assert_rows(queries.removed_repeats(spark, medium_data), expected)
