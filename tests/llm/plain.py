@@ -244,3 +244,25 @@ def edit_distance(one: list, other: list) -> int:
         for at, rival in enumerate(other):
             row.append(min(above[at] + (word != rival), above[at + 1] + 1, row[at] + 1))
     return row[-1]
+
+
+def packed(lengths: dict[int, int], contexts=(512, 1024, 2048)) -> list[tuple]:
+    """The context size of each window, and the id, start and length of each of its pieces."""
+    windows, longest = [], max(contexts)
+    waiting = [
+        (min(longest, length - start), doc_id, start)
+        for doc_id, length in lengths.items()
+        for start in range(0, length, longest)
+    ]
+    while waiting:
+        gap = min(context for context in contexts if context >= max(waiting)[0])
+        windows.append((gap, []))
+        while gap and waiting:
+            piece = max((piece for piece in waiting if piece[0] <= gap), default=min(waiting))
+            waiting.remove(piece)
+            length, doc_id, start = piece
+            if length > gap:
+                waiting.append((length - gap, doc_id, start + gap))
+            windows[-1][1].append((doc_id, start, min(length, gap)))
+            gap -= min(length, gap)
+    return windows

@@ -100,3 +100,8 @@ def test_the_corpus_is_packed_with_at_most_one_padded_sequence(spark, medium_dat
         assert piece.doc_tokens == len(whole)
     lengths = lengths_of_gapless(pieces, "sequence_id", "offset").values()
     assert max(lengths) == 2048 and sum(length.bit_count() > 1 for length in lengths) <= 1
+
+    windows = {piece.sequence_id: (piece.context, []) for piece in pieces}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        windows[piece.sequence_id][1].append((piece.doc_id, piece.start, piece.length))
+    assert sorted(windows.values()) == sorted(plain.packed({at: len(ids[at]) for at in ids}))

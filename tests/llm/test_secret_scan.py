@@ -1,7 +1,8 @@
 """All keys and passwords here are made up for the tests."""
 
-from collections import Counter
-from math import exp, sqrt
+import re
+from collections import Counter, defaultdict
+from math import erfc, exp, floor, log2, sqrt
 from random import Random
 
 import numpy as np
@@ -50,21 +51,42 @@ def test_shaped_spans_equal_plain_matching(corpus):
         assert [span for span in found[at] if span.kind != "random"] == plain.shaped_secrets(text)
 
 
-@pytest.mark.parametrize("encoding", ["hex", "base32", "base62"])
-def test_scores_follow_the_textbook_formulas(table, encoding):
-    alphabet = ALPHABETS[encoding]
-    (token,), size, length = keys(alphabet, 200, 1), len(alphabet), 200
+def textbook_scores(token: str, alphabet: str) -> tuple[float, ...]:
+    size, length = len(alphabet), len(token)
     codes = np.array([alphabet.index(character) for character in token])
     chi_squared = ((np.bincount(codes, minlength=size) - length / size) ** 2).sum() * size / length
     centred = codes - (size - 1) / 2
     runs = 1 + np.count_nonzero(np.diff(centred > 0))
-    expected = (
+    return (
         (chi_squared - (size - 1)) / sqrt(2 * (size - 1) * (1 - 1 / length)),
         ((length + 1) / 2 - runs) / sqrt((length - 1) / 4),
         centred[1:] @ centred[:-1] / np.arange(size).var() / sqrt(length - 1),
     )
+
+
+def p_value(token: str) -> float:
+    """The chance that ordinary writing looks as random as the token does."""
+    token = token.replace("-", "+").replace("_", "/")
+    alphabets = [*ALPHABETS.values()][0 if re.search("[0-9]", token) else -2 :]
+    alphabet = next(alphabet for alphabet in alphabets if set(token) <= set(alphabet))
+    size, length, scores = len(alphabet), len(token), textbook_scores(token, alphabet)
+    classes = [
+        (len(re.findall(members, token)), len(re.findall(members, alphabet)) * length / size)
+        for members in randomness.CHARACTER_CLASSES
+    ]
+    imbalance = sum((found - due) ** 2 / due for found, due in classes if due)
+    if not re.search("[A-Za-z]", token) or imbalance >= 13.8 or max(map(abs, scores)) >= 4.5:
+        return 1.0
+    coincidences = (max(2, size / 16) - 1) * sqrt(length * (length - 1) / (2 * (size - 1)))
+    shortfall = coincidences + (0.5 + 0.4) * sqrt(length - 1) - sum(scores)
+    return erfc(shortfall / sqrt(2 * 4.5)) / 2
+
+
+@pytest.mark.parametrize("encoding", ["hex", "base32", "base62"])
+def test_scores_follow_the_textbook_formulas(table, encoding):
+    (token,) = keys(ALPHABETS[encoding], 200, 1)
     scores = table([(token,)], "token string").select(randomness.battery(F.col("token"))).first()
-    assert scores[0][:3] == pytest.approx(expected)
+    assert scores[0][:3] == pytest.approx(textbook_scores(token, ALPHABETS[encoding]))
 
 
 def test_random_keys_are_found_and_ordinary_tokens_are_not(corpus):
@@ -76,6 +98,19 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(corpus):
     assert np.reshape(hits, (-1, 60)).mean(axis=1).min() > 0.7 and np.mean(hits) > 0.93
     assert [texts[at] for at in range(len(secrets), len(texts)) if found[at]] == []
 
+    def discoveries(false_share: float) -> set[int]:
+        bands, passed = defaultdict(list), set()
+        for at, token in enumerate([*secrets, *ORDINARY * 20]):
+            bands[floor(2 * log2(len(token)))].append((p_value(token), at))
+        for band in map(sorted, bands.values()):
+            ranks = [n for n, (p, _) in enumerate(band, 1) if p <= false_share * n / len(band)]
+            passed |= {at for _, at in band[: max(ranks, default=0)]}
+        return passed
+
+    # The scan rounds a p-value up to its grade, which is by an eighth at most in the logarithm.
+    flagged = {at for at, spans in found.items() if any(span.kind == "random" for span in spans)}
+    assert discoveries(0.0087) <= flagged <= discoveries(0.0101)
+
 
 def test_the_passing_grade_is_that_of_benjamini_and_hochberg():
     chance = Random(0)
