@@ -167,6 +167,15 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
     """
     fresh = unhandled(transaction, HANDLED_CHANGES, changes)
     statements = materialize(changelog.screen(fresh, _credits(transaction)), transaction.spark)
+    logged, _ = side_by_side(
+        transaction.spark,
+        lambda: _apply_statements(transaction, statements),
+        lambda: HANDLED_CHANGES.record(transaction, statements),
+    )
+    return logged
+
+
+def _apply_statements(transaction: Transaction, statements: DataFrame) -> int:
     is_late = (F.col("seq") <= F.lit(transaction.marks.get(LAST_SEQ))).eqNullSafe(True)
     late = statements.where(is_late).withColumn("reason", F.lit("out_of_order"))
     cuts, authors = range_cuts(statements, F.col("seq")), _read_authors(transaction)
@@ -186,7 +195,6 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> int:
         transaction.spark,
         lambda: _log(transaction, applied, "seq", cuts),
         lambda: transaction.append(FAILED_CHANGES, failed.unionByName(late[failed.columns])),
-        lambda: HANDLED_CHANGES.record(transaction, statements),
         change_authors,
     )
     transaction.marks[LAST_AID] += found["inserted"]

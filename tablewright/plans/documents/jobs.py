@@ -37,15 +37,18 @@ def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | No
     ``path`` instead, and each file is read by the task that stores it.
     """
     transaction.create(*schema.STORE_TABLES)
-    known = transaction.read(UPLOAD_LOG)
     repeats = (stored_before(transaction, table, uploads) for table in (UPLOAD_LOG, UPLOAD_REJECTS))
     handled = union_all([rows.select("upload_id") for rows in repeats])
     reason = naming.rejection_reason("content" if folder is None else "path")
     screened = uploads.withColumn("reason", reason)
     unseen = lacking_keys(screened.drop("content"), handled, ["upload_id"])
+    partition = naming.partition(F.col("report_year"), F.col("report_quarter"))
+    periods = {name: F.array_join(F.collect_set(value), ",") for name, value in partition.items()}
     details, counts = materialize_measured(
-        unseen.distinct(), uploads=F.count("*"), rejects=F.count("reason")
+        unseen.distinct(), uploads=F.count("*"), rejects=F.count("reason"), **periods
     )
+    current = transaction.read(REPORTS, **{name: counts[name].split(",") for name in periods})
+    known = UPLOAD_LOG.own_columns(current)
 
     def with_bytes(chosen: DataFrame, candidates: DataFrame, at_most: int) -> DataFrame:
         if folder is None:
@@ -60,7 +63,7 @@ def merge_uploads(transaction: Transaction, uploads: DataFrame, folder: str | No
     )
     latest = keep_first(contenders, REPORT_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
     winners = with_bytes(latest.where("is_new"), screened.where(~is_refused), counts["uploads"])
-    winners = winners.withColumns(naming.partition(F.col("report_year"), F.col("report_quarter")))
+    winners = winners.withColumns(partition)
     rejects = with_bytes(details.where(is_refused), screened.where(is_refused), counts["rejects"])
     stored, _, _ = side_by_side(
         transaction.spark,

@@ -115,8 +115,8 @@ class Snapshot:
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table, **partition: Column) -> DataFrame:
-        """The table's current rows; given values of its partition columns, only that partition."""
+    def read(self, table: Table, **partition: Column | list) -> DataFrame:
+        """The table's current rows; given values of its partition columns, only those."""
         return self._current(table, self._stored(table), **partition)
 
     def is_unwritten(self, table: Table) -> bool:
@@ -160,8 +160,8 @@ class Snapshot:
         base = f"{self._root}/{table.name}"
         reader = self.spark.read.schema(columns).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        for name, value in partition.items():
-            rows = rows.where(F.col(name) == value)
+        for name, values in partition.items():
+            rows = rows.where(F.col(name).isin(values))
         return rows
 
 

@@ -58,12 +58,15 @@ class Document:
     def __init__(self, uri: str, block_bytes: int, record_tag: str | None):
         (self._store, self._path), self._block_bytes = open_store(uri), block_bytes
         with self._store.open_input_stream(self._path) as stream:
-            self._encoding = _encoding(stream.read(1024))
+            first_bytes = stream.read(1024)
+        self._encoding = _encoding(first_bytes)
+        first_text = first_bytes.decode(self._encoding, "ignore")
+        may_be_xml = first_text.lstrip("\N{BYTE ORDER MARK} \t\r\n")[:1] in ("", "<")
 
         parser, elements, head = expat.ParserCreate("UTF-8"), [], {}
         parser.StartElementHandler = lambda *tag: elements.append((*tag, parser.CurrentByteIndex))
         with suppress(expat.ExpatError):
-            for offset, head[offset] in self._blocks(0):
+            for offset, head[offset] in self._blocks(0) if may_be_xml else ():
                 for start in range(0, len(head[offset]), 1024):
                     if len(elements) < 2:
                         parser.Parse(head[offset][start : start + 1024])
