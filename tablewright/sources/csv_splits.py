@@ -34,9 +34,10 @@ from tablewright.sources import filesystem
 from tablewright.sources.file_order import InputFiles
 from tablewright.sources.scratch import materialize_measured
 
-# A line that leaves a quoted cell open: any whole cells, and then a quote that is not closed.
-_OPENED = r'"(?:[^"]++|"")*+'
-OPEN_LINE = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+# The lines that end inside quotes if they begin outside of them, and if they begin inside.
+_QUOTED, _UNQUOTED = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_LEFT_OPEN = f'(?:(?:"{_QUOTED}")?{_UNQUOTED},)*"{_QUOTED}'
+OPEN_LINES = (f"^{_LEFT_OPEN}$", f'^{_QUOTED}(?:"{_UNQUOTED},{_LEFT_OPEN})?$')
 
 # A first line of plain text, as a compressed file has none, and how it ends.
 HEADER = rb"[^\x00-\x08\n\r]+(\r\n|\r|\n)"
@@ -71,18 +72,13 @@ def header_end(files: InputFiles) -> str:
 
 
 def _lines(files: InputFiles, line_end: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it begins outside or inside of them."""
-    line = F.col("value")
-    has_quote = line.contains('"')
+    """The ``text`` of each line, with its ``SPLIT``."""
     scan = files.pinned_session().read.text(files.path, lineSep=line_end)
     return scan.select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_block_length").alias("split_bytes"),
-        (has_quote & line.rlike(OPEN_LINE)).alias("from_outside"),
-        (~has_quote | F.concat(F.lit('"'), line).rlike(OPEN_LINE)).alias("from_inside"),
-        line.isin("", "\r").alias("is_blank"),
-        line.cast("binary").alias("text"),
+        F.col("value").cast("binary").alias("text"),
     )
 
 
@@ -100,15 +96,18 @@ def _by_split(batches: tasks.Batches) -> Iterator[tuple[Split, Iterator[pa.Recor
         yield split, (lines for _, lines in members)
 
 
-def _traced(lines: pa.RecordBatch, is_quoted: bool) -> tuple[np.ndarray, np.ndarray]:
+def _kinds(lines: pa.Array) -> list[np.ndarray]:
+    """Whether each line ends inside quotes from outside and from inside, and if it is blank."""
+    matches = (pc.match_substring_regex(lines, pattern) for pattern in (*OPEN_LINES, r"^\r?$"))
+    return [match.to_numpy(zero_copy_only=False) for match in matches]
+
+
+def _traced(kinds: list[np.ndarray], is_quoted: bool) -> tuple[np.ndarray, np.ndarray]:
     """Whether a quote is open before each line and after the last, and which lines start a row.
 
     A line that ends alike from either beginning settles the state. Any other keeps or swaps it.
     """
-    from_outside, from_inside, is_blank = (
-        lines[name].to_numpy(zero_copy_only=False)
-        for name in ("from_outside", "from_inside", "is_blank")
-    )
+    from_outside, from_inside, is_blank = kinds
     outcomes = np.append(is_quoted, from_outside)
     swaps = np.logical_xor.accumulate(np.append(False, from_outside & ~from_inside))
     settles = np.append(True, from_outside == from_inside)
@@ -121,9 +120,9 @@ def _reports(batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """For each split and either beginning, whether it ends inside quotes, and its new rows."""
     for split, runs in _by_split(batches):
         ends, rows = [False, True], [0, 0]
-        for lines in runs:
+        for kinds in (_kinds(lines["text"]) for lines in runs):
             for beginning in (0, 1):
-                states, starts = _traced(lines, ends[beginning])
+                states, starts = _traced(kinds, ends[beginning])
                 ends[beginning] = bool(states[-1])
                 rows[beginning] += int(starts.sum())
         yield [[value] for value in (*split, ends, rows)]
@@ -131,7 +130,7 @@ def _reports(batches: tasks.Batches) -> Iterator[tasks.Columns]:
 
 def _openings(files: InputFiles, lines: DataFrame) -> dict[Split, Opening]:
     """Chain the reports in file order. They are fewer bytes than Spark's own list of the splits."""
-    reports = tasks.map_partitions(lines.drop("text"), _reports, REPORTS).collect()
+    reports = tasks.map_partitions(lines, _reports, REPORTS).collect()
     names = dict(files.listing.select(F.xxhash64("uri"), "name").collect())
     reports.sort(key=lambda report: (names[report.file], report.split_start))
     openings, earlier_rows = {}, 0
@@ -149,7 +148,7 @@ def _pieces(openings: Broadcast, line_end: str, batches: tasks.Batches) -> Itera
     for split, runs in _by_split(batches):
         is_quoted, file_rows, earlier_files, earlier_rows = openings.value[split]
         for batch, lines in enumerate(runs):
-            states, starts = _traced(lines, is_quoted)
+            states, starts = _traced(_kinds(lines["text"]), is_quoted)
             places = file_rows + np.cumsum(starts) - 1
             numbers = np.where(places > 0, earlier_rows + places, -1 - earlier_files)
             firsts = np.flatnonzero(np.append(True, ~states[1:-1]))
@@ -171,7 +170,7 @@ def _parsed(
     Also returns the number of those other pieces, and the least and the greatest header.
     """
     text, stand_in = F.col("text").cast("string"), F.lit(uuid4().hex)
-    row = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    row = F.substring("text", 1, F.length("text") - text.endswith("\r").cast("int")).cast("string")
     fields = [f"cell_{at}" for at in range(width)]
     columns = ", ".join(f"{field} string" for field in fields)
     cells = F.from_csv(F.replace(row, F.lit(PARSER_LINE_END), stand_in), columns, dialect)
