@@ -37,7 +37,8 @@ OUTCOMES = f"batch_id long, reason string, {conditions.NAMED}"
 
 
 def _in_blocks(stakes: DataFrame) -> DataFrame:
-    """Add each stake's ``block``. A batch too large for one has an odd number all to itself."""
+    """Add each open stake's ``block``. A batch too large for one has an odd number to itself."""
+    stakes = stakes.withColumn("batch_id", F.when(F.col("role") != HOLDS, F.col("batch_id")))
     sizes = materialize(stakes.where("batch_id IS NOT NULL").groupBy("batch_id").count())
     size, before = F.col("count"), F.col("through") - F.col("count")
     block = 2 * F.floor(before / BLOCK_STAKES) + (size > BLOCK_STAKES).cast("int")
@@ -115,6 +116,15 @@ def _run_blocks(placed: DataFrame, borders: DataFrame, on_entry: Column, blocks:
     return tasks.map_partitions(in_order, _outcomes, OUTCOMES)
 
 
+def _in_turn(decided: DataFrame, placed: DataFrame) -> DataFrame:
+    """Leave open a batch whose key an earlier, open one needs, and must not yet find stored."""
+    open_needs = placed.where(F.col("role") == NEEDS).join(decided, "batch_id", "left_anti")
+    needed = open_needs.groupBy(*KEY).agg(F.min("batch_id").alias("needed_by"))
+    early = lookup(placed.where(F.col("role") == CLAIMS), needed, KEY).where("needed_by < batch_id")
+    going_in = decided.where("reason IS NULL").join(early, "batch_id", "left_anti")
+    return going_in.union(decided.where("reason IS NOT NULL"))
+
+
 def decide_chains(stakes: DataFrame, open_stakes: int) -> DataFrame:
     """The open batches that contraction decides, with the ``reason`` of those that abort."""
     placed, blocks = materialize(_in_blocks(stakes)), open_stakes // BLOCK_STAKES + 1
@@ -128,4 +138,4 @@ def decide_chains(stakes: DataFrame, open_stakes: int) -> DataFrame:
         values = conditions.settled(exits).selectExpr("name AS entry", "condition AS value")
         known = borders.join(values, "entry", "left")
         outcomes = materialize(_run_blocks(placed, known, F.col("value"), blocks))
-    return outcomes.where("batch_id IS NOT NULL").select("batch_id", "reason")
+    return _in_turn(outcomes.where("batch_id IS NOT NULL").select("batch_id", "reason"), placed)

@@ -27,6 +27,7 @@ def insert(database, table, monkeypatch):
         assert_rows(database.read(schema.MODULES), stored)
         assert_rows(database.read(schema.AUTHOR_MODULE), credits)
         assert_rows(database.read(schema.BATCH_REJECTS).select("batch_id"), zip(aborted))
+        assert_rows(database.read(schema.STORED_BATCHES), zip(numbers.keys() - set(aborted)))
         return len(steps)
 
     return run
@@ -74,3 +75,8 @@ def test_tangles_with_a_hot_key_and_batches_too_large_for_a_block(insert):
         authors = [aid for aid in (1, 2) if chance.random() < 0.3]
         pairs += [(batch, aid, f"M{chance.choice(near)}") for aid in authors]
     insert(numbers, pairs, block_stakes=60)
+
+
+def test_a_large_batch_does_not_find_a_module_that_only_a_later_batch_stores(insert):
+    numbers = {0: ["a"], 1: ["a", "wanted"], 2: range(20), 3: ["wanted"]}
+    insert(numbers, [(2, 1, "Mwanted")], block_stakes=10)
