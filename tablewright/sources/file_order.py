@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup
+from tablewright.functions.numbers import number_array
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
 # Spark numbers the files of a write with five digits.
 MOST_ORDERED_FILES = 100_000
+# A monotonically increasing id has its partition above this many bits for the row within it.
+ROW_BITS = 33
+
+# A file, folder or pattern, or a list of those.
+Paths = str | list[str]
 
 
 class InputFiles:
@@ -22,7 +28,7 @@ class InputFiles:
     change as ``received_at`` in UTC, and its ``content``, which is read only if it is asked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: Paths):
         uri, changed = F.col("_metadata.file_path"), F.col("modificationTime").cast("timestamp_ntz")
         self.path = path
         self.listing = spark.read.load(path, "binaryFile").select(
@@ -59,14 +65,13 @@ def in_file_order(rows: DataFrame, order: str) -> DataFrame:
 
 
 def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number rows from ``after + 1`` by file path, then by position within the file.
+    """Store the rows of a scan whose partitions follow the files, numbered from ``after + 1``.
 
-    ``scan`` has a column ``split`` that sorts in file order, and the rows of a split are adjacent
-    and in order. The only window is over the list of splits, one row for each.
+    No row is shuffled or joined. One count per task of the scan is collected.
     """
     rows = materialize(scan.withColumn("_position", F.monotonically_increasing_id()))
-    splits = rows.groupBy("split").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-    shift = F.sum("rows").over(Window.orderBy("split")) - F.col("last") + after
-    shifted = lookup(rows, materialize(splits.select("split", shift.alias("_shift"))), ["split"])
-    number = (F.col("_position") + F.col("_shift")).alias(name)
-    return shifted.select(number, "*").drop("split", "_position", "_shift")
+    task, place = F.shiftright("_position", ROW_BITS), F.col("_position") % 2**ROW_BITS
+    counts = dict(rows.groupBy(task).count().collect())
+    sizes = (counts.get(earlier, 0) for earlier in range(max(counts, default=0)))
+    first = F.get(number_array(accumulate(sizes, initial=after + 1), "long"), task.cast("int"))
+    return rows.select((first + place).alias(name), "*").drop("_position")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources import filesystem
-from tablewright.sources.file_order import InputFiles, number_in_file_order
+from tablewright.sources.file_order import InputFiles, Paths, number_in_file_order
 from tablewright.sources.xml_splits import cut_records
 
 # Opens the processing instruction that carries a record's number; XML parsers skip it.
@@ -62,7 +62,9 @@ def read_numbered_xml(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_xml_records(spark: SparkSession, path: str, record_tag: str | None = None) -> DataFrame:
+def read_xml_records(
+    spark: SparkSession, path: Paths, record_tag: str | None = None, at_any_depth: bool = False
+) -> DataFrame:
     """Each child of the root of ordinary XML documents as ``record_xml``, whatever its name.
 
     A document may be of any size, compressed, and in any encoding that it declares. A record comes
@@ -71,21 +73,29 @@ def read_xml_records(spark: SparkSession, path: str, record_tag: str | None = No
 
     In a damaged document, records are told by ``record_tag``, by default the tag of the first. One
     that is cut short comes back as far as it goes. A file that is no XML raises ``ValueError``.
+
+    With ``at_any_depth``, the records are instead the outermost ``record_tag`` elements, whatever
+    wraps them. Of the namespace prefixes that are declared around them, they take the root's.
     """
+    if at_any_depth and not record_tag:
+        raise ValueError("records at any depth can only be told by their tag")
     files = InputFiles(spark, path)
     if not files.first_uri:
         raise ValueError(f"there is no XML document in {path}")
     split = F.struct("name", "start").alias("split")
-    return cut_records(files, record_tag).select(split, "received_at", "record_xml")
+    return cut_records(files, record_tag, at_any_depth).select(split, "received_at", "record_xml")
 
 
-def read_xml(spark: SparkSession, path: str, record_tag: str, after: int = 0) -> DataFrame:
+def read_xml(
+    spark: SparkSession, path: Paths, record_tag: str, after: int = 0, at_any_depth: bool = False
+) -> DataFrame:
     """``read_xml_records``, with a ``record_no`` from ``after + 1`` in file order.
 
     Documents may be empty, but if they hold records and none is a ``record_tag``, the path is taken
     to be wrong and ``ValueError`` is raised.
     """
-    numbered = number_in_file_order(read_xml_records(spark, path, record_tag), "record_no", after)
+    records = read_xml_records(spark, path, record_tag, at_any_depth).drop("split")
+    numbered = number_in_file_order(records, "record_no", after)
     is_expected = F.col("record_xml").rlike(rf"<{re.escape(record_tag)}[\s/>]")
     if numbered.where(is_expected).isEmpty() and not numbered.isEmpty():
         raise ValueError(f"there is no {record_tag} element in {path}")

@@ -7,7 +7,8 @@ its true state and depth. At last each split cuts out the records that start in
 
 Depth means nothing in a document whose tags do not balance, as after a record that is cut short.
 There, records are told by their own tag, and one that is never closed ends where the next begins.
-A section that is never closed counts as text. A broken record thus costs no other.
+A section that is never closed counts as text. A broken record thus costs no other. Records that may
+lie at any depth are told by their tag as well, and what is between them is passed over.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ SPLIT = """split struct<name: string, uri: string, received_at: timestamp_ntz, s
 REPORT = f"""{SPLIT}, effects array<struct<state: string, opened_at: long, change: long,
     lowest: long, record_tags: long, strays: long, unclosed: array<long>>>"""
 PLAN = f"""{SPLIT}, is_xml boolean,
-    opening struct<state: string, is_balanced: boolean, depth: long, unclosed: array<long>>"""
+    opening struct<state: string, by_depth: boolean, depth: long, unclosed: array<long>>"""
 RECORDS = "name string, start long, received_at timestamp_ntz, record_xml string"
 
 # A section that is closed before it is opened anew.
@@ -68,12 +69,12 @@ Opener = Callable[[str], Document]
 class Opening(NamedTuple):
     """The ``state`` and ``depth`` in which a split truly begins.
 
-    Unless its document ``is_balanced``, only record tags count towards the depth, and not those
+    Unless records are told ``by_depth``, only their tags count towards the depth, and not those
     with the numbers in ``unclosed``.
     """
 
     state: str
-    is_balanced: bool
+    by_depth: bool
     depth: int
     unclosed: list[int]
 
@@ -99,7 +100,7 @@ def _report(open_document: Opener, split: dict) -> tuple:
     return split, [astuple(effect) for effect in effects]
 
 
-def _chained(reports: list[tuple[dict, list[dict] | None]]) -> Iterator[tuple]:
+def _chained(reports: list[tuple[dict, list[dict] | None]], at_any_depth: bool) -> Iterator[tuple]:
     """The ``PLAN`` of each split of a document. One without an opening must report again."""
     if reports[0][1] is None:
         yield reports[0][0], False, None
@@ -114,22 +115,23 @@ def _chained(reports: list[tuple[dict, list[dict] | None]]) -> Iterator[tuple]:
         state, depth = effect.state, depth + effect.change
         opened_at = opened_at if effect.opened_at is None else effect.opened_at
 
-    is_balanced, cut_short, earlier = stays_inside and depth == -1, defaultdict(list), 0
-    for place, number in [] if is_balanced else unclosed:
+    by_depth = stays_inside and depth == -1 and not at_any_depth
+    cut_short, earlier = defaultdict(list), 0
+    for place, number in [] if by_depth else unclosed:
         cut_short[place].append(number)
     for place, ((split, _), (entered, depth, records)) in enumerate(zip(reports, beginnings)):
         if state:
             yield split | {"last_closers": [*split["last_closers"], (state, opened_at)]}, True, None
         else:
-            depth = depth if is_balanced else records - earlier
-            yield split, True, tuple(Opening(entered, is_balanced, depth, cut_short[place]))
+            depth = depth if by_depth else records - earlier
+            yield split, True, tuple(Opening(entered, by_depth, depth, cut_short[place]))
             earlier += len(cut_short[place])
 
 
-def _plans(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _plans(at_any_depth: bool, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     reports = (report for batch in batches for report in tasks.rows_of(batch))
     for _, of_document in groupby(reports, lambda report: report[0]["uri"]):
-        yield list(zip(*_chained(list(of_document))))
+        yield list(zip(*_chained(list(of_document), at_any_depth)))
 
 
 def _edges(document: Document, split: dict, opening: Opening) -> Iterator[tuple]:
@@ -137,7 +139,7 @@ def _edges(document: Document, split: dict, opening: Opening) -> Iterator[tuple]
     state, depth, tags_seen = opening.state, opening.depth, 0
     for offset, data in document.body(split["start"]):
         markup = Markup(offset, data, state, dict(split["last_closers"]))
-        counted = slice(None) if opening.is_balanced else markup.matching(document.record_tags)
+        counted = slice(None) if opening.by_depth else markup.matching(document.record_tags)
         places, steps = markup.places[counted], markup.steps[counted]
         is_closed = ~np.isin(tags_seen + np.arange(len(steps)), opening.unclosed)
         depths = np.cumsum(np.append(depth, steps * is_closed))
@@ -151,12 +153,14 @@ def _edges(document: Document, split: dict, opening: Opening) -> Iterator[tuple]
         state, depth, tags_seen = markup.state, depths[-1], tags_seen + len(steps)
 
 
-def _stretches(document: Document, split: dict, opening: Opening) -> Iterator[tuple[bytes, bool]]:
-    """The records that start in a split (True), and the gaps that follow them (False)."""
+def _stretches(
+    document: Document, split: dict, opening: Opening, with_gaps: bool
+) -> Iterator[tuple[bytes, bool]]:
+    """The records that start in a split (True), and perhaps the gaps that follow them (False)."""
     parts, is_record = None, False
     for offset, data, edges in _edges(document, split, opening):
         is_own, taken = offset < split["end"], 0
-        if is_own and offset == document.body_offset:
+        if with_gaps and is_own and offset == document.body_offset:
             parts = []
         if parts is None and not is_own:
             return
@@ -166,7 +170,8 @@ def _stretches(document: Document, split: dict, opening: Opening) -> Iterator[tu
             if starts_record and not is_own:
                 return
             if starts_record or parts is not None:
-                parts, taken, is_record = [], at, starts_record
+                parts = [] if starts_record or with_gaps else None
+                taken, is_record = at, starts_record
         if parts is not None:
             parts.append(data[taken:])
     if parts is not None:
@@ -192,8 +197,10 @@ def _parted(document: Document, text: bytes) -> list[bytes]:
     return [text[start : start + len(plain[start:end].rstrip())] for start, end in bounds]
 
 
-def _records(open_document: Opener, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """The ``RECORDS`` of each split. Stray markup between records is passed on as one too."""
+def _records(
+    open_document: Opener, at_any_depth: bool, batches: tasks.Batches
+) -> Iterator[tasks.Columns]:
+    """The ``RECORDS`` of each split. Stray markup among the root's children counts as one too."""
     for split, opening in (plan for batch in batches for plan in tasks.rows_of(batch)):
         document, records, size = open_document(split["uri"]), [], 0
 
@@ -201,7 +208,7 @@ def _records(open_document: Opener, batches: tasks.Batches) -> Iterator[tasks.Co
             details = (split[name] for name in ("name", "start", "received_at"))
             return *([detail] * len(records) for detail in details), records
 
-        for text, is_record in _stretches(document, split, Opening(**opening)):
+        for text, is_record in _stretches(document, split, Opening(**opening), not at_any_depth):
             if is_record or b"<" in WHOLE_SECTION.sub(b"", text):
                 records += map(document.self_contained, _parted(document, text.strip()))
                 size += len(text)
@@ -235,8 +242,8 @@ def _splits(files: InputFiles, split_bytes: int) -> DataFrame:
     return _within_reach(files).withColumn("start", F.explode(starts)).select(split.alias("split"))
 
 
-def cut_records(files: InputFiles, record_tag: str | None) -> DataFrame:
-    """The ``RECORDS`` of the documents, those of one split adjacent and in order.
+def cut_records(files: InputFiles, record_tag: str | None, at_any_depth: bool) -> DataFrame:
+    """The ``RECORDS`` of the documents, in file order both across and within partitions.
 
     Raises ``ValueError`` if a file is no XML document.
     """
@@ -244,14 +251,15 @@ def cut_records(files: InputFiles, record_tag: str | None) -> DataFrame:
     open_document = partial(Document, block_bytes=block_bytes, record_tag=record_tag)
 
     def shared_out(rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(files.tasks, "split.uri", "split.start")
+        order = "split.name", "split.start"
+        return rows.repartitionByRange(files.tasks, *order).sortWithinPartitions(*order)
 
     splits, planned = _splits(files, max(files.split_bytes // block_bytes, 1) * block_bytes), []
     while True:
         reports = tasks.map_rows(shared_out(splits), partial(_report, open_document), REPORT)
         in_order = reports.repartition("split.uri").sortWithinPartitions("split.uri", "split.start")
         plans, found = materialize_measured(
-            tasks.map_partitions(in_order, _plans, PLAN),
+            tasks.map_partitions(in_order, partial(_plans, at_any_depth), PLAN),
             unplanned=F.count_if(F.isnull("opening")),
             foreign=F.min(F.when(~F.col("is_xml"), F.col("split.name"))),
         )
@@ -259,6 +267,6 @@ def cut_records(files: InputFiles, record_tag: str | None) -> DataFrame:
             raise ValueError(f"there is no {record_tag or 'root'} element in {found['foreign']}")
         planned.append(plans.where("opening IS NOT NULL").select("split", "opening"))
         if not found["unplanned"]:
-            cut = partial(_records, open_document)
+            cut = partial(_records, open_document, at_any_depth)
             return tasks.map_partitions(shared_out(union_all(planned)), cut, RECORDS)
         splits = plans.where("opening IS NULL").select("split")

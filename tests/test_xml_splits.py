@@ -10,7 +10,7 @@ from tablewright.plans.incidents.schema import EXPORT_COLUMNS
 from tablewright.plans.loads.queries import load_unnumbered_files
 from tablewright.plans.publications.schema import RECORD_COLUMNS
 from tablewright.sources.xml_files import read_xml, read_xml_records
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of, recorded_writes, shuffles_of
 from tests.samples import article, mounted, records, strike
 
 SOUND = [
@@ -41,10 +41,10 @@ def document(texts, seed: int = 0, between=BETWEEN, prolog: str = "") -> str:
 
 @pytest.fixture
 def assert_read(spark, tmp_path, settings):
-    def compare(expected: list[str], split_bytes: int) -> None:
+    def compare(expected: list[str], split_bytes: int, **options) -> None:
         sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": 10**6}
         settings({f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})
-        read = read_xml(spark, str(tmp_path), "Item").sort("record_no").collect()
+        read = read_xml(spark, str(tmp_path), "Item", **options).sort("record_no").collect()
         assert [(row.record_no, row.record_xml) for row in read] == [*enumerate(expected, 1)]
 
     return compare
@@ -82,6 +82,29 @@ def test_a_broken_record_costs_no_other(assert_read, tmp_path, split_bytes):
     assert_read([*sum(documents, []), plain, "<Item>and then noth"], split_bytes)
 
 
+@pytest.mark.parametrize("split_bytes", [48, 10**6])
+def test_records_at_any_depth_leave_their_wrappers_behind(assert_read, tmp_path, split_bytes):
+    texts, header = [*SOUND, *SOUND[::-1]], f"<Header>{'<Line>no item</Line>' * 30}</Header>"
+    wrapped = [f"{'<Group>' * (at % 3)}{x}{'</Group>' * (at % 3)}" for at, x in enumerate(texts)]
+    (tmp_path / "1.xml").write_text(document([header, "<Body>", *wrapped, "</Body>", header]))
+    (tmp_path / "2.xml").write_text(document([header]))
+    damaged = [SOUND[0], CUT_SHORT[0], SOUND[1]]
+    (tmp_path / "3.xml").write_text(document(["<Body>", *damaged, "</Body>"], between=[""]))
+    assert_read(texts + damaged, split_bytes, at_any_depth=True)
+
+
+def test_records_are_numbered_where_they_were_cut(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    for name in ("é.xml", "z.xml"):
+        (tmp_path / name).write_text(document([f"<Item>{name}</Item>", *SOUND]))
+    with recorded_writes() as written:
+        read = read_xml(spark, str(tmp_path), "Item", after=10**13).drop("received_at")
+    assert not shuffles_of("record_xml", written) and "Exchange" not in plan_of(read)
+    expected = ["<Item>z.xml</Item>", *SOUND, "<Item>é.xml</Item>", *SOUND]
+    assert_rows(read, enumerate(expected, 10**13 + 1))
+
+
 def test_records_take_prefixes_and_entities_along(spark, tmp_path):
     prolog = '<?xml version="1.0"?><!DOCTYPE r [<!ENTITY co "A &amp; B">]>'
     children = '<a><m:x>&co;</m:x></a><b xmlns:m="urn:own"><m:y/></b><c>&lt;</c>'
