@@ -20,6 +20,7 @@ from tablewright.plans.incidents.strikes import (
     rejected_strikes,
 )
 from tablewright.session import side_by_side
+from tablewright.sources.csv_splits import CsvFormat
 from tablewright.sources.database import Database, Snapshot, Transaction
 from tablewright.sources.ledger import unhandled
 from tablewright.sources.scratch import materialize, materialize_measured
@@ -202,6 +203,7 @@ def run_incident_database(
     output: str,
     numbered: bool = False,
     collation: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Load the CSV export, write the reports, then add the requests in a Parquet table, if any.
 
@@ -209,7 +211,8 @@ def run_incident_database(
     Returns the number of rows in each of them.
     """
     database = Database(spark, output)
-    load_strikes(database, read_strike_files(spark, strike_files, numbered), collation)
+    records = read_strike_files(spark, strike_files, numbered, csv_format=csv_format)
+    load_strikes(database, records, collation)
     write_reports(database)
     if requests:
         add_requested_incidents(database, spark.read.parquet(requests))

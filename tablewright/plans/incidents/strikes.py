@@ -17,11 +17,17 @@ from tablewright.operators.ranking import keep_first
 from tablewright.operators.sieve import fetch_rows
 from tablewright.plans.incidents import schema
 from tablewright.sources.csv_files import MISSING_TOKEN, read_csv, read_unnumbered_csv
+from tablewright.sources.csv_splits import CsvFormat
+from tablewright.sources.file_order import Paths
 from tablewright.sources.scratch import materialize
 
 
 def read_strike_files(
-    spark: SparkSession, path: str, numbered: bool = False, header: Sequence[str] = ()
+    spark: SparkSession,
+    path: Paths,
+    numbered: bool = False,
+    header: Sequence[str] = (),
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Parse the export from CSV files, once, into a copy that later steps can read by column.
 
@@ -30,8 +36,8 @@ def read_strike_files(
     ``header`` is taken from the files unless it is declared.
     """
     if numbered:
-        return materialize(read_csv(spark, path, schema.EXPORT_COLUMNS))
-    rows = read_unnumbered_csv(spark, path, "line_no", schema.LOADED_CELLS, header)
+        return materialize(read_csv(spark, path, schema.EXPORT_COLUMNS, csv_format))
+    rows = read_unnumbered_csv(spark, path, "line_no", schema.LOADED_CELLS, header, csv_format)
     present = [cell for cell in schema.OTHER_CELLS if cell in rows.columns]
     known = rows.select("line_no", *schema.LOADED_CELLS, *present)
     return conform(known, StructType.fromDDL(schema.EXPORT_COLUMNS))

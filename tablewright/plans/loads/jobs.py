@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.xml_paths import path_inventory
 from tablewright.sources.csv_files import read_unnumbered_csv
+from tablewright.sources.csv_splits import CsvFormat
 from tablewright.sources.database import Database, Table
 from tablewright.sources.xml_files import read_xml_records
 
@@ -14,9 +15,9 @@ COLUMN_PROFILE = Table("column_profile", key=("column_name",))
 PATH_INVENTORY = Table("path_inventory", key=("path",))
 
 
-def profile_csv(database: Database, path: str) -> DataFrame:
+def profile_csv(database: Database, path: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Store and return the profile of every column that the header of a CSV file names."""
-    rows = read_unnumbered_csv(database.spark, path, "_row_number")
+    rows = read_unnumbered_csv(database.spark, path, "_row_number", csv_format=csv_format)
     return database.store(COLUMN_PROFILE, profile_columns(rows, "_row_number"))
 
 

@@ -1,4 +1,4 @@
-"""UTF-8 CSV files with a header, quoted as RFC 4180 says.
+"""CSV files with a header, quoted as RFC 4180 says, by default with commas and in UTF-8.
 
 Cells may hold line breaks, so Spark's own reader gives each file to one task. Files that are too
 large for that, or whose rows must be numbered, are read as ``csv_splits`` describes.
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.text import blank_if_null
-from tablewright.sources.csv_splits import header_end, read_rows
-from tablewright.sources.file_order import InputFiles
+from tablewright.sources.csv_splits import CsvFormat, first_line, header_end, read_rows
+from tablewright.sources.file_order import InputFiles, Paths
 
 # The cell text that stands for a missing value, as opposed to a blank one.
 MISSING_TOKEN = "NA"
@@ -42,34 +42,50 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: Paths, columns: str, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Read files whose header matches the DDL ``columns``. Empty cells are null."""
     files, schema = InputFiles(spark, path), StructType.fromDDL(columns)
     are_small = files.largest_bytes <= SPLITS_WORTH_SHARING * files.split_bytes
     # Where lines end in anything else, Spark's reader turns that into a line feed within cells too.
-    if are_small and header_end(files) == "\n":
-        return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
-    cells = read_rows(files, schema.names, DIALECT, is_declared=True).select("cells.*")
+    if are_small and csv_format.is_utf8 and header_end(files) == "\n":
+        return spark.read.options(**READ_OPTIONS).csv(path, schema, csv_format.delimiter)
+    cells = read_rows(files, schema.names, csv_format, DIALECT, is_declared=True).select("cells.*")
     typed = (cells[at].try_cast(column.dataType) for at, column in enumerate(schema))
     return cells.select(*typed).toDF(*schema.names)
 
 
+def _header(files: InputFiles, csv_format: CsvFormat) -> list[str]:
+    """The column names. Spark knows few encodings, but Latin-1 hands over the bytes of any."""
+    # In looking for a header of several lines, Spark mistakes brackets in file names for patterns.
+    line = first_line(files)
+    options = READ_OPTIONS | {"multiLine": not line or line.count(b'"') % 2 == 1}
+    reader = files.listing.sparkSession.read.options(**options, sep=csv_format.delimiter)
+    if csv_format.is_utf8:
+        return reader.csv(files.path).columns
+    names = reader.csv(files.path, encoding="ISO-8859-1").columns
+    return [name.encode("latin-1").decode(csv_format.encoding, "replace") for name in names]
+
+
 def read_unnumbered_csv(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     number_as: str,
     required: Iterable[str] = (),
     header: Sequence[str] = (),
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Read all columns as text, and number the rows in file order.
 
     The columns are those of the declared ``header`` or, without one, those that the files name.
     """
-    names = list(header) or spark.read.options(**READ_OPTIONS).csv(path).columns
+    files = InputFiles(spark, path)
+    names = list(header) or _header(files, csv_format)
     absent = [name for name in required if name not in names]
     if absent or not names:
         raise ValueError(f"the header of {path} lacks {', '.join(absent) or 'columns'}")
-    rows = read_rows(InputFiles(spark, path), names, DIALECT, is_declared=bool(header))
+    rows = read_rows(files, names, csv_format, DIALECT, is_declared=bool(header))
     fields = rows.schema["cells"].dataType.names
     cells = (rows["cells"][at].alias(name) for at, name in zip(fields, names) if name != number_as)
     return rows.select(F.col("number").alias(number_as), *cells)

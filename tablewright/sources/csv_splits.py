@@ -8,14 +8,19 @@ are joined into rows for Spark's CSV parser. Only the pieces of rows that stradd
 batches are shuffled.
 
 A quote counts only where it opens or closes a cell, so one in the middle of an unquoted cell, as in
-``5" pipe``, costs no other row. Blank lines are no rows.
+``5" pipe``, costs no other row. Blank lines are no rows. A file that ends inside quotes is refused
+after the first reading, as all rows behind the open quote would be gathered into one cell.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -34,11 +39,6 @@ from tablewright.sources import filesystem
 from tablewright.sources.file_order import InputFiles
 from tablewright.sources.scratch import materialize_measured
 
-# The lines that end inside quotes if they begin outside of them, and if they begin inside.
-_QUOTED, _UNQUOTED = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
-_LEFT_OPEN = f'(?:(?:"{_QUOTED}")?{_UNQUOTED},)*"{_QUOTED}'
-OPEN_LINES = (f"^{_LEFT_OPEN}$", f'^{_QUOTED}(?:"{_UNQUOTED},{_LEFT_OPEN})?$')
-
 # A first line of plain text, as a compressed file has none, and how it ends.
 HEADER = rb"[^\x00-\x08\n\r]+(\r\n|\r|\n)"
 
@@ -52,6 +52,44 @@ PIECES = "number long, split_start long, batch long, is_whole boolean, text bina
 Split = tuple[int, int, int]
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """The ASCII character between cells, and UTF-8 or a one-byte encoding that extends ASCII.
+
+    In any other encoding, a byte that looks like a quote or a line end might be part of a letter.
+    """
+
+    delimiter: str = ","
+    encoding: str = "utf-8"
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r'(?!["\\\r\n])[\x01-\x7f]', self.delimiter):
+            raise ValueError(f"cells cannot be parted by {self.delimiter!r}")
+        letters = bytes(range(256)).decode(self.encoding, "replace")
+        if len(letters) != 256 or not letters.startswith(bytes(range(128)).decode()):
+            raise ValueError(f"{self.encoding} is neither UTF-8 nor a one-byte extension of ASCII")
+
+    @property
+    def is_utf8(self) -> bool:
+        return codecs.lookup(self.encoding).name.startswith("utf-8")
+
+    @property
+    def open_lines(self) -> tuple[str, str]:
+        """The lines that end inside quotes if they begin outside, and if they begin inside."""
+        mark = rf"\x{ord(self.delimiter):02x}"
+        quoted, unquoted = '(?:[^"]|"")*', f'(?:[^"{mark}][^{mark}]*)?'
+        left_open = f'(?:(?:"{quoted}")?{unquoted}{mark})*"{quoted}'
+        return f"^{left_open}$", f'^{quoted}(?:"{unquoted}{mark}{left_open})?$'
+
+    def in_utf8(self, texts: pa.Array) -> pa.Array:
+        """Texts of a file as valid UTF-8. A byte that cannot be read becomes U+FFFD."""
+        if self.is_utf8:
+            with suppress(pa.ArrowInvalid):
+                return texts.cast(pa.string()).cast(pa.binary())
+        decoded = (text.decode(self.encoding, "replace") for text in texts.to_pylist())
+        return pa.array([text.encode() for text in decoded], pa.binary())
+
+
 class Opening(NamedTuple):
     """Where a split begins: inside quotes or not, and after how many rows of its own file.
 
@@ -64,11 +102,31 @@ class Opening(NamedTuple):
     earlier_rows: int
 
 
-def header_end(files: InputFiles) -> str:
-    """How the first line of the first file ends; a line feed if that cannot be seen."""
+class Openings:
+    """The ``Opening`` of every split. Each task gets them all, so they are packed into 56 bytes."""
+
+    def __init__(self, splits_with_openings: list[tuple[int, ...]]):
+        self._rows = np.array(sorted(splits_with_openings), np.int64)
+
+    def __getitem__(self, split: Split) -> Opening:
+        at = bisect_right(self._rows, split, key=lambda row: tuple(row[: len(SPLIT)])) - 1
+        *found, is_quoted, file_rows, earlier_files, earlier_rows = self._rows[at].tolist()
+        if tuple(found) != split:
+            raise KeyError(f"the files were not split at {split} when they were first read")
+        return Opening(bool(is_quoted), file_rows, earlier_files, earlier_rows)
+
+
+def first_line(files: InputFiles) -> bytes:
+    """The first line of the first file with its end; nothing if that cannot be seen."""
     spark = files.listing.sparkSession
     header = files.first_uri and re.match(HEADER, filesystem.read_start(spark, files.first_uri))
-    return header[1].decode() if header else "\n"
+    return header[0] if header else b""
+
+
+def header_end(files: InputFiles) -> str:
+    """How the ``first_line`` ends; a line feed if that cannot be seen."""
+    line = first_line(files)
+    return line[len(line.rstrip(b"\r\n")) :].decode() or "\n"
 
 
 def _lines(files: InputFiles, line_end: str) -> DataFrame:
@@ -96,9 +154,10 @@ def _by_split(batches: tasks.Batches) -> Iterator[tuple[Split, Iterator[pa.Recor
         yield split, (lines for _, lines in members)
 
 
-def _kinds(lines: pa.Array) -> list[np.ndarray]:
+def _kinds(lines: pa.Array, csv_format: CsvFormat) -> list[np.ndarray]:
     """Whether each line ends inside quotes from outside and from inside, and if it is blank."""
-    matches = (pc.match_substring_regex(lines, pattern) for pattern in (*OPEN_LINES, r"^\r?$"))
+    patterns = (*csv_format.open_lines, r"^\r?$")
+    matches = (pc.match_substring_regex(lines, pattern) for pattern in patterns)
     return [match.to_numpy(zero_copy_only=False) for match in matches]
 
 
@@ -116,11 +175,11 @@ def _traced(kinds: list[np.ndarray], is_quoted: bool) -> tuple[np.ndarray, np.nd
     return states, ~states[:-1] & ~is_blank
 
 
-def _reports(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _reports(csv_format: CsvFormat, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """For each split and either beginning, whether it ends inside quotes, and its new rows."""
     for split, runs in _by_split(batches):
         ends, rows = [False, True], [0, 0]
-        for kinds in (_kinds(lines["text"]) for lines in runs):
+        for kinds in (_kinds(lines["text"], csv_format) for lines in runs):
             for beginning in (0, 1):
                 states, starts = _traced(kinds, ends[beginning])
                 ends[beginning] = bool(states[-1])
@@ -128,33 +187,37 @@ def _reports(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         yield [[value] for value in (*split, ends, rows)]
 
 
-def _openings(files: InputFiles, lines: DataFrame) -> dict[Split, Opening]:
+def _openings(files: InputFiles, lines: DataFrame, csv_format: CsvFormat) -> Openings:
     """Chain the reports in file order. They are fewer bytes than Spark's own list of the splits."""
-    reports = tasks.map_partitions(lines, _reports, REPORTS).collect()
+    reports = tasks.map_partitions(lines, partial(_reports, csv_format), REPORTS).collect()
     names = dict(files.listing.select(F.xxhash64("uri"), "name").collect())
     reports.sort(key=lambda report: (names[report.file], report.split_start))
-    openings, earlier_rows = {}, 0
-    for earlier_files, (_, splits) in enumerate(groupby(reports, lambda report: report.file)):
+    openings, earlier_rows = [], 0
+    for earlier_files, (file, splits) in enumerate(groupby(reports, lambda report: report.file)):
         is_quoted, file_rows = False, 0
         for *split, ends, rows in splits:
-            openings[tuple(split)] = Opening(is_quoted, file_rows, earlier_files, earlier_rows)
+            openings.append((*split, *Opening(is_quoted, file_rows, earlier_files, earlier_rows)))
             is_quoted, file_rows = ends[is_quoted], file_rows + rows[is_quoted]
+        if is_quoted:
+            raise ValueError(f"a quote in row {file_rows - 1} of {names[file]} is never closed")
         earlier_rows += max(file_rows - 1, 0)
-    return openings
+    return Openings(openings)
 
 
-def _pieces(openings: Broadcast, line_end: str, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _pieces(
+    openings: Broadcast, csv_format: CsvFormat, line_end: str, batches: tasks.Batches
+) -> Iterator[tasks.Columns]:
     """The lines of each batch joined into numbered rows. A header gets a negative number."""
     for split, runs in _by_split(batches):
         is_quoted, file_rows, earlier_files, earlier_rows = openings.value[split]
         for batch, lines in enumerate(runs):
-            states, starts = _traced(_kinds(lines["text"]), is_quoted)
+            states, starts = _traced(_kinds(lines["text"], csv_format), is_quoted)
             places = file_rows + np.cumsum(starts) - 1
             numbers = np.where(places > 0, earlier_rows + places, -1 - earlier_files)
             firsts = np.flatnonzero(np.append(True, ~states[1:-1]))
             bounds = np.append(firsts, len(lines)).astype(np.int32)
             grouped = pa.ListArray.from_arrays(bounds, lines["text"])
-            texts = pc.binary_join(grouped, line_end.encode())
+            texts = csv_format.in_utf8(pc.binary_join(grouped, line_end.encode()))
             is_whole = ~states[firsts] & ~states[bounds[1:]]
             is_row = states[firsts] | starts[firsts]
             order = (np.full(is_row.sum(), value) for value in (split[1], batch))
@@ -199,7 +262,7 @@ def _rejoined(pieces: DataFrame, line_end: str) -> DataFrame:
 
 
 def read_rows(
-    files: InputFiles, names: Sequence[str], dialect: dict, is_declared: bool
+    files: InputFiles, names: Sequence[str], csv_format: CsvFormat, dialect: dict, is_declared: bool
 ) -> DataFrame:
     """Each row's ``number``, from 1 in file order, and its ``cells`` as a struct of texts.
 
@@ -208,7 +271,9 @@ def read_rows(
     """
     spark, line_end = files.listing.sparkSession, header_end(files)[-1]
     lines = _lines(files, line_end)
-    join_lines = partial(_pieces, spark.sparkContext.broadcast(_openings(files, lines)), line_end)
+    openings = spark.sparkContext.broadcast(_openings(files, lines, csv_format))
+    join_lines = partial(_pieces, openings, csv_format, line_end)
+    dialect = dialect | {"sep": csv_format.delimiter}
     parse = partial(_parsed, width=len(names), dialect=dialect, spark=spark)
 
     pieces, parts, headers = parse(tasks.map_partitions(lines, join_lines, PIECES))

@@ -9,6 +9,7 @@ import pytest
 
 from tablewright.operators.profiling import profile_columns
 from tablewright.sources.csv_files import read_csv, read_unnumbered_csv
+from tablewright.sources.csv_splits import CsvFormat
 from tests.comparison import assert_rows, recorded_writes
 
 PIECES = ['"', '""', ",", "\\", "\n", "\n\n", "\r", "\r\n", " ", "#", "\0", "\uffff", "é😀", "x"]
@@ -79,6 +80,50 @@ def test_stray_quotes_blank_lines_and_short_rows_cost_no_row(spark, tmp_path, sp
     assert_rows(read, numbered(expected))
 
 
+@pytest.mark.parametrize("delimiter, encoding", [(";", "cp1252"), ("\t", "utf8"), ("|", "latin9")])
+def test_other_delimiters_and_encodings(spark, tmp_path, split_into, delimiter, encoding):
+    chance, pieces = Random(0), ['"', ",", ";", "\t", "|", "\n", " ", "é€", "x"]
+    cells = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(400)]
+    rows, text = [*zip(cells[::2], cells[1::2])], io.StringIO()
+    csv.writer(text, delimiter=delimiter, lineterminator="\n").writerows([("é", "in €"), *rows])
+    (tmp_path / "all.csv").write_bytes(text.getvalue().encode(encoding))
+    csv_format = CsvFormat(delimiter, encoding)
+    typed = read_csv(spark, str(tmp_path), "`é` string, `in €` string", csv_format)
+    assert_rows(typed, [row[1:] for row in numbered(rows)])
+    split_into(50)
+    read = read_unnumbered_csv(spark, str(tmp_path), "line", csv_format=csv_format)
+    assert read.columns == ["line", "é", "in €"]
+    assert_rows(read, numbered(rows))
+
+
+@pytest.mark.parametrize("given", [('"',), ("",), (";;",), ("§",), (",", "utf-16"), (",", "sjis")])
+def test_formats_that_cannot_be_split_by_bytes_are_refused(given):
+    with pytest.raises(ValueError):
+        CsvFormat(*given)
+
+
+@pytest.mark.parametrize("split_bytes", [4, 10**6])
+def test_unreadable_bytes_are_replaced_at_any_size(spark, tmp_path, split_into, split_bytes):
+    (tmp_path / "all.csv").write_bytes(b"a,b\ncaf\xe9,1\nplain,2\n")
+    split_into(split_bytes)
+    read = read_csv(spark, str(tmp_path), "a string, b int").selectExpr("*", "is_valid_utf8(a)")
+    assert_rows(read, [("caf�", 1, True), ("plain", 2, True)])
+
+
+def test_a_quote_that_would_swallow_the_rest_of_a_file_is_refused(spark, tmp_path, split_into):
+    (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines"\n2,"left open\n' + "3,more\n" * 50)
+    split_into(40)
+    with pytest.raises(ValueError, match=r"row 2 of .*1\.csv is never closed"):
+        read_unnumbered_csv(spark, str(tmp_path), "line")
+
+
+def test_a_header_may_span_lines(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('"two\nlines",b\n1,2\n')
+    read = read_unnumbered_csv(spark, str(tmp_path), "line")
+    assert read.columns == ["line", "two\nlines", "b"]
+    assert_rows(read, [(1, "1", "2")])
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     with pytest.raises(ValueError, match="header"):
