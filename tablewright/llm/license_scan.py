@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +36,9 @@ from tablewright.sources.tables import literal_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
+# Edits outside a copy's first and last vote shift its ends unseen. A span that narrowly fails is
+# therefore tried again with either end moved by up to this many words.
+END_SLACK = 3
 
 # The templates are sent to every task. All licenses of the SPDX list together have fewer words.
 MOST_TEMPLATE_WORDS = 10**6
@@ -132,28 +136,47 @@ def _edit_distance(words: Column, others: Column) -> Column:
     return F.when(words == others, 0).otherwise(distance)
 
 
+def _best_fit(words: Column, span: Column, wording: Column) -> Column:
+    """The ``edits``, ``start`` and ``end`` of a span, or of a better one within ``END_SLACK``."""
+
+    def measured(shifts: Column | tuple[int, int]) -> Column:
+        start = F.greatest(span["start"] + shifts[0], F.lit(0))
+        end = F.greatest(F.least(span["end"] + shifts[1], F.size(words)), start)
+        edits = _edit_distance(F.slice(words, start + 1, end - start), wording["words"])
+        return F.struct(edits.alias("edits"), start.alias("start"), end.alias("end"))
+
+    def settled(voted: Column) -> Column:
+        # Moving an end by one word saves one edit at most.
+        excess = voted["edits"] - wording["most_edits"]
+        fails_narrowly = (wording["most_edits"] > 0) & excess.between(1, 2 * END_SLACK)
+        moves = [*product(range(-END_SLACK, END_SLACK + 1), repeat=2)]
+        best = F.array_min(F.transform(constant(moves, "array<array<int>>"), measured))
+        return F.when(fails_narrowly, best).otherwise(voted)
+
+    return bind(measured((0, 0)), settled)
+
+
 def _verified(words: Column, candidates: Column, wordings: Column) -> Column:
-    """The candidates whose words are within the edits that their template allows."""
+    """The candidates whose words are within the edits that their template allows, by start."""
 
     def judged(span: Column) -> Column:
         wording = wordings[span["template"]]
-        length, end = F.size(wording["words"]), F.least(span["end"], F.size(words))
+        length = F.size(wording["words"])
 
-        def match(edits: Column) -> Column:
+        def match(fit: Column) -> Column:
             found = F.struct(
-                span["start"].alias("start"),
-                end.alias("end"),
+                fit["start"].alias("start"),
+                fit["end"].alias("end"),
                 span["template"].alias("template"),
                 wording["label"].alias("label"),
-                (1 - edits / length).alias("similarity"),
-                F.when(wording["most_edits"] > 0, length - 2 * edits).alias("merit"),
+                (1 - fit["edits"] / length).alias("similarity"),
+                F.when(wording["most_edits"] > 0, length - 2 * fit["edits"]).alias("merit"),
             )
-            return F.when(edits <= wording["most_edits"], found)
+            return F.when(fit["edits"] <= wording["most_edits"], found)
 
-        copied = F.slice(words, span["start"] + 1, end - span["start"])
-        return bind(_edit_distance(copied, wording["words"]), match)
+        return bind(_best_fit(words, span, wording), match)
 
-    return F.array_compact(F.transform(candidates, judged))
+    return F.sort_array(F.array_compact(F.transform(candidates, judged)))
 
 
 def _without_weaker_notices(matches: Column, reach: int) -> Column:

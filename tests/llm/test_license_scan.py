@@ -78,6 +78,23 @@ def test_changed_notices_are_found_and_scored_by_their_edit_distance(corpus):
     assert sum(found == [label] for found, label in labels) > 0.9 * len(texts)
 
 
+def test_a_notice_at_its_tolerance_is_found_although_edits_hide_its_ends(corpus):
+    copies = []
+    for notice in NOTICES:
+        words = plain.license_words(notice.text)
+        shortened = [words[0], *words[3:-3], words[-1]]
+        lengthened = [*words[:2], "added", *words[2:-2], "added", *words[-2:]]
+        for copy in (shortened, lengthened):
+            spare_edits = int(notice.tolerance * len(words)) - abs(len(copy) - len(words))
+            if spare_edits >= 0:
+                copy[6 : 6 + spare_edits] = ["changed"] * spare_edits
+                copies.append(copy)
+    texts = (" ".join(["before"] * 9 + copy + ["after"] * 9) for copy in copies)
+    for row in license_scan.scan(corpus(enumerate(texts))).collect():
+        (match,) = notices_of(row)
+        assert abs(match.start - 9) <= 3 and abs(match.end - 9 - len(copies[row.doc_id])) <= 3
+
+
 def test_scattered_and_shuffled_wording_is_no_notice(corpus):
     (words,) = (plain.license_words(notice.text) for notice in NOTICES if notice.label == "mit")
     runs = [" ".join(words[at : at + 6]) for at in range(0, len(words), 6)]
