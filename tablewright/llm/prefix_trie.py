@@ -25,12 +25,12 @@ from hashlib import sha256
 from itertools import batched, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright import tasks
 from tablewright.llm import count_min
-from tablewright.operators.joins import having_keys, lookup, union_all
+from tablewright.operators.joins import having_keys, lacking_keys, lookup, union_all
 from tablewright.operators.ordering import MOST_RANGES, range_cuts, with_earlier
 from tablewright.operators.skew import split_join
 from tablewright.sources.scratch import materialize, materialize_measured, materialize_outcome
@@ -44,7 +44,8 @@ OUTERMOST = 10**19
 # Ids that differ only in this many low bits are listed by one task.
 LISTED_ID_BITS = 16
 
-NODE = ("node", "parent", "depth", "turn_digest", "n_bytes")
+LAST_TURN = ("turn_digest", "n_bytes")
+NODE = ("node", "parent", "depth", *LAST_TURN)
 MEASURES = ("n_convs", "n_children", "n_leaves", "saved_bytes", "n_ends")
 COLUMNS = (*NODE, "conv_id", "parent_conv_id", *MEASURES, "first_end")
 
@@ -91,6 +92,40 @@ def _digested(turns: DataFrame) -> DataFrame:
     return digested.withColumn("place", F.col("place") + digits * F.expr("1e-17BD"))
 
 
+def _term(lane: str, depth: Column) -> Column:
+    return F.shiftright(F.xxhash64(F.lit(lane), depth, "turn_digest"), 32)
+
+
+def _summands() -> dict[str, Column]:
+    """What a turn with ``depth`` turns before it adds to each running sum."""
+    terms = {lane: _term(lane, F.col("depth") + 1) for lane in LANES}
+    return terms | {"total_bytes": F.col("n_bytes")}
+
+
+def _rolled_whole(steps: DataFrame) -> DataFrame:
+    """Give each step the ``depth``, sums and last turn of those before it, in one shuffle."""
+
+    def earlier(order: str) -> WindowSpec:
+        in_order = Window.partitionBy("conv_id").orderBy(order)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    numbered = steps.withColumn("depth", F.count("*").over(earlier("place"))).drop("place")
+    sums = {name: F.sum(value).over(earlier("depth")) for name, value in _summands().items()}
+    lasts = {name: F.last(name).over(earlier("depth")) for name in LAST_TURN}
+    return numbered.withColumns(sums | lasts).fillna(0, list(sums))
+
+
+def _rolled_in_ranges(steps: DataFrame, longest: int) -> DataFrame:
+    """What ``_rolled_whole`` gives, for conversations that must be spread over several tasks."""
+    place_cuts = range_cuts(steps, F.col("place"))
+    numbered = with_earlier(steps, "conv_id", "place", {"depth": F.lit(1)}, {}, place_cuts)
+    numbered = materialize(numbered.drop("place"))
+    stride = max(RANGE_TURNS, longest // MOST_RANGES)
+    depth_cuts = [float(cut) for cut in range(stride, longest + stride + 1, stride)]
+    lasts = {name: F.col(name) for name in LAST_TURN}
+    return with_earlier(numbered, "conv_id", "depth", _summands(), lasts, depth_cuts)
+
+
 def _prefixes(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """One row for each prefix of each conversation, from the empty one to the one that ``is_end``.
 
@@ -102,26 +137,21 @@ def _prefixes(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     sizes, measured = materialize_measured(named.groupBy("conv_id").count(), longest=F.max("count"))
     closings = sizes.select("conv_id", F.expr(f"{OUTERMOST}BD").alias("place"))
     steps = digested.unionByName(closings, allowMissingColumns=True)
+    steps = steps.withColumn("is_end", F.isnull("turn_digest"))
 
-    longest, place_cuts = measured["longest"] or 0, [2.0 * OUTERMOST]
-    if longest > RANGE_TURNS:
-        long_ones = having_keys(digested, sizes.where(F.col("count") > RANGE_TURNS), ["conv_id"])
-        place_cuts = range_cuts(long_ones, F.col("place"))
-    numbered = with_earlier(steps, "conv_id", "place", {"depth": F.lit(1)}, {}, place_cuts)
-    numbered = materialize(numbered.drop("place")).withColumn("is_end", F.isnull("turn_digest"))
-
-    def term(lane: str, depth: Column) -> Column:
-        return F.shiftright(F.xxhash64(F.lit(lane), depth, "turn_digest"), 32)
+    if (longest := measured["longest"] or 0) > RANGE_TURNS:
+        long_ones = materialize(sizes.where(F.col("count") > RANGE_TURNS))
+        rolled = _rolled_whole(lacking_keys(steps, long_ones, ["conv_id"])).unionByName(
+            _rolled_in_ranges(materialize(having_keys(steps, long_ones, ["conv_id"])), longest)
+        )
+    else:
+        rolled = _rolled_whole(steps)
 
     def digest(sums: Iterator[Column]) -> Column:
         return F.unhex(F.md5(F.concat_ws(",", *sums)))
 
-    depth, stride = F.col("depth"), max(RANGE_TURNS, longest // MOST_RANGES)
-    sums = {lane: term(lane, depth + 1) for lane in LANES} | {"total_bytes": F.col("n_bytes")}
-    lasts = {name: F.col(name) for name in ("turn_digest", "n_bytes")}
-    depth_cuts = [float(cut) for cut in range(stride, longest + stride + 1, stride)]
-    rolled = with_earlier(numbered, "conv_id", "depth", sums, lasts, depth_cuts)
-    parent = digest(F.col(lane) - term(lane, depth) for lane in LANES)
+    depth = F.col("depth")
+    parent = digest(F.col(lane) - _term(lane, depth) for lane in LANES)
     return rolled.withColumns(
         {
             "node": digest(map(F.col, LANES)),

@@ -64,6 +64,14 @@ def test_the_conversations_can_be_read_back_from_the_trie(table):
     assert {at: path(nodes[bytes(node)]) for at, node in trie.ends.collect()} == talks
 
 
+def test_conversations_of_ordinary_length_are_rolled_in_one_shuffle(table, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    with recorded_writes() as written:
+        prefix_trie.build_trie(table(logged(branching_talks()), TURNS))
+    prefixes = next(rows for rows in written if "node" in rows.columns)
+    assert len(shuffles_of("conv_id", [prefixes])) == 1
+
+
 def test_odd_turns(table):
     long_text = "é" * 2_000_000
     rows = [(1, -(2**63), "user", long_text), (1, None, None, None), (1, 2**63 - 1, "a", "z")]
