@@ -48,6 +48,8 @@ WINDOW_DEVIATIONS = 1.5
 # Projections are standard normal. In steps of at least this, a byte spans four deviations each way.
 FINEST_STEP = 1 / 32
 NUMBERS_AT_ONCE = 2**20
+# The counters of this many queries stay in the processor's cache while all lines add to them.
+QUERIES_AT_ONCE = 256
 
 # The number of a cell has one bit for each hyperplane.
 MOST_HYPERPLANES = 62
@@ -174,19 +176,34 @@ def _sketches(search: Search, batches: tasks.Batches) -> Iterator[tasks.Columns]
             yield rows["vec_id"], rows["digest"], np.full(len(rows), length), *sketch
 
 
-def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: float) -> np.ndarray:
-    """For projected vectors, on how many lines each target lies in the window of each query."""
-    counts = np.zeros((len(queries), len(targets)), np.uint8)
-    rank_type = np.min_scalar_type(len(targets))
-    ranks = np.empty(len(targets), rank_type)
-    for places, values in zip(queries.T, targets.T):
-        centres, windows = np.unique(places, return_inverse=True)
-        order = np.argsort(values, kind="stable")
-        ranks[order] = np.arange(len(targets))
-        first = np.searchsorted(values, centres - half_window, "left", order).astype(rank_type)
-        after = np.searchsorted(values, centres + half_window, "right", order).astype(rank_type)
-        # Ranks before the window wrap around to large numbers, so one comparison tests both ends.
-        counts += (ranks - first[:, None] < (after - first)[:, None]).view(np.uint8)[windows]
+def _windows(places: np.ndarray, values: np.ndarray, half_window: float) -> tuple[np.ndarray, ...]:
+    """On one line, which values lie in each distinct window, and the window around each place."""
+    centres, windows = np.unique(places, return_inverse=True)
+    order, rank_type = np.argsort(values, kind="stable"), np.min_scalar_type(len(values))
+    ranks = np.empty(len(values), rank_type)
+    ranks[order] = np.arange(len(values))
+    first = np.searchsorted(values, centres - half_window, "left", order).astype(rank_type)
+    after = np.searchsorted(values, centres + half_window, "right", order).astype(rank_type)
+    # Ranks before the window wrap around to large numbers, so one comparison tests both ends.
+    return (ranks - first[:, None] < (after - first)[:, None]).view(np.uint8), windows
+
+
+def count_collisions(
+    queries: np.ndarray, targets: np.ndarray | None, half_window: float
+) -> np.ndarray:
+    """For projected vectors, on how many lines each target lies in the window of each query.
+
+    Without targets the queries meet each other, and only the counts above the diagonal are whole.
+    """
+    others = queries if targets is None else targets
+    lines = [_windows(*line, half_window) for line in zip(queries.T, others.T)]
+    counts = np.zeros((len(queries), len(others)), np.uint8)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some, skipped = slice(start, start + QUERIES_AT_ONCE), start if targets is None else 0
+        block = counts[some, skipped:].copy()
+        for inside, windows in lines:
+            block += inside[windows[some], skipped:]
+        counts[some, skipped:] = block
     return counts
 
 
@@ -196,7 +213,8 @@ def _candidates(
     """The pairs that collide often enough, and that share none of their ``earlier_cells``."""
     projected, sides = as_matrix(tile["projections"]).astype(np.int16), tile["side"].to_numpy()
     queries, targets = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    counts = count_collisions(projected[queries], projected[targets], search.half_window)
+    others = projected[targets] if sides.any() else None
+    counts = count_collisions(projected[queries], others, search.half_window)
     passing = np.flatnonzero(counts >= search.collisions)
     for start in range(0, len(passing), portion):
         rows, columns = np.divmod(passing[start : start + portion], len(targets))

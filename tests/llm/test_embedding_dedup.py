@@ -30,6 +30,15 @@ def test_sorted_windows_count_the_plain_collisions(size):
         assert np.array_equal(embedding_dedup.count_collisions(queries, targets, width), expected)
 
 
+@pytest.mark.parametrize("size", [1, 256, 700])
+def test_vectors_that_meet_each_other_get_the_same_counts_above_the_diagonal(size):
+    places = np.random.default_rng(size).integers(-40, 40, size=(size, 9))
+    expected = (np.abs(places[:, None] - places) <= 15).sum(axis=2)
+    assert np.array_equal(embedding_dedup.count_collisions(places, places, 15), expected)
+    counts = embedding_dedup.count_collisions(places, None, 15)
+    assert np.array_equal(np.triu(counts), np.triu(expected))
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.95, 0.99999])
 def test_rounding_to_bytes_loses_no_collision(threshold):
     search = embedding_dedup.Search.calibrated(threshold, recall=0.9, cells=2)
