@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,7 @@ from tablewright.plans.media.jobs import run_media_store
 from tablewright.plans.publications import jobs as publication_jobs
 from tablewright.plans.publications.transfer import KeyedWarehouse
 from tablewright.session import build_session
+from tablewright.sources.csv_splits import CsvFormat
 from tablewright.sources.database import Database
 from tablewright.sources.jdbc import Connection
 from tablewright.sources.xml_files import read_xml
@@ -29,10 +31,12 @@ from tablewright.streaming import courses, documents, incidents, publications
 
 STREAMS = {
     "strike-files": incidents.load_strike_files,
+    "unnumbered-strike-files": partial(incidents.load_strike_files, numbered=False),
     "incident-requests": incidents.add_requested_incidents,
     "request-outcomes": incidents.count_request_outcomes,
     "author-changes": courses.audit_changes,
     "journal-facts": publications.update_journal_facts,
+    "publication-files": publications.load_publication_files,
     "report-uploads": documents.file_uploads,
 }
 
@@ -40,9 +44,13 @@ STREAMS = {
 LISTED_ROWS = 200
 
 
+def _csv_format(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.delimiter, args.encoding)
+
+
 def profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile every column of a CSV file of any size, before it is loaded."""
-    profile = load_jobs.profile_csv(Database(spark, args.output), args.csv)
+    profile = load_jobs.profile_csv(Database(spark, args.output), args.csv, _csv_format(args))
     profile.orderBy("position").show(LISTED_ROWS, truncate=False)
 
 
@@ -54,15 +62,15 @@ def list_xml_paths(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def extract_xml(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the records of XML documents to a new Parquet folder, with columns given by XPath."""
-    records, paths = read_xml(spark, args.xml, args.record_tag), dict(args.column)
-    extract_paths(records, paths, args.record_tag).write.parquet(args.output)
+    records = read_xml(spark, args.xml, args.record_tag, at_any_depth=args.at_any_depth)
+    extract_paths(records, dict(args.column), args.record_tag).write.parquet(args.output)
 
 
 def load_incidents(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the incident database and its reports from CSV files."""
     paths = args.strikes, args.requests, args.output
-    counts = incident_jobs.run_incident_database(spark, *paths, args.numbered, args.collation)
-    counts.show(truncate=False)
+    options = args.numbered, args.collation, _csv_format(args)
+    incident_jobs.run_incident_database(spark, *paths, *options).show(truncate=False)
 
 
 def add_incidents(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,10 +184,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--collation", help=f"compare names by this, such as {IGNORING_ACCENTS}")
     command(add_incidents, "requests", "database")
     command(merge_airports, "database").add_argument("--collation", default=IGNORING_ACCENTS)
-    command(profile_csv, "csv", "output")
+    for reading in (load, command(profile_csv, "csv", "output")):
+        reading.add_argument("--delimiter", default=CsvFormat.delimiter, help="such as ; or a tab")
+        reading.add_argument("--encoding", default=CsvFormat.encoding, help="such as cp1252")
     command(list_xml_paths, "xml", "output")
     column = {"nargs": 2, "action": "append", "required": True, "metavar": ("NAME", "PATH")}
-    command(extract_xml, "xml", "record_tag", "output").add_argument("--column", **column)
+    extracting = command(extract_xml, "xml", "record_tag", "output")
+    extracting.add_argument("--column", **column)
+    extracting.add_argument("--at-any-depth", action="store_true", help="not only below the root")
     command(load_publications, "xml", "output").add_argument("--numbered", **numbered)
     later = command(add_publications, "xml", "output")
     later.add_argument("delivery", type=int)

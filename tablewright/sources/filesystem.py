@@ -5,6 +5,7 @@ They go through Hadoop, so they reach every file system that the session can wri
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -28,6 +29,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def literal(location: str) -> str:
+    """The location as a pattern for Spark's readers that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def resolved(spark: SparkSession, location: str) -> str:
     """``qualified``, and followed through mount tables to the file system that holds it."""
     filesystem, path = _locate(spark, location)

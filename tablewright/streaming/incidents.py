@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,9 @@ from tablewright.operators.joins import lacking_keys, touched_by, union_all
 from tablewright.plans.incidents import jobs, reports, schema
 from tablewright.plans.incidents.requests import rejection_reason
 from tablewright.plans.incidents.schema import INCIDENTS
-from tablewright.plans.incidents.strikes import clean_strikes, is_military
+from tablewright.plans.incidents.strikes import clean_strikes, is_military, read_strike_files
 from tablewright.session import side_by_side
+from tablewright.sources.csv_splits import CsvFormat
 from tablewright.sources.database import Database, Table, Transaction
 from tablewright.sources.ledger import Ledger, stored_before, unhandled
 from tablewright.sources.scratch import materialize
@@ -32,11 +35,26 @@ REQUEST_OUTCOMES = Table(
     key=("request_day", "outcome"),
 )
 
+# The mark of the last number that was given to a row of an unnumbered file.
+LAST_LINE_NO = "last_line_no"
+
+
+def _numbered_on(transaction: Transaction, records: DataFrame) -> DataFrame:
+    """Rows that are numbered from 1, with the numbers that follow those of all earlier files."""
+    last_reject = transaction.greatest_key(schema.STRIKE_REJECTS)
+    earlier = max(transaction.marks.get(LAST_LINE_NO, 0), last_reject)
+    transaction.marks[LAST_LINE_NO] = earlier + records.count()
+    return records.withColumn("line_no", F.col("line_no") + earlier)
 
-def _load_batch(transaction: Transaction, records: DataFrame) -> None:
+
+def _load_batch(
+    numbered: bool, csv_format: CsvFormat, transaction: Transaction, files: list[str]
+) -> None:
     jobs.create_tables(transaction)
     transaction.create(PURGED_IDS)
-    records = materialize(records, transaction.spark)
+    records = read_strike_files(transaction.spark, files, numbered, csv_format=csv_format)
+    if not numbered:
+        records = _numbered_on(transaction, records)
     ids, holders = records.select(parse_integer(F.col("rid")).alias("rid")), [INCIDENTS, PURGED_IDS]
     taken = union_all([stored_before(transaction, table, ids).select("rid") for table in holders])
     is_purged = is_military(jobs.collation_of(transaction))
@@ -60,14 +78,21 @@ def _load_batch(transaction: Transaction, records: DataFrame) -> None:
     )
 
 
-def load_strike_files(database: Database, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Load numbered CSV files as they arrive, and keep the monthly counts current.
+def load_strike_files(
+    database: Database,
+    inbox: str,
+    every: str | None = None,
+    numbered: bool = True,
+    csv_format: CsvFormat = CsvFormat(),
+) -> StreamingQuery:
+    """Load CSV files of any size as they arrive, and keep the monthly counts current.
 
-    A row whose id came in an earlier file is rejected, like a repeat within one file.
+    A row whose id came in an earlier file is rejected, like a repeat within one file. Rows that are
+    not ``numbered`` are ordered by their batch, then by file name and position.
     """
-    records = sink.watch_folder(database.spark, inbox, schema.EXPORT_COLUMNS, "csv")
+    load = partial(_load_batch, numbered, csv_format)
     growing = schema.AIRPORTS, INCIDENTS, schema.STRIKE_REJECTS, PURGED_IDS
-    return sink.start(records, database, "strike_files", _load_batch, growing, every)
+    return sink.start_on_files(inbox, database, "strike_files", load, growing, every)
 
 
 def add_requested_incidents(

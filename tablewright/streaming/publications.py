@@ -1,4 +1,4 @@
-"""The stream of XML records into the journal facts."""
+"""Streams of XML into the publications and their warehouse."""
 
 from __future__ import annotations
 
@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.joins import lacking_keys, touched_by
-from tablewright.plans.publications import facts
+from tablewright.plans.publications import facts, jobs
 from tablewright.plans.publications.records import first_records, parse_records, rejected_records
 from tablewright.plans.publications.schema import (
+    ARTICLES,
     JOURNAL_FACTS,
     JOURNAL_KEY,
+    NORMALIZED_TABLES,
     RECORD_COLUMNS,
     REJECTED_RECORDS,
+    TOUCHED_AUTHORS,
+    TOUCHED_JOURNALS,
 )
+from tablewright.plans.publications.warehouse import refresh_warehouse
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database, Table, Transaction
 from tablewright.sources.ledger import Ledger, stored_before
@@ -60,3 +65,24 @@ def update_journal_facts(
     """
     records = sink.watch_folder(warehouse.spark, inbox, RECORD_COLUMNS)
     return sink.start(records, warehouse, "xml_records", _count_batch, TABLES, every)
+
+
+def load_publication_files(
+    output: Database, inbox: str, every: str | None = None
+) -> StreamingQuery:
+    """Take ordinary XML files of any size into the publications and their warehouse as they arrive.
+
+    ``output`` is a new folder or that of ``run_publication_warehouse``. Records are ordered by
+    their batch, then by file name and position, and an article's first one counts. The warehouse
+    computes only the facts that a batch touches, and after a stop it catches up by itself.
+    """
+    publications, warehouse = jobs.databases(output.spark, output.root)
+
+    def refresh() -> None:
+        if publications.snapshot().exists(ARTICLES):
+            refresh_warehouse(publications, warehouse)
+
+    growing = *NORMALIZED_TABLES, REJECTED_RECORDS, TOUCHED_AUTHORS, TOUCHED_JOURNALS
+    return sink.start_on_files(
+        inbox, publications, "xml_files", jobs.append_files, growing, every, refresh
+    )

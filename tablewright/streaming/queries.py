@@ -19,11 +19,14 @@ from tablewright.plans.documents.schema import REPORT_KEY, UPLOAD_LOG
 from tablewright.plans.incidents.airports import airport_keys
 from tablewright.plans.incidents.queries import incident_requests, loaded_database, strike_records
 from tablewright.plans.incidents.schema import AIRPORTS, INCIDENTS
+from tablewright.plans.publications.jobs import databases
 from tablewright.plans.publications.queries import xml_records
-from tablewright.plans.publications.schema import JOURNAL_FACTS
+from tablewright.plans.publications.schema import AUTHOR_FACTS, JOURNAL_FACTS, ROOT_TAG
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.database import Database
+from tablewright.sources.file_order import in_file_order
 from tablewright.sources.tables import read_table, spread
+from tablewright.sources.xml_files import write_xml
 from tablewright.streaming import courses, documents, incidents, invoices, publications
 from tablewright.streaming.backfill import backfill
 
@@ -78,6 +81,19 @@ def journal_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(JOURNAL_FACTS)
 
 
+def author_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the warehouse current as ordinary XML files arrive, and return its author facts."""
+
+    def write(records: DataFrame, folder: str) -> None:
+        write_xml(in_file_order(records, "record_no"), folder, ROOT_TAG)
+
+    output = Database.temporary(spark, "science")
+    job = partial(publications.load_publication_files, output)
+    backfill(read_table(spark, data_dir, "article_xml"), F.col("record_no"), job, write)
+    _, warehouse = databases(spark, output.root)
+    return warehouse.read(AUTHOR_FACTS).drop("author_id")
+
+
 def store_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """File reports as they are uploaded, and describe each one with its number of uploads."""
     store = Database.temporary(spark, "reports")

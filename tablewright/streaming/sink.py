@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.sources import filesystem
-from tablewright.sources.csv_files import READ_OPTIONS
 from tablewright.sources.database import Database, Table, Transaction
 from tablewright.sources.scratch import short_lived
 
@@ -23,6 +22,8 @@ WATCH_OPTIONS = {
 
 BATCHES_BETWEEN_COMPACTIONS = 256
 
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Write rows as a new folder of Parquet files."""
@@ -45,8 +46,7 @@ def watch_folder(
 
     A micro-batch holds all the deliveries that have appeared since the one before.
     """
-    options = READ_OPTIONS if file_format == "csv" else {}
-    reader = spark.readStream.format(file_format).schema(columns).options(**options)
+    reader = spark.readStream.format(file_format).schema(columns)
     return reader.options(**WATCH_OPTIONS).load(folder)
 
 
@@ -57,6 +57,7 @@ def start(
     apply: Callable[[Transaction, DataFrame], object],
     growing: Sequence[Table],
     every: str | None = None,
+    follow_up: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` on each micro-batch, within one transaction on the database.
 
@@ -66,7 +67,8 @@ def start(
     folder with each batch, have their recent folders merged now and then.
 
     With ``every``, such as '1 minute', the stream keeps running. Without it, it handles the files
-    that have arrived and ends.
+    that have arrived and ends. ``follow_up`` runs after each commit and each replay, so it must do
+    no harm when repeated.
     """
     mark = f"last_batch_of_{name}"
 
@@ -75,6 +77,9 @@ def start(
             if number > transaction.marks.get(mark, -1):
                 apply(transaction, batch)
                 transaction.marks[mark] = number
+        if follow_up:
+            with short_lived(database.spark):
+                follow_up()
         if (number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
             database.compact(*growing)
 
@@ -85,3 +90,26 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_on_files(
+    inbox: str,
+    database: Database,
+    name: str,
+    apply: Callable[[Transaction, list[str]], object],
+    growing: Sequence[Table],
+    every: str | None = None,
+    follow_up: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """``start``, but ``apply`` gets the paths of the batch's non-empty files and reads them itself.
+
+    It can thus share one huge CSV or XML file among many tasks, which Spark's sources cannot. Only
+    the paths are collected, and Spark holds that list for each batch anyway.
+    """
+
+    def apply_to_paths(transaction: Transaction, batch: DataFrame) -> None:
+        if paths := [filesystem.literal(file.path) for file in batch.collect()]:
+            apply(transaction, paths)
+
+    files = watch_folder(database.spark, inbox, FILE_COLUMNS, "binaryFile").select("path")
+    return start(files, database, name, apply_to_paths, growing, every, follow_up)

@@ -17,6 +17,8 @@ FROM incident_requests JOIN ({incidents.VALIDATE_INCIDENT_REQUESTS}) USING (seq)
 
 JOURNAL_FACTS_STREAM = publications.JOURNAL_FACTS
 
+AUTHOR_FACTS_STREAM = f"SELECT * EXCLUDE (author_id) FROM ({publications.AUTHOR_FACTS})"
+
 STORE_REPORTS_STREAM = f"""
 SELECT stored.* EXCLUDE (path), count(content) AS num_uploads
 FROM ({documents.STORE_REPORTS}) stored

@@ -3,6 +3,7 @@
 The rows of every delivery are interleaved over several files.
 """
 
+import csv
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,6 +15,8 @@ from tablewright.plans.documents.schema import REPORTS, UPLOAD_COLUMNS, UPLOAD_L
 from tablewright.plans.incidents import schema as incident_schema
 from tablewright.plans.incidents import sql as incident_sql
 from tablewright.plans.incidents.jobs import create_tables
+from tablewright.plans.publications import schema as publication_schema
+from tablewright.plans.publications.jobs import databases, run_publication_warehouse
 from tablewright.plans.publications.schema import JOURNAL_FACTS, RECORD_COLUMNS, REJECTED_RECORDS
 from tablewright.sources.csv_files import write_csv
 from tablewright.streaming import (
@@ -25,7 +28,7 @@ from tablewright.streaming import (
     queries,
     sink,
 )
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, recorded_writes
 from tests.samples import NOON, article, records, request, stopped_at_commit, strike, upload
 from tests.test_courses import AUTHOR_COLUMNS, SEED, assert_as_serial_run, random_statements
 
@@ -77,6 +80,52 @@ def test_ids_of_earlier_files_stay_taken_even_if_purged(run, database):
     assert_rows(rejects, [(3, "bad_sky"), (4, "repeated_rid"), (5, "repeated_rid")])
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_large_unnumbered_exports_are_shared_among_tasks(database, tmp_path, settings, published):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    cells, inbox = [*incident_schema.LOADED_CELLS, "remarks"], tmp_path / "inbox"
+    job = partial(incidents.load_strike_files, database, str(inbox), numbered=False)
+
+    def deliver(name: str, rows: list[dict]) -> None:
+        (inbox / name).mkdir(parents=True)
+        with open(inbox / name / "export {1}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([cells, *(map(row.get, cells) for row in rows)])
+
+    deliver("b [first]", [strike(rid, remarks="two\nlines") for rid in range(1, 101)])
+    with recorded_writes() as written:
+        job().awaitTermination()
+    assert next(rows for rows in written if "cells" in rows.columns).rdd.getNumPartitions() >= 4
+    deliver("a 100%", [strike(101), strike(7, remarks="again\r\nhere")])
+    with stopped_at_commit(published=published):
+        job().awaitTermination()
+    job().awaitTermination()
+    assert_rows(database.read(incidents.MONTHLY_COUNTS), [(2005, 3, "takeoff", 101)])
+    rejects = database.read(incident_schema.STRIKE_REJECTS).select("line_no", "reason", "remarks")
+    assert_rows(rejects, [(102, "repeated_rid", "again\r\nhere")])
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_xml_files_continue_a_load_and_the_warehouse_catches_up(database, tmp_path, published):
+    def deliver(folder: str, *texts: str) -> None:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "all.xml").write_text(f"<Set>{''.join(texts)}</Set>")
+
+    deliver("first", article(1, "Ann", "Bo"), article("none"))
+    run_publication_warehouse(database.spark, str(tmp_path / "first"), database.root)
+    deliver("inbox/[1]", article(1, "Cy"), article(2, "Ann", "Di", title="<![CDATA[</Article>]]>"))
+    job = partial(publications.load_publication_files, database, str(tmp_path / "inbox"))
+    with stopped_at_commit(published=published):
+        job().awaitTermination()
+    job().awaitTermination()
+
+    stored, warehouse = databases(database.spark, database.root)
+    rejects = stored.read(REJECTED_RECORDS).drop("record_xml")
+    assert_rows(rejects, [(2, "bad_pmid"), (3, "repeated_pmid")])
+    authors = warehouse.read(publication_schema.AUTHOR_FACTS).drop("author_id")
+    assert_rows(authors, [("Ann,    ", 2, 2), ("Bo,    ", 1, 1), ("Di,    ", 1, 1)])
+    assert_rows(warehouse.read(JOURNAL_FACTS), [(None, "Alpha", 2, 1, 2, 0, 0)])
+
+
 def test_late_and_redelivered_requests_are_added_once(run, database):
     with database.transaction() as transaction:
         create_tables(transaction)
