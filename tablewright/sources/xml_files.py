@@ -68,14 +68,18 @@ def read_xml_records(
     """Each child of the root of ordinary XML documents as ``record_xml``, whatever its name.
 
     A document may be of any size, compressed, and in any encoding that it declares. A record comes
-    back as written, with the namespace prefixes and entities added that it takes from its document.
-    It is ``received_at`` the last change of its file, and ``split`` sorts in file order.
+    back as written, plus the namespace prefixes, entities and attribute defaults that it takes from
+    its document. A default namespace is left behind, so that plain paths reach its fields. It is
+    ``received_at`` the last change of its file, and ``split`` sorts in file order.
+
+    Entities that stand for markup are written out. One that draws another file in among the root's
+    children is not followed, and comes back as a record that is not well-formed.
 
     In a damaged document, records are told by ``record_tag``, by default the tag of the first. One
     that is cut short comes back as far as it goes. A file that is no XML raises ``ValueError``.
 
     With ``at_any_depth``, the records are instead the outermost ``record_tag`` elements, whatever
-    wraps them. Of the namespace prefixes that are declared around them, they take the root's.
+    wraps them. They take the namespace prefixes of their wrappers too.
     """
     if at_any_depth and not record_tag:
         raise ValueError("records at any depth can only be told by their tag")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from itertools import count
@@ -19,6 +19,7 @@ from xml.sax.saxutils import quoteattr
 import numpy as np
 
 from tablewright.sources.binary_files import open_store
+from tablewright.sources.xml_declarations import Declarations
 
 # The sections whose content is not markup, by what opens and closes them.
 SECTIONS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
@@ -29,11 +30,18 @@ OPENER = re.compile("|".join(map(re.escape, SECTIONS)).encode())
 _IN_TAG = rb"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+"""
 TAG = re.compile(rb"<%s>?" % _IN_TAG)
 EMPTY_TAG = re.compile(rb"<(?!/)%s(?<=/)>" % _IN_TAG)
+BINDING_TAG = re.compile(rb"<(?!/)(?=[^<]*xmlns:)%s(?<!/)>" % _IN_TAG)
+ATTRIBUTE = re.compile(rb"""\s([^\s=]+)\s*=\s*("[^"]*"|'[^']*')""")
+
+# A namespace prefix that an open element declares: the attribute's ``key``, its quoted ``uri``, and
+# the ``level`` of that element's content, as seen from the present depth.
+Binding = dict
+BINDINGS = "array<struct<key: binary, uri: binary, level: long>>"
 
 WIDE_ENCODINGS = ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be")
-DECLARATION = re.compile(rb"""(?:\xef\xbb\xbf)?(?:<\?xml\s[^>]*>)?""")
-DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""")
-OWN_ENTITY = re.compile(rb"&(?!#|(?:amp|lt|gt|quot|apos);)")
+# In these encodings, only what comes before a byte tells whether it is a ``<``.
+SERIAL_ENCODINGS = ("hz", "iso2022", "johab", "utf-7")
+DECLARED_ENCODING = re.compile(r"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""")
 COMPRESSED_SUFFIXES = (".gz", ".bz2", ".zst")
 
 # Bytes that the encoding cannot read become a character that XML forbids, so their record fails.
@@ -45,14 +53,22 @@ def _encoding(first_bytes: bytes) -> str:
     for encoding in WIDE_ENCODINGS:
         if first_bytes.startswith(("\N{BYTE ORDER MARK}".encode(encoding), "<".encode(encoding))):
             return encoding
-    declared = DECLARED_ENCODING.match(first_bytes)
-    return declared[1].decode() if declared else "utf-8"
+    for family in ("latin-1", "cp037"):
+        if declared := DECLARED_ENCODING.match(first_bytes.decode(family)):
+            return codecs.lookup(declared[1]).name
+    return "utf-8"
+
+
+def outlasting(bindings: Sequence[Binding], lowest: int, change: int) -> list[Binding]:
+    """The bindings that are left after tags which ``change`` the depth by way of ``lowest``."""
+    return [one | {"level": one["level"] - change} for one in bindings if one["level"] <= lowest]
 
 
 class Document:
     """An XML file and what its prolog says. ``root`` is None if the file is no XML document.
 
-    ``record_tag`` is by default the name of the root's first child.
+    ``record_tag`` is by default the name of the root's first child. A document that ``is_serial``
+    can only be decoded from its start, so all of it belongs to its first split.
     """
 
     def __init__(self, uri: str, block_bytes: int, record_tag: str | None):
@@ -60,11 +76,13 @@ class Document:
         with self._store.open_input_stream(self._path) as stream:
             first_bytes = stream.read(1024)
         self._encoding = _encoding(first_bytes)
+        self.is_serial = self._encoding.startswith(SERIAL_ENCODINGS)
         first_text = first_bytes.decode(self._encoding, "ignore")
         may_be_xml = first_text.lstrip("\N{BYTE ORDER MARK} \t\r\n")[:1] in ("", "<")
 
         parser, elements, head = expat.ParserCreate("UTF-8"), [], {}
         parser.StartElementHandler = lambda *tag: elements.append((*tag, parser.CurrentByteIndex))
+        self.declarations = Declarations(parser)
         with suppress(expat.ExpatError):
             for offset, head[offset] in self._blocks(0) if may_be_xml else ():
                 for start in range(0, len(head[offset]), 1024):
@@ -76,8 +94,11 @@ class Document:
         name = re.escape(record_tag or (elements[1][0] if elements[1:] else "")).encode()
         self.record_start = re.compile(rb"<%s(?=[\s/>])" % name)
         self.record_tags = re.compile(rb"<(?:%s[\s/>]|/%s\s*>)" % (name, name))
-        self._prefixes = {key: uri for key, uri in attributes.items() if key.startswith("xmlns:")}
-        self._prolog = DECLARATION.sub(b"", b"".join(head.values())[:root_at], count=1)
+        self._prefixes = {
+            key.encode(): quoteattr(uri).encode()
+            for key, uri in attributes.items()
+            if key.startswith("xmlns:")
+        }
 
         # The body begins inside the root's start tag, unless the root is itself a record.
         self.body_offset, self._body_at = 0, root_at + (self.root != record_tag)
@@ -86,56 +107,67 @@ class Document:
                 break
             self._body_at -= len(data)
 
-    def _blocks(self, start: int) -> Iterator[tuple[int, bytes]]:
-        """The blocks from the byte ``start`` on, each under the offset of its part of the file."""
-        mark = "<".encode(self._encoding)
+    def _chunks(self, start: int) -> Iterator[bytes]:
+        """The file from the byte ``start`` on. A serial one is turned to UTF-8 as it is read."""
+        decoder = codecs.getincrementaldecoder(self._encoding)("forbid")
         opener = self._store.open_input_file if start else self._store.open_input_stream
         with opener(self._path) as stream:
             if start:
                 stream.seek(start)
-            offset, parts = None, []
-            for at in count(start, self._block_bytes):
-                chunk = stream.read(self._block_bytes)
-                cut = chunk.find(mark) if at and chunk else 0
-                while cut > 0 and cut % len(mark):
-                    cut = chunk.find(mark, cut + 1)
-                if cut >= 0 and offset is not None:
-                    data = b"".join([*parts, chunk[:cut]])
-                    yield offset, data.decode(self._encoding, "forbid").encode()
-                if not chunk:
-                    return
-                if cut >= 0:
-                    offset, parts = at, [chunk[cut:]]
-                elif offset is not None:
-                    parts.append(chunk)
+            while chunk := stream.read(self._block_bytes):
+                yield decoder.decode(chunk).encode() if self.is_serial else chunk
+        yield decoder.decode(b"", final=True).encode()
+
+    def _blocks(self, start: int) -> Iterator[tuple[int, bytes]]:
+        """The blocks from the byte ``start`` on, each under the offset of its part of the file."""
+        encoding = "utf-8" if self.is_serial else self._encoding
+        mark, offset, parts = "<".encode(encoding), None, []
+        for at, chunk in zip(count(start, self._block_bytes), self._chunks(start)):
+            cut = chunk.find(mark) if at else 0
+            while cut > 0 and cut % len(mark):
+                cut = chunk.find(mark, cut + 1)
+            if cut >= 0 and offset is not None:
+                yield offset, b"".join([*parts, chunk[:cut]]).decode(encoding, "forbid").encode()
+            if cut >= 0:
+                offset, parts = at, [chunk[cut:]]
+            elif offset is not None:
+                parts.append(chunk)
+        if offset is not None:
+            yield offset, b"".join(parts).decode(encoding, "forbid").encode()
 
     def body(self, start: int) -> Iterator[tuple[int, bytes]]:
         """The blocks from the byte ``start`` on, less the prolog."""
-        for offset, data in self._blocks(start):
+        for offset, data in () if start and self.is_serial else self._blocks(start):
             if offset >= self.body_offset:
                 yield offset, data[self._body_at :] if offset == self.body_offset else data
 
-    def self_contained(self, record: bytes) -> bytes:
-        """The record with the namespace prefixes and entities that it takes from the document."""
-        for key, uri in self._prefixes.items():
-            is_used = f"{key.removeprefix('xmlns:')}:".encode() in record
+    def markup(self, offset: int, data: bytes, state: str, closers: Mapping[str, int]) -> Markup:
+        """The tags of a block, including those that its entities stand for."""
+        markup = Markup(offset, data, state, closers)
+        if not self.declarations.have_markup:
+            return markup
+        return Markup(offset, self.declarations.with_markup(data, markup.plain), state, closers)
+
+    def self_contained(self, record: bytes, bindings: Sequence[Binding]) -> bytes:
+        """The record with the prefixes and declarations that it takes from what is around it."""
+        for key, uri in (self._prefixes | {one["key"]: one["uri"] for one in bindings}).items():
+            is_used = key.removeprefix(b"xmlns:") + b":" in record
             name, tag = re.match(rb"<[^\s/>]+", record), TAG.match(record)
-            if is_used and name and not re.search(rb"\s%s\s*=" % key.encode(), tag[0]):
-                record = name[0] + f" {key}={quoteattr(uri)}".encode() + record[name.end() :]
-        needs_prolog = b"<!ENTITY" in self._prolog and OWN_ENTITY.search(record)
-        return self._prolog + record if needs_prolog else record
+            if is_used and name and key not in dict(ATTRIBUTE.findall(tag[0])):
+                record = b"%s %s=%s%s" % (name[0], key, uri, record[name.end() :])
+        return self.declarations.doctype_for(record) + record
 
 
 class Markup:
     """The tags of a block that begins in ``state``: where they are, and their ``steps`` in depth.
 
-    ``plain`` is the block with its sections blanked out, and ``state`` becomes that at its end.
+    ``plain`` is its ``data`` with the sections blanked out, and ``state`` becomes that at its end.
     ``last_closers`` gives for a closer the block from which on it is known not to come any more.
     """
 
     def __init__(self, offset: int, data: bytes, state: str, last_closers: Mapping[str, int]):
         self.plain, self.state, self.has_opener = bytearray(data + b" "), state, False
-        start = at = 0
+        self.data, start, at = data, 0, 0
         while self.state or (opener := OPENER.search(data, at)):
             if not self.state:
                 (start, at), self.state = opener.span(), SECTIONS[opener[0].decode()]
@@ -157,6 +189,23 @@ class Markup:
         """The numbers of the tags that match a pattern."""
         return np.searchsorted(self.places, [tag.start() for tag in tags.finditer(self.plain)])
 
+    def bindings_at(self, places: Sequence[int], bindings: list[Binding]) -> list[list[Binding]]:
+        """The bindings at some places and then at the block's end, given those at its start."""
+        tags = BINDING_TAG.finditer(self.plain) if b"xmlns:" in self.plain else ()
+        opened = {tag.end(): ATTRIBUTE.findall(tag[0]) for tag in tags}
+        asked, found, passed = [*places, len(self.plain)], {}, 0
+        depths = np.cumsum(np.append(0, self.steps))
+        for place in sorted({*opened, *asked}) if opened or bindings else ():
+            reached = np.searchsorted(self.places, place)
+            way = depths[passed : reached + 1] - depths[passed]
+            bindings = outlasting(bindings, int(way.min()), int(way[-1])) + [
+                {"key": key, "uri": uri, "level": 0}
+                for key, uri in opened.get(place, ())
+                if key.startswith(b"xmlns:")
+            ]
+            found[place], passed = bindings, reached
+        return [found.get(place, []) for place in asked]
+
 
 @dataclass
 class Effect:
@@ -164,7 +213,8 @@ class Effect:
 
     Its last section opens in the block ``opened_at``. All its tags ``change`` the depth, which is
     at its ``lowest`` before one of them. Of its ``record_tags``, ``strays`` close a record that
-    began earlier, and those with the numbers in ``unclosed`` begin one that goes on.
+    began earlier, and those with the numbers in ``unclosed`` begin one that goes on. It leaves
+    the elements open that declare its ``bindings``.
     """
 
     state: str
@@ -174,6 +224,7 @@ class Effect:
     record_tags: int = 0
     strays: int = 0
     unclosed: list[int] = field(default_factory=list)
+    bindings: list[Binding] = field(default_factory=list)
 
     def extend(self, offset: int, markup: Markup, record_steps: list[int]) -> None:
         """Take in the next block."""

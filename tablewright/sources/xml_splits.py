@@ -8,7 +8,8 @@ its true state and depth. At last each split cuts out the records that start in
 Depth means nothing in a document whose tags do not balance, as after a record that is cut short.
 There, records are told by their own tag, and one that is never closed ends where the next begins.
 A section that is never closed counts as text. A broken record thus costs no other. Records that may
-lie at any depth are told by their tag as well, and what is between them is passed over.
+lie at any depth are told by their tag as well, and what is between them is passed over. For
+those, the reports also tell which namespace prefixes are bound where each split begins.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import astuple
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
+from xml.etree import ElementTree
 from xml.parsers import expat
 
 import numpy as np
@@ -32,14 +34,17 @@ from tablewright.operators.joins import union_all
 from tablewright.sources import binary_files
 from tablewright.sources.file_order import InputFiles
 from tablewright.sources.scratch import materialize_measured, scratch_folder
+from tablewright.sources.xml_declarations import REFERENCE
 from tablewright.sources.xml_markup import (
+    BINDINGS,
     COMPRESSED_SUFFIXES,
     SECTIONS,
     STATES,
     TAG,
+    Binding,
     Document,
     Effect,
-    Markup,
+    outlasting,
 )
 
 BLOCK_BYTES = 2**20
@@ -49,9 +54,9 @@ UNIT_BYTES = 4
 SPLIT = """split struct<name: string, uri: string, received_at: timestamp_ntz, start: long,
     end: long, last_closers: map<string, long>>"""
 REPORT = f"""{SPLIT}, effects array<struct<state: string, opened_at: long, change: long,
-    lowest: long, record_tags: long, strays: long, unclosed: array<long>>>"""
-PLAN = f"""{SPLIT}, is_xml boolean,
-    opening struct<state: string, by_depth: boolean, depth: long, unclosed: array<long>>"""
+    lowest: long, record_tags: long, strays: long, unclosed: array<long>, bindings: {BINDINGS}>>"""
+PLAN = f"""{SPLIT}, is_xml boolean, opening struct<state: string, by_depth: boolean, depth: long,
+    unclosed: array<long>, bindings: {BINDINGS}>"""
 RECORDS = "name string, start long, received_at timestamp_ntz, record_xml string"
 
 # A section that is closed before it is opened anew.
@@ -67,7 +72,7 @@ Opener = Callable[[str], Document]
 
 
 class Opening(NamedTuple):
-    """The ``state`` and ``depth`` in which a split truly begins.
+    """The ``state``, ``depth`` and ``bindings`` with which a split truly begins.
 
     Unless records are told ``by_depth``, only their tags count towards the depth, and not those
     with the numbers in ``unclosed``.
@@ -77,26 +82,29 @@ class Opening(NamedTuple):
     by_depth: bool
     depth: int
     unclosed: list[int]
+    bindings: list[Binding]
 
 
-def _report(open_document: Opener, split: dict) -> tuple:
+def _report(open_document: Opener, at_any_depth: bool, split: dict) -> tuple:
     """The effect of a split on each of the ``STATES``; none if its file is no XML document."""
     document, last_closers = open_document(split["uri"]), dict(split["last_closers"])
     if document.root is None:
         return split, None
     effects = [Effect(state) for state in (STATES if split["start"] else STATES[:1])]
     for offset, data in document.body(split["start"]):
-        if offset >= split["end"]:
+        if offset >= split["end"] and not document.is_serial:
             break
         # Beginnings that have come to the same state share the work from there on.
         by_state = defaultdict(list)
         for effect in effects:
             by_state[effect.state].append(effect)
         for state, alike in by_state.items():
-            markup = Markup(offset, data, state, last_closers)
+            markup = document.markup(offset, data, state, last_closers)
             record_steps = markup.steps[markup.matching(document.record_tags)].tolist()
             for effect in alike:
                 effect.extend(offset, markup, record_steps)
+                if at_any_depth:
+                    (effect.bindings,) = markup.bindings_at([], effect.bindings)
     return split, [astuple(effect) for effect in effects]
 
 
@@ -106,9 +114,12 @@ def _chained(reports: list[tuple[dict, list[dict] | None]], at_any_depth: bool)
         yield reports[0][0], False, None
         return
     state, depth, opened_at, stays_inside, unclosed, beginnings = "", 0, None, True, [], []
+    bindings = []
     for place, (_, effects) in enumerate(reports):
         effect = Effect(**effects[STATES.index(state)])
-        beginnings.append((state, depth, len(unclosed)))
+        beginnings.append((state, depth, len(unclosed), bindings))
+        lowest = min(effect.lowest or 0, effect.change)
+        bindings = outlasting(bindings, lowest, effect.change) + effect.bindings
         stays_inside &= effect.lowest is None or depth + effect.lowest >= 0
         del unclosed[max(len(unclosed) - effect.strays, 0) :]
         unclosed += [(place, number) for number in effect.unclosed]
@@ -119,12 +130,13 @@ def _chained(reports: list[tuple[dict, list[dict] | None]], at_any_depth: bool)
     cut_short, earlier = defaultdict(list), 0
     for place, number in [] if by_depth else unclosed:
         cut_short[place].append(number)
-    for place, ((split, _), (entered, depth, records)) in enumerate(zip(reports, beginnings)):
+    for place, (split, _) in enumerate(reports):
+        entered, depth, records, bindings = beginnings[place]
         if state:
             yield split | {"last_closers": [*split["last_closers"], (state, opened_at)]}, True, None
         else:
             depth = depth if by_depth else records - earlier
-            yield split, True, tuple(Opening(entered, by_depth, depth, cut_short[place]))
+            yield split, True, tuple(Opening(entered, by_depth, depth, cut_short[place], bindings))
             earlier += len(cut_short[place])
 
 
@@ -134,11 +146,16 @@ def _plans(at_any_depth: bool, batches: tasks.Batches) -> Iterator[tasks.Columns
         yield list(zip(*_chained(list(of_document), at_any_depth)))
 
 
-def _edges(document: Document, split: dict, opening: Opening) -> Iterator[tuple]:
-    """Each block from the split on, with the places where a record starts (True) or has ended."""
-    state, depth, tags_seen = opening.state, opening.depth, 0
+def _edges(
+    document: Document, split: dict, opening: Opening, at_any_depth: bool
+) -> Iterator[tuple]:
+    """Each block from the split on, with the places where a record starts (True) or has ended.
+
+    Each place comes with the bindings that wrappers give to what starts there.
+    """
+    state, depth, bindings, tags_seen = opening.state, opening.depth, opening.bindings, 0
     for offset, data in document.body(split["start"]):
-        markup = Markup(offset, data, state, dict(split["last_closers"]))
+        markup = document.markup(offset, data, state, dict(split["last_closers"]))
         counted = slice(None) if opening.by_depth else markup.matching(document.record_tags)
         places, steps = markup.places[counted], markup.steps[counted]
         is_closed = ~np.isin(tags_seen + np.arange(len(steps)), opening.unclosed)
@@ -147,36 +164,52 @@ def _edges(document: Document, split: dict, opening: Opening) -> Iterator[tuple]
         depths -= np.minimum.accumulate(depths).clip(max=0)
         starts = places[(depths[:-1] == 0) & (steps >= 0)].tolist()
         ends = places[depths[:-1] + steps == 0].tolist()
-        edges = [(at, True) for at in starts]
-        edges += [(TAG.match(markup.plain, at).end(), False) for at in ends]
-        yield offset, data, sorted(edges)
+        scopes = [[]] * len(starts)
+        if at_any_depth:
+            *scopes, bindings = markup.bindings_at(starts, bindings)
+        edges = [(at, True, scope) for at, scope in zip(starts, scopes)]
+        edges += [(TAG.match(markup.plain, at).end(), False, []) for at in ends]
+        yield offset, markup.data, sorted(edges)
         state, depth, tags_seen = markup.state, depths[-1], tags_seen + len(steps)
 
 
 def _stretches(
-    document: Document, split: dict, opening: Opening, with_gaps: bool
-) -> Iterator[tuple[bytes, bool]]:
-    """The records that start in a split (True), and perhaps the gaps that follow them (False)."""
-    parts, is_record = None, False
-    for offset, data, edges in _edges(document, split, opening):
-        is_own, taken = offset < split["end"], 0
+    document: Document, split: dict, opening: Opening, at_any_depth: bool
+) -> Iterator[tuple[bytes, bool, list[Binding]]]:
+    """The records that start in a split (True) and, among the root's children, the gaps (False)."""
+    parts, kind, with_gaps = None, (False, []), not at_any_depth
+    for offset, data, edges in _edges(document, split, opening, at_any_depth):
+        is_own, taken = offset < split["end"] or document.is_serial, 0
         if with_gaps and is_own and offset == document.body_offset:
             parts = []
         if parts is None and not is_own:
             return
-        for at, starts_record in edges:
+        for at, starts_record, bindings in edges:
             if parts is not None:
-                yield b"".join([*parts, data[taken:at]]), is_record
+                yield b"".join([*parts, data[taken:at]]), *kind
             if starts_record and not is_own:
                 return
             if starts_record or parts is not None:
                 parts = [] if starts_record or with_gaps else None
-                taken, is_record = at, starts_record
+                taken, kind = at, (starts_record, bindings)
         if parts is not None:
             parts.append(data[taken:])
     if parts is not None:
         root_end = rb"</%s\s*>" % re.escape(document.root.encode())
-        yield re.sub(root_end, b"", b"".join(parts)), is_record
+        yield re.sub(root_end, b"", b"".join(parts)), *kind
+
+
+def _may_hide_records(document: Document, gap: bytes) -> bool:
+    """Whether a gap has tags or broken sections, or draws in another file."""
+    plain, external = WHOLE_SECTION.sub(b"", gap), document.declarations.external
+    if external and not external.isdisjoint(REFERENCE.findall(plain)):
+        return True
+    if b"<" not in plain:
+        return False
+    try:
+        return len(ElementTree.fromstring(b"<gap>%s</gap>" % gap.replace(b"&", b" "))) > 0
+    except ElementTree.ParseError:
+        return True
 
 
 def _is_one_element(text: bytes) -> bool:
@@ -208,9 +241,10 @@ def _records(
             details = (split[name] for name in ("name", "start", "received_at"))
             return *([detail] * len(records) for detail in details), records
 
-        for text, is_record in _stretches(document, split, Opening(**opening), not at_any_depth):
-            if is_record or b"<" in WHOLE_SECTION.sub(b"", text):
-                records += map(document.self_contained, _parted(document, text.strip()))
+        for text, is_record, scope in _stretches(document, split, Opening(**opening), at_any_depth):
+            if is_record or _may_hide_records(document, text):
+                parted = _parted(document, text.strip())
+                records += (document.self_contained(record, scope) for record in parted)
                 size += len(text)
             if size >= tasks.SLICE_SIZE:
                 yield batch()
@@ -255,8 +289,9 @@ def cut_records(files: InputFiles, record_tag: str | None, at_any_depth: bool) -
         return rows.repartitionByRange(files.tasks, *order).sortWithinPartitions(*order)
 
     splits, planned = _splits(files, max(files.split_bytes // block_bytes, 1) * block_bytes), []
+    report = partial(_report, open_document, at_any_depth)
     while True:
-        reports = tasks.map_rows(shared_out(splits), partial(_report, open_document), REPORT)
+        reports = tasks.map_rows(shared_out(splits), report, REPORT)
         in_order = reports.repartition("split.uri").sortWithinPartitions("split.uri", "split.start")
         plans, found = materialize_measured(
             tasks.map_partitions(in_order, partial(_plans, at_any_depth), PLAN),

@@ -3,12 +3,14 @@
 import gzip
 from random import Random
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pytest
 
 from tablewright.plans.incidents.schema import EXPORT_COLUMNS
 from tablewright.plans.loads.queries import load_unnumbered_files
 from tablewright.plans.publications.schema import RECORD_COLUMNS
+from tablewright.sources.xml_declarations import Declarations
 from tablewright.sources.xml_files import read_xml, read_xml_records
 from tests.comparison import assert_rows, plan_of, recorded_writes, shuffles_of
 from tests.samples import article, mounted, records, strike
@@ -32,6 +34,26 @@ CUT_SHORT = [
     "<Item>a & b<!-- <Item>commented out</Item> --></Item>",
     "<Item>stray</i> end</Item>",
 ]
+# ElementTree expands no parameter entities, so it is given this one written out.
+LATE = "<!ENTITY firm 'A &amp; B'>"
+DOCTYPE = f"""<!DOCTYPE Items [
+    <!ENTITY % late "{LATE}"> %late;
+    <!ENTITY quoted '"&firm;" 5&#37; &#38;#60;'>
+    <!ENTITY part "<m:Part by='&firm;'>&quoted;<![CDATA[&pair;</Item>]]></m:Part>">
+    <!ENTITY pair "<Item>one</Item><!-- <Item> --><Item>&part;</Item>">
+    <!ATTLIST Item state CDATA "new &firm;" codes NMTOKENS #IMPLIED n CDATA #IMPLIED>
+    <!ATTLIST Item n CDATA "declared too late">
+]>"""
+DEPENDENT = [
+    "&pair;",
+    "&quoted;",
+    "<Item>&part;<!-- &pair; --></Item>",
+    '<Item state="old" codes=" a  b " m:by="&firm;"><o:Part/></Item>',
+    '<Item xmlns:m="urn:own"><m:Part/></Item>',
+    "<![CDATA[ <Item> <![CDATA[ &pair; ]]>",
+    "<?note <? <Item> ?>",
+    '<Empty xmlns:m="urn:closed-at-once"/>',
+]
 
 
 def document(texts, seed: int = 0, between=BETWEEN, prolog: str = "") -> str:
@@ -39,11 +61,25 @@ def document(texts, seed: int = 0, between=BETWEEN, prolog: str = "") -> str:
     return f"{prolog}<Items>{''.join(text + chance.choice(between) for text in texts)}</Items>\n"
 
 
+def element_text(element: ElementTree.Element) -> str:
+    """An element in a form that does not depend on how it was written."""
+    element.tail = None
+    return ElementTree.canonicalize(ElementTree.tostring(element), rewrite_prefixes=True)
+
+
 @pytest.fixture
-def assert_read(spark, tmp_path, settings):
-    def compare(expected: list[str], split_bytes: int, **options) -> None:
+def split_into(settings):
+    def choose(split_bytes: int) -> None:
         sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": 10**6}
         settings({f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})
+
+    return choose
+
+
+@pytest.fixture
+def assert_read(spark, tmp_path, split_into):
+    def compare(expected: list[str], split_bytes: int, **options) -> None:
+        split_into(split_bytes)
         read = read_xml(spark, str(tmp_path), "Item", **options).sort("record_no").collect()
         assert [(row.record_no, row.record_xml) for row in read] == [*enumerate(expected, 1)]
 
@@ -115,6 +151,64 @@ def test_records_take_prefixes_and_entities_along(spark, tmp_path):
     assert [ElementTree.tostring(ElementTree.fromstring(record)) for record in found] == whole
 
 
+@pytest.mark.parametrize("split_bytes", [52, 1500])
+@pytest.mark.parametrize("at_any_depth", [False, True])
+def test_records_equal_a_whole_parse(spark, tmp_path, split_into, split_bytes, at_any_depth):
+    chance, expected = Random(split_bytes), []
+
+    def content(depth: int) -> str:
+        if not depth or chance.random() < 0.4:
+            return chance.choice([*SOUND, *BETWEEN, *DEPENDENT * 3])
+        bound = chance.choice(["", f' xmlns:m="urn:{chance.random()}"', " xmlns:o = 'urn:&firm;'"])
+        return f"<Group{bound}>{''.join(content(depth - 1) for _ in range(3))}</Group>"
+
+    def wanted(parent: ElementTree.Element) -> list[ElementTree.Element]:
+        found = ([x] if x.tag == "Item" or not at_any_depth else wanted(x) for x in parent)
+        return sum(found, [])
+
+    for name, encoding in enumerate(["UTF-8", "UTF-16", "GB18030", "UTF-7"]):
+        body = "".join([*DEPENDENT, *(content(3) for _ in range(15))])
+        text = f'{DOCTYPE}<Items xmlns:m="urn:root" xmlns:o="urn:other">{body}</Items>'
+        declaration = f'<?xml version="1.0" encoding="{encoding}"?>'
+        (tmp_path / f"{name}.xml").write_bytes((declaration + text).encode(encoding))
+        expected += map(element_text, wanted(ElementTree.fromstring(text.replace("%late;", LATE))))
+    split_into(split_bytes)
+    read = read_xml(spark, str(tmp_path), "Item", at_any_depth=at_any_depth).sort("record_no")
+    assert [element_text(ElementTree.XML(row.record_xml)) for row in read.collect()] == expected
+
+
+def test_encodings_with_shifts_or_without_ascii(assert_read, tmp_path):
+    # In the first two, each of these letters has a byte that is a "<" in ASCII.
+    letters = {"ISO-2022-JP": "実社写者車手首受", "Johab": "暇" * 8, "IBM037": "été"}
+    texts = {encoding: [f"<Item>{text}</Item>"] * 5 for encoding, text in letters.items()}
+    for name, encoding in enumerate(texts):
+        prolog = f'<?xml version="1.0" encoding="{encoding}"?>'
+        content = document(texts[encoding], prolog=prolog).encode(encoding)
+        (tmp_path / f"{name}.xml").write_bytes(content)
+    assert_read(sum(texts.values(), []), split_bytes=20)
+
+
+def test_a_record_takes_only_what_it_needs_and_other_files_are_not_drawn_in(assert_read, tmp_path):
+    entities = "".join(f'<!ENTITY e{at} "{at}">' for at in range(1000))
+    rules = '<!ENTITY more SYSTEM "more.xml"><!ATTLIST Item kind (a|b) #IMPLIED>'
+    texts = ['<Item kind="a">&amp;</Item>', "<Item>&e7;</Item>", "&more;", "<Item/>"]
+    prolog = f"<!DOCTYPE Items [{entities}{rules}]>"
+    (tmp_path / "one.xml").write_text(document(texts, between=["\n"], prolog=prolog))
+    texts[1] = f'<!DOCTYPE record [<!ENTITY e7 "7">]>{texts[1]}'
+    assert_read(texts, split_bytes=10**6)
+
+
+def test_entities_cannot_blow_a_document_up():
+    parser = expat.ParserCreate()
+    declarations = Declarations(parser)
+    tenfolds = "".join(f'<!ENTITY e{at + 1} "{f"&e{at};" * 10}">' for at in range(9))
+    parser.Parse(f'<!DOCTYPE r [<!ENTITY e0 "<a/>">{tenfolds}<!ENTITY loop "<a/>&loop;">]><r>')
+    block = b"&e1; &e9; &loop;"
+    assert declarations.with_markup(block, block) == b"<a/>" * 10 + b" &e9; &loop;"
+    with pytest.raises(ValueError, match="lengthen"):
+        declarations.with_markup(b"&e4;" * 1000, b"&e4;" * 1000)
+
+
 def test_documents_are_read_from_a_file_system_that_only_hadoop_knows(spark, tmp_path):
     (tmp_path / "one.xml").write_text(document(SOUND))
     read = read_xml(spark, mounted(spark, tmp_path), "Item")
