@@ -4,9 +4,9 @@ Every run of three words in a text is hashed and joined to the places where temp
 A hit votes for a diagonal: the word of the text at which its template would then begin. A true copy
 puts all its votes on one diagonal, and an inserted or dropped word moves the rest to the next, so
 neighbouring diagonals are merged. A copy with e edits keeps all but 3e of its votes, within e
-diagonals of each other (Ukkonen, "Approximate string-matching with q-grams", 1992). Spans with that
-many votes are then verified by their edit distance in words. Where the notices of related licenses
-match the same span, the one that explains it best is reported.
+diagonals of each other (Ukkonen, "Approximate string-matching with q-grams", 1992). Every band of
+diagonals with that many votes is then searched for the span with the least edit distance in words.
+Where the notices of related licenses match one span, the one that explains it best is reported.
 
 All of it runs in Spark's own expressions. Only votes are shuffled, added up per diagonal, and the
 texts that have a span to verify. A phrase that every document holds is no hot key, as the templates
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,19 +33,20 @@ from tablewright.llm.license_texts import TEMPLATES, Template
 from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import literal_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, whereas it would test ranges one after another.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 GRAM_WORDS = 3
-# Edits outside a copy's first and last vote shift its ends unseen. A span that narrowly fails is
-# therefore tried again with either end moved by up to this many words.
-END_SLACK = 3
+# The diagonals that one copy gives enough support lie in at most this many bands.
+BANDS_PER_COPY = 3
 
 # The templates are sent to every task. All licenses of the SPDX list together have fewer words.
 MOST_TEMPLATE_WORDS = 10**6
 
-WORDINGS = "array<struct<label: string, words: array<string>, most_edits: int>>"
+WORDINGS = "array<struct<label: string, words: array<string>, spelled: string, most_edits: int>>"
 
-# For measuring edit distances, a word is hashed to one of the characters in this range.
-SYMBOLS = range(0x1000, 0xD800)
+# For measuring edit distances, a word is spelled as one character: this one if the template lacks
+# the word, and else as many further on as its first place there, counted from 1.
+FOREIGN_WORD = 0x10000
 
 
 def _lowered(text: Column) -> Column:
@@ -57,11 +57,11 @@ def _lowered(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(_lowered(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def _wordings(templates: Sequence[Template]) -> list[dict]:
-    """The ``label`` and ``words`` of each template, and the ``most_edits`` of a match."""
+    """Each template's ``label`` and ``words``, also ``spelled``, and a match's ``most_edits``."""
     wordings = []
     for label, text, tolerance in templates:
         words = re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
@@ -71,6 +71,10 @@ def _wordings(templates: Sequence[Template]) -> list[dict]:
         wordings.append({"label": label, "words": words, "most_edits": most_edits})
     if not 0 < sum(len(wording["words"]) for wording in wordings) <= MOST_TEMPLATE_WORDS:
         raise ValueError(f"one scan takes templates of 1 to {MOST_TEMPLATE_WORDS} words in all")
+    for wording in wordings:
+        places = {}
+        firsts = (places.setdefault(word, at) for at, word in enumerate(wording["words"], 1))
+        wording["spelled"] = "".join(chr(FOREIGN_WORD + first) for first in firsts)
     return wordings
 
 
@@ -91,90 +95,108 @@ def _template_grams(spark: SparkSession, wordings: list[dict]) -> DataFrame:
 
 
 def _votes(texts: DataFrame, wordings: list[dict]) -> DataFrame:
-    """The ``votes`` for each diagonal, and their ``first`` and ``last`` template position."""
-    grams = _grams(texts.select(corpus.row_key(), _words(F.col("text")).alias("words")))
+    """The ``votes`` for each diagonal of each row and template."""
+    grams = _grams(texts.select(corpus.row_key(), _words(_lowered(F.col("text"))).alias("words")))
     hits = grams.join(F.broadcast(_template_grams(texts.sparkSession, wordings)), "gram")
     diagonal = (F.col("at") - F.col("position")).alias("diagonal")
     # The copies of a repeated row share their key, and must not add to each other's votes.
     return hits.groupBy("row_key", "template", "length", "most_edits", diagonal).agg(
-        F.count_distinct("position").alias("votes"),
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
+        F.count_distinct("position").alias("votes")
     )
 
 
 def _candidates(votes: DataFrame) -> DataFrame:
-    """Each row's ``candidates``: the strongest diagonals, with the span of their neighbourhood."""
+    """Each row's ``candidates``: bands of the diagonals that may be the lowest one of a copy.
+
+    A band has its ``template``, and its ``least``, ``greatest`` and ``strongest`` diagonal.
+    """
     # On this scale the diagonals within reach of a template's edits are less than 1 apart.
     scaled = F.col("diagonal") / (F.col("most_edits") + 0.5)
-    nearby = Window.partitionBy("row_key", "template").orderBy(scaled).rangeBetween(-1, 1)
-    merged = votes.withColumns(
-        {
-            "support": F.sum("votes").over(nearby),
-            "strongest": F.max(F.struct("votes", "diagonal")).over(nearby)["diagonal"],
-            "start": F.min(F.struct("first", -F.col("votes"), "diagonal")).over(nearby)["diagonal"],
-            "end": F.max(F.struct("last", "votes", "diagonal")).over(nearby)["diagonal"],
-        }
-    )
+    onwards = Window.partitionBy("row_key", "template").orderBy(scaled).rangeBetween(0, 1)
     needed = F.col("length") + 1 - GRAM_WORDS * (F.col("most_edits") + 1)
-    elected = merged.where((F.col("diagonal") == F.col("strongest")) & (F.col("support") >= needed))
-    start, end = F.greatest("start", F.lit(0)), F.col("end") + F.col("length")
-    span = F.struct(start.alias("start"), end.alias("end"), "template")
-    return elected.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("candidates"))
+    bands = (
+        votes.withColumn("support", F.sum("votes").over(onwards))
+        .where(F.col("support") >= needed)
+        .groupBy("row_key", "template", F.floor(scaled))
+        .agg(
+            F.min("diagonal").alias("least"),
+            F.max("diagonal").alias("greatest"),
+            F.max(F.struct("votes", "diagonal"))["diagonal"].alias("strongest"),
+        )
+    )
+    band = F.struct("least", "greatest", "strongest", "template")
+    return bands.groupBy("row_key").agg(F.collect_list(band).alias("candidates"))
 
 
-def _edit_distance(words: Column, others: Column) -> Column:
-    """The fewest words to insert, drop or replace. Only equal sequences have a distance of 0."""
+def _spelled(words: Column, wording: Column) -> Column:
+    """One character for each word, so that Spark's edit distance counts words."""
 
-    def spelled(sequence: Column) -> Column:
-        codes = F.transform(
-            sequence, lambda word: F.hex(F.pmod(F.xxhash64(word), len(SYMBOLS)) + SYMBOLS.start)
-        )
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    def code(word: Column) -> Column:
+        place = F.array_position(wording["words"], _lowered(word))
+        return F.lpad(F.hex(FOREIGN_WORD + place), 8, "0")
 
-    distance = F.greatest(F.levenshtein(spelled(words), spelled(others)), F.lit(1))
-    return F.when(words == others, 0).otherwise(distance)
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
 
-def _best_fit(words: Column, span: Column, wording: Column) -> Column:
-    """The ``edits``, ``start`` and ``end`` of a span, or of a better one within ``END_SLACK``."""
+def _best_fit(words: Column, band: Column, wording: Column) -> Column:
+    """The ``edits``, ``start`` and ``end`` of the span along a band that is closest to a wording.
 
-    def measured(shifts: Column | tuple[int, int]) -> Column:
-        start = F.greatest(span["start"] + shifts[0], F.lit(0))
-        end = F.greatest(F.least(span["end"] + shifts[1], F.size(words)), start)
-        edits = _edit_distance(F.slice(words, start + 1, end - start), wording["words"])
-        return F.struct(edits.alias("edits"), start.alias("start"), end.alias("end"))
+    The alignments of a copy meet where it is unchanged, so its best start does not depend on the
+    end that is assumed, and one is sought after the other. Of equally close spans, that nearest in
+    length to the wording is taken, and then the first.
+    """
+    length, most_edits = F.size(wording["words"]), wording["most_edits"]
+    first = F.greatest(band["least"] - most_edits, F.lit(0))
+    nearby = F.slice(words, first + 1, band["greatest"] + length + most_edits - first)
+
+    def fitted(spelled: Column) -> Column:
+        def measured(start: Column, end: Column) -> Column:
+            start = F.greatest(start, F.lit(0))
+            end = F.greatest(F.least(end, F.size(words)), start)
+            span = F.substr(spelled, start - first + 1, end - start)
+            return F.struct(
+                F.levenshtein(span, wording["spelled"]).alias("edits"),
+                F.abs(end - start - length).alias("stretch"),
+                start.alias("start"),
+                end.alias("end"),
+            )
+
+        def improved(voted: Column) -> Column:
+            # Each edit moves an end one word off the band at most, and a better span has fewer.
+            slack = F.least(most_edits, voted["edits"] - 1)
+            starts = F.sequence(band["least"] - slack, band["greatest"] + slack)
 
-    def settled(voted: Column) -> Column:
-        # Moving an end by one word saves one edit at most.
-        excess = voted["edits"] - wording["most_edits"]
-        fails_narrowly = (wording["most_edits"] > 0) & excess.between(1, 2 * END_SLACK)
-        moves = [*product(range(-END_SLACK, END_SLACK + 1), repeat=2)]
-        best = F.array_min(F.transform(constant(moves, "array<array<int>>"), measured))
-        return F.when(fails_narrowly, best).otherwise(voted)
+            def best_from(start: Column) -> Column:
+                return F.array_min(F.transform(starts, lambda at: measured(start, at + length)))
 
-    return bind(measured((0, 0)), settled)
+            opening = F.array_min(F.transform(starts, lambda at: measured(at, voted["end"])))
+            is_settled = (voted["edits"] == 0) | (most_edits == 0)
+            return F.when(is_settled, voted).otherwise(bind(opening["start"], best_from))
+
+        return bind(measured(band["strongest"], band["strongest"] + length), improved)
+
+    return bind(_spelled(nearby, wording), fitted)
 
 
 def _verified(words: Column, candidates: Column, wordings: Column) -> Column:
     """The candidates whose words are within the edits that their template allows, by start."""
 
-    def judged(span: Column) -> Column:
-        wording = wordings[span["template"]]
+    def judged(band: Column) -> Column:
+        wording = wordings[band["template"]]
         length = F.size(wording["words"])
 
         def match(fit: Column) -> Column:
             found = F.struct(
                 fit["start"].alias("start"),
                 fit["end"].alias("end"),
-                span["template"].alias("template"),
+                band["template"].alias("template"),
                 wording["label"].alias("label"),
                 (1 - fit["edits"] / length).alias("similarity"),
                 F.when(wording["most_edits"] > 0, length - 2 * fit["edits"]).alias("merit"),
             )
             return F.when(fit["edits"] <= wording["most_edits"], found)
 
-        return bind(_best_fit(words, span, wording), match)
+        return bind(_best_fit(words, band, wording), match)
 
     return F.sort_array(F.array_compact(F.transform(candidates, judged)))
 
@@ -186,14 +208,17 @@ def _without_weaker_notices(matches: Column, reach: int) -> Column:
     """
 
     def is_best(own: Column, at: Column) -> Column:
-        def beats(rival: Column) -> Column:
+        first = F.greatest(at - reach, F.lit(0))
+
+        def beats(rival: Column, step: Column) -> Column:
             common = F.least(own["end"], rival["end"]) - F.greatest(own["start"], rival["start"])
-            is_earlier = (rival["merit"] == own["merit"]) & (rival["template"] < own["template"])
-            is_better = (rival["merit"] > own["merit"]) | is_earlier
+            is_earlier = F.array(rival["template"], first + step) < F.array(own["template"], at)
+            margin = rival["merit"] - own["merit"]
+            is_better = (margin > 0) | ((margin == 0) & is_earlier)
             return (is_better & (2 * common > own["end"] - own["start"])).eqNullSafe(True)
 
-        rivals = F.slice(matches, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
-        return own["merit"].isNull() | ~F.exists(rivals, beats)
+        rivals = F.slice(matches, first + 1, 2 * reach + 1)
+        return own["merit"].isNull() | (F.size(F.filter(rivals, beats)) == 0)
 
     return F.transform(F.filter(matches, is_best), lambda match: match.dropFields("merit"))
 
@@ -211,7 +236,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     def report(words: Column) -> Column:
         candidates = F.coalesce("candidates", F.array())
         verified = _verified(words, candidates, constant(wordings, WORDINGS))
-        matches = bind(verified, lambda matches: _without_weaker_notices(matches, len(templates)))
+        reach = BANDS_PER_COPY * len(templates)
+        matches = bind(verified, lambda matches: _without_weaker_notices(matches, reach))
         return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
 
     return found.select("document.doc_id", as_columns(bind(_words(F.col("document.text")), report)))

@@ -246,6 +246,16 @@ def edit_distance(one: list, other: list) -> int:
     return row[-1]
 
 
+def least_edits(text: list, wording: list) -> int:
+    """The edit distance of a wording to the closest stretch of a text."""
+    row = [0] * (len(text) + 1)
+    for word in wording:
+        above, row = row, [row[0] + 1]
+        for at, rival in enumerate(text):
+            row.append(min(above[at] + (word != rival), above[at + 1] + 1, row[at] + 1))
+    return min(row)
+
+
 def packed(lengths: dict[int, int], contexts=(512, 1024, 2048)) -> list[tuple]:
     """The context size of each window, and the id, start and length of each of its pieces."""
     windows, longest = [], max(contexts)

@@ -74,7 +74,7 @@ def test_changed_notices_are_found_and_scored_by_their_edit_distance(corpus):
             edits = plain.edit_distance(plain.license_words(texts[row.doc_id])[start:end], words)
             assert similarity == pytest.approx(1 - edits / len(words)) and similarity >= 0.8
     labels = [([match.label for match in notices_of(row)], planted[row.doc_id]) for row in rows]
-    assert sum(len(found) == 1 for found, _ in labels) > 0.97 * len(texts)
+    assert all(len(found) == 1 for found, _ in labels)
     assert sum(found == [label] for found, label in labels) > 0.9 * len(texts)
 
 
@@ -95,6 +95,26 @@ def test_a_notice_at_its_tolerance_is_found_although_edits_hide_its_ends(corpus)
         assert abs(match.start - 9) <= 3 and abs(match.end - 9 - len(copies[row.doc_id])) <= 3
 
 
+def test_a_notice_is_found_exactly_where_a_search_of_all_spans_finds_it(corpus):
+    (notice,) = (notice for notice in NOTICES if notice.label == "bsd-2-clause")
+    words, chance, texts = plain.license_words(notice.text), Random(2), []
+    most_edits = int(notice.tolerance * len(words))
+    for at in range(400):
+        # A burst of added or dropped words shifts an end far off the diagonal with most votes.
+        copy, burst = edited(words, chance.randint(0, 6), chance), chance.randint(0, most_edits)
+        place = chance.choice([2, 5, len(copy) // 2, len(copy) - burst - 2, len(copy) - 2])
+        copy[place : place + burst * (at % 2)] = ["added"] * burst * (1 - at % 2)
+        texts.append(chance.choices(words, k=at % 23) + copy + chance.choices(words, k=at % 19))
+    rows = license_scan.scan(corpus(enumerate(map(" ".join, texts))), [notice]).collect()
+    found = {
+        row.doc_id: [round((1 - match.similarity) * len(words)) for match in row.matches]
+        for row in rows
+    }
+    least = [plain.least_edits(text, words) for text in texts]
+    assert found == {at: [edits] * (edits <= most_edits) for at, edits in enumerate(least)}
+    assert {0, most_edits, most_edits + 1} <= set(least)
+
+
 def test_scattered_and_shuffled_wording_is_no_notice(corpus):
     (words,) = (plain.license_words(notice.text) for notice in NOTICES if notice.label == "mit")
     runs = [" ".join(words[at : at + 6]) for at in range(0, len(words), 6)]
