@@ -3,14 +3,22 @@
 Each digest raises one counter in every row of the sketch, and its estimate is the least of them. An
 estimate is never too low, so an estimate of one proves that a counted digest has no twin (Cormode
 and Muthukrishnan, "An improved data stream summary", 2005). As only one and more than one need be
-told apart, the counters stop at two and are kept as two planes of bits.
+told apart, the counters stop at two.
+
+The sketch grows with the digests, so it is kept in shards, of which a task holds one at a time. An
+update is four bytes for one shard, and a frequent digest sends only two for each million read. The
+shards are then folded into a summary of bounded size: a narrower sketch, in which only the counters
+of digests that reached an estimate of two stand above one. Its estimates are still never too low,
+and it fills up with the digests that repeat, hardly with those that do not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched, groupby
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,90 +28,117 @@ from pyspark.sql import functions as F
 from tablewright import tasks
 from tablewright.session import shuffle_partitions
 
-ROWS = 3
-# With this many counters per digest in each row, one singleton in a hundred goes unproven.
-COUNTERS_PER_DIGEST = 4
+# One odd multiplier hashes into each row. These are the constants of the SplitMix64 generator.
+MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+ROWS = len(MULTIPLIERS)
 
-# A sketch is merged in blocks. A block is its two planes, "once" and "twice", of this many bytes.
-PLANE_BYTES = 2**10
-BLOCK_COUNTERS = 8 * PLANE_BYTES
-BLOCKS = "block long, planes binary"
+# A full shard takes 48 MiB, and lets about one singleton in 5,000 reach an estimate of two.
+SHARD_DIGESTS = 2**20
+COUNTERS_PER_DIGEST = 16
+DIGESTS_AT_ONCE = 2**20
 
+# The summary proves 99 singletons in 100 even if all other digests come in pairs.
+SUMMARY_COUNTERS_PER_DIGEST = 2
+NARROWEST_SUMMARY = 256
+# The size of the bitmaps that Spark builds.
+BLOCK_BITS = 2**15
 
-class Sketch:
-    """Counters in ``blocks`` blocks, which the rows of the sketch share equally."""
 
-    def __init__(self, blocks: int):
-        self.planes = np.zeros((blocks, 2, PLANE_BYTES), np.uint8)
+def _addresses(digests: pa.Array, shards: int) -> np.ndarray:
+    """Each digest's shard, above the 32 bits that choose its counters there."""
+    fixed = digests.cast(pa.binary(16))
+    halves = np.frombuffer(fixed.buffers()[1], np.uint64, 2 * len(fixed), 16 * fixed.offset)
+    return (halves[::2] % shards) << 32 | halves[1::2] >> 32
 
-    def _counters(self, digests: pa.Array) -> np.ndarray:
-        """The number of each digest's counter, for each row of the sketch."""
-        fixed = digests.cast(pa.binary(16))
-        halves = np.frombuffer(fixed.buffers()[1], np.uint64, 2 * len(fixed), 16 * fixed.offset)
-        rows = np.arange(ROWS, dtype=np.uint64)[:, None]
-        width = np.uint64(len(self.planes) * BLOCK_COUNTERS // ROWS)
-        return (rows * width + (halves[::2] + rows * halves[1::2]) % width).astype(np.int64)
 
-    @staticmethod
-    def _places(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block, the byte within a plane and the bit mask of each counter."""
-        blocks, bits = np.divmod(counters, BLOCK_COUNTERS)
-        return blocks, bits // 8, (1 << bits % 8).astype(np.uint8)
+def _places(addresses: np.ndarray, width: int) -> np.ndarray:
+    """The number of each address's counter, for each row of ``width`` counters."""
+    within_row = (MULTIPLIERS[:, None] * addresses >> 32) % width
+    return within_row.astype(np.int64) + width * np.arange(ROWS)[:, None]
 
-    def add(self, digests: pa.Array) -> None:
-        """Count each digest once."""
-        counters, hits = np.unique(self._counters(digests), return_counts=True)
-        blocks, at, masks = self._places(counters)
-        again = np.where(hits > 1, masks, self.planes[blocks, 0, at] & masks)
-        np.bitwise_or.at(self.planes, (blocks, 1, at), again)
-        np.bitwise_or.at(self.planes, (blocks, 0, at), masks)
 
-    def estimate(self, digests: pa.Array) -> np.ndarray:
-        """0, 1 or 2 for each digest, where 2 stands for any greater count as well."""
-        blocks, at, masks = self._places(self._counters(digests))
-        once, twice = (self.planes[blocks, plane, at] & masks > 0 for plane in (0, 1))
-        return (once.astype(np.int8) + twice).min(axis=0)
+class Shard:
+    """The counters of one shard, ``width`` in each row."""
 
+    def __init__(self, width: int):
+        self._width, self._counters = width, np.zeros(ROWS * width, np.uint8)
+
+    def add(self, addresses: np.ndarray) -> np.ndarray:
+        """Count each address once, and return their estimates after that."""
+        places = _places(addresses, self._width)
+        raised, hits = np.unique(places, return_counts=True)
+        self._counters[raised] = np.minimum(self._counters[raised] + hits, 2)
+        return self._counters[places].min(axis=0)
 
-def _counted(blocks: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """The blocks that the digests of one partition touch."""
-    sketch = Sketch(blocks)
-    for batch in filter(len, batches):
-        sketch.add(batch[0])
-    touched = np.flatnonzero(sketch.planes.any(axis=(1, 2)))
-    for some in np.array_split(touched, len(touched) // 1024 + 1):
-        yield some, [planes.tobytes() for planes in sketch.planes[some]]
 
+class Summary(NamedTuple):
+    """The ``shards`` folded into rows of ``width`` counters, with a bit for each that is two."""
 
-def _merged(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """The sum of each block over all tasks, taken as the blocks stream by."""
-    totals: dict[int, np.ndarray] = {}
-    for block, content in (row for batch in batches for row in tasks.rows_of(batch)):
-        once, twice = np.frombuffer(content, np.uint8).reshape(2, -1)
-        total = totals.setdefault(block, np.zeros((2, PLANE_BYTES), np.uint8))
-        total[1] |= twice | total[0] & once
-        total[0] |= once
-    yield list(totals), [total.tobytes() for total in totals.values()]
+    shards: int
+    width: int
+    bits: np.ndarray
+
+    def estimate(self, digests: pa.Array) -> np.ndarray:
+        """1 or 2 for each counted digest, where 2 stands for any greater count as well."""
+        places = _places(_addresses(digests, self.shards), self.width)
+        return 1 + (self.bits[places // 8] >> places % 8 & 1).min(axis=0)
 
 
-def sketch_of(digests: DataFrame, count: int, most_bytes: int) -> Sketch:
-    """Count a column of ``count`` digests in a sketch of at most ``most_bytes``, or of one block.
+def _packed(addresses: np.ndarray) -> tasks.Columns:
+    """The shards that some addresses belong to, and their updates. A third copy changes nothing."""
+    addresses = np.sort(addresses)
+    addresses = np.append(addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]])
+    shards, starts = np.unique(addresses >> 32, return_index=True)
+    updates = np.split(addresses.astype(np.uint32), starts[1:])
+    return shards.astype(np.int64), [of_shard.tobytes() for of_shard in updates]
 
-    A sketch that is held below the size that suits its digests proves fewer of them single.
+
+def _updates(shards: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    pending = []
+    for batch in filter(len, batches):
+        pending.append(_addresses(batch[0], shards))
+        if sum(map(len, pending)) >= DIGESTS_AT_ONCE:
+            yield _packed(np.concatenate(pending))
+            pending = []
+    if pending:
+        yield _packed(np.concatenate(pending))
+
+
+def _folded(width: int, summary_width: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Count each shard's updates as they stream by, and name the summary's bits to be set."""
+    rows = (row for batch in batches for row in tasks.rows_of(batch))
+    for number, of_shard in groupby(rows, lambda row: row[0]):
+        shard = Shard(width)
+        for some in batched(of_shard, 4096):
+            updates = np.frombuffer(b"".join(packed for _, packed in some), np.uint32)
+            addresses = number << 32 | updates.astype(np.uint64)
+            repeated = addresses[shard.add(addresses) > 1]
+            yield np.divmod(np.unique(_places(repeated, summary_width)), BLOCK_BITS)
+
+
+def summary_of(digests: DataFrame, count: int, most_bytes: int) -> Summary:
+    """Count a column of ``count`` digests, and fold the sketch into about ``most_bytes`` or fewer.
+
+    Three bytes suit two repeated digests. With more of those, fewer others are proven single.
     """
-    suitable = ceil(count * ROWS * COUNTERS_PER_DIGEST / BLOCK_COUNTERS)
-    blocks = max(min(suitable, most_bytes // (2 * PLANE_BYTES)), 1)
-    partials = tasks.map_partitions(digests, partial(_counted, blocks), BLOCKS)
-    dealt = partials.repartition(min(blocks, shuffle_partitions(digests.sparkSession)), "block")
-    sketch = Sketch(blocks)
-    for block, content in tasks.map_partitions(dealt, _merged, BLOCKS).collect():
-        sketch.planes[block] = np.frombuffer(content, np.uint8).reshape(2, -1)
-    return sketch
+    shards = max(ceil(count / SHARD_DIGESTS), 1)
+    suitable = SUMMARY_COUNTERS_PER_DIGEST * count
+    width = max(min(suitable, 8 * most_bytes // ROWS), NARROWEST_SUMMARY)
+    updates = tasks.map_partitions(digests, partial(_updates, shards), "shard long, packed binary")
+    dealt = updates.repartition(min(shards, shuffle_partitions(digests.sparkSession)), "shard")
+    fold = partial(_folded, COUNTERS_PER_DIGEST * (count // shards + 1), width)
+    marks = tasks.map_partitions(dealt.sortWithinPartitions("shard"), fold, "block long, bit long")
+    # Combining the marks before their shuffle would make every task send a whole summary.
+    blocks = marks.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit"))
+    bits = np.zeros((ceil(ROWS * width / BLOCK_BITS), BLOCK_BITS // 8), np.uint8)
+    for block, content in blocks.collect():
+        bits[block] = np.frombuffer(content, np.uint8)
+    return Summary(shards, width, bits.ravel())
 
 
 def singleton_test(digests: DataFrame, count: int, most_bytes: int) -> Callable[[Column], Column]:
     """A test that passes only digests which occur once in the column, and that shuffles nothing."""
-    shared = digests.sparkSession.sparkContext.broadcast(sketch_of(digests, count, most_bytes))
+    shared = digests.sparkSession.sparkContext.broadcast(summary_of(digests, count, most_bytes))
 
     @F.arrow_udf("boolean")
     def is_singleton(tested: pa.Array) -> pa.Array:

@@ -225,8 +225,9 @@ def build_trie(
 ) -> Trie:
     """The trie of the conversations in ``turns``, and of those in ``conv_ids`` that have no turns.
 
-    The sketch is sent to every task. It takes three bytes per turn, but never more than
-    ``sketch_bytes``. Held to that, it lets more prefixes through to the exact grouping.
+    A summary of the sketch is sent to every task, in about ``sketch_bytes`` at most. The default
+    suits some 90 million distinct shared prefixes. With more, it lets more of the single ones
+    through to the exact grouping.
     """
     prefixes = materialize_outcome(turns.sparkSession, lambda: _prefixes(turns, conv_ids))
     is_singleton = count_min.singleton_test(prefixes.select("node"), prefixes.count(), sketch_bytes)

@@ -29,17 +29,26 @@ def branching_talks() -> dict:
 
 
 @pytest.mark.parametrize("most_bytes", [0, 2**20])
-def test_the_merged_sketch_never_counts_too_low(table, most_bytes):
+def test_the_merged_sketch_never_counts_too_low(table, monkeypatch, most_bytes):
+    monkeypatch.setattr(count_min, "SHARD_DIGESTS", 300)
     counts = Counter({md5(b"%d" % at).digest(): 1 + (at % 9 == 0) * (at % 4) for at in range(5000)})
     digests = table(zip(counts.elements()), "digest binary").repartition(5)
-    merged = count_min.sketch_of(digests, counts.total(), most_bytes)
-    whole = count_min.Sketch(len(merged.planes))
-    whole.add(pa.array([b"skipped, 16 long", *counts.elements()])[1:])
-    assert np.array_equal(merged.planes, whole.planes)
-    excess = merged.estimate(pa.array(counts.keys())) - np.minimum(list(counts.values()), 2)
+    merged = count_min.summary_of(digests, counts.total(), most_bytes)
+    estimates = merged.estimate(pa.array([b"skipped, 16 long", *counts])[1:])
+    excess = estimates - np.minimum(list(counts.values()), 2)
     assert excess.min() == 0 and (excess.mean() < 0.02) == (most_bytes > 0)
 
 
+def test_a_summary_far_smaller_than_the_digests_still_proves_them_single(table, monkeypatch):
+    monkeypatch.setattr(count_min, "SHARD_DIGESTS", 10_000)
+    distinct = [md5(b"%d" % at).digest() for at in range(200_000)]
+    rows = distinct + distinct[:500] + distinct[:1] * 100_000
+    summary = count_min.summary_of(table(zip(rows), "digest binary"), len(rows), most_bytes=4096)
+    estimates = summary.estimate(pa.array(distinct))
+    assert summary.bits.nbytes == 4096
+    assert (estimates[:500] == 2).all() and (estimates[500:] == 1).mean() > 0.999
+
+
 @pytest.mark.parametrize("is_cramped", [False, True])
 def test_nodes_equal_a_plain_trie(table, with_clashes, monkeypatch, is_cramped):
     talks, options = branching_talks(), {}
