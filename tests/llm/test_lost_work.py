@@ -6,7 +6,15 @@ from tablewright.llm import queries
 from tests.comparison import rows_of
 
 
-@pytest.mark.parametrize("query", [queries.removed_repeats, queries.packed_pieces])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.removed_repeats,
+        queries.packed_pieces,
+        queries.shared_prefixes,
+        queries.license_findings,
+    ],
+)
 def test_results_survive_lost_shuffle_output(request, spark, small_data, query):
     undisturbed = rows_of(query(spark, small_data))
     assert rows_of(query(request.getfixturevalue("unreliable_spark"), small_data)) == undisturbed
