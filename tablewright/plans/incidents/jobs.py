@@ -14,8 +14,8 @@ from tablewright.plans.incidents import airports, reports, schema
 from tablewright.plans.incidents.requests import requested_incidents, validate_requests
 from tablewright.plans.incidents.schema import AIRPORTS, INCIDENTS, REQUEST_REJECTS
 from tablewright.plans.incidents.strikes import (
-    clean_strikes,
     is_military,
+    kept_strikes,
     read_strike_files,
     rejected_strikes,
 )
@@ -94,7 +94,7 @@ def load_strikes(database: Database, records: DataFrame, collation: str | None =
     """
     with database.transaction() as transaction:
         _start_afresh(transaction, collation)
-        kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
+        kept = kept_strikes(records)
         loaded = append_strikes(transaction, records, kept)
         transaction.check_keys(AIRPORTS, INCIDENTS)
     return loaded
@@ -104,7 +104,7 @@ def load_working_copy(database: Database, records: DataFrame, purge: bool = True
     """``load_strikes`` without the quarantine and key checks, and if asked without the purge."""
     with database.transaction() as transaction:
         _start_afresh(transaction)
-        kept = materialize(clean_strikes(records).drop(*schema.OTHER_CELLS))
+        kept = kept_strikes(records)
         append_airports(transaction, kept, "line_no")
         return _append_incidents(transaction, kept.where(~is_military()) if purge else kept)
 

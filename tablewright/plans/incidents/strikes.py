@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,12 @@ from tablewright.functions.text import blank_if_null, match_key, recode, yes_no
 from tablewright.operators.constraints import any_of, first_failure
 from tablewright.operators.mutations import conform
 from tablewright.operators.ranking import keep_first
-from tablewright.operators.sieve import fetch_rows
+from tablewright.operators.sieve import fetch_rows, keep_first_in_place
 from tablewright.plans.incidents import schema
 from tablewright.sources.csv_files import MISSING_TOKEN, read_csv, read_unnumbered_csv
 from tablewright.sources.csv_splits import CsvFormat
 from tablewright.sources.file_order import Paths
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import DENSE, materialize
 
 
 def read_strike_files(
@@ -63,13 +63,13 @@ def is_military(collation: str | None = None) -> Column:
     return match_key("airline", collation) == schema.MILITARY
 
 
-def clean_strikes(records: DataFrame) -> DataFrame:
+def clean_strikes(records: DataFrame, first_rows: Callable = keep_first) -> DataFrame:
     """The first valid row of each incident id, typed and recoded. Military flights are still in."""
     rid = parse_integer(F.col("rid"))
     valid = records.where(rejection_reason().isNull()).withColumn("rid", rid)
     phase = recode(F.col("flight_phase"), schema.FLIGHT_PHASES, schema.UNKNOWN_PHASE)
     as_text = ("airport", "origin", "airline", "aircraft")
-    return keep_first(valid, ["rid"], ["line_no"]).select(
+    return first_rows(valid, ["rid"], ["line_no"]).select(
         "line_no",
         "rid",
         parse_month_first_date(F.col("flight_date")).alias("incident_date"),
@@ -85,6 +85,12 @@ def clean_strikes(records: DataFrame) -> DataFrame:
     )
 
 
+def kept_strikes(records: DataFrame) -> DataFrame:
+    """The ``clean_strikes`` of stored records, materialized with the cells that a load needs."""
+    kept = clean_strikes(records, keep_first_in_place)
+    return materialize(kept.drop(*schema.OTHER_CELLS), codec=DENSE)
+
+
 def civil_incidents(records: DataFrame) -> DataFrame:
     """The incidents that a load of ``records`` would store, still with their airport's name."""
     return clean_strikes(records).where(~is_military())

@@ -37,7 +37,7 @@ from tablewright import tasks
 from tablewright.functions.text import blank_if_null
 from tablewright.sources import filesystem
 from tablewright.sources.file_order import InputFiles
-from tablewright.sources.scratch import materialize_measured
+from tablewright.sources.scratch import DENSE, materialize_measured
 
 # A first line of plain text, as a compressed file has none, and how it ends.
 HEADER = rb"[^\x00-\x08\n\r]+(\r\n|\r|\n)"
@@ -248,7 +248,7 @@ def _parsed(
     names = F.array(*(F.lower(blank_if_null(f"cells.{field}")) for field in fields))
     header = F.when(is_whole & (F.col("number") < 0), F.to_json(names))
     stored, found = materialize_measured(
-        rows, spark, parts=F.count("text"), least=F.min(header), greatest=F.max(header)
+        rows, spark, DENSE, parts=F.count("text"), least=F.min(header), greatest=F.max(header)
     )
     headers = {tuple(json.loads(found[end])) for end in ("least", "greatest") if found[end]}
     return stored, found["parts"], headers

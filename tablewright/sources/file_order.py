@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright import tasks
 from tablewright.functions.numbers import number_array
+from tablewright.operators.ordering import range_cuts
 from tablewright.session import shuffle_partitions
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import DENSE, materialize
 
 # Spark numbers the files of a write with five digits.
 MOST_ORDERED_FILES = 100_000
 # A monotonically increasing id has its partition above this many bits for the row within it.
 ROW_BITS = 33
+# A task gathers this many bytes of rows before it deals them out to their files.
+GATHERED_BYTES = 2**24
 
 # A file, folder or pattern, or a list of those.
 Paths = str | list[str]
@@ -58,10 +67,49 @@ class InputFiles:
         return pinned
 
 
+def _gathered(batches: tasks.Batches) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _packed(order: str, cuts: list[float], batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Compressed blocks of rows, each with the number of the file that they belong in."""
+    for rows in _gathered(batches):
+        positions = rows[order].cast(pa.float64(), safe=False).fill_null(-inf)
+        files = np.searchsorted(cuts, positions.to_numpy())
+        rows = rows.take(np.argsort(files, kind="stable"))
+        numbers, sizes = np.unique(files, return_counts=True)
+        for number, size, end in zip(numbers.tolist(), sizes, np.cumsum(sizes)):
+            block = pa.BufferOutputStream()
+            pq.write_table(rows[end - size : end], block, compression="zstd")
+            yield [number], [block.getvalue().to_pybytes()]
+
+
+def _unpacked(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    for block in (block for batch in batches for block in batch["block"]):
+        for rows in pq.ParquetFile(block.as_buffer()).iter_batches(use_threads=False):
+            yield rows.columns
+
+
 def in_file_order(rows: DataFrame, order: str) -> DataFrame:
-    """The rows without ``order``, arranged so that the files written from them tell that order."""
+    """The rows without ``order``, arranged so that the files written from them tell that order.
+
+    ``order`` is numeric. The rows cross the shuffle in compressed blocks of columns, since one by
+    one they would take about as much room as the text files themselves.
+    """
     files = min(max(shuffle_partitions(rows.sparkSession), 2), MOST_ORDERED_FILES)
-    return rows.repartitionByRange(files, order).sortWithinPartitions(order).drop(order)
+    cuts = range_cuts(rows, F.col(order), files)
+    blocks = tasks.map_partitions(rows, partial(_packed, order, cuts), "file int, block binary")
+    dealt = blocks.repartitionById(len(cuts) + 1, "file")
+    unpacked = tasks.map_partitions(dealt, _unpacked, rows.schema.toDDL())
+    return unpacked.sortWithinPartitions(order).drop(order)
 
 
 def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -69,7 +117,7 @@ def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFram
 
     No row is shuffled or joined. One count per task of the scan is collected.
     """
-    rows = materialize(scan.withColumn("_position", F.monotonically_increasing_id()))
+    rows = materialize(scan.withColumn("_position", F.monotonically_increasing_id()), codec=DENSE)
     task, place = F.shiftright("_position", ROW_BITS), F.col("_position") % 2**ROW_BITS
     counts = dict(rows.groupBy(task).count().collect())
     sizes = (counts.get(earlier, 0) for earlier in range(max(counts, default=0)))
