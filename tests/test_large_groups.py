@@ -5,9 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from tablewright.operators import comembership
+from tablewright.operators import comembership, graph
 from tablewright.sources.scratch import materialize
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, recorded_writes
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +51,22 @@ def test_peers_of_large_groups_are_new_only_once(network):
     assert_rows(comembership.count_peers(found, ["year"]), [row for row in met if row[2]])
     first_met = comembership.count_new_peers(found, "year").where("peers != 0")
     assert_rows(first_met, [row for row in new if row[2]])
+
+
+def test_pagerank_sends_no_share_along_the_pairs_of_large_groups(network):
+    groups, links = network
+    neighbours = _neighbours(groups)
+    count = len(neighbours)
+    scores = dict.fromkeys(neighbours, 1 / count)
+    for _ in range(7):
+        received = dict.fromkeys(neighbours, 0.0)
+        for member, peers in neighbours.items():
+            for peer in peers or neighbours:
+                received[peer] += scores[member] / len(peers or neighbours)
+        scores = {member: 0.15 / count + 0.85 * received[member] for member in neighbours}
+    with recorded_writes() as written:
+        ranked = graph.pagerank(links.drop("year"), iterations=7)
+    assert_rows(ranked, scores.items())
+    (adjacency,) = (frame for frame in written if {"degree", "peers"} <= set(frame.columns))
+    assert adjacency.selectExpr("sum(size(peers))").first()[0] < 5 * links.count()
+    assert sum("score" in frame.columns for frame in written) == 1
