@@ -11,7 +11,7 @@ from tablewright.session import side_by_side
 from tablewright.sources import binary_files, csv_files, filesystem, jdbc, scratch, xml_files
 from tablewright.sources.database import PATCHES_BEFORE_REWRITE, Database, Table
 from tablewright.sources.listing import list_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffles_of
 from tests.samples import stopped_at_commit
 
 TEAMS = Table("teams", "team bigint not null, name string", key=("team",))
@@ -203,6 +203,23 @@ def test_appended_keys_are_checked_against_stored_ones(database, table):
         transaction.check_keys(TEAMS)
 
 
+def test_a_large_append_is_checked_in_one_shuffle_of_the_keys(database, table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    frame = type(database.store(TEAMS, table([(1, "a"), (1, "old"), (2, "b")], TEAM_COLUMNS)))
+    database.store(PEOPLE, table([(1, 8)], "id long, team long"))
+    with database.transaction() as transaction:
+        transaction.append(TEAMS, table([(2, "c"), (3, "d"), (3, "e"), (4, "f")], TEAM_COLUMNS))
+        transaction.append(PEOPLE, table([(2, 4), (3, 9)], "id long, team long"))
+        with pytest.raises(IntegrityError, match="^1 values of people.team missing from teams$"):
+            transaction.check_keys(PEOPLE)
+        with (
+            mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as spy,
+            pytest.raises(IntegrityError, match="^2 repeated keys in teams$"),
+        ):
+            transaction.check_keys(TEAMS)
+    assert len(shuffles_of("team", spy.call_args.args)) == 1
+
+
 def test_compaction_keeps_the_rows(database, table):
     with database.transaction() as transaction:
         transaction.replace(TEAMS, table([(1, "a")], TEAM_COLUMNS))
